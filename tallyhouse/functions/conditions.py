@@ -18,11 +18,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_null(columns: Iterable[str]) -> Column:
-    """True where at least one of the named columns is null."""
-    return any_of(F.col(name).isNull() for name in columns)
-
-
 def classify(rules: Iterable[tuple[str, Column]], default: str | None = None) -> Column:
     """The label of the first ``(label, condition)`` rule that holds, or else ``default``."""
     labels = [F.when(condition, label) for label, condition in rules]

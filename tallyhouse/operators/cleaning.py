@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.records import quoted
 from tallyhouse.sources.schemas import UNNAMED_PREFIX
 
 
@@ -20,14 +21,14 @@ def drop_unnamed(frame: DataFrame) -> DataFrame:
 
 def blanks_to_null(frame: DataFrame) -> DataFrame:
     """Make null the only mark of a missing value, in place of empty text and NaN."""
-    cleaned = {}
-    for name, data_type in frame.dtypes:
-        column = F.col(name)
-        if data_type == "string":
-            cleaned[name] = F.when(column != "", column)
-        elif data_type in ("float", "double"):
-            cleaned[name] = F.when(~F.isnan(column), column)
-    return frame.withColumns(cleaned)
+    blanks = {"string": "''", "float": "float('NaN')", "double": "double('NaN')"}
+    return frame.withColumns(
+        {
+            name: F.expr(f"if({quoted(name)} = {blanks[data_type]}, NULL, {quoted(name)})")
+            for name, data_type in frame.dtypes
+            if data_type in blanks
+        }
+    )
 
 
 def fill_from_column(frame: DataFrame, column: str, source: str) -> DataFrame:

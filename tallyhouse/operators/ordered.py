@@ -11,25 +11,28 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.rows import stack
 from tallyhouse.session import shuffle_width
 
 # Ranges are hashed to tasks, so several per task are needed for an even load.
 RANGES_PER_TASK = 4
-MAX_RANGES = 50_000
+MAX_RANGES = 10_000
 
 _RANGE = "_range"
 
 
-def _with_range(frame: DataFrame, order: str, ranges: int | None) -> DataFrame:
-    """Number consecutive ranges of ``order`` that hold about equally many rows.
+def _range_count(frame: DataFrame, ranges: int | None) -> int:
+    return ranges or min(RANGES_PER_TASK * shuffle_width(frame.sparkSession), MAX_RANGES)
+
+
+def _splitter(frame: DataFrame, order: str, ranges: int) -> Bucketizer:
+    """What numbers consecutive ranges of ``order`` that hold about equally many rows of ``frame``.
 
     The estimated boundaries only balance the work; no result depends on them.
     """
-    ranges = ranges or min(RANGES_PER_TASK * shuffle_width(frame.sparkSession), MAX_RANGES)
     fractions = [step / ranges for step in range(ranges)]
     boundaries = sorted(set(frame.approxQuantile(order, fractions, 0.25 / ranges))) or [0.0]
-    splits = [-math.inf, *boundaries, math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol=_RANGE).transform(frame)
+    return Bucketizer(splits=[-math.inf, *boundaries, math.inf], inputCol=order, outputCol=_RANGE)
 
 
 def forward_fill(
@@ -39,7 +42,7 @@ def forward_fill(
 
     ``order`` is a numeric column that is filled and unique.
     """
-    ranged = _with_range(frame, order, ranges)
+    ranged = _splitter(frame, order, _range_count(frame, ranges)).transform(frame)
     closing = ranged.groupBy(_RANGE).agg(
         *(
             F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
@@ -65,19 +68,28 @@ def with_next(
 ) -> DataFrame:
     """Add ``alias``: the ``value`` of the key's next event, or null after its last one.
 
-    This is ``lead`` for keys of any size. ``order`` is a numeric column that is filled and unique.
+    This is ``lead`` for keys of any size, in one shuffle. Only hot keys are cut into ranges, and
+    each range borrows a copy of the event that follows it. ``key`` is filled, and ``order`` is a
+    numeric column that is filled and unique.
     """
-    in_range = Window.partitionBy(key, _RANGE).orderBy(order)
-    linked = _with_range(events, order, ranges).withColumns(
-        {
-            alias: F.lead(value).over(in_range),
-            "_closes_range": F.lead(order).over(in_range).isNull(),
-            "_opening_value": F.first(value).over(in_range),
-        }
+    ranges = _range_count(events, ranges)
+    # At most ``ranges`` keys come back, among them all that hold more rows than a range should.
+    is_hot = F.col(key).isin(events.freqItems([key], support=1 / ranges).first()[0])
+    ranged = _splitter(events.where(is_hot), order, ranges).transform(events)
+
+    borrowed = (
+        ranged.where(is_hot)
+        .groupBy(key, _RANGE)
+        .agg(F.min(order).alias(order), F.min_by(value, order).alias(value))
+        .withColumn(_RANGE, F.lag(_RANGE).over(Window.partitionBy(key).orderBy(_RANGE)))
+        .withColumn("_borrowed", F.lit(True))
+    )
+    return (
+        stack([ranged.withColumn(_RANGE, F.when(is_hot, F.col(_RANGE))), borrowed])
+        .withColumn(alias, F.lead(value).over(Window.partitionBy(key, _RANGE).orderBy(order)))
+        .where(F.col("_borrowed").isNull())
+        .select(*events.columns, alias)
     )
-    next_opening = F.lead("_opening_value").over(Window.partitionBy(key).orderBy(_RANGE))
-    closing = linked.where("_closes_range").withColumn(alias, next_opening)
-    return linked.where(~F.col("_closes_range")).union(closing).select(*events.columns, alias)
 
 
 def with_earlier_max(

@@ -6,13 +6,14 @@ exactly. Per-column results have one row per column, which is what makes them sa
 """
 
 from collections.abc import Callable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructField
 
-from tallyhouse.functions.conditions import any_null
 from tallyhouse.functions.numbers import finite, rounded_percent, total
+from tallyhouse.functions.records import any_null, fingerprint, quoted
 from tallyhouse.operators.cleaning import blanks_to_null
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.rows import stack, stack_labelled
@@ -38,15 +39,16 @@ def column_kind(data_type: DataType) -> str:
     return "numeric" if isinstance(data_type, NumericType) else "categorical"
 
 
-def _as_text(column: Column, data_type: DataType) -> Column:
-    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    is_floating = isinstance(data_type, DoubleType | FloatType)
-    return (column + 0 if is_floating else column).cast("string")
+def _as_text(field: StructField) -> str:
+    value = quoted(field.name)
+    if isinstance(field.dataType, DoubleType | FloatType):
+        # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+        value = f"nanvl({value}, NULL) + 0"
+    return f"CAST({value} AS STRING)"
 
 
-def _as_number(column: Column, data_type: DataType) -> Column:
-    is_numeric = column_kind(data_type) == "numeric"
-    return finite((column if is_numeric else F.lit(None)).cast("double"))
+def _as_number(field: StructField) -> str:
+    return f"CAST({quoted(field.name)} AS DOUBLE)"
 
 
 class _Columns:
@@ -64,22 +66,23 @@ class _Columns:
             raise ValueError(f"{list(tables)} have no columns of kind {kind!r} to profile")
         self._numbered = [(number, *column) for number, column in enumerate(chosen)]
 
-    def cells(self, convert: Callable[[Column, DataType], Column]) -> DataFrame:
-        """A row per cell, with its column's number and its converted ``value``."""
-        per_table: dict[str, list[Column]] = {}
-        for number, name, field in self._numbered:
-            value = convert(F.col(field.name), field.dataType)
-            per_table.setdefault(name, []).extend([F.lit(number), value])
-        return stack(
-            blanks_to_null(self._tables[name]).select(
-                F.stack(F.lit(len(pairs) // 2), *pairs).alias(_NO, "value")
-            )
-            for name, pairs in per_table.items()
-        )
+    def cells(self, convert: Callable[[StructField], str]) -> DataFrame:
+        """A row per cell: its column's number, and the ``value`` of the SQL that ``convert`` gives."""
+        frames = []
+        for name, entries in groupby(self._numbered, key=lambda entry: entry[1]):
+            numbers, _, fields = zip(*entries, strict=True)
+            values = ", ".join(map(convert, fields))
+            exploded = self._tables[name].selectExpr(f"posexplode(array({values})) AS (pos, value)")
+            frames.append(exploded.selectExpr(f"pos + {numbers[0]} AS {_NO}", "value"))
+        return stack(frames)
 
-    def values(self, convert: Callable[[Column, DataType], Column]) -> DataFrame:
-        """The ``cells`` that are not missing."""
-        return self.cells(convert).where(F.col("value").isNotNull())
+    def texts(self) -> DataFrame:
+        """All cells as text, and null where they are missing."""
+        return self.cells(_as_text).withColumn("value", F.nullif("value", F.lit("")))
+
+    def numbers(self) -> DataFrame:
+        """The cells that hold a finite number, as doubles."""
+        return self.cells(_as_number).where(finite(F.col("value")).isNotNull())
 
     def named(self, results: DataFrame) -> DataFrame:
         """Put the table's and column's name in place of the number."""
@@ -120,7 +123,7 @@ def profile_columns(tables: Tables) -> DataFrame:
     """Each column's kind, missing values and exact number of distinct values."""
     columns = _Columns(tables)
     counts = (
-        _frequencies(columns.cells(_as_text))
+        _frequencies(columns.texts())
         .groupBy(_NO)
         .agg(
             total("frequency").alias("row_count"),
@@ -139,16 +142,15 @@ def missing_by_column(tables: Tables) -> DataFrame:
     """Each column's type and missing values. Unlike ``profile_columns``, it shuffles no data."""
 
     def missing(table: DataFrame) -> DataFrame:
-        counts = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(name)).alias("null_count"),
-            )
-            for name, data_type in table.dtypes
-        ]
-        return blanks_to_null(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        nulls = ", ".join(f"count(*) - count({quoted(name)})" for name in table.columns)
+        names, types = (F.lit(list(labels)) for labels in zip(*table.dtypes, strict=True))
+        return (
+            blanks_to_null(table)
+            .selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls")
+            .selectExpr("row_count", "posexplode(nulls) AS (pos, null_count)")
+            .withColumns({"column_name": names[F.col("pos")], "data_type": types[F.col("pos")]})
+            .select("column_name", "data_type", "row_count", "null_count")
+        )
 
     counts = stack_labelled({name: missing(table) for name, table in tables.items()}, "table_name")
     return _most_nulls_first(counts.select("*", _null_percent()))
@@ -168,9 +170,13 @@ def incomplete_row_rate(tables: Tables) -> DataFrame:
     )
 
 
-def distinct_records(table: DataFrame) -> DataFrame:
-    """Each different row once, with its number of ``copies``."""
-    return blanks_to_null(table).groupBy(table.columns).agg(F.count("*").alias("copies"))
+def distinct_records(table: DataFrame, *described: Column | str) -> DataFrame:
+    """Each different row once, with its number of ``copies`` and the ``described`` values of it.
+
+    Rows are compared by fingerprint, so the shuffle is a few bytes a row however wide they are.
+    """
+    records = blanks_to_null(table).groupBy(*fingerprint(table.columns), *described)
+    return records.agg(F.count("*").alias("copies"))
 
 
 def duplicate_rows(tables: Tables) -> DataFrame:
@@ -192,7 +198,7 @@ def value_counts(tables: Tables) -> DataFrame:
     """The frequency of every value of every categorical column, most frequent first."""
     columns = _Columns(tables, "categorical")
     return (
-        columns.named(_frequencies(columns.values(_as_text)))
+        columns.named(_frequencies(columns.texts().dropna()))
         .withColumnRenamed("value", "column_value")
         .orderBy(*_NAMES, F.desc("frequency"), "column_value")
     )
@@ -202,7 +208,7 @@ def describe_categorical(tables: Tables) -> DataFrame:
     """Each categorical column's counts and most frequent value; a tie goes to the least value."""
     columns = _Columns(tables, "categorical")
     summary = (
-        _frequencies(columns.values(_as_text))
+        _frequencies(columns.texts().dropna())
         .groupBy(_NO)
         .agg(
             F.sum("frequency").alias("value_count"),
@@ -230,7 +236,7 @@ def _quartiles(numbers: DataFrame) -> DataFrame:
 def describe_numeric(tables: Tables) -> DataFrame:
     """Each numeric column's mean, sample deviation, extremes and exact quartiles."""
     columns = _Columns(tables, "numeric")
-    numbers = columns.values(_as_number)
+    numbers = columns.numbers()
     moments = numbers.groupBy(_NO).agg(
         F.count("*").alias("value_count"),
         F.avg("value").alias("mean"),
@@ -247,7 +253,7 @@ def describe_numeric(tables: Tables) -> DataFrame:
 def box_outliers(tables: Tables, whisker: float = WHISKER_LENGTH) -> DataFrame:
     """Each numeric column's values beyond ``whisker`` interquartile ranges from its quartiles."""
     columns = _Columns(tables, "numeric")
-    numbers = columns.values(_as_number)
+    numbers = columns.numbers()
     reach = (F.col("q3") - F.col("q1")) * whisker
     fences = _quartiles(numbers).select(
         _NO,
@@ -270,7 +276,7 @@ def box_outliers(tables: Tables, whisker: float = WHISKER_LENGTH) -> DataFrame:
 def numeric_histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each numeric column in equally wide bins, empty ones included; one bin if it is constant."""
     columns = _Columns(tables, "numeric")
-    numbers = columns.values(_as_number)
+    numbers = columns.numbers()
     low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
     ranges = materialize(
         numbers.groupBy(_NO).agg(
@@ -300,17 +306,21 @@ def numeric_histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
 def approx_column_profile(tables: Tables) -> DataFrame:
     """Each column's estimated distinct values and quartiles, in one scan that shuffles sketches."""
 
-    def hash_and_number(column: Column, data_type: DataType) -> Column:
-        number = _as_number(column, data_type)
-        counted = number if column_kind(data_type) == "numeric" else column
-        both = F.struct(F.xxhash64(column).alias("hash"), number.alias("number"))
-        return F.when(counted.isNotNull(), both)
+    def hash_and_number(field: StructField) -> str:
+        if column_kind(field.dataType) == "numeric":
+            number = _as_number(field)
+            is_filled = f"abs({number}) < double('Infinity')"
+        else:
+            number, is_filled = "double(NULL)", f"{_as_text(field)} != ''"
+        both = f"named_struct('hash', xxhash64({quoted(field.name)}), 'number', {number})"
+        return f"if({is_filled}, {both}, NULL)"
 
     columns = _Columns(tables)
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value.hash", DISTINCT_SKETCH_BITS))
     quartiles = F.percentile_approx("value.number", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
     summary = (
-        columns.values(hash_and_number)
+        columns.cells(hash_and_number)
+        .dropna()
         .groupBy(_NO)
         .agg(
             F.count("*").alias("value_count"),

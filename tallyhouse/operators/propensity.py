@@ -5,23 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Hashing fixes the model's size, however many referrers or job titles there are.
-HASHED_FEATURES = 2**15
-# The precision of a normal prior on each coefficient: it silences rare values but not common ones.
+# Only the commonest attribute values get a coefficient, however many referrers or pages there are.
+# Rows with rarer values are still learned from and scored, on their other attributes.
+MAX_LEVELS = 256
+# The precision of a normal prior on each coefficient: it damps rare values but not common ones.
 PRIOR_PRECISION = 10.0
-MAX_ITERATIONS = 50
 
 
 @dataclass(frozen=True)
@@ -47,52 +47,59 @@ class PropensityModel:
 
     features: Sequence[str]
     base_rate: float
-    regression: LogisticRegressionModel | None = None
+    pipeline: PipelineModel | None = None
 
     def score(self, rows: DataFrame, alias: str) -> DataFrame:
         """Add each row's estimated chance. Null and unseen attributes are allowed."""
-        if self.regression is None:
+        if self.pipeline is None:
             return rows.withColumn(alias, F.lit(self.base_rate))
-        predicted = self.regression.transform(_hashed(rows, self.features))
-        return predicted.select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias(alias))
+        predicted = self.pipeline.transform(rows.withColumn("_levels", _levels(self.features)))
+        return predicted.select(*rows.columns, F.col("_chance").alias(alias))
 
 
-def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature vector, in which a missing value is a category of its own."""
-    levels = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("\0")) for name in features}
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(levels), outputCol="_vector")
-    return hasher.transform(rows.withColumns(levels))
+def _levels(features: Sequence[str]) -> Column:
+    """A row's attributes as ``name=value`` texts. A missing value gives the bare name."""
+    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features))
 
 
 def fit_propensity(examples: DataFrame, features: Sequence[str], label: str) -> PropensityModel:
     """Fit a logistic regression of the boolean ``label`` on categorical ``features``.
 
-    Equal examples are folded into one weighted row. The fit is the same as on all rows, but each
-    iteration reads only the distinct combinations.
+    Examples with equal attributes are folded into one weighted row. The fit is the same as on all
+    rows, but each of its few iterations reads only the distinct combinations.
     """
     cells = materialize(
-        examples.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(
-            F.count("*").alias("_weight")
-        )
+        examples.groupBy(*features)
+        .agg(F.count("*").alias("rows"), F.count_if(label).alias("positives"))
+        .select(_levels(features).alias("_levels"), "rows", "positives")
     )
-    count, positives = cells.agg(total("_weight"), total("_weight", F.col("_label") == 1)).first()
-    base_rate = (positives + 1) / (count + 2)
-    if positives in (0, count):
+    rows, positives = cells.agg(total("rows"), total("positives")).first()
+    base_rate = (positives + 1) / (rows + 2)
+    if positives in (0, rows):
         return PropensityModel(features, base_rate)
 
-    regression = LogisticRegression(
+    commonest = (
+        cells.select(F.explode("_levels").alias("level"), "rows")
+        .groupBy("level")
+        .agg(F.sum("rows").alias("rows"))
+        .orderBy(F.desc("rows"), "level")
+        .take(MAX_LEVELS)
+    )
+    encoder = CountVectorizerModel.from_vocabulary(
+        [row.level for row in commonest], inputCol="_levels", outputCol="_vector"
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial",
         featuresCol="_vector",
-        labelCol="_label",
-        weightCol="_weight",
-        probabilityCol="_chances",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=PRIOR_PRECISION / count,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4,
+        labelCol="share",
+        weightCol="rows",
+        predictionCol="_chance",
+        # Spark divides the loss by the summed variances, so the prior has to be divided alike.
+        regParam=PRIOR_PRECISION / (rows * base_rate * (1 - base_rate)),
+        tol=1e-3,
     )
-    return PropensityModel(features, base_rate, regression.fit(_hashed(cells, features)))
+    training = encoder.transform(cells.withColumn("share", ratio("positives", "rows")))
+    return PropensityModel(features, base_rate, PipelineModel([encoder, regression.fit(training)]))
 
 
 def holdout_quality(scored: DataFrame, label: str, score: str) -> Quality:

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import any_null, any_of
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.numbers import total
+from tallyhouse.functions.records import any_filled, any_null
 from tallyhouse.operators import profiling
 from tallyhouse.operators.cleaning import drop_unnamed, unnamed_columns
 from tallyhouse.operators.rows import stack_labelled
@@ -31,20 +31,22 @@ def score_table(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """
     table = raw.drop(ROW_NO)
     copies = F.col("copies")
-    is_incomplete = any_null(drop_unnamed(table).drop(JUNK_TEXT).columns)
-    failures = {
-        "completeness": total(copies, is_incomplete),
-        "uniqueness": total(copies - 1),
-        **{dimension: total(copies, fails) for dimension, fails in rules.items()},
-    }
+    rules = {"completeness": any_null(drop_unnamed(table).drop(JUNK_TEXT).columns), **rules}
+    verdicts = [fails.alias(dimension) for dimension, fails in rules.items()]
+    failures = {dimension: total(copies, F.col(dimension)) for dimension in rules}
+    failures["uniqueness"] = total(copies - 1)
+    lines = [
+        F.struct(F.lit(dimension).alias("dimension"), count.alias("failing_rows"))
+        for dimension, count in failures.items()
+    ]
     return (
-        profiling.distinct_records(table)
+        profiling.distinct_records(table, CUSTOMER, *verdicts)
         .agg(
             total(copies).alias("records"),
             F.count_distinct(CUSTOMER).alias("customers"),
-            *(count.alias(dimension) for dimension, count in failures.items()),
+            F.array(*lines).alias("lines"),
         )
-        .unpivot(["records", "customers"], list(failures), "dimension", "failing_rows")
+        .select("records", "customers", F.inline("lines"))
         .select("dimension", "records", "customers", "failing_rows")
     )
 
@@ -62,7 +64,7 @@ def quality_scorecard(
     }
     address_rules = {"consistency": F.col("state").isin(*cleaning.STATE_SPELLINGS)}
     transaction_rules = {
-        "relevancy": any_of(F.col(name).isNotNull() for name in unnamed_columns(transactions)),
+        "relevancy": any_filled(unnamed_columns(transactions)),
         "validity": (F.col("product_id") == 0) | ~F.col("standard_cost").rlike(_WELL_FORMED_COST),
     }
     scores = {
@@ -92,14 +94,13 @@ def run_data_quality(
 ) -> DataFrame:
     """Profile and clean the exports, and return each clean file's rows and customers, in and out.
 
-    Four CSV results replace those in ``output``. ``output/reports`` gets the column profile and
-    the repeated rows before cleaning, and the types and missing values before and after.
+    Four CSV results replace those in ``output``. ``output/reports`` gets the repeated rows before
+    cleaning, and each column's type and missing values before and after.
     """
     raw = _land_exports(spark, exports)
     _store_reports(
         spark,
         output,
-        columns_before=profiling.profile_columns(_without_row_no(raw)),
         duplicates_before=profiling.duplicate_rows(_without_row_no(raw)),
         missing_before=profiling.missing_by_column(_without_row_no(raw)),
     )

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant, utc_hour
+from tallyhouse.functions.dates import instant, utc_date, utc_hour
 from tallyhouse.operators.propensity import Scored, fit_propensity, holdout_quality
 from tallyhouse.plans.web.rollups import DIMENSIONS, created_on, page_of, session_traffic
 from tallyhouse.plans.web.scope import SESSION, URL, VIEW
 from tallyhouse.sources.workspace import materialize
 
 TRAINED_UNTIL = "2013-10-01"
+DRIFT_SPAN_DAYS = 90
 FEATURES = (*DIMENSIONS, "landing_page", "on_weekend", "quarter_of_day")
 
 
@@ -40,9 +41,14 @@ def score_sessions(
     trained_until: str | datetime = TRAINED_UNTIL,
 ) -> Scored:
     """Learn from the sessions before ``trained_until``; score the later ones and judge on them."""
-    arrivals = materialize(arrival_features(sessions, pageviews, orders))
     is_earlier = F.col("created_at") < instant(trained_until)
-    model = fit_propensity(arrivals.where(is_earlier), FEATURES, "converted")
+    # Conversion drifts as the shop changes. Each span of the past gets its own base rate, and
+    # later sessions are scored with that of the most recent one.
+    days_ago = F.datediff(utc_date(instant(trained_until)), created_on())
+    arrivals = materialize(arrival_features(sessions, pageviews, orders)).withColumn(
+        "spans_ago", F.floor(F.greatest(days_ago, F.lit(0)) / DRIFT_SPAN_DAYS)
+    )
+    model = fit_propensity(arrivals.where(is_earlier), (*FEATURES, "spans_ago"), "converted")
     later = model.score(arrivals.where(~is_earlier), "probability")
     scores = later.select(SESSION, "converted", "probability")
     return Scored(scores, holdout_quality(scores, "converted", "probability"))

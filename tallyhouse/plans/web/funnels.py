@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import any_of, classify
-from tallyhouse.functions.numbers import percent, ratio, rounded_percent
+from tallyhouse.functions.numbers import percent, ratio, rounded_percent, total
 from tallyhouse.operators.joins import with_group_aggregates
 from tallyhouse.plans.web.experiments import first_view_id
 from tallyhouse.plans.web.rollups import lowercase_views
@@ -29,8 +29,8 @@ STEPS = ("products", "product_page", *CHECKOUT_STEPS)
 
 def _step_counts(steps: tuple[str, ...], reached: Callable[[str], Column]) -> list[Column]:
     return [
-        F.count("*").alias("sessions"),
-        *(F.count_if(reached(step)).alias(f"to_{step}") for step in steps),
+        total("sessions").alias("sessions"),
+        *(total("sessions", reached(step)).alias(f"to_{step}") for step in steps),
     ]
 
 
@@ -99,6 +99,7 @@ def product_funnel(pageviews: DataFrame, site: Site = SITE) -> DataFrame:
         .where(any_of(is_step[step] for step in ("product_page", *CHECKOUT_STEPS)))
         .groupBy(SESSION, F.when(is_step["product_page"], F.col(URL)).alias("product_page"))
         .agg(
+            F.lit(1).alias("sessions"),
             F.min(VIEW).alias("first_view"),
             *(F.max(F.when(is_step[step], F.col(VIEW))).alias(step) for step in CHECKOUT_STEPS),
         )

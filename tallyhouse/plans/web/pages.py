@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.plans.web.rollups import (
     bounced,
     by_week,
@@ -43,7 +43,8 @@ def top_pages(pageviews: DataFrame, period: Period = ALL_TIME) -> DataFrame:
 
 def top_entry_pages(paths: DataFrame) -> DataFrame:
     """Sessions per landing page, from ``session_paths`` or ``session_journeys``."""
-    return paths.groupBy("landing_page").agg(F.count("*").alias("sessions")).orderBy("landing_page")
+    entries = paths.groupBy("landing_page").agg(total("sessions").alias("sessions"))
+    return entries.orderBy("landing_page")
 
 
 def variant_first_seen(
@@ -65,7 +66,10 @@ def variant_first_seen(
 def _bounces(journeys: DataFrame, *keys: str) -> DataFrame:
     return (
         journeys.groupBy(*keys)
-        .agg(F.count("*").alias("sessions"), F.count_if(bounced()).alias("bounced_sessions"))
+        .agg(
+            total("sessions").alias("sessions"),
+            total("sessions", bounced()).alias("bounced_sessions"),
+        )
         .withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))
     )
 
@@ -94,7 +98,7 @@ def landing_bounce_test(
     )
     exposures = (
         journeys.where(segment.matches() & period.covers())
-        .select(F.explode(seen).alias("landing_page"), "pageviews")
+        .select(F.explode(seen).alias("landing_page"), "sessions", "pageviews")
         .where(F.col("landing_page").isNotNull())
     )
     return _bounces(exposures, "landing_page")

@@ -21,7 +21,12 @@ from tallyhouse.plans.web import (
     seasonality,
     traffic,
 )
-from tallyhouse.plans.web.rollups import hourly_traffic, session_journeys, session_traffic
+from tallyhouse.plans.web.rollups import (
+    condensed_journeys,
+    hourly_traffic,
+    session_journeys,
+    session_traffic,
+)
 from tallyhouse.plans.web.scope import Launch, PageTest, Period, Segment, Site
 from tallyhouse.plans.web.shop import Shop
 from tallyhouse.session import cached, concurrently
@@ -82,7 +87,8 @@ def website_report(
     """Pages, entries, bounces, the funnel, and the landing and billing tests."""
     sessions, views = shop.sessions, shop.pageviews
     billing_arms = experiments.arm_totals(sessions, views, shop.orders, billing_test)
-    with cached(session_journeys(sessions, views, site, period)) as journeys:
+    all_journeys = session_journeys(sessions, views, site, period)
+    with cached(condensed_journeys(all_journeys, landing_test_weeks)) as journeys:
         results = {
             "top_pages": Result(pages.top_pages(views, period)),
             "top_entry_pages": Result(pages.top_entry_pages(journeys)),

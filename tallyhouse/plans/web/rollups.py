@@ -69,12 +69,14 @@ def session_paths(pageviews: DataFrame, site: Site = SITE) -> DataFrame:
     """A row per session with views: ``pageviews``, ``landing_page`` and its last view of each step.
 
     ``last_home``, ``last_cart`` and so on hold a pageview id, or null for a step never reached.
+    ``sessions`` is 1.
     """
     pages = site.landings() | site.steps()
     return (
         lowercase_views(pageviews)
         .groupBy(SESSION)
         .agg(
+            F.lit(1).alias("sessions"),
             F.count("*").alias("pageviews"),
             F.min_by(URL, VIEW).alias("landing_page"),
             *(
@@ -99,6 +101,23 @@ def session_journeys(
     return session_paths(within_key_range(pageviews, chosen, SESSION), site).join(chosen, SESSION)
 
 
+def condensed_journeys(journeys: DataFrame, period: Period) -> DataFrame:
+    """One stand-in row for all journeys that look alike, with their number as ``sessions``.
+
+    Journeys are alike if they agree in segment, landing page, steps reached and bouncing, and
+    began on the same side of ``period``. The small result answers any question on just those.
+    """
+    steps = [name for name in journeys.columns if name.startswith("last_")]
+    kept = ["utm_source", "utm_campaign", "device_type", "landing_page"]
+    represented = ["created_at", "pageviews", *steps]
+    alike = [period.covers(), bounced(), *(F.isnull(name) for name in represented)]
+    return (
+        journeys.groupBy(*kept, *alike)
+        .agg(F.sum("sessions").alias("sessions"), *(F.min(name).alias(name) for name in represented))
+        .select(*kept, "sessions", *represented)
+    )
+
+
 def bounced() -> Column:
     """Whether a session has exactly one view."""
     return F.col("pageviews") == 1

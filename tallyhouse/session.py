@@ -13,6 +13,12 @@ Outcome = TypeVar("Outcome")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+STARTUP_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
@@ -29,7 +35,7 @@ def build_session(
     app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. What the cluster or ``settings`` say wins over ``SQL_DEFAULTS``."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    options = {**STARTUP_OPTIONS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

@@ -18,6 +18,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self.exists() and self._files.getFileStatus(self._root).isFile()
+
     def contains(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._hadoop_path(self._root, name))

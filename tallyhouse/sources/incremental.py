@@ -20,8 +20,11 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        batch = rows.select(self._schema.names)
-        batch.write.mode("overwrite").parquet(f"{self._path}/batch_id={batch_id}")
+        rows.select(self._schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -29,6 +32,9 @@ class BatchLog:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"
+
 
 class UpsertTable:
     """A table whose rows change, split by a calendar label such as the day or the month.
