@@ -16,6 +16,7 @@ from tallyhouse.operators.cleaning import (
 )
 from tallyhouse.operators.ordered import forward_fill
 from tallyhouse.operators.rows import with_computed
+from tallyhouse.sources.workspace import materialize
 
 ROW_NO = "row_no"
 CUSTOMER = "customer_id"
@@ -85,7 +86,9 @@ def recent_transactions(
     transactions: DataFrame, first_day: date = RECENT_FROM, last_day: date = RECENT_TO
 ) -> DataFrame:
     """The clean transactions of a span of days, both ends included, newest first."""
-    return newest_first(transactions.where(F.col("transaction_date").between(first_day, last_day)))
+    recent = transactions.where(F.col("transaction_date").between(first_day, last_day))
+    # A sort reads its input twice, which would otherwise clean all transactions twice.
+    return newest_first(materialize(recent))
 
 
 def clean_prospects(raw: DataFrame, as_of: date = AGES_AS_OF) -> DataFrame:

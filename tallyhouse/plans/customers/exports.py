@@ -1,11 +1,50 @@
 """Reading the customer spreadsheets from their CSV exports."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tallyhouse.plans.customers.cleaning import JUNK_TEXT, ROW_NO
+from tallyhouse.sources.files import csv_headings, read_csv, with_file_order
+from tallyhouse.sources.schemas import SCHEMAS, UNNAMED_PREFIX
+from tallyhouse.sources.tables import SchemaMismatch
+
+# Short headings that the spreadsheets use for some columns.
+HEADING_SYNONYMS = {"default": JUNK_TEXT, "rank": "list_rank"}
+
+_BLANK_HEADING = re.compile(r"^_c(?=\d+$)")
 
-from tallyhouse.sources.files import read_csv
-from tallyhouse.sources.schemas import SCHEMAS
+
+def column_name(heading: str) -> str:
+    """The column that a heading stands for: 'DOB' is ``dob``, 'Unnamed: 13' is ``unnamed_13``."""
+    name = re.sub(r"\W+", "_", heading.strip().lower())
+    name = _BLANK_HEADING.sub(UNNAMED_PREFIX, name)
+    name = re.sub(r"^past_3_years_\w+_purchases$", "past_3_years_purchases", name)
+    return HEADING_SYNONYMS.get(name, name)
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The CSV export of ``table``, under its declared schema."""
-    return read_csv(spark, path, SCHEMAS[table])
+    """The CSV export of ``table`` under its declared schema, matched by heading in any order.
+
+    Junk columns may be absent. An export without ``row_no`` is numbered in file order.
+    """
+    declared = SCHEMAS[table]
+    names = {heading: column_name(heading) for heading in csv_headings(spark, path)}
+    absent = [name for name in declared.names if name not in names.values()]
+    junk = [name for name in absent if name == JUNK_TEXT or name.startswith(UNNAMED_PREFIX)]
+    lacking = [name for name in absent if name not in (*junk, ROW_NO)]
+    unknown = [heading for heading, name in names.items() if name not in declared.names]
+    if lacking or unknown:
+        raise SchemaMismatch(f"{path} lacks {lacking} and has undeclared {unknown}")
+
+    as_headed = [StructField(heading, declared[name].dataType) for heading, name in names.items()]
+    # Spark checks that every file has these headings, but cannot do so for a blank one.
+    checkable = not any(map(_BLANK_HEADING.match, names))
+    rows = read_csv(spark, path, StructType(as_headed), check_headings=checkable)
+    rows = rows.toDF(*names.values())
+    if ROW_NO in absent:
+        rows = with_file_order(rows, ROW_NO)
+    blanks = {name: F.lit(None).cast(declared[name].dataType) for name in junk}
+    return rows.withColumns(blanks).select(declared.names)

@@ -68,7 +68,9 @@ def run_targeting(
 ) -> DataFrame:
     """From the CSV export of prospects to a CSV list of targets, which is returned as saved."""
     prospects = cleaning.clean_prospects(read_export(spark, export, "prospects"), as_of)
-    return _in_rank_order(write_csv(target_prospects(prospects, criteria), output))
+    # A sort reads its input twice, which would otherwise parse the export twice.
+    targets = target_prospects(materialize(prospects), criteria)
+    return _in_rank_order(write_csv(targets, output))
 
 
 def prospect_distributions(

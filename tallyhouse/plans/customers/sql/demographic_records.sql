@@ -5,6 +5,6 @@ SELECT * REPLACE (
     nullif(job_industry_category, '') AS job_industry_category,
     nullif(wealth_segment, '') AS wealth_segment,
     nullif(deceased_indicator, '') AS deceased_indicator, nullif(owns_car, '') AS owns_car,
-    nullif(tenure, 'NaN') AS tenure, nullif(default_text, '') AS default_text
+    if(isnan(tenure), NULL, tenure) AS tenure, nullif(default_text, '') AS default_text
 )
 FROM customer_demographics

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import total
@@ -12,6 +13,7 @@ from tallyhouse.operators.rows import stack_labelled
 from tallyhouse.plans.web.rollups import created_on
 from tallyhouse.session import concurrently
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.schemas import SCHEMAS, TEXT
 from tallyhouse.sources.tables import require_schema, table_path, write_parquet
 
 MONTH = "created_month"
@@ -66,6 +68,13 @@ def import_shop_tables(sources: Mapping[str, DataFrame], output: str) -> DataFra
     return stack_labelled({name: _summary(copies, name) for name in copies}, "table_name")
 
 
+def read_months(spark: SparkSession, copies: str, name: str, first: str, last: str) -> DataFrame:
+    """A copy's rows of the months ``first`` to ``last`` (YYYY-MM); no other file is opened."""
+    with_month = StructType([*SCHEMAS[name], StructField(MONTH, TEXT)])
+    copy = spark.read.schema(with_month).parquet(table_path(copies, name))
+    return copy.where(F.col(MONTH).between(first, last)).drop(MONTH)
+
+
 def _require_primary_key(table: DataFrame, name: str) -> None:
     key = _SHOP_TABLES[name].primary
     broken = table.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()

@@ -13,7 +13,6 @@ from tallyhouse.functions.numbers import (
     rounded_ratio,
     total,
 )
-from tallyhouse.operators.joins import within_key_range
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.plans.web.rollups import by_month, lowercase_views, order_totals, year_and_month
 from tallyhouse.plans.web.scope import (
@@ -87,8 +86,10 @@ def portfolio_expansion(
 
 def _views_following(views: DataFrame, anchors: DataFrame) -> DataFrame:
     """Narrow the scan to the id ranges in which the anchors and their sessions' later views lie."""
-    first_anchor = anchors.agg(F.min(VIEW)).scalar()
-    return within_key_range(views, anchors, SESSION).where(F.col(VIEW) >= first_anchor)
+    bounds = anchors.agg(F.min(VIEW), F.min(SESSION), F.max(SESSION)).first()
+    first_view, first_session, last_session = map(F.lit, bounds)
+    in_sessions = F.col(SESSION).between(first_session, last_session)
+    return views.where(in_sessions & (F.col(VIEW) >= first_view))
 
 
 def next_page_paths(

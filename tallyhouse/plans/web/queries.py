@@ -279,8 +279,9 @@ def page_order_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sessions per page and month, answered from stored daily sketches."""
-    folder = run_folder(spark, "daily_page_reach")
-    return reach.monthly_reach(reach.store_daily_summaries(Shop(spark, data_dir).pageviews, folder))
+    summaries = reach.PageReach(spark, run_folder(spark, "page_reach"))
+    summaries.add(Shop(spark, data_dir).pageviews)
+    return summaries.monthly()
 
 
 def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:

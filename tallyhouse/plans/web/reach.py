@@ -5,26 +5,19 @@ Distinct counts of days cannot be added up, but their HyperLogLog sketches can b
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.plans.web.rollups import created_on, page_of
 from tallyhouse.plans.web.scope import SESSION, URL
-from tallyhouse.sources.tables import write_parquet
+from tallyhouse.sources.incremental import BatchLog
+from tallyhouse.sources.schemas import BINARY, DATE, LONG, TEXT, schema_of
 
 # 2**14 registers give a standard error of 0.8%; sketches of quiet pages stay far smaller.
 SKETCH_BITS = 14
 
-
-def store_daily_summaries(pageviews: DataFrame, path: str) -> DataFrame:
-    """Store each page's views and sketch of sessions per day, and return the stored table."""
-    summaries = (
-        pageviews.where(F.col(URL).isNotNull())
-        .groupBy(page_of(URL).alias("page"), created_on().alias("day"))
-        .agg(F.count("*").alias("pageviews"), F.hll_sketch_agg(SESSION, SKETCH_BITS).alias("sketch"))
-    )
-    return write_parquet(summaries.sortWithinPartitions("day"), path)
+_SUMMARY = schema_of(page=TEXT, day=DATE, pageviews=LONG, sketch=BINARY)
 
 
 def _merged(summaries: DataFrame, *keys: str) -> DataFrame:
@@ -39,13 +32,33 @@ def _estimated(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("approx_sessions", sessions).drop("sketch")
 
 
-def reach_between(summaries: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each page's views and estimated sessions over a span of days, both ends included."""
-    return _estimated(_merged(summaries.where(F.col("day").between(first_day, last_day)), "page"))
+class PageReach:
+    """The stored daily summaries of each page, and the questions they answer."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._summaries = BatchLog(spark, path, _SUMMARY)
+
+    def add(self, pageviews: DataFrame, load: int = 0) -> None:
+        """Summarise views that no other load brought. Repeating a load replaces its summaries."""
+        summaries = (
+            pageviews.where(F.col(URL).isNotNull())
+            .groupBy(page_of(URL).alias("page"), created_on().alias("day"))
+            .agg(
+                F.count("*").alias("pageviews"),
+                F.hll_sketch_agg(SESSION, SKETCH_BITS).alias("sketch"),
+            )
+        )
+        self._summaries.append(summaries.sortWithinPartitions("day"), load)
 
+    def between(self, first_day: date, last_day: date) -> DataFrame:
+        """Each page's views and estimated sessions over a span of days, both ends included."""
+        days = self._summaries.read().where(F.col("day").between(first_day, last_day))
+        return _estimated(_merged(days, "page"))
 
-def monthly_reach(summaries: DataFrame) -> DataFrame:
-    """Each page's views and estimated sessions per month, and over all time as period 'all'."""
-    months = _merged(summaries.withColumn("month", month_label(F.col("day"))), "page", "month")
-    periods = months.withColumn("period", F.explode(F.array("month", F.lit("all"))))
-    return _estimated(_merged(periods, "page", "period"))
+    def monthly(self) -> DataFrame:
+        """Each page's views and estimated sessions per month, and over all time as 'all'."""
+        days = self._summaries.read().withColumn("month", month_label(F.col("day")))
+        periods = _merged(days, "page", "month").withColumn(
+            "period", F.explode(F.array("month", F.lit("all")))
+        )
+        return _estimated(_merged(periods, "page", "period"))

@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.schemas import LONG, TEXT, schema_of
+from tallyhouse.sources.tables import small_table
+
 JSON_FILE_BYTES = 32 * 1024 * 1024
 
+# The ids that monotonically_increasing_id sets aside for each task.
+_ROWS_PER_TASK = 2**33
+
 # RFC 4180: a quote inside a value is doubled, and spaces belong to the value.
 _CSV_DIALECT = {
     "quote": '"',
@@ -23,17 +29,42 @@ _CSV_DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    header: bool = True,
+    check_headings: bool = True,
 ) -> DataFrame:
     """Read CSV files. Empty cells are null; a wrong heading or unreadable cell fails the job.
 
     Without a header, the schema names the columns by position.
     """
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, header=header, multiLine=True)
+    if not header:
+        # Spark takes a file's first line break for its line end, and here that may be in a value.
+        reader = reader.option("lineSep", "\n")
+    return reader.options(enforceSchema=not check_headings, mode="FAILFAST").csv(path)
+
+
+def csv_headings(spark: SparkSession, path: str) -> list[str]:
+    """The headings of CSV files; a blank one at position n is called ``_cn``."""
+    return spark.read.options(**_CSV_DIALECT, header=True, multiLine=True).csv(path).columns
+
+
+def with_file_order(rows: DataFrame, alias: str) -> DataFrame:
+    """Number rows straight from ``read_csv`` by file name and then by line, with gaps.
+
+    One task reads each file from top to bottom, so no sort is needed and a retry numbers alike.
+    """
+    files = small_table(
+        rows.sparkSession, enumerate(sorted(rows.inputFiles())), schema_of(_rank=LONG, _file=TEXT)
+    )
+    line = F.monotonically_increasing_id() % _ROWS_PER_TASK
     return (
-        spark.read.schema(schema)
-        .options(**_CSV_DIALECT, header=header, multiLine=True)
-        .options(enforceSchema=False, mode="FAILFAST")
-        .csv(path)
+        rows.withColumns({"_file": F.input_file_name(), "_line": line})
+        .join(files, "_file", "left")
+        .select(*rows.columns, (F.col("_rank") * _ROWS_PER_TASK + F.col("_line") + 1).alias(alias))
     )
 
 
@@ -42,7 +73,9 @@ def write_csv(frame: DataFrame, path: str, *, header: bool = True) -> DataFrame:
 
     The files of a sorted frame, taken in name order, keep its order.
     """
-    frame.write.mode("overwrite").options(**_CSV_DIALECT, header=header).csv(path)
+    # A headerless file starts with a value, which only quotes can tell from a byte order mark.
+    writer = frame.write.options(**_CSV_DIALECT, header=header, quoteAll=not header)
+    writer.csv(path, mode="overwrite")
     return read_csv(frame.sparkSession, path, frame.schema, header=header)
 
 

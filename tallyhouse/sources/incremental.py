@@ -13,7 +13,7 @@ _PERIOD = "period"
 
 
 class BatchLog:
-    """An append-only table with a folder per micro-batch; a replayed batch rewrites its own."""
+    """An append-only table with a folder per numbered batch; a replayed batch rewrites its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark, self._path, self._schema = spark, path, schema

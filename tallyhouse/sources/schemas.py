@@ -1,6 +1,7 @@
 """The declared schemas of the twelve source tables."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 CENTS = DecimalType(18, 2)
 DATE = DateType()

@@ -22,7 +22,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema. Its list of files is fixed by this call."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    declared = SCHEMAS[name]
+    # Spark appends the partition columns of a folder to the schema; they are left out again.
+    return spark.read.schema(declared).parquet(table_path(data_dir, name)).select(declared.names)
 
 
 def require_schema(table: DataFrame, name: str) -> DataFrame:

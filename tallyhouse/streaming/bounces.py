@@ -133,6 +133,7 @@ class LandingBounces:
         replaced = (
             self._log.read()
             .where(F.col("landed_now") & F.col("landing_date").between(first_date, last_date))
+            .select(SESSION, VIEW, *_KEY)
             .join(moved.select(SESSION, F.col(VIEW).alias("new_view"), "was_bounce"), SESSION)
             .where(F.col(VIEW) > F.col("new_view"))
             .groupBy(SESSION, "was_bounce")

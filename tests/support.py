@@ -96,3 +96,9 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Ta
     found, wanted = _with_utc_times(actual), _with_utc_times(expected)
     assert found.schema == wanted.schema, f"{found.schema}\n!=\n{wanted.schema}"
     assert_rows(found, rows_of(wanted))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    describe = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return describe(result._jdf.queryExecution(), "formatted")
