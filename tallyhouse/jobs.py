@@ -25,6 +25,7 @@ from tallyhouse.plans.web import queries as web_queries
 from tallyhouse.plans.web.reach import PageReach
 from tallyhouse.plans.web.scope import Period
 from tallyhouse.plans.web.shop import Shop
+from tallyhouse.plans.web.views import register_views
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.incremental import BatchLog
 from tallyhouse.sources.tables import read_table, stream_table, write_parquet
@@ -105,6 +106,16 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
     return result if output is None else write_parquet(result, output)
 
 
+@job
+def web_sql(
+    spark: SparkSession, *, statement: str, data: str, output: str | None = None
+) -> DataFrame:
+    """Answer an ad hoc question in Spark SQL over the shop tables, and optionally save the answer."""
+    register_views(Shop(spark, data))
+    result = spark.sql(statement)
+    return result if output is None else write_parquet(result, output)
+
+
 @job
 def web_import(spark: SparkSession, *, source: str, output: str) -> DataFrame:
     """Check and copy the shop tables from a JDBC URL or a folder of Parquet exports."""
@@ -258,7 +269,10 @@ def sales_stream(
 
 @job
 def sales_backfill(spark: SparkSession, *, topic: str, output: str) -> None:
-    """Rebuild a Parquet sales table from all stored messages."""
+    """Rebuild a Parquet sales table from all stored messages.
+
+    Do not point it at the table of a running stream, which would take open windows for final.
+    """
     sales.backfill_sales(open_topic(topic).read(spark), ParquetSalesTable(spark, output))
 
 

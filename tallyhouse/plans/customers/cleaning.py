@@ -1,5 +1,6 @@
 """The cleaning rules for the four customer spreadsheets. Text is compared exactly."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,9 @@ def _age_class(as_of: date) -> Column:
     return age_class(age_at(F.col("dob"), as_of))
 
 
-def clean_demographics(raw: DataFrame, as_of: date = AGES_AS_OF) -> DataFrame:
+def clean_demographics(
+    raw: DataFrame, as_of: date = AGES_AS_OF, genders: Mapping[str, str] = GENDER_SPELLINGS
+) -> DataFrame:
     """Fill gaps from earlier rows, unify gender, remove the deceased, and add an age class.
 
     Gaps are filled first, so a deceased customer's row can still lend its values.
@@ -49,7 +52,7 @@ def clean_demographics(raw: DataFrame, as_of: date = AGES_AS_OF) -> DataFrame:
         .transform(blanks_to_null)
         .transform(fill_from_column, "last_name", "first_name")
         .transform(forward_fill, FILLED_FORWARD, ROW_NO)
-        .transform(standardize_values, "gender", GENDER_SPELLINGS)
+        .transform(standardize_values, "gender", genders)
         .transform(exclude_status, "deceased_indicator", DECEASED)
         .withColumns({"dob": parse_date(F.col("dob")), "tenure": truncate(F.col("tenure"))})
         .withColumn("age_class", _age_class(as_of))
@@ -61,20 +64,25 @@ def clean_addresses(raw: DataFrame) -> DataFrame:
     return standardize_values(blanks_to_null(raw), "state", STATE_SPELLINGS)
 
 
-def typed_transactions(raw: DataFrame, serial_origin: date = SERIAL_ORIGIN) -> DataFrame:
-    """Every transaction row with real dates and money; what cannot be converted is null."""
-    conversions = {
+def transaction_conversions(serial_origin: date = SERIAL_ORIGIN) -> dict[str, Column]:
+    """The transaction columns that become dates and money; null where a value cannot."""
+    return {
         "transaction_date": parse_date(F.col("transaction_date")),
         "list_price": F.col("list_price").try_cast(MONEY),
         "standard_cost": parse_currency(F.col("standard_cost")),
         "product_first_sold_date": serial_to_date(F.col("product_first_sold_date"), serial_origin),
     }
-    return with_computed(blanks_to_null(drop_unnamed(raw)), conversions)
 
 
 def clean_transactions(raw: DataFrame, serial_origin: date = SERIAL_ORIGIN) -> DataFrame:
-    """The typed transactions that are complete and were not cancelled."""
-    return exclude_status(typed_transactions(raw, serial_origin).dropna(), "order_status", CANCELLED)
+    """The transactions that are complete and were not cancelled, with real dates and money."""
+    return (
+        raw.transform(drop_unnamed)
+        .transform(blanks_to_null)
+        .transform(with_computed, transaction_conversions(serial_origin))
+        .dropna()
+        .transform(exclude_status, "order_status", CANCELLED)
+    )
 
 
 def newest_first(transactions: DataFrame) -> DataFrame:

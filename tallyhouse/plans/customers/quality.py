@@ -1,79 +1,21 @@
-"""Assessing the raw customer exports, and the job that turns them into clean files."""
+"""The job that turns the raw customer exports into clean files, and accounts for their rows."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.numbers import total
-from tallyhouse.functions.records import any_filled, any_null
 from tallyhouse.operators import profiling
-from tallyhouse.operators.cleaning import drop_unnamed, unnamed_columns
 from tallyhouse.operators.rows import stack_labelled
 from tallyhouse.plans.customers import cleaning
-from tallyhouse.plans.customers.cleaning import CUSTOMER, JUNK_TEXT, ROW_NO
+from tallyhouse.plans.customers.cleaning import CUSTOMER, ROW_NO
 from tallyhouse.plans.customers.exports import read_export
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import write_csv
 from tallyhouse.sources.tables import write_parquet
 from tallyhouse.sources.workspace import run_folder
 
-_WELL_FORMED_COST = r"^\$\d{1,3}(,\d{3})*\.\d{2}\z"
-
-
-def score_table(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Count a table's rows that fail on completeness, on uniqueness, and on each of ``rules``.
-
-    A rule maps a quality dimension to the condition under which a row fails. It takes one scan.
-    """
-    table = raw.drop(ROW_NO)
-    copies = F.col("copies")
-    rules = {"completeness": any_null(drop_unnamed(table).drop(JUNK_TEXT).columns), **rules}
-    verdicts = [fails.alias(dimension) for dimension, fails in rules.items()]
-    failures = {dimension: total(copies, F.col(dimension)) for dimension in rules}
-    failures["uniqueness"] = total(copies - 1)
-    lines = [
-        F.struct(F.lit(dimension).alias("dimension"), count.alias("failing_rows"))
-        for dimension, count in failures.items()
-    ]
-    return (
-        profiling.distinct_records(table, CUSTOMER, *verdicts)
-        .agg(
-            total(copies).alias("records"),
-            F.count_distinct(CUSTOMER).alias("customers"),
-            F.array(*lines).alias("lines"),
-        )
-        .select("records", "customers", F.inline("lines"))
-        .select("dimension", "records", "customers", "failing_rows")
-    )
-
-
-def quality_scorecard(
-    demographics: DataFrame, addresses: DataFrame, transactions: DataFrame
-) -> DataFrame:
-    """The raw tables' failing rows on each quality dimension that applies to them."""
-    dob = F.col("dob")
-    demographic_rules = {
-        "accuracy": dob.isNotNull() & parse_date(dob).isNull(),
-        "consistency": ~F.col("gender").isin(*sorted(set(cleaning.GENDER_SPELLINGS.values()))),
-        "currency": F.col("deceased_indicator").isin(*cleaning.DECEASED),
-        "relevancy": F.col(JUNK_TEXT).isNotNull(),
-    }
-    address_rules = {"consistency": F.col("state").isin(*cleaning.STATE_SPELLINGS)}
-    transaction_rules = {
-        "relevancy": any_filled(unnamed_columns(transactions)),
-        "validity": (F.col("product_id") == 0) | ~F.col("standard_cost").rlike(_WELL_FORMED_COST),
-    }
-    scores = {
-        "customer_demographics": score_table(demographics, demographic_rules),
-        "customer_addresses": score_table(addresses, address_rules),
-        "customer_transactions": score_table(transactions, transaction_rules),
-    }
-    return stack_labelled(scores, "table_name")
-
 
 @dataclass(frozen=True)
 class CustomerExports:

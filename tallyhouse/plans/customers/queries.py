@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling, rows
 from tallyhouse.operators.cleaning import drop_unnamed
-from tallyhouse.plans.customers import cleaning, clusters, profiles, prospects, quality, rfm
+from tallyhouse.plans.customers import audits, cleaning, clusters, profiles, prospects, rfm
 from tallyhouse.plans.customers.cleaning import CUSTOMER, JUNK_TEXT, ROW_NO
 from tallyhouse.sources.files import write_csv
 from tallyhouse.sources.tables import read_table
@@ -87,7 +87,18 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer tables' failing rows on seven dimensions of data quality."""
     tables = [read_table(spark, data_dir, name) for name in CUSTOMER_TABLES]
-    return quality.quality_scorecard(*tables)
+    return audits.quality_scorecard(*tables)
+
+
+def customer_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by which of the three tables know them, which shows what joins would lose."""
+    tables = [read_table(spark, data_dir, name) for name in CUSTOMER_TABLES]
+    return audits.customer_link_audit(*tables)
+
+
+def transaction_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why cleaning drops transactions, and how much list price goes with them."""
+    return audits.transaction_rejections(read_table(spark, data_dir, "customer_transactions"))
 
 
 def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

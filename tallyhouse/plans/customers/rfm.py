@@ -1,6 +1,7 @@
 """Customer value by recency, frequency and monetary value (RFM), where the money is profit."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,11 +40,14 @@ SEGMENT_RULES = (
 )
 
 
-def rfm_metrics(transactions: DataFrame) -> DataFrame:
+def rfm_metrics(transactions: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each customer's three measures, from clean transactions.
 
-    Recency counts the days from the customer's last purchase to anyone's last purchase.
+    Recency counts the days from the customer's last purchase to ``as_of``, which by default is the
+    date of anyone's last purchase. Purchases after ``as_of`` do not count.
     """
+    if as_of is not None:
+        transactions = transactions.where(F.col("transaction_date") <= as_of)
     customers = materialize(
         transactions.groupBy(CUSTOMER).agg(
             F.max("transaction_date").alias("last_purchase"),
@@ -51,7 +55,7 @@ def rfm_metrics(transactions: DataFrame) -> DataFrame:
             F.sum(F.col("list_price") - F.col("standard_cost")).try_cast(MONEY).alias("monetary"),
         )
     )
-    latest = F.lit(customers.agg(F.max("last_purchase")).first()[0]).cast("date")
+    latest = F.lit(as_of or customers.agg(F.max("last_purchase")).first()[0]).cast("date")
     recency = F.datediff(latest, "last_purchase").alias("recency_days")
     return customers.select(CUSTOMER, recency, "frequency", "monetary")
 

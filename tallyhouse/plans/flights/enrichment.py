@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import classify
-from tallyhouse.functions.dates import epoch_to_timestamp
+from tallyhouse.functions.dates import epoch_to_timestamp, utc_date
 from tallyhouse.functions.numbers import finite, parse_number
 from tallyhouse.operators.cleaning import blanks_to_null
 from tallyhouse.operators.joins import join_lookup
@@ -93,6 +93,26 @@ def flights_by_country(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def monthly_flight_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each route's flights and their mean minutes in the air, per direction and month of take-off.
+
+    A flight counts once here: a repeated airport code gets the first of its countries by name.
+    """
+    took_off, landed = F.col("first_seen_timestamp"), F.col("last_seen_timestamp")
+    minutes = (F.unix_seconds(landed) - F.unix_seconds(took_off)) / 60
+    month = F.trunc(utc_date(took_off), "month").alias("month")
+    route = ("departure_airport", "arrival_airport")
+    counts = (
+        _with_far_end(flights)
+        .groupBy("direction", month, *route, "airport_code")
+        .agg(F.count("*").alias("flights"), F.avg(F.when(minutes > 0, minutes)).alias("mean_minutes"))
+    )
+    countries = airports.groupBy("airport_code").agg(F.min("country").alias("country"))
+    return join_lookup(counts, countries, "airport_code").select(
+        "direction", "month", *route, "country", "flights", "mean_minutes"
+    )
+
+
 def flight_match_audit(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per direction, the flights whose far end has no code, or none, one or several airports."""
     matches = airports.groupBy("airport_code").agg(F.count("*").alias("matches"))

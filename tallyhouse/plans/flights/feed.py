@@ -1,5 +1,7 @@
 """The raw flight files: JSON arrays of the feed's records, and a headerless CSV of airports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ def _camel_case(name: str) -> str:
 FEED_SCHEMA = schema_of(**{_camel_case(name): _RECORDS[name].dataType for name in FEED_COLUMNS})
 
 
-def read_flight_files(spark: SparkSession, arrivals: str, departures: str) -> DataFrame:
-    """Both directions' JSON array files as flight records, with a ``direction`` column."""
+def read_flight_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The JSON array files at each direction's path as flight records, with a ``direction``."""
     records = {
         direction: read_json_arrays(spark, path, FEED_SCHEMA).toDF(*FEED_COLUMNS)
-        for direction, path in zip(DIRECTIONS, (arrivals, departures), strict=True)
+        for direction, path in paths.items()
     }
     return stack_labelled(records, "direction")
 
@@ -38,15 +40,14 @@ def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["airport_rows"], header=False)
 
 
-def write_flight_files(records: DataFrame, folder: str) -> list[str]:
-    """Write all extracts of each direction as one JSON data set, and return the two paths."""
+def write_flight_files(records: DataFrame, paths: Mapping[str, str]) -> None:
+    """Write all extracts of each direction as one JSON data set at that direction's path."""
 
-    def write(direction: str) -> str:
+    def write(direction: str) -> None:
         flights = records.where(F.col("direction") == direction).select(FEED_COLUMNS)
-        write_json_arrays(flights.toDF(*FEED_SCHEMA.names), f"{folder}/{direction}")
-        return f"{folder}/{direction}"
+        write_json_arrays(flights.toDF(*FEED_SCHEMA.names), paths[direction])
 
-    return concurrently(records.sparkSession, write, DIRECTIONS)
+    concurrently(records.sparkSession, write, paths)
 
 
 def extract_coverage(records: DataFrame) -> DataFrame:
@@ -79,5 +80,5 @@ def extract_coverage(records: DataFrame) -> DataFrame:
 
 def assemble_extracts(records: DataFrame, folder: str) -> DataFrame:
     """Concatenate the daily extracts into the files that the report reads; return their coverage."""
-    write_flight_files(records, folder)
+    write_flight_files(records, {direction: f"{folder}/{direction}" for direction in DIRECTIONS})
     return extract_coverage(records)

@@ -29,6 +29,11 @@ def flights_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.flights_by_country(_flights(spark, data_dir), _airports(spark, data_dir))
 
 
+def monthly_flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flights and flying time on every route, for a dashboard."""
+    return enrichment.monthly_flight_routes(_flights(spark, data_dir), _airports(spark, data_dir))
+
+
 def flight_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that the airport lookup leaves without a country, or counts twice."""
     return enrichment.flight_match_audit(_flights(spark, data_dir), _airports(spark, data_dir))

@@ -16,7 +16,7 @@ from tallyhouse.operators.rows import stack_labelled
 from tallyhouse.plans.flights import enrichment
 from tallyhouse.plans.flights.feed import read_airport_file, read_flight_files
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import create_database, save_table, write_parquet
+from tallyhouse.sources.tables import create_database, swap_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ class FlightReportConfig:
 
 def run_flight_report(spark: SparkSession, config: FlightReportConfig) -> DataFrame:
     """From the raw files to the six saved results; returns flights per direction and country."""
-    records = read_flight_files(spark, config.arrivals, config.departures)
+    records = read_flight_files(spark, {"arrival": config.arrivals, "departure": config.departures})
     saved = save_results(records, read_airport_file(spark, config.airports), config.output)
     countries = {
         direction: saved[names.countries].withColumn("direction_total", saved[names.total].scalar())
@@ -111,12 +111,15 @@ class FlightWarehouse:
         self.replace_tables(save_results(recent, airport_rows, f"{self.folder}/results"))
 
     def replace_tables(self, results: Mapping[str, DataFrame]) -> None:
-        """Replace each table's contents. A failure stops no other load, and is raised at the end."""
+        """Replace each table's contents.
+
+        A table that fails to load keeps its old rows and stops no other; the error comes at the end.
+        """
         create_database(self.spark, self.dataset, f"{self.folder}/tables")
 
         def load(name: str) -> bool:
             try:
-                save_table(results[name], f"{self.dataset}.{name}", f"{self.folder}/tables/{name}")
+                swap_table(results[name], f"{self.dataset}.{name}", f"{self.folder}/tables/{name}")
             except (Py4JJavaError, PySparkException):
                 log.exception("could not load %s.%s", self.dataset, name)
                 return False

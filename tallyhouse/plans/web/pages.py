@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import any_of
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.plans.web.rollups import (
@@ -112,15 +113,13 @@ def landing_weekly_trend(
     period: Period = ALL_TIME,
 ) -> DataFrame:
     """Sessions on each landing page and their bounce rate, per week of the landing views."""
-    landings = site.landings()
-    is_landing = (landings["home"] | landings["lander"]) & period.covers()
-    # All other views of a session fall into one null week, which only adds to its view count.
+    landings = {name: is_viewed & period.covers() for name, is_viewed in site.landings().items()}
     session_weeks = (
         lowercase_views(pageviews)
-        .groupBy(SESSION, F.when(is_landing, week_start(created_on())).alias("landing_week"))
+        .groupBy(SESSION, week_start(created_on()))
         .agg(
             F.count("*").alias("pageviews"),
-            F.min("created_at").alias("created_at"),
+            F.min(F.when(any_of(landings.values()), F.col("created_at"))).alias("created_at"),
             *(F.bool_or(is_viewed).alias(name) for name, is_viewed in landings.items()),
         )
     )
@@ -128,7 +127,7 @@ def landing_weekly_trend(
     landed = (
         session_weeks.join(lowercase_sessions(sessions).where(segment.matches()), SESSION, "semi")
         .withColumn("pageviews", F.sum("pageviews").over(Window.partitionBy(SESSION)))
-        .where(F.col("landing_week").isNotNull())
+        .where(F.col("created_at").isNotNull())
     )
     return by_week(
         landed,

@@ -14,6 +14,7 @@ from tallyhouse.plans.web import (
     products,
     reach,
     reports,
+    revenue,
     rollups,
     seasonality,
     traffic,
@@ -267,6 +268,18 @@ def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_refund_rates(shop.items, shop.refunds)
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's orders by whether their items add up to what the order says."""
+    shop = Shop(spark, data_dir)
+    return revenue.order_reconciliation(shop.orders, shop.items)
+
+
+def channel_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a session of each channel and device earns after refunds, as a ceiling for bids."""
+    shop = Shop(spark, data_dir)
+    return revenue.channel_net_revenue(shop.sessions, shop.orders, shop.items, shop.refunds)
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go next from every page, exits included."""
     return navigation.page_transitions(Shop(spark, data_dir).pageviews)

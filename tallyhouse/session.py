@@ -15,8 +15,11 @@ MAX_CONCURRENT_ACTIONS = 8
 
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
-    # Recording a call site for every column expression makes building a plan five times slower.
+    # Recording a call site for every column expression slows down building a plan severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job loads its own classes, so streams and cached tables can share all compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SQL_DEFAULTS = {

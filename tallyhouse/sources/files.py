@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import claim
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
 from tallyhouse.sources.tables import small_table
 
@@ -75,7 +76,7 @@ def write_csv(frame: DataFrame, path: str, *, header: bool = True) -> DataFrame:
     """
     # A headerless file starts with a value, which only quotes can tell from a byte order mark.
     writer = frame.write.options(**_CSV_DIALECT, header=header, quoteAll=not header)
-    writer.csv(path, mode="overwrite")
+    writer.csv(claim(frame.sparkSession, path), mode="overwrite")
     return read_csv(frame.sparkSession, path, frame.schema, header=header)
 
 
@@ -105,5 +106,5 @@ def write_json_arrays(frame: DataFrame, path: str, file_bytes: int = JSON_FILE_B
             yield as_array(pieces)
 
     records = frame.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
-    arrays = records.mapInArrow(pack, "value string")
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    writer = records.mapInArrow(pack, "value string").write.option("maxRecordsPerFile", 1)
+    writer.mode("overwrite").text(claim(frame.sparkSession, path))

@@ -9,10 +9,25 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(path).getFileSystem(settings)
+        self._root = self._files.makeQualified(self._hadoop_path(path))
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._root.getName()
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._root.toString()
+
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self._spark, self._root.getParent().toString())
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -54,4 +69,19 @@ class Folder:
         self.write_text(draft, text)
         source, target = (self._hadoop_path(self._root, entry) for entry in (draft, name))
         if not self._files.rename(source, target):
-            raise OSError(f"cannot publish {self._path}/{name}")
+            raise OSError(f"cannot publish {self.uri}/{name}")
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if replacing it can destroy nothing but an earlier result of these jobs.
+
+    A new or empty folder is marked as theirs by a hidden file beside it, which outlives even a
+    failed write. Any other unmarked path, such as a mistyped input, raises ``FileExistsError``.
+    """
+    folder = Folder(spark, path)
+    parent, marker = folder.parent(), f".{folder.name}.tallyhouse"
+    if not parent.contains(marker):
+        if folder.names():
+            raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+        parent.write_text(marker, "")
+    return path

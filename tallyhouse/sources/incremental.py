@@ -48,6 +48,8 @@ class UpsertTable:
         self._spark, self._path, self._schema = spark, path, schema
         self._period = period.cast("string").alias(_PERIOD)
         self._commits = Folder(spark, f"{path}/_commits")
+        # Spares a long-running stream from listing all its commits before every batch.
+        self._last_written: int | None = None
 
     def has_load(self, load: int) -> bool:
         """Whether that load has been committed."""
@@ -72,21 +74,25 @@ class UpsertTable:
         """Replace the periods of ``changes`` by ``merge(their stored rows, changes)``.
 
         Where a change does not itself tell in which period its stored row lies, pass those stored
-        rows as ``affected``. Loads must come in rising order. ``changes`` is read twice.
+        rows as ``affected``. Loads must come in rising order. ``changes`` has one row per key, and
+        is read twice.
         """
         if self.has_load(load):
             return
-        previous = self.last_load()
+        previous = self.last_load() if self._last_written is None else self._last_written
         if previous is not None and load < previous:
             raise ValueError(f"load {load} comes after load {previous} in {self._path}")
 
         holders = self._holders(previous)
         touched = self._periods_of(changes, affected)
         if touched:
-            written = self._write(load, merge(self._read_periods(holders, touched), changes))
+            if touched & holders.keys():
+                changes = merge(self._read_periods(holders, touched), changes)
+            written = self._write(load, changes)
             holders = {period: held for period, held in holders.items() if period not in touched}
             holders |= dict.fromkeys(written, load)
         self._commits.publish_text(str(load), json.dumps(holders, sort_keys=True))
+        self._last_written = load
 
     def _holders(self, load: int | None) -> dict[str, int]:
         return {} if load is None else json.loads(self._commits.read_text(str(load)))
@@ -112,7 +118,8 @@ class UpsertTable:
         """Write one load's folder, and return the periods that have rows in it."""
         folder = f"{self._path}/load={load}"
         (
-            rows.select(*self._schema.names, self._period)
+            rows.to(self._schema)
+            .select("*", self._period)
             .hint("rebalance", _PERIOD)
             .write.option("partitionOverwriteMode", "static")
             .parquet(folder, mode="overwrite", partitionBy=_PERIOD)

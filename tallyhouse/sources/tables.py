@@ -1,5 +1,6 @@
 """Parquet tables: reading the sources, and storing results as folders or named tables."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, claim
 from tallyhouse.sources.schemas import SCHEMAS
 
 
@@ -60,26 +61,52 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the result at ``path``, and return it as read back from there."""
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
+        claim(frame.sparkSession, path), partitionBy=list(partition_by)
     )
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def save_table(
-    frame: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Replace the catalog table ``name``, keeping its files at ``path``, and return it."""
-    frame.write.saveAsTable(
-        name, format="parquet", mode="overwrite", partitionBy=list(partition_by), path=path
-    )
-    return frame.sparkSession.table(name)
+def save_table(frame: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the result at ``path``, point the catalog table ``name`` at it, and return that.
+
+    Files that the table had elsewhere are left alone.
+    """
+    spark = frame.sparkSession
+    if "." not in name:
+        # A temporary view of the same name would otherwise be taken for the table.
+        name = f"{spark.catalog.currentDatabase()}.{name}"
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).dtypes != frame.dtypes:
+        raise SchemaMismatch(f"a table {name} with other columns exists already")
+
+    write_parquet(frame, path)
+    location = Folder(spark, path).uri
+    if exists:
+        arguments = {"name": name, "location": location}
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", args=arguments)
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, location, "parquet", frame.schema)
+    return spark.table(name)
+
+
+def swap_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
+    """``save_table`` without downtime: the old rows stay readable until the new ones are whole.
+
+    Two subfolders take turns, so a failed load changes nothing.
+    """
+    spark, live = frame.sparkSession, ""
+    if spark.catalog.tableExists(name):
+        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+        live = json.loads(details.first()[0])["location"]
+    return save_table(frame, name, f"{folder}/{'even' if live.endswith('/odd') else 'odd'}")
 
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
     """Create a catalog database at ``path`` unless one of that name exists."""
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-        args={"name": name, "path": path},
+        args={"name": name, "path": Folder(spark, path).uri},
     )
 
 

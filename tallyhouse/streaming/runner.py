@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import cached
-
 TRIGGER_SECONDS = 10
 
 Sink = Callable[[DataFrame, int], None]
@@ -31,12 +29,15 @@ def start_stream(
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """A sink that computes each batch once, in full, and hands it to several sinks in turn."""
+    """A sink that computes each batch once and, unless it is empty, hands it to several sinks."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for sink in sinks:
-                sink(batch, batch_id)
+        try:
+            if batch.persist().count():
+                for sink in sinks:
+                    sink(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return deliver
 

@@ -134,6 +134,7 @@ def _shop(dice: _Dice) -> dict[str, list[dict]]:
             "order_id": dice.mostly([row["order_id"] for row in orders], [-1_000]),
             "created_at": dice.near_boundary(),
             "product_id": dice.choice([1, 2, 3, None]),
+            "price_usd": dice.money(),
         }
         for item in dice.ids(400)
     ]
@@ -142,6 +143,7 @@ def _shop(dice: _Dice) -> dict[str, list[dict]]:
             "order_item_refund_id": refund,
             "order_item_id": dice.mostly([row["order_item_id"] for row in items[::4]], [-1_000]),
             "created_at": dice.near_boundary(),
+            "refund_amount_usd": dice.money(),
         }
         for refund in dice.ids(80)
     ]

@@ -107,15 +107,14 @@ def test_a_report_takes_settings_and_replaces_its_earlier_run(run, file, spark,
 
 def test_data_quality_from_spreadsheet_exports(run, file, tmp_path):
     output = tmp_path / "clean"
-    (output / "addresses").mkdir(parents=True)
-    (output / "addresses" / "part-stale.csv").write_text("address,state\nstale,stale\n")
-    run(
-        "data-quality",
-        demographics=file("demographics.csv", DEMOGRAPHICS),
-        addresses=file("addresses.csv", ADDRESSES),
-        transactions=file("transactions.csv", TRANSACTIONS),
-        output=output,
-    )
+    for state in ("Victoria", "New South Wales"):
+        run(
+            "data-quality",
+            demographics=file("demographics.csv", DEMOGRAPHICS),
+            addresses=file("addresses.csv", ADDRESSES.replace("New South Wales", state)),
+            transactions=file("transactions.csv", TRANSACTIONS),
+            output=output,
+        )
     inherited = ("last_name", "gender", "job_title", "tenure", "age_class")
     assert saved_csv(output / "demographics", *inherited) == [("Bo", "Male", "Cook", "4", "40")]
     assert saved_csv(output / "addresses", "address", "state") == [('1 "Elm" Row,\nUpper Flat', "NSW")]
@@ -182,21 +181,36 @@ def test_assembled_extracts_hold_every_record(run, awkward_dir, tmp_path):
 
 def test_a_failed_table_load_stops_no_other(run, spark, small_dir, tmp_path):
     run("flight-refresh", data=small_dir, output=tmp_path, run_date=date(2024, 1, 1), dataset="trial")
+    arrivals = spark.read.parquet(str(tmp_path / "results/arrival_airport"))
     results = {
-        "arrival_airport": spark.range(1).select(F.raise_error("unreadable").cast("int").alias("x")),
+        "arrival_airport": arrivals.withColumn("city", F.raise_error("unreadable").cast("string")),
         "num_flights_arriving": spark.range(7, 8).toDF("flights"),
     }
     with pytest.raises(WarehouseLoadError) as failure:
         FlightWarehouse(spark, str(tmp_path), "trial").replace_tables(results)
     assert failure.value.tables == ["arrival_airport"]
     assert_rows(spark.table("trial.num_flights_arriving"), [(7,)])
+    assert_same_result(spark.table("trial.arrival_airport"), arrivals)
+
+
+def test_ad_hoc_sql_ignores_case_and_counts_sunday_weeks(spark, awkward_dir, tmp_path):
+    statement = """
+        SELECT min(date(created_at)) AS week_start_date, count(*) AS sessions
+        FROM website_sessions
+        WHERE utm_source = 'GSEARCH' AND utm_campaign = 'nonbrand'
+        GROUP BY year(created_at), week(created_at)"""
+    session, output = spark.newSession(), str(tmp_path / "answer")
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    main(["web-sql", "--statement", statement, "--data", awkward_dir, "--output", output], session)
+    assert_same_result(spark.read.parquet(output), run_sql(plain_sql("weekly_sessions"), awkward_dir))
 
 
 @pytest.mark.parametrize("job", ["session-facts", "rfm-scores"])
 def test_stored_tables_can_be_queried_by_name(run, spark, small_dir, tmp_path, job):
-    run(job, data=small_dir, output=tmp_path / "table", table="stored_by_job")
-    wanted = run_sql(plain_sql(job.replace("-", "_")), small_dir)
-    assert_same_result(spark.sql("SELECT * FROM stored_by_job"), wanted)
+    name = job.replace("-", "_")
+    run(job, data=small_dir, output=tmp_path / "table", table=f"nightly_{name}")
+    stored = spark.sql(f"SELECT * FROM nightly_{name}")
+    assert_same_result(stored, run_sql(plain_sql(name), small_dir))
 
 
 def test_incremental_loads_by_period(run, spark, small_dir, tmp_path, capsys):

@@ -88,6 +88,22 @@ def test_saving_a_table_again_replaces_it(spark, tmp_path):
     assert_rows(spark.sql("SELECT * FROM saved_twice"), [(0,), (1,)])
 
 
+def test_a_table_with_other_columns_is_not_replaced(spark, tmp_path):
+    tables.save_table(spark.range(1), "taken_name", str(tmp_path / "first"))
+    with pytest.raises(tables.SchemaMismatch):
+        tables.save_table(spark.range(1).toDF("other"), "taken_name", str(tmp_path / "second"))
+
+
+@pytest.mark.parametrize("write", [tables.write_parquet, files.write_csv, files.write_json_arrays])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, write):
+    precious = tmp_path / "notes.txt"
+    precious.write_text("keep me")
+    for path in (tmp_path, precious):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert precious.read_text() == "keep me"
+
+
 def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema)
     assert log.read().isEmpty()

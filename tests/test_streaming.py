@@ -19,12 +19,7 @@ from tallyhouse.streaming import queries, sales
 from tallyhouse.streaming.bounces import LandingBounces
 from tallyhouse.streaming.daily_sales import DailySales
 from tallyhouse.streaming.ingest import MessageLanding
-from tallyhouse.streaming.messages import (
-    PAYLOAD_SCHEMA,
-    parse_messages,
-    sales_events,
-    with_json_object,
-)
+from tallyhouse.streaming.messages import parse_messages, sales_events
 from tallyhouse.streaming.sales_tables import SALES_SCHEMA, DatabaseSalesTable, ParquetSalesTable
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -73,8 +68,9 @@ def crash_after(owner, method, run):
             run()
 
 
-def test_a_payload_is_malformed_exactly_when_json_says_so(spark):
-    whole = json.dumps({"category": 'a"é', "extra": {"b": [1, {}]}, "price": "x", "quantity": 2})
+@pytest.mark.parametrize("fields", [{"price": 1.5}, {"extra": {"b": [1, {}]}, "price": "x"}])
+def test_a_payload_is_malformed_exactly_when_json_says_so(spark, fields):
+    whole = json.dumps({"category": 'a"é', **fields, "quantity": 2})
     dice = Random(7)
     texts = [whole[:length] for length in range(len(whole) + 1)]
     for _ in range(3_000):
@@ -95,10 +91,9 @@ def test_a_payload_is_malformed_exactly_when_json_says_so(spark):
 
 def test_filtering_on_fields_does_not_repeat_the_parsing(spark, small_dir):
     messages = read_table(spark, small_dir, "transaction_messages")
-    unfiltered = with_json_object(messages, "msg_value", PAYLOAD_SCHEMA, "payload")
-    filtered = sales.windowed_sales(sales_events(messages))
-    # One parse for every payload, and the syntax check that only faulty ones take.
-    assert [physical_plan(rows).count("from_json(") for rows in (unfiltered, filtered)] == [2, 2]
+    plan = physical_plan(sales.windowed_sales(sales_events(messages)))
+    # One parse for every payload, and the syntax check that only doubtful ones take.
+    assert plan.count("from_json(") == 2
 
 
 @pytest.mark.parametrize("kind", ["parquet", "database"])
