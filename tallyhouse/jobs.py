@@ -1,4 +1,4 @@
-"""The entry point of every job. ``cli`` turns each one into a command, and its keywords into options.
+"""The entry point of every job. ``cli`` makes each a command, with its keywords as options.
 
 ``data`` is a folder of source tables, ``output`` a path that the job owns, and ``topic`` either a
 folder of message files or ``kafka://host:port/name``. What a job returns is its receipt.
@@ -110,7 +110,7 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
 def web_sql(
     spark: SparkSession, *, statement: str, data: str, output: str | None = None
 ) -> DataFrame:
-    """Answer an ad hoc question in Spark SQL over the shop tables, and optionally save the answer."""
+    """Answer an ad hoc question in Spark SQL over the shop tables, and optionally save it."""
     register_views(Shop(spark, data))
     result = spark.sql(statement)
     return result if output is None else write_parquet(result, output)
@@ -168,7 +168,9 @@ def page_reach_load(
 
 
 @job
-def page_reach(spark: SparkSession, *, summaries: str, first_day: date, last_day: date) -> DataFrame:
+def page_reach(
+    spark: SparkSession, *, summaries: str, first_day: date, last_day: date
+) -> DataFrame:
     """Estimate each page's sessions over a span of days from the stored summaries."""
     reach = PageReach(spark, summaries).between(first_day, last_day)
     return reach.orderBy("approx_sessions", ascending=False)

@@ -67,7 +67,7 @@ class _Columns:
         self._numbered = [(number, *column) for number, column in enumerate(chosen)]
 
     def cells(self, convert: Callable[[StructField], str]) -> DataFrame:
-        """A row per cell: its column's number, and the ``value`` of the SQL that ``convert`` gives."""
+        """A row per cell: its column's number, and its ``value`` by the SQL from ``convert``."""
         frames = []
         for name, entries in groupby(self._numbered, key=lambda entry: entry[1]):
             numbers, _, fields = zip(*entries, strict=True)

@@ -47,19 +47,19 @@ class PropensityModel:
 
     features: Sequence[str]
     base_rate: float
-    pipeline: PipelineModel | None = None
+    fitted: PipelineModel | None = None
 
     def score(self, rows: DataFrame, alias: str) -> DataFrame:
         """Add each row's estimated chance. Null and unseen attributes are allowed."""
-        if self.pipeline is None:
+        if self.fitted is None:
             return rows.withColumn(alias, F.lit(self.base_rate))
-        predicted = self.pipeline.transform(rows.withColumn("_levels", _levels(self.features)))
+        predicted = self.fitted.transform(rows.withColumn("_levels", _levels(self.features)))
         return predicted.select(*rows.columns, F.col("_chance").alias(alias))
 
 
 def _levels(features: Sequence[str]) -> Column:
     """A row's attributes as ``name=value`` texts. A missing value gives the bare name."""
-    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features))
+    return F.array([F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features])
 
 
 def fit_propensity(examples: DataFrame, features: Sequence[str], label: str) -> PropensityModel:

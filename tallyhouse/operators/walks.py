@@ -43,13 +43,16 @@ def reach_probability(
         hubs = _Hubs([row.state for row in busiest[:max_hubs]], edges, goal)
         estimates = _alternate(hubs, edges, relative_error)
     return states.join(estimates, "state", "left").select(
-        "state", "moves", F.least(F.coalesce("reached", F.lit(0.0)), F.lit(1.0)).alias("probability")
+        "state",
+        "moves",
+        F.least(F.coalesce("reached", F.lit(0.0)), F.lit(1.0)).alias("probability"),
     )
 
 
 def _edges(moves: DataFrame, goal: str) -> DataFrame:
     """Each move's ``share`` of the moves that leave its state. Staying put decides nothing."""
-    leaving = moves.where((F.col("state") != goal) & ~F.col("state").eqNullSafe(F.col("next_state")))
+    state = F.col("state")
+    leaving = moves.where((state != goal) & ~state.eqNullSafe(F.col("next_state")))
     return (
         with_group_aggregates(leaving, "state", {"all": F.sum("moves")}, spread_by="next_state")
         .where(F.col("next_state").isNotNull())

@@ -74,7 +74,7 @@ def customer_link_audit(
 ) -> DataFrame:
     """Customers, and their transaction rows, by which of the three tables have their id."""
     tables = {"demographics": demographics, "address": addresses, "transactions": transactions}
-    mentions = stack_labelled({name: table.select(CUSTOMER) for name, table in tables.items()}, "in")
+    mentions = stack_labelled({name: tables[name].select(CUSTOMER) for name in tables}, "in")
     return (
         mentions.where(F.col(CUSTOMER).isNotNull())
         .groupBy(CUSTOMER)

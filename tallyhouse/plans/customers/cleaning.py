@@ -86,8 +86,8 @@ def clean_transactions(raw: DataFrame, serial_origin: date = SERIAL_ORIGIN) -> D
 
 
 def newest_first(transactions: DataFrame) -> DataFrame:
-    """Sort by date. The further keys let a busy day, or many copies of a row, span several tasks."""
-    return transactions.orderBy(F.desc("transaction_date"), "transaction_id", F.spark_partition_id())
+    """Sort by date. The further keys let a busy day, or many copies of a row, span tasks."""
+    return transactions.sort(F.desc("transaction_date"), "transaction_id", F.spark_partition_id())
 
 
 def recent_transactions(

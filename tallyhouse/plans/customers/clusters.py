@@ -67,7 +67,7 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _k_means(
     points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm. Every step lowers the squared error, so it ends, with k filled clusters."""
+    """Lloyd's algorithm, refilling empty clusters. It ends because each step lowers the error."""
     while True:
         used, labels = np.unique(labels, return_inverse=True)
         membership = (labels == np.arange(len(used))[:, None]) * weights

@@ -29,7 +29,9 @@ TIER_BREAKDOWNS = {
 }
 
 
-def customer_profiles(demographics: DataFrame, addresses: DataFrame, scores: DataFrame) -> DataFrame:
+def customer_profiles(
+    demographics: DataFrame, addresses: DataFrame, scores: DataFrame
+) -> DataFrame:
     """Each customer's last clean demographic record, last clean address, and RFM value."""
     return (
         latest_per_key(demographics, CUSTOMER, ROW_NO, PERSONAL)

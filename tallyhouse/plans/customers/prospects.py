@@ -53,7 +53,7 @@ def _in_rank_order(prospects: DataFrame) -> DataFrame:
 
 
 def target_prospects(prospects: DataFrame, criteria: TargetCriteria = CRITERIA) -> DataFrame:
-    """The clean prospects worth approaching, best ranked first; ``meets_all`` marks a full match."""
+    """The clean prospects worth approaching, in rank order; ``meets_all`` marks a full match."""
     traits = criteria.traits()
     is_target = all_of(traits) if criteria.require_all else any_of(traits)
     return _in_rank_order(prospects.where(is_target).withColumn("meets_all", all_of(traits)))
@@ -95,7 +95,7 @@ def score_prospects(profiles: DataFrame, prospects: DataFrame) -> Scored:
     """Learn from customer profiles who reaches a top tier, and score the clean prospects.
 
     Only attributes that prospects have too are used. Customers whose id is a multiple of
-    ``HOLD_OUT_ONE_IN`` are not learned from; they are scored as well, and judge the model.
+    ``HOLD_OUT_ONE_IN`` are not learned from; they are scored as well, to test the model.
     """
     valuable = F.coalesce(F.col("tier").isin(*VALUABLE_TIERS), F.lit(False)).alias("valuable")
     customers = materialize(

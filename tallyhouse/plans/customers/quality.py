@@ -67,7 +67,8 @@ def _land_exports(spark: SparkSession, exports: CustomerExports) -> dict[str, Da
     folder, paths = run_folder(spark, "customer_exports"), vars(exports)
 
     def land(name: str) -> DataFrame:
-        return write_parquet(read_export(spark, paths[name], f"customer_{name}"), f"{folder}/{name}")
+        export = read_export(spark, paths[name], f"customer_{name}")
+        return write_parquet(export, f"{folder}/{name}")
 
     return dict(zip(paths, concurrently(spark, land, paths), strict=True))
 

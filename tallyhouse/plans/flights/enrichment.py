@@ -67,7 +67,7 @@ def _flights_per_far_end(flights: DataFrame) -> DataFrame:
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Normalized flights with their far end's city, country and position; nulls if it is unknown."""
+    """Normalized flights with their far end's city, country and position; nulls if unknown."""
     places = airports.select("airport_code", *_PLACE)
     return join_lookup(_with_far_end(flights), places, "airport_code").select(
         "direction",
@@ -105,7 +105,9 @@ def monthly_flight_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     counts = (
         _with_far_end(flights)
         .groupBy("direction", month, *route, "airport_code")
-        .agg(F.count("*").alias("flights"), F.avg(F.when(minutes > 0, minutes)).alias("mean_minutes"))
+        .agg(
+            F.count("*").alias("flights"), F.avg(F.when(minutes > 0, minutes)).alias("mean_minutes")
+        )
     )
     countries = airports.groupBy("airport_code").agg(F.min("country").alias("country"))
     return join_lookup(counts, countries, "airport_code").select(

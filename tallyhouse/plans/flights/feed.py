@@ -79,6 +79,6 @@ def extract_coverage(records: DataFrame) -> DataFrame:
 
 
 def assemble_extracts(records: DataFrame, folder: str) -> DataFrame:
-    """Concatenate the daily extracts into the files that the report reads; return their coverage."""
+    """Concatenate the daily extracts into the report's input files, and return their coverage."""
     write_flight_files(records, {direction: f"{folder}/{direction}" for direction in DIRECTIONS})
     return extract_coverage(records)

@@ -40,7 +40,7 @@ def flight_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_flight_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the daily extracts into one JSON data set per direction; a line per day and direction."""
+    """Join the daily extracts into a JSON data set per direction; a line for each extract."""
     records = read_table(spark, data_dir, "flight_records")
     return feed.assemble_extracts(records, run_folder(spark, "flight_extracts"))
 

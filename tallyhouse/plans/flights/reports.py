@@ -96,7 +96,7 @@ class WarehouseLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class FlightWarehouse:
-    """Six catalog tables in ``dataset``. Their files, and the results they load, lie in ``folder``."""
+    """Six catalog tables in ``dataset``. Their files and the saved results lie in ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -105,7 +105,7 @@ class FlightWarehouse:
     def refresh(
         self, records: DataFrame, airport_rows: DataFrame, run_date: date, days: int = DAYS_REPORTED
     ) -> None:
-        """Recompute the results from the extracts of the ``days`` up to ``run_date``, and load them."""
+        """Recompute and load the results for the extracts of the ``days`` up to ``run_date``."""
         first_day = run_date - timedelta(days=days - 1)
         recent = records.where(F.col("extract_date").between(first_day, run_date))
         self.replace_tables(save_results(recent, airport_rows, f"{self.folder}/results"))
@@ -113,7 +113,7 @@ class FlightWarehouse:
     def replace_tables(self, results: Mapping[str, DataFrame]) -> None:
         """Replace each table's contents.
 
-        A table that fails to load keeps its old rows and stops no other; the error comes at the end.
+        A table that fails to load keeps its old rows and stops no other; the error comes last.
         """
         create_database(self.spark, self.dataset, f"{self.folder}/tables")
 

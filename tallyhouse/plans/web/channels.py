@@ -103,7 +103,7 @@ def free_channel_ratios(
 def monthly_channel_sessions(
     traffic: DataFrame, sources: Sequence[str] = SEARCH_SOURCES
 ) -> DataFrame:
-    """Monthly sessions of each paid source, of any unpaid referrer (organic) and of none (direct)."""
+    """Monthly sessions per paid source, from any unpaid referrer (organic), and direct."""
     unpaid, referred = F.col("utm_source").isNull(), F.col("http_referer").isNotNull()
     return by_month(
         traffic,

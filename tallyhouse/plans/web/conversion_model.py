@@ -40,7 +40,7 @@ def score_sessions(
     orders: DataFrame,
     trained_until: str | datetime = TRAINED_UNTIL,
 ) -> Scored:
-    """Learn from the sessions before ``trained_until``; score the later ones and judge on them."""
+    """Learn from the sessions before ``trained_until``; score the later ones and test on them."""
     is_earlier = F.col("created_at") < instant(trained_until)
     # Conversion drifts as the shop changes. Each span of the past gets its own base rate, and
     # later sessions are scored with that of the most recent one.

@@ -166,7 +166,7 @@ def billing_revenue_per_session(
     test: PageTest = BILLING_TEST,
     period: Period = BILLING_TEST_WEEKS,
 ) -> DataFrame:
-    """Revenue per session for each tested page viewed in ``period``; an order counts once a page."""
+    """Revenue per session for each tested page viewed in ``period``; no order counts twice."""
     return (
         lowercase_views(pageviews.where(period.covers()))
         .where(is_page(test.control, test.variant))

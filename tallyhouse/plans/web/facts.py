@@ -75,7 +75,7 @@ def session_facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
 
 
 def store_session_facts(shop: Shop, path: str, table: str = "session_facts") -> DataFrame:
-    """Rebuild the facts from the whole shop tables, as a catalog table with its files at ``path``."""
+    """Rebuild the facts from the whole shop tables, as a catalog table stored at ``path``."""
     return save_table(session_facts(shop.sessions, shop.pageviews, shop.orders), table, path)
 
 

@@ -92,6 +92,10 @@ def funnel_by_landing(
 
 def product_funnel(pageviews: DataFrame, site: Site = SITE) -> DataFrame:
     """Per product page, the sessions that reach each checkout step after first viewing it."""
+
+    def reached(step: str) -> Column:
+        return F.col(f"last_{step}") > F.col("first_view")
+
     is_step = site.steps()
     # A row per session and product page, and one with a null page for the checkout views.
     visits = (
@@ -109,7 +113,7 @@ def product_funnel(pageviews: DataFrame, site: Site = SITE) -> DataFrame:
         with_group_aggregates(visits, SESSION, last_views, spread_by="product_page")
         .where(F.col("product_page").isNotNull())
         .groupBy("product_page")
-        .agg(*_step_counts(CHECKOUT_STEPS, lambda step: F.col(f"last_{step}") > F.col("first_view")))
+        .agg(*_step_counts(CHECKOUT_STEPS, reached))
     )
     previous = ["sessions", *(f"to_{step}" for step in CHECKOUT_STEPS[:-1])]
     return counts.withColumns(

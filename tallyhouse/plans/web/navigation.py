@@ -14,7 +14,7 @@ from tallyhouse.sources.workspace import materialize
 
 def _moves(pageviews: DataFrame) -> DataFrame:
     """``transitions`` per ``page`` and ``next_page``, which is null where the session ends."""
-    views = pageviews.where(F.col(URL).isNotNull()).select(SESSION, VIEW, page_of(URL).alias("page"))
+    views = pageviews.dropna(subset=URL).select(SESSION, VIEW, page_of(URL).alias("page"))
     steps = with_next(views, SESSION, VIEW, "page", "next_page")
     return materialize(steps.groupBy("page", "next_page").agg(F.count("*").alias("transitions")))
 
@@ -28,6 +28,6 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
 
 
 def page_order_probability(pageviews: DataFrame, goal: str = SITE.thank_you) -> DataFrame:
-    """Each page's chance of leading to ``goal``, for a visitor who moves as visitors do on average."""
+    """Each page's chance of leading to ``goal``, for a visitor who follows the observed moves."""
     moves = _moves(pageviews).toDF("state", "next_state", "moves")
     return reach_probability(moves, goal.lower()).toDF("page", "pageviews", "order_probability")

@@ -50,9 +50,10 @@ def product_launch_trend(
     period: Period = ALL_TIME,
 ) -> DataFrame:
     """Conversion, revenue per session and the orders for two products, per month of the session."""
+    names = ("product_one_orders", "product_two_orders")
     per_product = {
         name: F.count_if(F.col("primary_product_id") == product)
-        for name, product in zip(("product_one_orders", "product_two_orders"), products, strict=True)
+        for name, product in zip(names, products, strict=True)
     }
     return by_month(
         sessions.where(period.covers()).join(order_totals(orders, per_product), SESSION, "left"),

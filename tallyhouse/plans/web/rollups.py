@@ -113,7 +113,9 @@ def condensed_journeys(journeys: DataFrame, period: Period) -> DataFrame:
     alike = [period.covers(), bounced(), *(F.isnull(name) for name in represented)]
     return (
         journeys.groupBy(*kept, *alike)
-        .agg(F.sum("sessions").alias("sessions"), *(F.min(name).alias(name) for name in represented))
+        .agg(
+            F.sum("sessions").alias("sessions"), *(F.min(name).alias(name) for name in represented)
+        )
         .select(*kept, "sessions", *represented)
     )
 

@@ -46,7 +46,7 @@ def channel_group(search_referrers: Iterable[str] = SEARCH_REFERRERS) -> Column:
 
 @dataclass(frozen=True)
 class Period:
-    """A span of ``created_at``. A bare date means its midnight, UTC; ``None`` leaves an end open."""
+    """A span of ``created_at``. A bare date means its UTC midnight; ``None`` is an open end."""
 
     start: str | datetime | None = None
     end: str | datetime | None = None

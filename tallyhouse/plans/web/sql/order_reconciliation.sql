@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT timezone('UTC', o.created_at) AS placed, o.price_usd AS stated, sum(i.price_usd) AS summed,
+    SELECT timezone('UTC', o.created_at) AS placed,
+        o.price_usd AS stated, sum(i.price_usd) AS summed,
         CASE
             WHEN count(order_item_id) = 0 THEN 'no_items'
             WHEN bool_or(o.price_usd + items_purchased + i.price_usd IS NULL) THEN 'missing_values'

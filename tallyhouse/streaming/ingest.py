@@ -15,7 +15,7 @@ _TYPED = schema_of(msg_offset=LONG, status=TEXT, **EVENT_FIELDS)
 
 
 class MessageLanding:
-    """The typed ``transactions`` and the raw ``quarantine``, with their checkpoint, in one folder."""
+    """The typed ``transactions``, the raw ``quarantine`` and their checkpoint, in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._checkpoint = f"{folder}/checkpoint"

@@ -18,4 +18,5 @@ def publish_transactions(transactions: DataFrame, topic: Topic) -> None:
 def decode_transactions(messages: DataFrame, *columns: str) -> DataFrame:
     """Published messages, with some of the transaction's columns read back from their value."""
     schema = StructType([SCHEMAS["customer_transactions"][name] for name in columns])
-    return messages.select("msg_key", "msg_value", F.inline(F.array(F.from_json("msg_value", schema))))
+    decoded = F.inline(F.array(F.from_json("msg_value", schema)))
+    return messages.select("msg_key", "msg_value", decoded)

@@ -7,7 +7,9 @@ WITH bodies AS (
         body ->> 'payment_method' AS payment_method,
         try_cast((body -> 'price')::VARCHAR AS DOUBLE) AS any_price,
         list_transform(
-            json_extract(body, ['product_id', 'quantity', 'timestamp', 'transaction_id', 'user_id']),
+            json_extract(
+                body, ['product_id', 'quantity', 'timestamp', 'transaction_id', 'user_id']
+            ),
             lambda number: try_cast(regexp_extract(number::VARCHAR, '^-?\d+$') AS INT)
         ) AS whole
     FROM bodies

@@ -1,4 +1,4 @@
-"""Small source tables full of boundary cases. All values, broken ones too, are made up for tests."""
+"""Small source tables full of boundary cases. All values, broken or not, are made up for tests."""
 
 import json
 from datetime import date, datetime, timedelta
@@ -88,9 +88,15 @@ def _shop(dice: _Dice) -> dict[str, list[dict]]:
         {
             "website_session_id": session,
             "created_at": dice.near_boundary(),
-            "utm_source": dice.mostly(["gsearch", "GSearch", "bsearch"], [None, None, "", "x "], 0.3),
-            "utm_campaign": dice.mostly(["nonbrand", "NONBRAND"], ["brand", None, "nonbrand "], 0.3),
-            "http_referer": dice.choice([None, "", "https://www.GSearch.example", "https://x.example"]),
+            "utm_source": dice.mostly(
+                ["gsearch", "GSearch", "bsearch"], [None, None, "", "x "], 0.3
+            ),
+            "utm_campaign": dice.mostly(
+                ["nonbrand", "NONBRAND"], ["brand", None, "nonbrand "], 0.3
+            ),
+            "http_referer": dice.choice(
+                [None, "", "https://www.GSearch.example", "https://x.example"]
+            ),
             "device_type": dice.mostly(["desktop", "Mobile"], [None, "", "tablet"]),
         }
         for session in dice.ids(500)
@@ -158,7 +164,8 @@ def _shop(dice: _Dice) -> dict[str, list[dict]]:
 
 def _messages(dice: _Dice) -> list[dict]:
     def whole_number(usual: int) -> object:
-        return dice.mostly([usual], [None, "2", 2.0, -3, 2**31 - 1, 2**31, True, [1], {"a": 1}], 0.1)
+        odd = [None, "2", 2.0, -3, 2**31 - 1, 2**31, True, [1], {"a": 1}]
+        return dice.mostly([usual], odd, 0.1)
 
     arrivals = []
     for number in range(500):
@@ -171,7 +178,9 @@ def _messages(dice: _Dice) -> list[dict]:
             "payment_method": "card",
             "price": dice.mostly([dice.randint(1, 999) / 4], [None, "1.5", "NaN", 3, False]),
             "timestamp": dice.mostly([happened], [None, 0, 1, -5, 2**31, str(happened)], 0.08),
-        } | {name: whole_number(2) for name in ("product_id", "quantity", "transaction_id", "user_id")}
+        }
+        for name in ("product_id", "quantity", "transaction_id", "user_id"):
+            payload[name] = whole_number(2)
         if number < 3:
             payload["category"] = ["x" * 255 + " ", "x" * 256, "🚲" * 255][number]
         arrivals.append((received, dice.choice([None, "1", str(number)]), json.dumps(payload)))
@@ -251,7 +260,8 @@ def _customers(dice: _Dice) -> dict[str, list[dict]]:
 
     def purchase() -> dict:
         days = ["2017-09-30", "2017-10-01", "2017-12-30 23:59", "2017-12-31", "2017-03-04"]
-        costs = ["$1,234.50", "$53.62 ", "12.345", "$1234.50", "-$5.00", "tbc", "$", "$9.99\n", None]
+        costs = ["$1,234.50", "$53.62 ", "12.345", "$1234.50", "-$5", "tbc", "$", "$9.99\n", None]
+        details = ("brand", "product_line", "product_class", "product_size")
         return {
             "transaction_id": dice.mostly(list(range(500)), [None], 0.03),
             "product_id": dice.choice([0, 1, 2]),
@@ -259,7 +269,7 @@ def _customers(dice: _Dice) -> dict[str, list[dict]]:
             "transaction_date": dice.mostly(days, BAD_DATES, 0.06),
             "online_order": dice.mostly([True, False], [None], 0.03),
             "order_status": dice.mostly(["Approved"], ["Cancelled", "cancelled", "", None]),
-            **{name: text("a") for name in ("brand", "product_line", "product_class", "product_size")},
+            **{name: text("a") for name in details},
             "list_price": dice.mostly([71.49, 2091.47], [1.005, 0.125, 1e17, nan, inf, None], 0.1),
             "standard_cost": dice.mostly(["$53.62", "$388.92"], costs, 0.3),
             "product_first_sold_date": dice.mostly(

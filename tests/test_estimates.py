@@ -37,7 +37,8 @@ def is_close_count(estimate, exact):
 @pytest.mark.parametrize("data", ["large_dir", "awkward_dir"])
 def test_the_approximate_profile_stays_within_its_bounds(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    cells = dict(list(expected("spreadsheet_values", data_dir).groupby(["table_name", "column_name"])))
+    filled = expected("spreadsheet_values", data_dir)
+    cells = dict(list(filled.groupby(["table_name", "column_name"])))
     profile = rows_of(customer_queries.approx_column_profile(spark, data_dir))
     assert len(profile) == len(expected("spreadsheet_columns", data_dir))
 
@@ -109,8 +110,9 @@ def test_clusters_are_a_tighter_split_than_the_tiers(spark, sample_dir):
 
 
 def test_few_distinct_points_each_get_a_cluster(spark):
-    customers = [(1, 5, 5, 5, "Diamond"), (2, 3, 3, 3, "Gold"), (3, 3, 3, 3, "Gold"), (4, 3, 3, 2, "Gold")]
-    scores = frame(spark, "customer_id int, r_score int, f_score int, m_score int, tier string", customers)
+    points = [(5, 5, 5, "Diamond"), (3, 3, 3, "Gold"), (3, 3, 3, "Gold"), (3, 3, 2, "Gold")]
+    columns = "customer_id int, r_score int, f_score int, m_score int, tier string"
+    scores = frame(spark, columns, [(number, *point) for number, point in enumerate(points, 1)])
     result = clusters.rfm_clusters(scores).drop("tier")
     assert sorted(rows_of(result)) == [(1, 1, 0), (2, 2, 0), (3, 2, 0), (4, 3, 0)]
 
@@ -119,7 +121,8 @@ def test_a_propensity_model_recovers_known_rates(spark):
     examples = [("a", n < 800) for n in range(1_000)] + [(None, n < 100) for n in range(1_000)]
     training = frame(spark, "kind string, bought boolean", examples)
     model = fit_propensity(training, ["kind"], "bought")
-    scores = dict(rows_of(model.score(frame(spark, "kind string", [("a",), (None,), ("new",)]), "p")))
+    candidates = frame(spark, "kind string", [("a",), (None,), ("new",)])
+    scores = dict(rows_of(model.score(candidates, "p")))
     assert (scores["a"], scores[None]) == pytest.approx((0.8, 0.1), abs=0.03)
     assert scores[None] < scores["new"] < scores["a"]
 
@@ -169,7 +172,8 @@ def test_held_out_customers_do_not_influence_the_value_model(spark, awkward_dir)
     profiles = materialize(customer_queries.customer_profiles(spark, awkward_dir))
     newcomers = customer_queries.clean_prospects(spark, awkward_dir)
     promoted = F.when(F.col("customer_id") % 5 == 0, "Diamond").otherwise(F.col("tier"))
+    altered = profiles.withColumn("tier", promoted)
     assert_same_result(
-        prospects.score_prospects(profiles.withColumn("tier", promoted), newcomers)[0].drop("valuable"),
-        prospects.score_prospects(profiles, newcomers)[0].drop("valuable"),
+        prospects.score_prospects(altered, newcomers).scores.drop("valuable"),
+        prospects.score_prospects(profiles, newcomers).scores.drop("valuable"),
     )

@@ -64,7 +64,8 @@ def test_day_serials(maps):
     cases = {41245.9: date(2012, 12, 4), -0.5: date(1900, 1, 1), 1e9: None, inf: None}
     maps(dates.serial_to_date, "double", cases)
     spreadsheet_origin = date(1899, 12, 30)
-    maps(lambda x: dates.serial_to_date(x, spreadsheet_origin), "double", {41245: date(2012, 12, 2)})
+    from_spreadsheet = {41245: date(2012, 12, 2)}
+    maps(lambda x: dates.serial_to_date(x, spreadsheet_origin), "double", from_spreadsheet)
 
 
 def test_age_counts_completed_years_and_rounds_half_to_even(maps):
@@ -76,7 +77,8 @@ def test_age_counts_completed_years_and_rounds_half_to_even(maps):
 def test_currency_text(maps):
     readable = {"$1,234.50 ": Decimal("1234.50"), "0.125": Decimal("0.13"), "-$5": Decimal(-5)}
     maps(numbers.parse_currency, "string", readable | dict.fromkeys(["tbc", "$", "9" * 17, "NaN"]))
-    maps(numbers.parse_number, "string", {"-1.5": -1.5, "1d": None, "Infinity": None, "0x1p3": None})
+    maps(numbers.parse_number, "string", {"-1.5": -1.5} | dict.fromkeys(["1d", "Inf", "0x1p3"]))
+    maps(numbers.parse_number, "string", {"2e3": 2000.0, "Infinity": None})
 
 
 def test_truncation_and_finiteness(maps):
@@ -87,7 +89,7 @@ def test_truncation_and_finiteness(maps):
 def test_rates_round_exact_halves_and_survive_zero(maps):
     maps(lambda whole: numbers.ratio(F.lit(1), whole), "bigint", {4: 0.25, 0: None, None: None})
     # 201 of 20,000 is exactly 1.005%, which a double holds as slightly less.
-    maps(lambda whole: numbers.rounded_percent(F.lit(201), whole), "bigint", {20_000: 1.01, 0: None})
+    maps(lambda n: numbers.rounded_percent(F.lit(201), n), "bigint", {20_000: 1.01, 0: None})
     maps(
         lambda part: numbers.rounded_percent(part, F.lit(20_000), half_even=True),
         "bigint",

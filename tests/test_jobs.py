@@ -2,7 +2,6 @@
 
 import csv
 import json
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +37,8 @@ Upper Flat",2000,New South Wales,Australia,7
 '''
 TRANSACTIONS = """\
 transaction_id,product_id,customer_id,transaction_date,online_order,order_status,brand,\
-product_line,product_class,product_size,list_price,standard_cost,product_first_sold_date,,Unnamed: 14
+product_line,product_class,product_size,list_price,standard_cost,product_first_sold_date,\
+,Unnamed: 14
 1,0,2,2017-10-01,TRUE,Approved,a,b,c,d,2000.5,"$1,234.50",41245,,
 2,1,2,2017-12-30,False,Approved,a,b,c,d,10,$5.00,41245,x,
 3,1,2,2017-12-31,False,Approved,a,b,c,d,10,$5.00,41245,,
@@ -92,12 +92,13 @@ def test_queries_are_listed_and_can_be_saved(run, spark, small_dir, tmp_path, ca
         run("query", name="no_such_query", data=small_dir)
 
 
-def test_a_report_takes_settings_and_replaces_its_earlier_run(run, file, spark, small_dir, tmp_path):
+def test_a_report_takes_settings_and_replaces_its_last_run(run, file, spark, small_dir, tmp_path):
     copies, output = tmp_path / "copies", tmp_path / "report"
     settings = {"period": {"start": "2013-06-01"}, "segment": {"sources": ["BSearch"]}}
     run("web-import", source=small_dir, output=copies)
     run("web-report", study="traffic", data=copies, output=output)
-    run("web-report", study="traffic", data=copies, output=output, settings=file("s.json", settings))
+    overrides = file("settings.json", settings)
+    run("web-report", study="traffic", data=copies, output=output, settings=overrides)
 
     wanted = f"""SELECT count(*) FROM ({plain_sql("paid_search_sessions")})
                  WHERE utm_source = 'bsearch' AND began >= '2013-06-01'"""
@@ -117,7 +118,8 @@ def test_data_quality_from_spreadsheet_exports(run, file, tmp_path):
         )
     inherited = ("last_name", "gender", "job_title", "tenure", "age_class")
     assert saved_csv(output / "demographics", *inherited) == [("Bo", "Male", "Cook", "4", "40")]
-    assert saved_csv(output / "addresses", "address", "state") == [('1 "Elm" Row,\nUpper Flat', "NSW")]
+    homes = saved_csv(output / "addresses", "address", "state")
+    assert homes == [('1 "Elm" Row,\nUpper Flat', "NSW")]
     assert len(saved_csv(output / "transactions")) == 3
     assert saved_csv(output / "recent_transactions", "transaction_date", "standard_cost") == [
         ("2017-12-30", "5.00"),
@@ -129,8 +131,9 @@ def test_data_quality_from_spreadsheet_exports(run, file, tmp_path):
 
 
 def test_an_export_with_other_columns_is_refused(file, spark):
+    export = file("addresses.csv", ADDRESSES.replace("postcode", "zip"))
     with pytest.raises(SchemaMismatch, match="postcode.*zip"):
-        read_export(spark, file("a.csv", ADDRESSES.replace("postcode", "zip")), "customer_addresses")
+        read_export(spark, export, "customer_addresses")
 
 
 def test_targets_are_saved_in_rank_order(run, file, tmp_path):
@@ -180,7 +183,7 @@ def test_assembled_extracts_hold_every_record(run, awkward_dir, tmp_path):
 
 
 def test_a_failed_table_load_stops_no_other(run, spark, small_dir, tmp_path):
-    run("flight-refresh", data=small_dir, output=tmp_path, run_date=date(2024, 1, 1), dataset="trial")
+    run("flight-refresh", data=small_dir, output=tmp_path, run_date="2024-01-01", dataset="trial")
     arrivals = spark.read.parquet(str(tmp_path / "results/arrival_airport"))
     results = {
         "arrival_airport": arrivals.withColumn("city", F.raise_error("unreadable").cast("string")),
@@ -202,7 +205,8 @@ def test_ad_hoc_sql_ignores_case_and_counts_sunday_weeks(spark, awkward_dir, tmp
     session, output = spark.newSession(), str(tmp_path / "answer")
     session.conf.set("spark.sql.session.timeZone", "UTC")
     main(["web-sql", "--statement", statement, "--data", awkward_dir, "--output", output], session)
-    assert_same_result(spark.read.parquet(output), run_sql(plain_sql("weekly_sessions"), awkward_dir))
+    wanted = run_sql(plain_sql("weekly_sessions"), awkward_dir)
+    assert_same_result(spark.read.parquet(output), wanted)
 
 
 @pytest.mark.parametrize("job", ["session-facts", "rfm-scores"])
@@ -214,7 +218,8 @@ def test_stored_tables_can_be_queried_by_name(run, spark, small_dir, tmp_path, j
 
 
 def test_incremental_loads_by_period(run, spark, small_dir, tmp_path, capsys):
-    periods = {1: {"end": "2013-11-26 12:00"}, 2: {"start": "2013-11-26 12:00", "end": "2100-01-01"}}
+    cutoff = "2013-11-26 12:00"
+    periods = {1: {"end": cutoff}, 2: {"start": cutoff, "end": "2100-01-01"}}
     for load, period in periods.items():
         run("session-facts-load", data=small_dir, output=tmp_path / "facts", load=load, **period)
         run("page-reach-load", data=small_dir, output=tmp_path / "reach", load=load, **period)

@@ -115,7 +115,8 @@ def test_key_range_keeps_every_row_that_could_join(spark):
 def test_additive_merge_adds_some_columns_and_keeps_the_rest(spark):
     columns = "k string, added bigint, kept int"
     stored = frame(spark, columns, [("a", 1, None), ("b", None, 5), (None, 1, 1), ("c", None, 0)])
-    delta = frame(spark, columns, [("a", 2, 9), ("b", 3, 9), (None, 1, 9), ("c", None, 9), ("d", 4, 9)])
+    changes = [("a", 2, 9), ("b", 3, 9), (None, 1, 9), ("c", None, 9), ("d", 4, 9)]
+    delta = frame(spark, columns, changes)
     assert_rows(
         rows.merge_additive(stored, delta, ["k"], ["added"]),
         [("a", 3, None), ("b", 3, 5), (None, 2, 1), ("c", None, 0), ("d", 4, 9)],
@@ -159,7 +160,8 @@ def test_profiles_of_a_hand_worked_table(spark):
     outliers = profiling.box_outliers(tables).select("column_name", "upper_fence", "high_outliers")
     assert_rows(outliers, [("n", 9.25, 1), ("same", 7.0, 0), ("void", None, 0)])
 
-    bins = profiling.numeric_histograms(tables, bins=3).select("column_name", "bin_end", "frequency")
+    histograms = profiling.numeric_histograms(tables, bins=3)
+    bins = histograms.select("column_name", "bin_end", "frequency")
     assert_rows(bins, [("n", 4.0, 3), ("n", 7.0, 0), ("n", 10.0, 1), ("same", 7.0, 2)])
 
     assert_rows(profiling.describe_categorical(tables), [("t", "odd. name", 2, 2, "a", 1)])

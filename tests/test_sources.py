@@ -50,7 +50,7 @@ def test_csv_that_contradicts_its_schema_fails(spark, tmp_path, text):
 
 
 def test_file_order_spans_files_of_any_size(spark, tmp_path):
-    pieces = {"part 1.csv": range(3), "part 2.csv": range(3, 5_000), "part 3.csv": range(5_000, 5_100)}
+    pieces = {"a 1.csv": range(3), "a 2.csv": range(3, 5_000), "a 3.csv": range(5_000, 5_100)}
     for name, numbers in pieces.items():
         (tmp_path / name).write_text("\n".join(["n", *map(str, numbers)]))
     read = files.read_csv(spark, str(tmp_path), StructType.fromDDL("n int"))
@@ -187,7 +187,8 @@ class TestTopics:
     def test_kafka_records_become_messages(self, spark):
         columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
         noon = at("2023-09-05T12:00")
-        records = frame(spark, columns, [(b"1", "é".encode(), 0, 1, noon), (None, None, 3, 1, noon)])
+        polled = [(b"1", "é".encode(), 0, 1, noon), (None, None, 3, 1, noon)]
+        records = frame(spark, columns, polled)
         messages = topics.from_kafka_records(records)
         assert messages.schema == topics.MESSAGE_SCHEMA
         assert_rows(messages, [(65_536, noon, "1", "é"), (65_539, noon, None, None)])

@@ -1,4 +1,4 @@
-"""The streaming jobs across batches, restarts and crashes. All messages are made up for the tests."""
+"""The streaming jobs across batches, restarts and crashes. All messages are made up for tests."""
 
 import json
 import math
@@ -106,7 +106,8 @@ def test_sales_windows_survive_restarts_and_a_crash(spark, tmp_path, kind):
 
     def run():
         checkpoint = str(tmp_path / "checkpoint")
-        sales.start_sales_stream(inbox.stream(), table, monitor.append, checkpoint).awaitTermination()
+        stream = sales.start_sales_stream(inbox.stream(), table, monitor.append, checkpoint)
+        stream.awaitTermination()
 
     def counts():
         return table.read().selectExpr("unix_seconds(window_start)", "num_transactions")

@@ -63,7 +63,8 @@ def test_a_long_chain_keeps_tiny_chances(spark, max_hubs):
 
 
 def test_a_loop_that_is_hardly_ever_left(spark):
-    moves = [("a", "b", 10**9), ("b", "a", 10**9), ("a", None, 3), ("b", "goal", 1), ("goal", None, 1)]
+    circling = [("a", "b", 10**9), ("b", "a", 10**9)]
+    moves = [*circling, ("a", None, 3), ("b", "goal", 1), ("goal", None, 1)]
     assert_solves(solve(spark, moves), moves, "goal")
 
 

@@ -7,7 +7,16 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plain_sql import plain_sql
-from tallyhouse.plans.web import experiments, facts, funnels, imports, pages, queries, rollups, traffic
+from tallyhouse.plans.web import (
+    experiments,
+    facts,
+    funnels,
+    imports,
+    pages,
+    queries,
+    rollups,
+    traffic,
+)
 from tallyhouse.plans.web.scope import ALL_TRAFFIC, Period
 from tallyhouse.plans.web.shop import Shop
 from tallyhouse.sources.database import Database
@@ -63,7 +72,8 @@ def test_a_funnel_step_counts_without_the_steps_before_it(spark):
 
 
 def test_a_product_funnel_counts_only_later_steps(spark):
-    funnel = funnels.product_funnel(views(spark, "/product/a /cart /product/b /product/a /shipping"))
+    clicks = views(spark, "/product/a /cart /product/b /product/a /shipping")
+    funnel = funnels.product_funnel(clicks)
     reached = funnel.select("product_page", "sessions", "to_cart", "to_shipping")
     assert_rows(reached, [("/product/a", 1, 1, 1), ("/product/b", 1, 0, 1)])
 
