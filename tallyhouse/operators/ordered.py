@@ -11,12 +11,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.quantiles import quantile_grids
 from tallyhouse.operators.rows import stack
 from tallyhouse.session import shuffle_width
 
 # Ranges are hashed to tasks, so several per task are needed for an even load.
 RANGES_PER_TASK = 4
 MAX_RANGES = 10_000
+# A key with fewer rows is never worth cutting.
+MIN_HOT_ROWS = 2_000
 
 _RANGE = "_range"
 
@@ -30,11 +33,17 @@ def _splitter(frame: DataFrame, order: str, ranges: int) -> Bucketizer:
 
     The estimated boundaries only balance the work; no result depends on them.
     """
-    fractions = [step / ranges for step in range(ranges)]
-    boundaries = sorted(set(frame.approxQuantile(order, fractions, 0.25 / ranges))) or [0.0]
+    grid = quantile_grids(frame, [], F.col(order), ranges).first()["grid"]
+    boundaries = sorted(set(grid or [0.0]))
     return Bucketizer(splits=[-math.inf, *boundaries, math.inf], inputCol=order, outputCol=_RANGE)
 
 
+def _hot_keys(events: DataFrame, key: str, ranges: int) -> list:
+    """The ``ranges`` largest keys at most, so that no other key has more rows than a range."""
+    sizes = events.groupBy(key).count().where(F.col("count") >= MIN_HOT_ROWS)
+    return [row[key] for row in sizes.orderBy(F.desc("count")).take(ranges)]
+
+
 def forward_fill(
     frame: DataFrame, columns: Sequence[str], order: str, ranges: int | None = None
 ) -> DataFrame:
@@ -73,8 +82,7 @@ def with_next(
     numeric column that is filled and unique.
     """
     ranges = _range_count(events, ranges)
-    # At most ``ranges`` keys come back, among them all that hold more rows than a range should.
-    is_hot = F.col(key).isin(events.freqItems([key], support=1 / ranges).first()[0])
+    is_hot = F.col(key).isin(_hot_keys(events, key, ranges))
     ranged = _splitter(events.where(is_hot), order, ranges).transform(events)
 
     borrowed = (

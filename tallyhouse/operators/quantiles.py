@@ -1,20 +1,53 @@
 """Exact quantiles of any number of values, without sorting or shuffling the values.
 
 A sketch brackets each wanted rank between two values. Every further scan narrows the bracket
-about 200-fold, until so few values lie in it that one task can sort them. All values below the
+about 100-fold, until so few values lie in it that one task can sort them. All values below the
 bracket are merely counted, which makes the rank inside it exact.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
 from tallyhouse.sources.workspace import materialize
 
 MAX_CANDIDATES = 2_000_000
+SKETCHES_PER_MERGE = 1_000
 
 _GRID_STEPS = 1_000
-# The sketch errs by a tenth of a grid step at most, and a bracket keeps a whole step as margin.
-_SKETCH_ACCURACY = 10 * _GRID_STEPS
+_MARGIN_STEPS = 3
+
+
+def quantile_grids(
+    rows: DataFrame, keys: Sequence[str], number: Column, steps: int, **counted: Column
+) -> DataFrame:
+    """Per group, its ``size`` in non-null numbers and a ``grid`` of ``steps + 1`` quantiles.
+
+    Each grid point is less than three steps off in rank. Sketches are merged in two tiers, since
+    one task could not keep up with those of a million others. Each ``counted`` condition adds the
+    exact number of rows that meet it.
+    """
+    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    counted = {"size": number.isNotNull(), **counted}
+    shards = (
+        rows.withColumn("_shard", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy(*keys, "_shard")
+        .agg(
+            F.percentile_approx(number.cast("double"), fractions, 10 * steps).alias("grid"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        )
+    )
+    once_per_shard = F.coalesce("pos", F.lit(0)) == 0
+    return (
+        shards.select(*keys, *counted, F.posexplode_outer("grid").alias("pos", "point"))
+        .groupBy(*keys)
+        .agg(
+            F.percentile("point", fractions, F.col("size")).alias("grid"),
+            *(total(name, once_per_shard).alias(name) for name in counted),
+        )
+    )
 
 
 def exact_quantiles(
@@ -29,22 +62,18 @@ def exact_quantiles(
     cut lies at zero-based position ``cut * (n - 1) / parts``: ``lower`` is the value at or before
     it, in the values' own type, and ``quantile`` is interpolated linearly towards the next.
     """
+    if max_candidates < 3:
+        raise ValueError("a bracket needs room for at least three values")
     brackets = materialize(_first_brackets(values, series, parts))
     while not brackets.where(F.col("candidates") > max_candidates).isEmpty():
         brackets = materialize(_narrower_brackets(values, series, brackets))
     return _pick(values, series, brackets)
 
 
-def _grid(number: Column) -> Column:
-    steps = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    return F.percentile_approx(number, F.expr(f"array({steps})"), _SKETCH_ACCURACY).alias("grid")
-
-
 def _first_brackets(values: DataFrame, series: str, parts: int) -> DataFrame:
-    scaled_position = F.col("cut") * (F.col("inside") - 1)
+    scaled_position = F.col("cut") * (F.col("size") - 1)
     sketched = (
-        values.groupBy(series)
-        .agg(F.count("*").alias("inside"), _grid(F.col("value").cast("double")))
+        quantile_grids(values, [series], F.col("value"), _GRID_STEPS)
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
         .withColumns(
             {
@@ -63,14 +92,12 @@ def _narrower_brackets(values: DataFrame, series: str, brackets: DataFrame) -> D
     # The ends are left out, so a value repeated any number of times cannot stall the narrowing.
     number = F.col("value").cast("double")
     inside = F.when((number > F.col("low")) & (number < F.col("high")), number)
-    sketched = (
-        values.join(F.broadcast(brackets), series)
-        .groupBy(series, "cut", "rank", "weight", "low", "high")
-        .agg(
-            F.count_if(number <= F.col("low")).alias("below"),
-            F.count(inside).alias("inside"),
-            _grid(inside),
-        )
+    sketched = quantile_grids(
+        values.join(F.broadcast(brackets), series),
+        [series, "cut", "rank", "weight", "low", "high"],
+        inside,
+        _GRID_STEPS,
+        below=number <= F.col("low"),
     )
     return _tighten(sketched, series)
 
@@ -78,9 +105,9 @@ def _narrower_brackets(values: DataFrame, series: str, brackets: DataFrame) -> D
 def _tighten(sketched: DataFrame, series: str) -> DataFrame:
     """Move ``low`` and ``high`` to grid points that still enclose the rank and the one after it."""
     offset = F.col("rank") - F.col("below")
-    values_per_step = F.col("inside") / _GRID_STEPS
-    first = F.floor(F.try_divide(offset, values_per_step)) - 1
-    last = F.ceil(F.try_divide(offset + 2, values_per_step)) + 1
+    values_per_step = F.col("size") / _GRID_STEPS
+    first = F.floor(F.try_divide(offset, values_per_step)) - _MARGIN_STEPS
+    last = F.ceil(F.try_divide(offset + 2, values_per_step)) + _MARGIN_STEPS
     low = F.when(first >= 0, F.col("grid")[F.least(first, F.lit(_GRID_STEPS))])
     high = F.when(last <= _GRID_STEPS, F.col("grid")[F.greatest(last, F.lit(0))])
     return sketched.select(
@@ -90,7 +117,7 @@ def _tighten(sketched: DataFrame, series: str) -> DataFrame:
         "weight",
         low.otherwise(F.col("low")).alias("low"),
         high.otherwise(F.col("high")).alias("high"),
-        ((last - first + 1) * values_per_step).alias("candidates"),
+        ((last - first + _MARGIN_STEPS) * values_per_step).alias("candidates"),
     )
 
 

@@ -12,10 +12,10 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.plans.web.rollups import bounced, created_on, lowercase_sessions, order_totals
 from tallyhouse.plans.web.scope import SESSION, URL, VIEW, Period, channel_group
 from tallyhouse.plans.web.shop import Shop
-from tallyhouse.session import cached
 from tallyhouse.sources.incremental import UpsertTable
 from tallyhouse.sources.schemas import CENTS, INT, LONG, TEXT, TIMESTAMP, schema_of
-from tallyhouse.sources.tables import save_table
+from tallyhouse.sources.tables import save_table, write_parquet
+from tallyhouse.sources.workspace import run_folder
 
 # What has to be remembered of a session so that later rows can be merged into it.
 _STATE = schema_of(
@@ -116,9 +116,12 @@ class SessionFactsTable:
         if self._table.has_load(number):
             return
         states = _session_states(sessions, pageviews, orders, "full")
-        with cached(states.withColumn("last_load", F.lit(number)).select(_STATE.names)) as changes:
-            affected = self._table.read().join(changes, SESSION, "semi")
-            self._table.upsert(number, changes, _merge_states, affected)
+        changes = write_parquet(
+            states.withColumn("last_load", F.lit(number)).to(_STATE),
+            run_folder(states.sparkSession, "session_changes"),
+        )
+        affected = self._table.read().join(changes, SESSION, "semi")
+        self._table.upsert(number, changes, _merge_states, affected)
 
     def load_period(self, number: int, shop: Shop, period: Period) -> None:
         """Load the rows of the shop tables whose own ``created_at`` lies in ``period``."""

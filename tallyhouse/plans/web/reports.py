@@ -1,6 +1,6 @@
 """The five web studies. Each stores its results by name and returns a line of totals for each.
 
-What several results share is computed once and cached while they are written side by side.
+What several results share is reduced to a small table once; then they are written side by side.
 """
 
 from collections.abc import Mapping
@@ -29,8 +29,9 @@ from tallyhouse.plans.web.rollups import (
 )
 from tallyhouse.plans.web.scope import Launch, PageTest, Period, Segment, Site
 from tallyhouse.plans.web.shop import Shop
-from tallyhouse.session import cached, concurrently
+from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import write_parquet
+from tallyhouse.sources.workspace import materialize
 
 
 class Result(NamedTuple):
@@ -54,24 +55,24 @@ def store_results(shop: Shop, output: str, results: Mapping[str, Result]) -> Dat
 
 
 def _hourly(shop: Shop, period: Period) -> DataFrame:
-    return hourly_traffic(session_traffic(shop.sessions, shop.orders, period))
+    return materialize(hourly_traffic(session_traffic(shop.sessions, shop.orders, period)))
 
 
 def traffic_report(
     shop: Shop, output: str, *, period: Period = scope.ALL_TIME, segment: Segment = scope.MAIN_PAID
 ) -> DataFrame:
     """Where traffic comes from, and the volume and conversion of one paid segment."""
-    with cached(_hourly(shop, period)) as hours:
-        results = {
-            "top_traffic_sources": Result(traffic.top_traffic_sources(hours)),
-            "conversion_rate": Result(traffic.conversion_rate(hours, segment)),
-            "weekly_sessions": Result(traffic.weekly_sessions(hours, segment)),
-            "conversion_by_device": Result(traffic.conversion_by_device(hours, segment)),
-            "weekly_device_sessions": Result(
-                traffic.weekly_device_sessions(hours, segment), "desktop_sessions"
-            ),
-        }
-        return store_results(shop, output, results)
+    hours = _hourly(shop, period)
+    results = {
+        "top_traffic_sources": Result(traffic.top_traffic_sources(hours)),
+        "conversion_rate": Result(traffic.conversion_rate(hours, segment)),
+        "weekly_sessions": Result(traffic.weekly_sessions(hours, segment)),
+        "conversion_by_device": Result(traffic.conversion_by_device(hours, segment)),
+        "weekly_device_sessions": Result(
+            traffic.weekly_device_sessions(hours, segment), "desktop_sessions"
+        ),
+    }
+    return store_results(shop, output, results)
 
 
 def website_report(
@@ -88,25 +89,25 @@ def website_report(
     sessions, views = shop.sessions, shop.pageviews
     billing_arms = experiments.arm_totals(sessions, views, shop.orders, billing_test)
     all_journeys = session_journeys(sessions, views, site, period)
-    with cached(condensed_journeys(all_journeys, landing_test_weeks)) as journeys:
-        results = {
-            "top_pages": Result(pages.top_pages(views, period)),
-            "top_entry_pages": Result(pages.top_entry_pages(journeys)),
-            "bounce_rate": Result(pages.bounce_rate(journeys)),
-            "variant_first_seen": Result(
-                pages.variant_first_seen(views, (site.lander, billing_test.variant)),
-                "first_pageview_id",
-            ),
-            "landing_bounce_test": Result(
-                pages.landing_bounce_test(journeys, site, segment, landing_test_weeks)
-            ),
-            "landing_weekly_trend": Result(
-                pages.landing_weekly_trend(sessions, views, site, segment, period)
-            ),
-            "conversion_funnel": Result(funnels.conversion_funnel(journeys, segment)),
-            "billing_test_conversion": Result(experiments.billing_test_conversion(billing_arms)),
-        }
-        return store_results(shop, output, results)
+    journeys = materialize(condensed_journeys(all_journeys, landing_test_weeks))
+    results = {
+        "top_pages": Result(pages.top_pages(views, period)),
+        "top_entry_pages": Result(pages.top_entry_pages(journeys)),
+        "bounce_rate": Result(pages.bounce_rate(journeys)),
+        "variant_first_seen": Result(
+            pages.variant_first_seen(views, (site.lander, billing_test.variant)),
+            "first_pageview_id",
+        ),
+        "landing_bounce_test": Result(
+            pages.landing_bounce_test(journeys, site, segment, landing_test_weeks)
+        ),
+        "landing_weekly_trend": Result(
+            pages.landing_weekly_trend(sessions, views, site, segment, period)
+        ),
+        "conversion_funnel": Result(funnels.conversion_funnel(journeys, segment)),
+        "billing_test_conversion": Result(experiments.billing_test_conversion(billing_arms)),
+    }
+    return store_results(shop, output, results)
 
 
 def board_report(
@@ -129,41 +130,40 @@ def board_report(
     sessions, views, orders = shop.sessions, shop.pageviews, shop.orders
     landing_test = PageTest(site.home, site.lander, segment, landing_test_sessions)
     test_journeys = session_journeys(sessions, views, site, landing_test_weeks)
-    with (
-        cached(_hourly(shop, period)) as hours,
-        cached(experiments.arm_totals(sessions, views, orders, landing_test)) as arms,
-        cached(
-            experiments.billing_revenue_per_session(views, orders, billing_test, billing_test_weeks)
-        ) as revenues,
-    ):
-        results = {
-            "monthly_conversion": Result(traffic.monthly_conversion(hours, sources[0])),
-            "monthly_campaign_split": Result(
-                traffic.monthly_campaign_split(hours, sources[0]), "nonbrand_sessions"
-            ),
-            "monthly_device_split": Result(
-                traffic.monthly_device_split(hours, segment), "mobile_sessions"
-            ),
-            "monthly_channel_sessions": Result(
-                channels.monthly_channel_sessions(hours, sources), f"{sources[0]}_sessions"
-            ),
-            "landing_conversion_test": Result(experiments.landing_conversion_test(arms)),
-            "incremental_orders": Result(
-                experiments.incremental_orders(
-                    arms, sessions, views, landing_test, landing_payoff, landing_payoff_months
-                ),
-                "sessions_since",
-            ),
-            "funnel_by_landing": Result(
-                funnels.funnel_by_landing(test_journeys, views, site, segment, landing_test_weeks)
-            ),
-            "billing_revenue_per_session": Result(revenues),
-            "billing_test_value": Result(
-                experiments.billing_test_value(revenues, views, billing_test, billing_payoff_month),
-                "billing_pageviews",
+    shared = [
+        hourly_traffic(session_traffic(sessions, orders, period)),
+        experiments.arm_totals(sessions, views, orders, landing_test),
+        experiments.billing_revenue_per_session(views, orders, billing_test, billing_test_weeks),
+    ]
+    hours, arms, revenues = concurrently(shop.spark, materialize, shared)
+    results = {
+        "monthly_conversion": Result(traffic.monthly_conversion(hours, sources[0])),
+        "monthly_campaign_split": Result(
+            traffic.monthly_campaign_split(hours, sources[0]), "nonbrand_sessions"
+        ),
+        "monthly_device_split": Result(
+            traffic.monthly_device_split(hours, segment), "mobile_sessions"
+        ),
+        "monthly_channel_sessions": Result(
+            channels.monthly_channel_sessions(hours, sources), f"{sources[0]}_sessions"
+        ),
+        "landing_conversion_test": Result(experiments.landing_conversion_test(arms)),
+        "incremental_orders": Result(
+            experiments.incremental_orders(
+                arms, sessions, views, landing_test, landing_payoff, landing_payoff_months
             ),
-        }
-        return store_results(shop, output, results)
+            "sessions_since",
+        ),
+        "funnel_by_landing": Result(
+            funnels.funnel_by_landing(test_journeys, views, site, segment, landing_test_weeks)
+        ),
+        "billing_revenue_per_session": Result(revenues),
+        "billing_test_value": Result(
+            experiments.billing_test_value(revenues, views, billing_test, billing_payoff_month),
+            "billing_pageviews",
+        ),
+    }
+    return store_results(shop, output, results)
 
 
 def channel_report(
@@ -175,23 +175,23 @@ def channel_report(
     search_referrers: tuple[str, ...] = scope.SEARCH_REFERRERS,
 ) -> DataFrame:
     """Two paid sources against each other and the free channels, and the seasons of all traffic."""
-    with cached(_hourly(shop, period)) as hours:
-        results = {
-            "weekly_channel_portfolio": Result(channels.weekly_channel_portfolio(hours, segment)),
-            "channel_mobile_share": Result(channels.channel_mobile_share(hours, segment)),
-            "channel_device_conversion": Result(channels.channel_device_conversion(hours, segment)),
-            "weekly_channel_device_ratio": Result(
-                channels.weekly_channel_device_ratio(hours, segment)
-            ),
-            "channel_groups": Result(channels.channel_groups(hours, search_referrers)),
-            "free_channel_ratios": Result(
-                channels.free_channel_ratios(hours, search_referrers), "paid_nonbrand"
-            ),
-            "monthly_seasonality": Result(seasonality.monthly_seasonality(hours)),
-            "weekly_seasonality": Result(seasonality.weekly_seasonality(hours)),
-            "hour_weekday_pattern": Result(seasonality.hour_weekday_pattern(hours), "monday"),
-        }
-        return store_results(shop, output, results)
+    hours = _hourly(shop, period)
+    results = {
+        "weekly_channel_portfolio": Result(channels.weekly_channel_portfolio(hours, segment)),
+        "channel_mobile_share": Result(channels.channel_mobile_share(hours, segment)),
+        "channel_device_conversion": Result(channels.channel_device_conversion(hours, segment)),
+        "weekly_channel_device_ratio": Result(
+            channels.weekly_channel_device_ratio(hours, segment)
+        ),
+        "channel_groups": Result(channels.channel_groups(hours, search_referrers)),
+        "free_channel_ratios": Result(
+            channels.free_channel_ratios(hours, search_referrers), "paid_nonbrand"
+        ),
+        "monthly_seasonality": Result(seasonality.monthly_seasonality(hours)),
+        "weekly_seasonality": Result(seasonality.weekly_seasonality(hours)),
+        "hour_weekday_pattern": Result(seasonality.hour_weekday_pattern(hours), "monday"),
+    }
+    return store_results(shop, output, results)
 
 
 def product_report(

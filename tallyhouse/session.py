@@ -1,12 +1,11 @@
 """The Spark session that the jobs expect, and helpers for sharing one between actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -53,17 +52,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``frame`` in full, keep it for the actions inside the block, then release it."""
-    frame.persist()
-    try:
-        frame.write.format("noop").mode("overwrite").save()
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:

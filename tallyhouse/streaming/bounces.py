@@ -5,20 +5,17 @@ takes back what its sessions had counted for and counts them afresh; its work th
 its own size, not on the history.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_label, utc_date
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.rows import merge_additive, stack
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans.web.scope import SESSION, URL, VIEW
-from tallyhouse.session import cached
 from tallyhouse.sources.incremental import BatchLog, UpsertTable
 from tallyhouse.sources.schemas import BOOLEAN, DATE, LONG, TEXT, schema_of
-from tallyhouse.streaming.runner import batch_stamp, start_stream
+from tallyhouse.streaming.runner import batch_stamp, start_stream, totals_sink
 
 _KEY = {"landing_date": DATE, "landing_page": TEXT}
 _COUNTS = {"sessions": LONG, "bounced_sessions": LONG}
@@ -115,9 +112,7 @@ class LandingBounces:
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where((F.col("sessions") != 0) | (F.col("bounced_sessions") != 0))
         )
-        with cached(differences):
-            merge = partial(merge_additive, keys=tuple(_KEY), added=tuple(_COUNTS))
-            self._counts.upsert(batch_id, differences, merge)
+        totals_sink(self._counts, tuple(_KEY), tuple(_COUNTS))(differences, batch_id)
 
     def _as_counted_before(self, changes: DataFrame) -> DataFrame:
         """The sessions of earlier batches, under the landing that they had until this one.

@@ -1,18 +1,14 @@
 """Running daily sales per category, in which a resent message counts once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_label, utc_date
-from tallyhouse.operators.rows import merge_additive
-from tallyhouse.session import cached
 from tallyhouse.sources.incremental import UpsertTable
 from tallyhouse.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from tallyhouse.streaming.messages import sales_events
-from tallyhouse.streaming.runner import batch_stamp, start_stream
+from tallyhouse.streaming.runner import batch_stamp, start_stream, totals_sink
 
 REMEMBER_FOR = "14 days"
 
@@ -80,6 +76,4 @@ class DailySales:
         return self._totals.read()
 
     def _add(self, events: DataFrame, batch_id: int) -> None:
-        with cached(_daily_totals(events)) as totals:
-            merge = partial(merge_additive, keys=_KEY, added=tuple(_TOTALS))
-            self._totals.upsert(batch_id, totals, merge)
+        totals_sink(self._totals, _KEY, tuple(_TOTALS))(_daily_totals(events), batch_id)

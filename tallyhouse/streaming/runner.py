@@ -1,11 +1,17 @@
 """Starting streams: one query, one checkpoint, and any number of sinks for each micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.rows import merge_additive
+from tallyhouse.sources.incremental import UpsertTable
+from tallyhouse.sources.workspace import runs_in_one_process
+
 TRIGGER_SECONDS = 10
 
 Sink = Callable[[DataFrame, int], None]
@@ -25,7 +31,26 @@ def start_stream(
         writer = writer.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(sink).start()
+    with _local_state_width(rows.sparkSession):
+        return writer.foreachBatch(sink).start()
+
+
+@contextmanager
+def _local_state_width(spark: SparkSession) -> Iterator[None]:
+    """Give a stream on an untuned local session one state store per core instead of 200.
+
+    Streams are not planned adaptively, and keep the width of their first run for good. On a
+    cluster that choice is left to ``spark.sql.shuffle.partitions``.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    is_untuned = runs_in_one_process(spark) and spark.conf.get(setting, None) is None
+    if is_untuned:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_untuned:
+            spark.conf.unset(setting)
 
 
 def fan_out(*sinks: Sink) -> Sink:
@@ -42,6 +67,12 @@ def fan_out(*sinks: Sink) -> Sink:
     return deliver
 
 
+def totals_sink(table: UpsertTable, keys: Sequence[str], totals: Sequence[str]) -> Sink:
+    """A sink that adds each batch's ``totals`` to those of the same keys, exactly once."""
+    merge = partial(merge_additive, keys=keys, added=totals)
+    return fan_out(lambda batch, batch_id: table.upsert(batch_id, batch, merge))
+
+
 def console_sink(batch: DataFrame, batch_id: int) -> None:
     """Print a batch's size and first rows."""
     print(f"batch {batch_id}: {batch.count()} rows")

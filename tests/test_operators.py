@@ -33,11 +33,11 @@ def test_forward_fill_carries_values_across_ranges(spark, values, ranges):
 
 
 @pytest.mark.parametrize("ranges", [1, 4, 64])
-def test_with_next_links_a_hot_key_across_ranges(spark, ranges):
+def test_with_next_links_hot_keys_across_ranges(spark, ranges):
     dice = Random(ranges)
     events = [
         (dice.choice([0, 0, 1, dice.randrange(100)]), position * 7, dice.choice(["a", "b", None]))
-        for position in range(600)
+        for position in range(5 * ordered.MIN_HOT_ROWS)
     ]
     expected = []
     for key in {event[0] for event in events}:
@@ -56,7 +56,9 @@ def test_with_earlier_max_excludes_the_row_itself(spark):
 
 
 @pytest.mark.parametrize("max_candidates", [1_000_000, 4], ids=["one_scan", "narrowed"])
-def test_quantiles_are_exact(spark, max_candidates):
+@pytest.mark.parametrize("sketches_per_merge", [1_000, 2], ids=["one_tier", "two_tiers"])
+def test_quantiles_are_exact(spark, monkeypatch, sketches_per_merge, max_candidates):
+    monkeypatch.setattr("tallyhouse.operators.quantiles.SKETCHES_PER_MERGE", sketches_per_merge)
     dice = Random(3)
     series = {
         "spread": [dice.lognormvariate(0, 5) for _ in range(30_001)],
@@ -74,7 +76,7 @@ def test_quantiles_are_exact(spark, max_candidates):
             expected.append((name, cut, ranked[rank], ranked[rank] + step))
 
     cells = [(name, number) for name, numbers in series.items() for number in numbers]
-    values = frame(spark, "name string, value double", cells).repartition(5)
+    values = frame(spark, "name string, value double", cells).repartitionByRange(7, "value")
     assert_rows(exact_quantiles(values, "name", 4, max_candidates), expected)
 
 

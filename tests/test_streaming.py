@@ -152,7 +152,8 @@ def test_a_stream_does_not_start_on_a_table_of_another_shape(spark, tmp_path):
 
 def test_a_backfill_leaves_nothing_of_the_earlier_table(spark, tmp_path):
     table = ParquetSalesTable(spark, str(tmp_path / "sales"))
-    for history in ([sale(900_000)], [sale(10), sale(59, price=None), sale(20, price=5, quantity=-1)]):
+    one_minute = [sale(10), sale(59, price=None), sale(20, price=5, quantity=-1)]
+    for history in ([sale(900_000)], one_minute):
         sales.backfill_sales(source(spark, "transaction_messages", history), table)
     assert_rows(table.read(), [(at("1970-01-01"), at("1970-01-01T00:01"), "toys", 0.0, 3.75, 3, 3)])
 
