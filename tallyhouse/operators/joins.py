@@ -60,8 +60,8 @@ def with_group_aggregates(
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose key lies outside the least and greatest key of ``wanted``.
 
-    No row that would join is lost. The bounds reach the scan, so where ids rise with time, a join
-    to a few weeks of ``wanted`` reads only the matching files of ``rows``.
+    No row that would join is lost. Where ids rise with time and ``wanted`` covers a few weeks, most
+    rows are gone before any shuffle, and the scan skips the files that lie wholly outside.
     """
     least, greatest = wanted.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))

@@ -20,18 +20,22 @@ from tallyhouse.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 MAX_HUBS = 1_500
+MAX_PASSES = 1_000
 RELATIVE_ERROR = 1e-5
 
 _ESTIMATES = schema_of(state=TEXT, reached=DOUBLE, undecided=DOUBLE)
 
 
 def reach_probability(
-    moves: DataFrame, goal: str, max_hubs: int = MAX_HUBS, relative_error: float = RELATIVE_ERROR
+    moves: DataFrame, goal: str, max_hubs: int = MAX_HUBS, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Per ``state``: its total ``moves``, and the ``probability`` of ever reaching ``goal``.
 
     ``moves`` counts how often each ``state`` was followed by each ``next_state``, which is null
     where a walk ended. It is read several times, so it should be cheap to read.
+
+    Results are within ``RELATIVE_ERROR``. If walks linger in the tail for so long that
+    ``max_passes`` cannot achieve that, an error is raised.
     """
     states = moves.groupBy("state").agg(F.sum("moves").alias("moves"))
     busiest = states.orderBy(F.col("state") != goal, F.desc("moves"), "state").take(max_hubs + 1)
@@ -41,7 +45,7 @@ def reach_probability(
     else:
         edges = materialize(edges)
         hubs = _Hubs([row.state for row in busiest[:max_hubs]], edges, goal)
-        estimates = _alternate(hubs, edges, relative_error)
+        estimates = _alternate(hubs, edges, max_passes)
     return states.join(estimates, "state", "left").select(
         "state",
         "moves",
@@ -122,10 +126,10 @@ class _Hubs:
         return small_table(self._spark, rows, _ESTIMATES)
 
 
-def _alternate(hubs: _Hubs, edges: DataFrame, relative_error: float) -> DataFrame:
+def _alternate(hubs: _Hubs, edges: DataFrame, max_passes: int) -> DataFrame:
     """Solve the hubs and step the tail in turn, until every estimate is close enough.
 
-    No tail state holds more than its share of one among the hubs' moves, so no join key is hot.
+    Every tail state is quieter than every hub, so none of them is a hot join key.
     """
     from_hubs, from_tail = hubs.split(edges, "state")
     _, hub_to_tail = hubs.split(from_hubs, "next_state")
@@ -135,21 +139,24 @@ def _alternate(hubs: _Hubs, edges: DataFrame, relative_error: float) -> DataFram
     unknown = {"reached": F.lit(0.0), "undecided": F.lit(1.0)}
     tail = from_tail.select("state").distinct().withColumns(unknown)
     connected_before = -1
-    while True:
+    for _ in range(max_passes):
         solved = hubs.solve(_summed(_passed_back(hub_to_tail, tail)))
         through_hubs = _passed_back(tail_to_hub, F.broadcast(solved))
         tail = materialize(_summed(through_hubs.union(_passed_back(tail_to_tail, tail))))
 
         estimates = solved.union(tail)
-        is_rough = F.col("undecided") > F.col("reached") * relative_error
+        is_rough = F.col("undecided") > F.col("reached") * RELATIVE_ERROR
         connected, rough = (
             estimates.where(F.col("reached") > 0).agg(F.count("*"), F.count_if(is_rough)).first()
         )
         log.info("%d states lead to the goal; %d estimates are still rough", connected, rough)
-        # Once a pass connects no further state to the goal, the others have no path to it.
-        if connected == connected_before and not rough:
-            return estimates
+        if connected == connected_before:
+            if not rough:
+                return estimates
+            # This pass connected no further state to the goal, so the others never will be.
+            tail = tail.where(F.col("reached") > 0)
         connected_before = connected
+    raise RuntimeError(f"no convergence in {max_passes} passes; raise max_hubs or max_passes")
 
 
 def _skip_corridors(hubs: _Hubs, edges: DataFrame) -> DataFrame:

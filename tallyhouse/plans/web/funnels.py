@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import any_of, classify
 from tallyhouse.functions.numbers import percent, ratio, rounded_percent, total
 from tallyhouse.operators.joins import with_group_aggregates
+from tallyhouse.operators.rows import with_computed
 from tallyhouse.plans.web.experiments import first_view_id
-from tallyhouse.plans.web.rollups import lowercase_views
 from tallyhouse.plans.web.scope import (
     LANDING_TEST_WEEKS,
     MAIN_PAID,
@@ -99,7 +99,7 @@ def product_funnel(pageviews: DataFrame, site: Site = SITE) -> DataFrame:
     is_step = site.steps()
     # A row per session and product page, and one with a null page for the checkout views.
     visits = (
-        lowercase_views(pageviews)
+        with_computed(pageviews, {URL: F.lower(URL)})
         .where(any_of(is_step[step] for step in ("product_page", *CHECKOUT_STEPS)))
         .groupBy(SESSION, F.when(is_step["product_page"], F.col(URL)).alias("product_page"))
         .agg(

@@ -1,6 +1,7 @@
 """Parquet tables: reading the sources, and storing results as folders or named tables."""
 
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -66,6 +67,16 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def append_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to the files at ``path``.
+
+    By default all writes share one staging folder, and commit what a killed one has left there.
+    An attempt number of its own keeps this write from doing so.
+    """
+    writer = frame.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.parquet(path, mode="append", partitionBy=list(partition_by))
+
+
 def save_table(frame: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the result at ``path``, point the catalog table ``name`` at it, and return that.
 

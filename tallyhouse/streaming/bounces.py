@@ -88,6 +88,7 @@ class LandingBounces:
             schema_of(**_KEY, **_COUNTS),
             month_label(F.col("landing_date")),
         )
+        self._add_counts = totals_sink(self._counts, tuple(_KEY), tuple(_COUNTS))
 
     def start(self, pageviews: DataFrame, *, continuous: bool = False) -> StreamingQuery:
         """Keep the counts current from a stream of views."""
@@ -112,7 +113,7 @@ class LandingBounces:
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where((F.col("sessions") != 0) | (F.col("bounced_sessions") != 0))
         )
-        totals_sink(self._counts, tuple(_KEY), tuple(_COUNTS))(differences, batch_id)
+        self._add_counts(differences, batch_id)
 
     def _as_counted_before(self, changes: DataFrame) -> DataFrame:
         """The sessions of earlier batches, under the landing that they had until this one.

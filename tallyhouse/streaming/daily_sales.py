@@ -66,14 +66,15 @@ class DailySales:
         earlier batches is ignored, so a forgotten message is never counted again. With ``None``
         every message is remembered, and none is too late.
         """
-        events = first_deliveries(sales_events(messages), remember_for)
+        add = totals_sink(self._totals, _KEY, tuple(_TOTALS))
         return start_stream(
-            events, self._add, self._checkpoint, mode="update", continuous=continuous
+            first_deliveries(sales_events(messages), remember_for),
+            lambda events, batch_id: add(_daily_totals(events), batch_id),
+            self._checkpoint,
+            mode="update",
+            continuous=continuous,
         )
 
     def read(self) -> DataFrame:
         """The totals so far."""
         return self._totals.read()
-
-    def _add(self, events: DataFrame, batch_id: int) -> None:
-        totals_sink(self._totals, _KEY, tuple(_TOTALS))(_daily_totals(events), batch_id)

@@ -128,6 +128,16 @@ def test_sales_windows_survive_restarts_and_a_crash(spark, tmp_path, kind):
     assert_same_result(monitor.read(), table.read())
 
 
+def test_files_left_by_a_killed_write_never_join_the_table(spark, tmp_path):
+    table = ParquetSalesTable(spark, str(tmp_path))
+    windows = sales.windowed_sales(sales_events(source(spark, "transaction_messages", [sale(10)])))
+    # What a write leaves when its process dies after a task has finished, but before the job has.
+    finished_task = tmp_path / "_temporary/0/task_202301010000_0001_m_000000/window_date=1970-01-01"
+    windows.write.parquet(str(finished_task))
+    table.append_new(windows)
+    assert_same_result(table.read(), windows)
+
+
 def test_a_continuous_stream_keeps_running(spark, tmp_path):
     inbox, landing = Inbox(spark, tmp_path), MessageLanding(spark, str(tmp_path / "landing"))
     inbox.deliver([sale(10)])

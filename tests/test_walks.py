@@ -68,6 +68,18 @@ def test_a_loop_that_is_hardly_ever_left(spark):
     assert_solves(solve(spark, moves), moves, "goal")
 
 
+def test_a_maze_without_a_way_to_the_goal_does_not_stall_the_tail(spark):
+    maze = Random(2).choices([f"maze{number}" for number in range(40)], k=4_000)
+    moves = count_moves([["home", "goal"]] * 500 + [["home", *maze]])
+    assert_solves(solve(spark, moves, max_hubs=2, max_passes=10), moves, "goal")
+
+
+def test_estimates_that_are_still_rough_are_not_returned(spark):
+    maze = Random(2).choices([f"maze{number}" for number in range(40)], k=4_000)
+    with pytest.raises(RuntimeError, match="max_hubs"):
+        solve(spark, count_moves([[*maze, "goal"]]), max_hubs=2, max_passes=2)
+
+
 def test_a_goal_that_nobody_reached(spark):
     moves = count_moves([["a", "b", "c", "a"]])
     assert_solves(solve(spark, moves, max_hubs=1), moves, "goal")
