@@ -99,8 +99,10 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches. Each task's rows are committed together or not at all."""
+        as_stored = self._reader().option("dbtable", table).load().columns
         (
-            rows.write.format("jdbc")
+            rows.withColumnsRenamed({name.lower(): name for name in as_stored})
+            .write.format("jdbc")
             .options(url=self.url, dbtable=table, **self.properties)
             .options(batchsize=ROWS_PER_INSERT, numPartitions=self.max_connections)
             .save(mode="append")
