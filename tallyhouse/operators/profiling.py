@@ -25,9 +25,9 @@ Tables = Mapping[str, DataFrame]
 
 HISTOGRAM_BINS = 50
 WHISKER_LENGTH = 1.5
-# A standard error of 0.8% on distinct counts, and a rank error of 0.1% on quartiles.
+# A standard error of 0.8% on distinct counts, and a rank error under 0.2% on quartiles.
 DISTINCT_SKETCH_BITS = 14
-QUARTILE_ACCURACY = 1_000
+QUARTILE_SKETCH_SIZE = 1_500
 
 _NO = "column_no"
 _NAMES = ("table_name", "column_name")
@@ -48,7 +48,16 @@ def _as_text(field: StructField) -> str:
 
 
 def _as_number(field: StructField) -> str:
-    return f"CAST({quoted(field.name)} AS DOUBLE)"
+    is_numeric = column_kind(field.dataType) == "numeric"
+    return f"CAST({quoted(field.name) if is_numeric else 'NULL'} AS DOUBLE)"
+
+
+def _as_hash(field: StructField) -> str:
+    """A hash of the exact value, or null where it is missing or not finite."""
+    is_counted = f"{_as_text(field)} != ''"
+    if column_kind(field.dataType) == "numeric":
+        is_counted = f"abs({_as_number(field)}) < double('Infinity')"
+    return f"if({is_counted}, xxhash64({quoted(field.name)}), NULL)"
 
 
 class _Columns:
@@ -66,23 +75,32 @@ class _Columns:
             raise ValueError(f"{list(tables)} have no columns of kind {kind!r} to profile")
         self._numbered = [(number, *column) for number, column in enumerate(chosen)]
 
-    def cells(self, convert: Callable[[StructField], str]) -> DataFrame:
-        """A row per cell: its column's number, and its ``value`` by the SQL from ``convert``."""
+    def cells(self, **conversions: Callable[[StructField], str]) -> DataFrame:
+        """A row per cell: its column's number, and what the SQL of each conversion makes of it."""
+        first, *others = conversions
         frames = []
-        for name, entries in groupby(self._numbered, key=lambda entry: entry[1]):
+        for table, entries in groupby(self._numbered, key=lambda entry: entry[1]):
             numbers, _, fields = zip(*entries, strict=True)
-            values = ", ".join(map(convert, fields))
-            exploded = self._tables[name].selectExpr(f"posexplode(array({values})) AS (pos, value)")
-            frames.append(exploded.selectExpr(f"pos + {numbers[0]} AS {_NO}", "value"))
+            arrays = [
+                f"array({', '.join(map(convert, fields))}) AS {name}"
+                for name, convert in conversions.items()
+            ]
+            picked = [f"{name}[pos] AS {name}" for name in others]
+            frames.append(
+                self._tables[table]
+                .selectExpr(*arrays)
+                .selectExpr(f"posexplode_outer({first}) AS (pos, {first})", *others)
+                .selectExpr(f"pos + {numbers[0]} AS {_NO}", first, *picked)
+            )
         return stack(frames)
 
     def texts(self) -> DataFrame:
         """All cells as text, and null where they are missing."""
-        return self.cells(_as_text).withColumn("value", F.nullif("value", F.lit("")))
+        return self.cells(value=_as_text).withColumn("value", F.nullif("value", F.lit("")))
 
     def numbers(self) -> DataFrame:
         """The cells that hold a finite number, as doubles."""
-        return self.cells(_as_number).where(finite(F.col("value")).isNotNull())
+        return self.cells(value=_as_number).where(finite(F.col("value")).isNotNull())
 
     def named(self, results: DataFrame) -> DataFrame:
         """Put the table's and column's name in place of the number."""
@@ -305,27 +323,25 @@ def numeric_histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def approx_column_profile(tables: Tables) -> DataFrame:
     """Each column's estimated distinct values and quartiles, in one scan that shuffles sketches."""
-
-    def hash_and_number(field: StructField) -> str:
-        if column_kind(field.dataType) == "numeric":
-            number = _as_number(field)
-            is_filled = f"abs({number}) < double('Infinity')"
-        else:
-            number, is_filled = "double(NULL)", f"{_as_text(field)} != ''"
-        both = f"named_struct('hash', xxhash64({quoted(field.name)}), 'number', {number})"
-        return f"if({is_filled}, {both}, NULL)"
-
     columns = _Columns(tables)
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value.hash", DISTINCT_SKETCH_BITS))
-    quartiles = F.percentile_approx("value.number", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
-    summary = (
-        columns.cells(hash_and_number)
-        .dropna()
+    sketches = (
+        columns.cells(hash=_as_hash, number=_as_number)
+        .where(F.col("hash").isNotNull())
         .groupBy(_NO)
         .agg(
             F.count("*").alias("value_count"),
-            F.least(distinct, F.count("*")).alias("approx_distinct"),
-            *(quartiles[at].alias(f"approx_{name}") for at, name in enumerate(_QUARTILES)),
+            F.hll_sketch_agg("hash", DISTINCT_SKETCH_BITS).alias("hashes"),
+            F.kll_sketch_agg_double("number", QUARTILE_SKETCH_SIZE).alias("numbers"),
         )
     )
+    quartiles = F.when(
+        F.kll_sketch_get_n_double("numbers") > 0,
+        F.kll_sketch_get_quantile_double("numbers", F.lit([0.25, 0.5, 0.75])),
+    )
+    summary = sketches.select(
+        _NO,
+        "value_count",
+        F.least(F.hll_sketch_estimate("hashes"), "value_count").alias("approx_distinct"),
+        *(quartiles[at].alias(f"approx_{name}") for at, name in enumerate(_QUARTILES)),
+    )
     return columns.each(summary).fillna(0, ["value_count", "approx_distinct"])

@@ -10,43 +10,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
 from tallyhouse.sources.workspace import materialize
 
 MAX_CANDIDATES = 2_000_000
 SKETCHES_PER_MERGE = 1_000
 
 _GRID_STEPS = 1_000
+# A KLL sketch of this size errs in rank by under one step, with 99% confidence. The margin is so
+# much wider that a bracket practically never misses; if it did, the last scan would notice.
+_SKETCH_SIZE = 4_000
 _MARGIN_STEPS = 3
 
 
 def quantile_grids(
     rows: DataFrame, keys: Sequence[str], number: Column, steps: int, **counted: Column
 ) -> DataFrame:
-    """Per group, its ``size`` in non-null numbers and a ``grid`` of ``steps + 1`` quantiles.
+    """Per group, its ``size`` in non-null numbers and a ``grid`` of ``steps + 1`` rough quantiles.
 
-    Each grid point is less than three steps off in rank. Sketches are merged in two tiers, since
-    one task could not keep up with those of a million others. Each ``counted`` condition adds the
-    exact number of rows that meet it.
+    Sketches are merged in two tiers, since one task could not keep up with those of a million
+    others. Each ``counted`` condition adds the exact number of rows that meet it.
     """
-    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
     counted = {"size": number.isNotNull(), **counted}
-    shards = (
+    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    grid = F.when(F.col("size") > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
+    return (
         rows.withColumn("_shard", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy(*keys, "_shard")
         .agg(
-            F.percentile_approx(number.cast("double"), fractions, 10 * steps).alias("grid"),
+            F.kll_sketch_agg_double(number.cast("double"), _SKETCH_SIZE).alias("sketch"),
             *(F.count_if(condition).alias(name) for name, condition in counted.items()),
         )
-    )
-    once_per_shard = F.coalesce("pos", F.lit(0)) == 0
-    return (
-        shards.select(*keys, *counted, F.posexplode_outer("grid").alias("pos", "point"))
         .groupBy(*keys)
         .agg(
-            F.percentile("point", fractions, F.col("size")).alias("grid"),
-            *(total(name, once_per_shard).alias(name) for name in counted),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+            *(F.sum(name).alias(name) for name in counted),
         )
+        .select(*keys, *counted, grid.alias("grid"))
     )
 
 
@@ -137,7 +136,7 @@ def _pick(values: DataFrame, series: str, brackets: DataFrame) -> DataFrame:
     def value_at(rank: Column) -> Column:
         holds_rank = rank.between(F.col("next_rank") - F.col("copies"), F.col("next_rank") - 1)
         found = F.max(F.when(holds_rank, F.col("candidate")))
-        return F.coalesce(found, F.raise_error("the values changed between two quantile scans"))
+        return F.coalesce(found, F.raise_error("a quantile lies outside its bracket"))
 
     neighbours = counted.groupBy(series, "cut", "weight").agg(
         value_at(F.col("rank")).alias("lower"),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_width
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping repeats. A column that one lacks is null there."""
@@ -80,6 +82,20 @@ def count_breakdowns(
     return cells.groupBy(cells.columns).agg(F.count("*").alias(alias))
 
 
+def sort_evenly(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` that spreads even a mass of identical rows over several tasks.
+
+    Ties are split by input partition. The width is fixed because copies compress so well that
+    adaptive execution would take their ranges for small ones, and merge them again.
+    """
+    return (
+        frame.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_width(frame.sparkSession), *order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 def top_k(frame: DataFrame, order: Sequence[Column], k: int, place: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a new first column.
 

@@ -16,7 +16,7 @@ from tallyhouse.operators.cleaning import (
     standardize_values,
 )
 from tallyhouse.operators.ordered import forward_fill
-from tallyhouse.operators.rows import with_computed
+from tallyhouse.operators.rows import sort_evenly, with_computed
 from tallyhouse.sources.workspace import materialize
 
 ROW_NO = "row_no"
@@ -86,8 +86,8 @@ def clean_transactions(raw: DataFrame, serial_origin: date = SERIAL_ORIGIN) -> D
 
 
 def newest_first(transactions: DataFrame) -> DataFrame:
-    """Sort by date. The further keys let a busy day, or many copies of a row, span tasks."""
-    return transactions.sort(F.desc("transaction_date"), "transaction_id", F.spark_partition_id())
+    """Sort by date, and then by id so that a busy day can span several tasks."""
+    return sort_evenly(transactions, F.desc("transaction_date"), "transaction_id")
 
 
 def recent_transactions(

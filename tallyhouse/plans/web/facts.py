@@ -107,7 +107,7 @@ class SessionFactsTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         month = F.coalesce(month_label(created_on()), F.lit("awaiting_session"))
-        self._table = UpsertTable(spark, path, _STATE, month)
+        self._table = UpsertTable(spark, path, _STATE, month, large_periods=True)
 
     def load(
         self, number: int, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame

@@ -77,9 +77,10 @@ def read_months(spark: SparkSession, copies: str, name: str, first: str, last: s
 
 def _require_primary_key(table: DataFrame, name: str) -> None:
     key = _SHOP_TABLES[name].primary
-    broken = table.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
-    if broken is not None:
-        raise BrokenKey(f"{name} has {broken['count']} rows with {key} {broken[key]}")
+    faults = table.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    rows, example = faults.agg(total("count"), F.min(key)).first()
+    if rows:
+        raise BrokenKey(f"{name} has {rows} rows with a null or repeated {key}, such as {example}")
 
 
 def _summary(copies: Mapping[str, DataFrame], name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session that the jobs expect, and helpers for sharing one between actions."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,6 +12,7 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -46,10 +48,20 @@ def build_session(
     return spark
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share the application's JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def is_untuned_local(spark: SparkSession) -> bool:
+    """Whether a local session still has Spark's 200 shuffle partitions, far more than it needs."""
+    return runs_in_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can keep busy in this session."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_untuned_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def concurrently(

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.workspace import runs_in_one_process
+from tallyhouse.session import runs_in_one_process
 
 log = logging.getLogger(__name__)
 

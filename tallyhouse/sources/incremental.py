@@ -42,10 +42,22 @@ class UpsertTable:
     A load writes new copies of only the periods it touches, and then a commit file that says
     which load holds the current copy of each period. A load that stops halfway is therefore
     invisible, and one that is offered again is recognised. There must be one writer at a time.
+
+    Rows are regrouped by period for writing, to avoid tiny files. With ``large_periods`` every
+    task has enough of each period anyway, and that shuffle is saved.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        period: Column,
+        *,
+        large_periods: bool = False,
+    ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
+        self._large_periods = large_periods
         self._period = period.cast("string").alias(_PERIOD)
         self._commits = Folder(spark, f"{path}/_commits")
         # Spares a long-running stream from listing all its commits before every batch.
@@ -117,12 +129,10 @@ class UpsertTable:
     def _write(self, load: int, rows: DataFrame) -> list[str]:
         """Write one load's folder, and return the periods that have rows in it."""
         folder = f"{self._path}/load={load}"
-        (
-            rows.to(self._schema)
-            .select("*", self._period)
-            .hint("rebalance", _PERIOD)
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(folder, mode="overwrite", partitionBy=_PERIOD)
-        )
+        labelled = rows.to(self._schema).select("*", self._period)
+        if not self._large_periods:
+            labelled = labelled.hint("rebalance", _PERIOD)
+        writer = labelled.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=_PERIOD)
         entries = (name.partition("=") for name in Folder(self._spark, folder).names())
         return [period for column, _, period in entries if column == _PERIOD]

@@ -1,17 +1,13 @@
 """The shared folder for intermediate results, which outlives any one executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from tallyhouse.session import runs_in_one_process
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where tasks share the application's JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:

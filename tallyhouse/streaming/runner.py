@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.rows import merge_additive
+from tallyhouse.session import SHUFFLE_PARTITIONS, is_untuned_local, shuffle_width
 from tallyhouse.sources.incremental import UpsertTable
-from tallyhouse.sources.workspace import runs_in_one_process
 
 TRIGGER_SECONDS = 10
 
@@ -42,15 +42,14 @@ def _local_state_width(spark: SparkSession) -> Iterator[None]:
     Streams are not planned adaptively, and keep the width of their first run for good. On a
     cluster that choice is left to ``spark.sql.shuffle.partitions``.
     """
-    setting = "spark.sql.shuffle.partitions"
-    is_untuned = runs_in_one_process(spark) and spark.conf.get(setting, None) is None
-    if is_untuned:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    if not is_untuned_local(spark):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
     try:
         yield
     finally:
-        if is_untuned:
-            spark.conf.unset(setting)
+        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def fan_out(*sinks: Sink) -> Sink:

@@ -87,6 +87,19 @@ def test_quantiles_keep_digits_that_a_double_would_lose(spark):
     assert_rows(cuts, [(cut, amounts[2 * cut]) for cut in (1, 2, 3, 4)])
 
 
+def test_quantiles_of_a_very_wide_table(spark):
+    values = spark.range(0, 300 * 4_001, 1, 3).selectExpr("id % 300 AS name", "id DIV 300 AS value")
+    medians = exact_quantiles(values, "name", 2).select("name", "lower")
+    assert_rows(medians, [(name, 2_000) for name in range(300)])
+
+
+def test_an_even_sort_splits_identical_rows(spark):
+    numbers = spark.range(0, 9_000, 1, 12).selectExpr("if(id % 3 = 0, id, 4000) AS n")
+    ordered_rows = rows_of(rows.sort_evenly(numbers, "n").select("n", F.spark_partition_id()))
+    assert [(n,) for n, _ in ordered_rows] == sorted(rows_of(numbers))
+    assert max(Counter(task for _, task in ordered_rows).values()) < 3_500
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
