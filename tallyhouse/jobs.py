@@ -143,7 +143,7 @@ def web_report(
 
 @job
 def session_facts(
-    spark: SparkSession, *, data: str, output: str, table: str = "session_facts"
+    spark: SparkSession, *, data: str, output: str, table: str = "shop_session_facts"
 ) -> None:
     """Rebuild the catalog table of one row per session."""
     facts.store_session_facts(Shop(spark, data), output, table)
@@ -209,7 +209,7 @@ def target_prospects(
 
 @job
 def rfm_scores(
-    spark: SparkSession, *, data: str, output: str, table: str = "rfm_scores"
+    spark: SparkSession, *, data: str, output: str, table: str = "customer_rfm_scores"
 ) -> DataFrame:
     """Rebuild the catalog table of customer scores and value tiers."""
     transactions = read_table(spark, data, "customer_transactions")
@@ -234,12 +234,7 @@ def flight_report(spark: SparkSession, *, config: str) -> DataFrame:
 
 @job
 def flight_refresh(
-    spark: SparkSession,
-    *,
-    data: str,
-    output: str,
-    run_date: date,
-    dataset: str = FlightWarehouse.dataset,
+    spark: SparkSession, *, data: str, output: str, run_date: date, dataset: str = "flights"
 ) -> DataFrame:
     """Replace the six warehouse tables with the year of flights up to the run date."""
     warehouse = FlightWarehouse(spark, output, dataset)

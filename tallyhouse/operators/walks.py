@@ -19,7 +19,7 @@ from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_HUBS = 1_500
+MAX_HUBS = 2_000
 MAX_PASSES = 1_000
 RELATIVE_ERROR = 1e-5
 
@@ -78,17 +78,20 @@ def _summed(contributions: DataFrame) -> DataFrame:
 
 
 def _expected_visits(shares: np.ndarray) -> np.ndarray:
-    """``I + Q + Q² + ...`` by repeated squaring.
+    """How often a walk from each state is at each state: the inverse of ``I - shares``.
 
-    Nothing is subtracted, as it would be in an inverse, so tiny chances keep their precision and
-    impossible ones stay exactly 0.
+    The first half of the states is solved on its own, and then folded into the second half as
+    detours. Only non-negative terms are added, so tiny chances keep their precision and impossible
+    ones stay exactly 0, which a general matrix inverse does not promise.
     """
-    visits, power = np.eye(len(shares)), shares
-    while True:
-        longer = visits + power @ visits
-        if np.array_equal(longer, visits):
-            return visits
-        visits, power = longer, power @ power
+    if len(shares) <= 1:
+        return 1 / (1 - shares)
+    half = len(shares) // 2
+    within_first = _expected_visits(shares[:half, :half])
+    leaving, entering = within_first @ shares[:half, half:], shares[half:, :half] @ within_first
+    second = _expected_visits(shares[half:, half:] + entering @ shares[:half, half:])
+    onward = leaving @ second
+    return np.block([[within_first + onward @ entering, onward], [second @ entering, second]])
 
 
 class _Hubs:

@@ -1,5 +1,6 @@
 """The job that turns the raw customer exports into clean files, and accounts for their rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -40,23 +41,25 @@ def run_data_quality(
     cleaning, and each column's type and missing values before and after.
     """
     raw = _land_exports(spark, exports)
-    _store_reports(
-        spark,
-        output,
-        duplicates_before=profiling.duplicate_rows(_without_row_no(raw)),
-        missing_before=profiling.missing_by_column(_without_row_no(raw)),
-    )
-
     transactions = cleaning.clean_transactions(raw["transactions"])
-    clean = {
-        "demographics": cleaning.clean_demographics(raw["demographics"], as_of),
-        "addresses": cleaning.clean_addresses(raw["addresses"]),
-        "transactions": transactions,
-        "recent_transactions": cleaning.recent_transactions(transactions, recent_from, recent_to),
+    results: dict[str, Callable[[], DataFrame]] = {
+        "reports/duplicates_before": lambda: profiling.duplicate_rows(_without_row_no(raw)),
+        "reports/missing_before": lambda: profiling.missing_by_column(_without_row_no(raw)),
+        "demographics": lambda: cleaning.clean_demographics(raw["demographics"], as_of),
+        "addresses": lambda: cleaning.clean_addresses(raw["addresses"]),
+        "transactions": lambda: transactions,
+        "recent_transactions": lambda: cleaning.recent_transactions(
+            transactions, recent_from, recent_to
+        ),
     }
-    files = concurrently(spark, lambda name: write_csv(clean[name], f"{output}/{name}"), clean)
-    saved = dict(zip(clean, files, strict=True))
-    _store_reports(spark, output, missing_after=profiling.missing_by_column(_without_row_no(saved)))
+
+    def save(name: str) -> DataFrame:
+        return write_csv(results[name](), f"{output}/{name}")
+
+    files = zip(results, concurrently(spark, save, results), strict=True)
+    saved = {name: rows for name, rows in files if not name.startswith("reports/")}
+    remaining_gaps = profiling.missing_by_column(_without_row_no(saved))
+    write_csv(remaining_gaps, f"{output}/reports/missing_after")
 
     before = _sizes(raw | {"recent_transactions": raw["transactions"]}, "in")
     return before.join(_sizes(saved, "out"), "dataset")
@@ -77,10 +80,6 @@ def _without_row_no(tables: profiling.Tables) -> profiling.Tables:
     return {name: table.drop(ROW_NO) for name, table in tables.items()}
 
 
-def _store_reports(spark: SparkSession, output: str, **reports: DataFrame) -> None:
-    concurrently(spark, lambda name: write_csv(reports[name], f"{output}/reports/{name}"), reports)
-
-
 def _sizes(tables: profiling.Tables, suffix: str) -> DataFrame:
     counts = (
         F.count("*").alias(f"rows_{suffix}"),

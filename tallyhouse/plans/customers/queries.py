@@ -146,7 +146,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores and value tier, stored as the table ``rfm_scores``."""
     transactions = read_table(spark, data_dir, "customer_transactions")
-    return rfm.store_rfm_scores(transactions, run_folder(spark, "rfm_scores"))
+    return rfm.store_rfm_scores(transactions, run_folder(spark, "rfm_scores"), "rfm_scores")
 
 
 def rfm_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

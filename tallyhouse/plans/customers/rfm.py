@@ -93,9 +93,7 @@ def score_customers(raw_transactions: DataFrame) -> DataFrame:
     return rfm_scores(rfm_metrics(clean_transactions(raw_transactions)))
 
 
-def store_rfm_scores(
-    raw_transactions: DataFrame, path: str, table: str = "rfm_scores"
-) -> DataFrame:
+def store_rfm_scores(raw_transactions: DataFrame, path: str, table: str) -> DataFrame:
     """Replace the catalog table of scored customers, keeping its files at ``path``."""
     return save_table(score_customers(raw_transactions), table, path)
 

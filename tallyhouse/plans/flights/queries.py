@@ -50,7 +50,7 @@ def flight_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "flight_records")
     airport_rows = read_table(spark, data_dir, "airport_rows")
     last_day = records.agg(F.max("extract_date")).first()[0] or datetime.now(UTC).date()
-    warehouse = FlightWarehouse(spark, run_folder(spark, "flight_warehouse"))
+    warehouse = FlightWarehouse(spark, run_folder(spark, "flight_warehouse"), "flight_warehouse")
     for run_date in (last_day - timedelta(days=1), last_day):
         warehouse.refresh(records, airport_rows, run_date)
     return warehouse.summary()

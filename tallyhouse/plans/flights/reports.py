@@ -100,7 +100,7 @@ class FlightWarehouse:
 
     spark: SparkSession
     folder: str
-    dataset: str = "flight_warehouse"
+    dataset: str
 
     def refresh(
         self, records: DataFrame, airport_rows: DataFrame, run_date: date, days: int = DAYS_REPORTED

@@ -74,7 +74,7 @@ def session_facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
     return _as_facts(_session_states(sessions, pageviews, orders, "left"))
 
 
-def store_session_facts(shop: Shop, path: str, table: str = "session_facts") -> DataFrame:
+def store_session_facts(shop: Shop, path: str, table: str) -> DataFrame:
     """Rebuild the facts from the whole shop tables, as a catalog table stored at ``path``."""
     return save_table(session_facts(shop.sessions, shop.pageviews, shop.orders), table, path)
 

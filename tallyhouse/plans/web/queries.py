@@ -305,7 +305,8 @@ def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, stored as the table ``session_facts``."""
-    return facts.store_session_facts(Shop(spark, data_dir), run_folder(spark, "session_facts"))
+    folder = run_folder(spark, "session_facts")
+    return facts.store_session_facts(Shop(spark, data_dir), folder, "session_facts")
 
 
 def session_facts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Daily entries and bounces per landing page, kept current from the live clickstream.
 
 Views may come in any order and none is too late, so no session's state ever expires. Each batch
-takes back what its sessions had counted for and counts them afresh; its work therefore depends on
-its own size, not on the history.
+takes back what its own sessions had counted for and counts them afresh, instead of recounting all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,7 +118,7 @@ class LandingBounces:
         """The sessions of earlier batches, under the landing that they had until this one.
 
         That differs from their present landing only if a view with a smaller id has just come in.
-        Only then is the log consulted, and only for the dates on which those sessions have views.
+        Only then is the log searched, for the dates on which those sessions have views.
         """
         returning = changes.where(~F.col("is_new"))
         unmoved, moved = returning.where(~F.col("landed_now")), returning.where("landed_now")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.incremental import BatchLog
-from tallyhouse.sources.tables import read_table, stream_table
+from tallyhouse.sources.tables import read_table, stream_table, table_path
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.sources.workspace import run_folder
 from tallyhouse.streaming import publish, sales
@@ -18,16 +18,19 @@ from tallyhouse.streaming.sales_tables import (
     ParquetSalesTable,
 )
 
-MESSAGES = "transaction_messages"
 DATABASE_URL_SETTING = "spark.tallyhouse.sales.url"
 
 
+def _topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "transaction_messages"))
+
+
 def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed one-minute sales windows that the live job writes for the waiting messages."""
     folder = run_folder(spark, "sales_stream")
     table = ParquetSalesTable(spark, f"{folder}/{SALES_TABLE}")
     monitor = BatchLog(spark, f"{folder}/monitor", SALES_SCHEMA)
-    messages = stream_table(spark, data_dir, MESSAGES)
+    messages = _topic(data_dir).stream(spark)
     stream = sales.start_sales_stream(messages, table, monitor.append, f"{folder}/checkpoint")
     stream.awaitTermination()
     return table.read()
@@ -36,14 +39,14 @@ def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table rebuilt from all stored messages, however late they came."""
     table = ParquetSalesTable(spark, run_folder(spark, SALES_TABLE))
-    sales.backfill_sales(read_table(spark, data_dir, MESSAGES), table)
+    sales.backfill_sales(_topic(data_dir).read(spark), table)
     return table.read()
 
 
 def sales_additive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after each day's messages have been merged into it in turn."""
     table = sales.MergedSales(spark, run_folder(spark, SALES_TABLE))
-    table.merge_deliveries(read_table(spark, data_dir, MESSAGES))
+    table.merge_deliveries(_topic(data_dir).read(spark))
     return table.read()
 
 
@@ -55,27 +58,27 @@ def sales_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     table = DatabaseSalesTable(Database(spark, url) if url else Database.embedded(spark))
-    offered = sales.load_sales(read_table(spark, data_dir, MESSAGES), table)
+    offered = sales.load_sales(_topic(data_dir).read(spark), table)
     table.append_new(offered)
     return table.read()
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and revenue that come too late for the live job, per hour and category."""
-    return sales.late_message_audit(read_table(spark, data_dir, MESSAGES))
+    return sales.late_message_audit(_topic(data_dir).read(spark))
 
 
 def ingest_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed message as typed columns, with its validation status."""
     landing = MessageLanding(spark, run_folder(spark, "message_landing"))
-    landing.start(stream_table(spark, data_dir, MESSAGES)).awaitTermination()
+    landing.start(_topic(data_dir).stream(spark)).awaitTermination()
     return landing.read()
 
 
 def stream_deduplicated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per category from the stream, with resent messages counted once."""
     totals = DailySales(spark, run_folder(spark, "daily_sales"))
-    totals.start(stream_table(spark, data_dir, MESSAGES)).awaitTermination()
+    totals.start(_topic(data_dir).stream(spark)).awaitTermination()
     return totals.read()
 
 
