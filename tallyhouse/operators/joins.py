@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.rows import with_computed
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 LOOKUP_SALTS = 64
 GROUP_SALTS = 1024
@@ -45,7 +47,10 @@ def with_group_aggregates(
     its aggregates are copied only to the salts it occupies, so small keys cost nothing extra.
     Rows with a null key get nulls.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), GROUP_SALTS))
+    # Passing every column through one generator keeps Spark from tailoring ``rows`` to each side
+    # of the join, so that both sides can share its scans and shuffles.
+    columns = {name: F.col(name) for name in rows.columns}
+    salted = with_computed(rows, columns | {_SALT: F.pmod(F.hash(spread_by), GROUP_SALTS)})
     per_salt = (
         salted.groupBy(key)
         .agg(

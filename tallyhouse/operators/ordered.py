@@ -58,7 +58,7 @@ def forward_fill(
             for name in columns
         )
     )
-    # One row per range, so at most MAX_RANGES rows are sorted here and broadcast below.
+    # One row per range, so one task sorts at most about MAX_RANGES rows here.
     earlier_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     inherited = [F.last(name, True).over(earlier_ranges).alias(name) for name in columns]
     carried = closing.select(_RANGE, F.struct(*inherited).alias("_carried"))
@@ -66,7 +66,7 @@ def forward_fill(
     so_far = Window.partitionBy(_RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.withColumns({name: F.last(name, True).over(so_far) for name in columns})
-        .join(F.broadcast(carried), _RANGE, "left")
+        .join(carried, _RANGE, "left")
         .withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in columns})
         .select(frame.columns)
     )
@@ -77,9 +77,9 @@ def with_next(
 ) -> DataFrame:
     """Add ``alias``: the ``value`` of the key's next event, or null after its last one.
 
-    This is ``lead`` for keys of any size, in one shuffle. Only hot keys are cut into ranges, and
-    each range borrows a copy of the event that follows it. ``key`` is filled, and ``order`` is a
-    numeric column that is filled and unique.
+    This is ``lead`` for keys of any size, and shuffles the events once. Only hot keys are cut into
+    ranges, and each range borrows a copy of the event that follows it. ``key`` is filled, and
+    ``order`` is a numeric column that is filled and unique.
     """
     ranges = _range_count(events, ranges)
     is_hot = F.col(key).isin(_hot_keys(events, key, ranges))

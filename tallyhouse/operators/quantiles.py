@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.workspace import materialize
 
 MAX_CANDIDATES = 2_000_000
+MAX_BROADCAST_BRACKETS = 100_000
 SKETCHES_PER_MERGE = 1_000
 
 _GRID_STEPS = 1_000
@@ -54,8 +55,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """Cut each series of ``values`` into ``parts`` equal shares: 4 for quartiles, 5 for quintiles.
 
-    ``values`` has a finite, non-null numeric column ``value``. The series must be few, like the
-    columns of a table, because one row per series and cut is broadcast.
+    ``values`` has a finite, non-null numeric column ``value``, and a filled column ``series``.
 
     Returns a row per series and ``cut``, from 1 to ``parts - 1``. Among the n sorted values the
     cut lies at zero-based position ``cut * (n - 1) / parts``: ``lower`` is the value at or before
@@ -63,10 +63,15 @@ def exact_quantiles(
     """
     if max_candidates < 3:
         raise ValueError("a bracket needs room for at least three values")
-    brackets = materialize(_first_brackets(values, series, parts))
-    while not brackets.where(F.col("candidates") > max_candidates).isEmpty():
-        brackets = materialize(_narrower_brackets(values, series, brackets))
-    return _pick(values, series, brackets)
+    brackets = _first_brackets(values, series, parts)
+    while True:
+        brackets = materialize(brackets)
+        count, widest = brackets.agg(F.count("*"), F.max("candidates")).first()
+        lookup = F.broadcast(brackets) if count <= MAX_BROADCAST_BRACKETS else brackets
+        bracketed = values.join(lookup, series)
+        if widest is None or widest <= max_candidates:
+            return _pick(bracketed, series)
+        brackets = _narrower_brackets(bracketed, series)
 
 
 def _first_brackets(values: DataFrame, series: str, parts: int) -> DataFrame:
@@ -87,12 +92,12 @@ def _first_brackets(values: DataFrame, series: str, parts: int) -> DataFrame:
     return _tighten(sketched, series)
 
 
-def _narrower_brackets(values: DataFrame, series: str, brackets: DataFrame) -> DataFrame:
+def _narrower_brackets(bracketed: DataFrame, series: str) -> DataFrame:
     # The ends are left out, so a value repeated any number of times cannot stall the narrowing.
     number = F.col("value").cast("double")
     inside = F.when((number > F.col("low")) & (number < F.col("high")), number)
     sketched = quantile_grids(
-        values.join(F.broadcast(brackets), series),
+        bracketed,
         [series, "cut", "rank", "weight", "low", "high"],
         inside,
         _GRID_STEPS,
@@ -120,14 +125,13 @@ def _tighten(sketched: DataFrame, series: str) -> DataFrame:
     )
 
 
-def _pick(values: DataFrame, series: str, brackets: DataFrame) -> DataFrame:
+def _pick(bracketed: DataFrame, series: str) -> DataFrame:
     """Count the distinct values in each bracket, after one null row for all that lie below it."""
     number = F.col("value").cast("double")
     candidate = F.when(number >= F.col("low"), F.col("value")).alias("candidate")
     in_order = Window.partitionBy(series, "cut").orderBy(F.asc_nulls_first("candidate"))
     counted = (
-        values.join(F.broadcast(brackets), series)
-        .where(number <= F.col("high"))
+        bracketed.where(number <= F.col("high"))
         .groupBy(series, "cut", "rank", "weight", candidate)
         .agg(F.count("*").alias("copies"))
         .withColumn("next_rank", F.sum("copies").over(in_order))

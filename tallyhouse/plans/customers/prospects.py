@@ -53,10 +53,10 @@ def _in_rank_order(prospects: DataFrame) -> DataFrame:
 
 
 def target_prospects(prospects: DataFrame, criteria: TargetCriteria = CRITERIA) -> DataFrame:
-    """The clean prospects worth approaching, in rank order; ``meets_all`` marks a full match."""
+    """The clean prospects worth approaching; ``meets_all`` marks those with every trait."""
     traits = criteria.traits()
     is_target = all_of(traits) if criteria.require_all else any_of(traits)
-    return _in_rank_order(prospects.where(is_target).withColumn("meets_all", all_of(traits)))
+    return prospects.where(is_target).withColumn("meets_all", all_of(traits))
 
 
 def run_targeting(
@@ -66,10 +66,10 @@ def run_targeting(
     criteria: TargetCriteria = CRITERIA,
     as_of: date = cleaning.AGES_AS_OF,
 ) -> DataFrame:
-    """From the CSV export of prospects to a CSV list of targets, which is returned as saved."""
+    """From the CSV export of prospects to a CSV list of targets, best ranked first."""
     prospects = cleaning.clean_prospects(read_export(spark, export, "prospects"), as_of)
     # A sort reads its input twice, which would otherwise parse the export twice.
-    targets = target_prospects(materialize(prospects), criteria)
+    targets = _in_rank_order(materialize(target_prospects(prospects, criteria)))
     return _in_rank_order(write_csv(targets, output))
 
 

@@ -152,3 +152,8 @@ class TestPlans:
     def test_views_are_neither_multiplied_nor_gathered_by_session(self, spark, small_dir, query):
         plan = physical_plan(query(spark, small_dir))
         assert "Expand" not in plan and "Window" not in plan
+
+    def test_the_product_funnel_scans_the_views_once(self, spark, small_dir):
+        funnel = queries.product_funnel(spark, small_dir)
+        funnel.collect()
+        assert "ReusedExchange" in physical_plan(funnel)
