@@ -58,11 +58,15 @@ def map_chunks(
 
 
 def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
-    """Join texts to narrow findings about them, one row per id.
+    """Join texts to narrow findings about them.
 
     The findings are stored and measured. Within ``BROADCAST_BYTES`` they go to the texts; beyond
     it both sides are shuffled by id, which spreads evenly.
     """
     findings = materialize(findings)
     size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return texts.join(F.broadcast(findings) if size <= BROADCAST_BYTES else findings, key, how)
+    if size <= BROADCAST_BYTES:
+        findings = F.broadcast(findings)
+    # Joining on a condition instead of a name keeps the order of the columns.
+    left, right = F.col(f"texts.{key}"), F.col(f"findings.{key}")
+    return texts.alias("texts").join(findings.alias("findings"), left == right, how).drop(right)
