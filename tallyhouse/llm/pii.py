@@ -4,6 +4,7 @@ A regular expression proposes spans, a validator confirms them, and words nearby
 score. Offsets count code points from 0, and ends are exclusive.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -156,10 +157,11 @@ def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, as ``[EMAIL]``; overlapping ones share a mask."""
 
     def splice(spans: Column, wide: Column) -> Column:
-        # In UTF-32 a slice costs its own length; in UTF-8 it would cost its offset.
+        # In UTF-32 a slice costs its own length; in UTF-8 it would cost its offset. The
+        # decoder swallows one byte order mark, so it is given one that is not the text's.
         def between(start: Column, end: Column) -> Column:
             content = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), content), "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
 
         def rebuild(reached: Column) -> Column:
             def up_to(span: Column, number: Column) -> Column:

@@ -24,7 +24,6 @@ from tallyhouse.sources.workspace import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-BROADCAST_ENTRIES = 2_000_000
 
 # A shape is the kind of a word's first byte, that of its last byte, and a range of lengths.
 _KINDS = (bytes(range(97, 123)) + bytes(range(128, 256)), bytes(range(65, 91)), b"0123456789", b".,")
@@ -56,7 +55,10 @@ class QualitySettings:
     spreads: float = 4.0
     narrowest: float = 0.3
     widest: float = 0.4
-    broadcast_entries: int = BROADCAST_ENTRIES
+    broadcast_entries: int = 2_000_000
+
+
+SETTINGS = QualitySettings()
 
 
 def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, list[int]]:
@@ -107,7 +109,7 @@ def _grams(chunk: pa.RecordBatch, words: Words, vocabulary: np.ndarray, order: i
     return kneser_ney.gram_hashes(tokens, words.offsets, languages, order)
 
 
-def perplexities(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:
     """Every row's ``doc_id``, ``language`` number, ``STATISTICS`` and ``perplexity``.
 
     The models are counted over all rows, and nothing is pruned. They are broadcast if they have at
@@ -139,7 +141,7 @@ def perplexities(docs: DataFrame, settings: QualitySettings = QualitySettings())
     return score_by_shards(texts, table, keys_of, score, f"{counts}perplexity double")
 
 
-def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def judge_quality(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:
     """Judge every row of ``docs`` (``doc_id``, ``text`` and, if present, ``lang``).
 
     Columns: ``doc_id``; the ``STATISTICS``; ``base_failed``, for under ``MIN_WORDS`` words or over
