@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import distinct
 from tallyhouse.llm.corpus import chunks, text_bytes
-from tallyhouse.llm.shards import Records, shard_count, shard_of, text_shards
+from tallyhouse.llm.shards import Records, by_shard, shard_count, shard_of, text_shards
 
 _ENTRIES = Records(key=np.int64, value=np.float64)
 _REQUESTS = Records(key=np.int64, sender=np.int32)
@@ -76,6 +76,6 @@ def score_by_shards(
 
     grouped = text_shards(texts, shards)
     stored = table.mapInArrow(lambda batches: map(pack_entries, batches), _ENTRIES.schema)
-    requests = grouped.applyInArrow(ask, _REQUESTS.schema).groupBy("shard")
-    answers = requests.cogroup(stored.groupBy("shard")).applyInArrow(answer, _ENTRIES.schema)
-    return grouped.cogroup(answers.groupBy("shard")).applyInArrow(score_shard, schema)
+    requests = by_shard(grouped.applyInArrow(ask, _REQUESTS.schema), shards)
+    answers = requests.cogroup(by_shard(stored, shards)).applyInArrow(answer, _ENTRIES.schema)
+    return grouped.cogroup(by_shard(answers, shards)).applyInArrow(score_shard, schema)

@@ -65,10 +65,15 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((mix(keys) >> 32) * shards) >> 32
 
 
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group rows by ``shard``, one to a task. Hashing would give some tasks many and others none."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
+
 def text_shards(texts: DataFrame, shards: int) -> GroupedData:
     """Texts in groups of even size. Every use of them in one query reads the same shuffle."""
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
-    return texts.withColumn("shard", shard).groupBy("shard")
+    return by_shard(texts.withColumn("shard", shard), shards)
 
 
 def count_keys(

@@ -22,7 +22,7 @@ from tallyhouse.llm.arrays import (
     segment_sums,
 )
 from tallyhouse.llm.corpus import one_per_id, text_bytes, texts_of
-from tallyhouse.llm.shards import Records, shard_count, shard_of, text_shards
+from tallyhouse.llm.shards import Records, by_shard, shard_count, shard_of, text_shards
 from tallyhouse.llm.words import Words
 
 WINDOW_WORDS = 50
@@ -67,7 +67,7 @@ def _find_hits(texts: GroupedData, block: int, shards: int) -> DataFrame:
         return _HITS.table(senders[found], np.uint64(rows["shard"][0].as_py() << 32) | tags[found])
 
     sent = texts.applyInArrow(send, _ANCHORS.schema)
-    return sent.groupBy("shard").applyInArrow(probe, _HITS.schema)
+    return by_shard(sent, shards).applyInArrow(probe, _HITS.schema)
 
 
 def _has_earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -103,8 +103,8 @@ def _extend(texts: GroupedData, hits: DataFrame, block: int, window: int, shards
         repeated = known | _has_earlier(hashes, owners)
         return _REPEATS.table(senders[repeated], starts[repeated])
 
-    windows = texts.cogroup(hits.groupBy("shard")).applyInArrow(surround, _WINDOWS.schema)
-    return windows.groupBy("shard").applyInArrow(compare, _REPEATS.schema)
+    windows = texts.cogroup(by_shard(hits, shards)).applyInArrow(surround, _WINDOWS.schema)
+    return by_shard(windows, shards).applyInArrow(compare, _REPEATS.schema)
 
 
 def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             }
         )
 
-    return grouped.cogroup(repeats.groupBy("shard")).applyInArrow(
+    return grouped.cogroup(by_shard(repeats, shards)).applyInArrow(
         cut,
         "doc_id long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>,"
         " text string",
