@@ -1,55 +1,44 @@
-"""The chance that a random walk over observed moves ever reaches a goal state.
+"""The chance that a random walk over observed moves ever reaches a goal state."""
 
-Walks circle among a few busy states, which makes plain iteration slow. So the busiest states, a
-fixed number of *hubs*, are solved exactly as one small matrix, and only the long *tail* of other
-states is iterated, with joins. The two steps alternate. Each state also tracks the chance that its
-walk is still ``undecided``, which bounds its error and says when to stop.
-"""
-
-import logging
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import equations
 from tallyhouse.operators.joins import with_group_aggregates
-from tallyhouse.sources.schemas import DOUBLE, INT, TEXT, schema_of
-from tallyhouse.sources.tables import small_table
-from tallyhouse.sources.workspace import materialize
-
-log = logging.getLogger(__name__)
+from tallyhouse.sources.tables import write_parquet
+from tallyhouse.sources.workspace import run_folder
 
-MAX_HUBS = 2_000
-MAX_PASSES = 1_000
 RELATIVE_ERROR = 1e-5
 
-_ESTIMATES = schema_of(state=TEXT, reached=DOUBLE, undecided=DOUBLE)
+# How closely an equation can be met in floating point.
+_PRECISION = 1e-12
 
 
 def reach_probability(
-    moves: DataFrame, goal: str, max_hubs: int = MAX_HUBS, max_passes: int = MAX_PASSES
+    moves: DataFrame, goal: str, users_per_row: int = equations.USERS_PER_ROW
 ) -> DataFrame:
     """Per ``state``: its total ``moves``, and the ``probability`` of ever reaching ``goal``.
 
     ``moves`` counts how often each ``state`` was followed by each ``next_state``, which is null
     where a walk ended. It is read several times, so it should be cheap to read.
 
-    Results are within ``RELATIVE_ERROR``. If walks linger in the tail for so long that
-    ``max_passes`` cannot achieve that, an error is raised.
+    Graphs of all sizes are solved alike. The passes needed grow with the distance across the graph,
+    and not with how long walks circle in it.
     """
     states = moves.groupBy("state").agg(F.sum("moves").alias("moves"))
-    busiest = states.orderBy(F.col("state") != goal, F.desc("moves"), "state").take(max_hubs + 1)
-    edges = _edges(moves, goal)
-    if len(busiest) <= max_hubs:
-        estimates = _Hubs([row.state for row in busiest], edges, goal).solve()
-    else:
-        edges = materialize(edges)
-        hubs = _Hubs([row.state for row in busiest[:max_hubs]], edges, goal)
-        estimates = _alternate(hubs, edges, max_passes)
-    return states.join(estimates, "state", "left").select(
-        "state",
-        "moves",
-        F.least(F.coalesce("reached", F.lit(0.0)), F.lit(1.0)).alias("probability"),
+    total = moves.agg(F.sum("moves")).first()[0]
+    if not total:
+        return states.withColumn("probability", F.lit(0.0))
+
+    # An equation's error adds up at every step of a walk, which may take all the observed moves.
+    chances = equations.solve(
+        _skip_corridors(_edges(moves, goal)).toDF("unknown", "used", "factor"),
+        states.select("state", (F.col("state") == goal).cast("double")).toDF("unknown", "constant"),
+        max(RELATIVE_ERROR / total, _PRECISION),
+        users_per_row,
+    )
+    return states.join(chances.toDF("state", "chance"), "state").select(
+        "state", "moves", F.least("chance", F.lit(1.0)).alias("probability")
     )
 
 
@@ -64,126 +53,31 @@ def _edges(moves: DataFrame, goal: str) -> DataFrame:
     )
 
 
-def _passed_back(edges: DataFrame, estimates: DataFrame) -> DataFrame:
-    """What each edge adds to its state's estimates, given those of its next state."""
-    return edges.join(estimates.withColumnRenamed("state", "next_state"), "next_state").select(
-        "state", *((F.col("share") * F.col(name)).alias(name) for name in ("reached", "undecided"))
-    )
-
-
-def _summed(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("state").agg(
-        F.sum("reached").alias("reached"), F.sum("undecided").alias("undecided")
-    )
-
-
-def _expected_visits(shares: np.ndarray) -> np.ndarray:
-    """How often a walk from each state is at each state: the inverse of ``I - shares``.
-
-    The first half of the states is solved on its own, and then folded into the second half as
-    detours. Only non-negative terms are added, so tiny chances keep their precision and impossible
-    ones stay exactly 0, which a general matrix inverse does not promise.
-    """
-    if len(shares) <= 1:
-        return 1 / (1 - shares)
-    half = len(shares) // 2
-    within_first = _expected_visits(shares[:half, :half])
-    leaving, entering = within_first @ shares[:half, half:], shares[half:, :half] @ within_first
-    second = _expected_visits(shares[half:, half:] + entering @ shares[:half, half:])
-    onward = leaving @ second
-    return np.block([[within_first + onward @ entering, onward], [second @ entering, second]])
-
-
-class _Hubs:
-    """The busiest states. All that is collected or broadcast here is bounded by their number."""
-
-    def __init__(self, states: list[str], edges: DataFrame, goal: str) -> None:
-        self._spark, self._states = edges.sparkSession, states
-        self._is_goal = np.array([state == goal for state in states], dtype=float)
-        self._index = F.broadcast(
-            small_table(self._spark, enumerate(states), schema_of(hub=INT, state=TEXT))
-        )
-        among = (
-            edges.join(self._index, "state")
-            .join(self._index.toDF("next_hub", "next_state"), "next_state")
-            .select("hub", "next_hub", "share")
-            .toArrow()
-        )
-        shares = np.zeros((len(states), len(states)))
-        shares[among["hub"].to_numpy(), among["next_hub"].to_numpy()] = among["share"].to_numpy()
-        self._visits = _expected_visits(shares)
-
-    def split(self, edges: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
-        """The edges whose ``end`` is a hub, and those whose ``end`` is in the tail."""
-        hubs = self._index.select(F.col("state").alias(end))
-        return edges.join(hubs, end, "semi"), edges.join(hubs, end, "anti")
-
-    def solve(self, via_tail: DataFrame | None = None) -> DataFrame:
-        """The hubs' estimates, given what each gains through its direct moves into the tail."""
-        direct = np.column_stack([self._is_goal, np.zeros(len(self._states))])
-        if via_tail is not None:
-            for row in via_tail.join(self._index, "state").collect():
-                direct[row.hub] += (row.reached, row.undecided)
-        reached, undecided = (self._visits @ direct).T.tolist()
-        rows = zip(self._states, reached, undecided, strict=True)
-        return small_table(self._spark, rows, _ESTIMATES)
-
-
-def _alternate(hubs: _Hubs, edges: DataFrame, max_passes: int) -> DataFrame:
-    """Solve the hubs and step the tail in turn, until every estimate is close enough.
-
-    Every tail state is quieter than every hub, so none of them is a hot join key.
-    """
-    from_hubs, from_tail = hubs.split(edges, "state")
-    _, hub_to_tail = hubs.split(from_hubs, "next_state")
-    from_tail = _skip_corridors(hubs, from_tail)
-    tail_to_hub, tail_to_tail = hubs.split(from_tail, "next_state")
-
-    unknown = {"reached": F.lit(0.0), "undecided": F.lit(1.0)}
-    tail = from_tail.select("state").distinct().withColumns(unknown)
-    connected_before = -1
-    for _ in range(max_passes):
-        solved = hubs.solve(_summed(_passed_back(hub_to_tail, tail)))
-        through_hubs = _passed_back(tail_to_hub, F.broadcast(solved))
-        tail = materialize(_summed(through_hubs.union(_passed_back(tail_to_tail, tail))))
-
-        estimates = solved.union(tail)
-        is_rough = F.col("undecided") > F.col("reached") * RELATIVE_ERROR
-        connected, rough = (
-            estimates.where(F.col("reached") > 0).agg(F.count("*"), F.count_if(is_rough)).first()
-        )
-        log.info("%d states lead to the goal; %d estimates are still rough", connected, rough)
-        if connected == connected_before:
-            if not rough:
-                return estimates
-            # This pass connected no further state to the goal, so the others never will be.
-            tail = tail.where(F.col("reached") > 0)
-        connected_before = connected
-    raise RuntimeError(f"no convergence in {max_passes} passes; raise max_hubs or max_passes")
-
-
-def _skip_corridors(hubs: _Hubs, edges: DataFrame) -> DataFrame:
-    """Point tail edges past the states that have only one way on.
+def _skip_corridors(edges: DataFrame) -> DataFrame:
+    """Point edges past the states that have only one way on.
 
     A crawler leaves chains of pages that were each seen once, and iteration would cross them a
     state at a time. Each step here doubles the distance skipped and adds no edges.
     """
-    edges = materialize(edges)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        # A checkpoint would hand on the joins' size estimates, whose digits double every step.
+        return write_parquet(rows, run_folder(rows.sparkSession, "walk_edges"))
+
+    edges = stored(edges)
     for _ in range(edges.count().bit_length()):
         corridors = (
             edges.groupBy(F.col("state").alias("entrance"))
             .agg(F.count("*").alias("ways"), F.max(F.struct("next_state", "share")).alias("way"))
-            .where(F.col("ways") == 1)
+            .where((F.col("ways") == 1) & (F.col("way.next_state") != F.col("entrance")))
             .select(F.col("entrance").alias("next_state"), "way")
         )
-        to_hub, to_tail = hubs.split(edges, "next_state")
-        if to_tail.join(corridors, "next_state", "semi").isEmpty():
+        if edges.select("next_state").distinct().join(corridors, "next_state", "semi").isEmpty():
             break
-        skipped = to_tail.join(corridors, "next_state", "left").select(
-            "state",
-            F.coalesce("way.next_state", "next_state").alias("next_state"),
-            (F.col("share") * F.coalesce("way.share", F.lit(1.0))).alias("share"),
-        )
-        merged = skipped.unionByName(to_hub).groupBy("state", "next_state")
-        edges = materialize(merged.agg(F.sum("share").alias("share")))
+        # A corridor is one more row of its state's group, which the salted join can spread.
+        both = edges.unionByName(corridors, allowMissingColumns=True)
+        skipped = with_group_aggregates(both, "next_state", {"onward": F.max("way")}, "state")
+        onward = F.coalesce("onward.next_state", "next_state").alias("next_state")
+        share = F.sum(F.col("share") * F.coalesce("onward.share", F.lit(1.0))).alias("share")
+        edges = stored(skipped.where("way IS NULL").groupBy("state", onward).agg(share))
     return edges

@@ -19,10 +19,15 @@ def count_moves(walks):
     return [(state, next_state, count) for (state, next_state), count in moves.items()]
 
 
-def assert_solves(result, moves, goal):
+def total_moves(moves):
     totals = Counter()
     for state, _, count in moves:
         totals[state] += count
+    return totals
+
+
+def exact_chances(moves, goal):
+    totals = total_moves(moves)
     leads_to_goal = {goal} & set(totals)
     while more := {state for state, after, _ in moves if after in leads_to_goal} - leads_to_goal:
         leads_to_goal |= more
@@ -33,12 +38,14 @@ def assert_solves(result, moves, goal):
         if state != goal and after in index:
             equations[index[state], index[after]] -= count / totals[state]
     exact = np.linalg.solve(equations, np.array([state == goal for state in index], dtype=float))
+    return dict(zip(index, exact, strict=True))
+
 
-    found = rows_of(result)
-    assert sorted((state, total) for state, total, _ in found) == sorted(totals.items())
+def assert_solves(result, moves, goal):
+    exact, found = exact_chances(moves, goal), rows_of(result)
+    assert sorted((state, total) for state, total, _ in found) == sorted(total_moves(moves).items())
     for state, _, probability in found:
-        wanted = exact[index[state]] if state in index else 0.0
-        assert probability == pytest.approx(wanted, rel=1e-4, abs=0), state
+        assert probability == pytest.approx(exact.get(state, 0.0), rel=1e-4, abs=0), state
 
 
 def solve(spark, moves, **options):
@@ -46,20 +53,24 @@ def solve(spark, moves, **options):
     return reach_probability(table, "goal", **options)
 
 
-@pytest.mark.parametrize("max_hubs", [1_000, 5], ids=["all_hubs", "with_tail"])
-def test_random_walks_with_loops_and_dead_ends(spark, max_hubs):
+def test_random_walks_with_loops_dead_ends_and_relayed_hubs(spark):
     dice = Random(5)
     pages = ["a", "b", "c", "d", "goal"] * 40 + [f"rare{number}" for number in range(30)]
     walks = [dice.choices(pages, k=dice.randint(1, 8)) for _ in range(300)]
     moves = count_moves([*walks, ["a", "trap1", "trap2", "trap3", "trap1", "trap1"], ["alone"]])
-    assert_solves(solve(spark, moves, max_hubs=max_hubs), moves, "goal")
+    assert_solves(solve(spark, moves, users_per_row=10), moves, "goal")
 
 
-@pytest.mark.parametrize("max_hubs", [1_000, 2], ids=["all_hubs", "with_tail"])
-def test_a_long_chain_keeps_tiny_chances(spark, max_hubs):
+def test_a_long_chain_keeps_tiny_chances(spark):
     chain = [f"page{number}" for number in range(200)]
     moves = count_moves([[*chain, "goal"], *([page] for page in chain)])
-    assert_solves(solve(spark, moves, max_hubs=max_hubs), moves, "goal")
+    assert_solves(solve(spark, moves), moves, "goal")
+
+
+def test_a_two_way_chain_keeps_tiny_chances(spark):
+    chain = [f"page{number}" for number in range(12)]
+    moves = count_moves([[*chain, "goal"], chain[::-1], *[[page] for page in chain] * 100])
+    assert_solves(solve(spark, moves), moves, "goal")
 
 
 def test_a_loop_that_is_hardly_ever_left(spark):
@@ -68,21 +79,37 @@ def test_a_loop_that_is_hardly_ever_left(spark):
     assert_solves(solve(spark, moves), moves, "goal")
 
 
-def test_a_maze_without_a_way_to_the_goal_does_not_stall_the_tail(spark):
-    maze = Random(2).choices([f"maze{number}" for number in range(40)], k=4_000)
-    moves = count_moves([["home", "goal"]] * 500 + [["home", *maze]])
-    assert_solves(solve(spark, moves, max_hubs=2, max_passes=10), moves, "goal")
+def test_a_crawler_that_orders_beside_one_that_cannot(spark):
+    dice = Random(2)
+    crawl = dice.choices([f"page{number}" for number in range(3_000)], k=30_000)
+    maze = dice.choices([f"maze{number}" for number in range(40)], k=4_000)
+    moves = count_moves([[*crawl, "goal"], crawl[:1], [crawl[7], *maze]])
+    assert_solves(solve(spark, moves), moves, "goal")
 
 
-def test_estimates_that_are_still_rough_are_not_returned(spark):
-    maze = Random(2).choices([f"maze{number}" for number in range(40)], k=4_000)
-    with pytest.raises(RuntimeError, match="max_hubs"):
-        solve(spark, count_moves([[*maze, "goal"]]), max_hubs=2, max_passes=2)
+def test_twenty_thousand_pages(spark):
+    # Each of 500 pages has 40 twins, wired at random. Twins share the chance that their page has.
+    dice, twins = Random(3), range(40)
+    walks = [dice.choices(range(500), k=2_000) for _ in range(3)]
+    moves = count_moves([[*map(str, walk), *end] for walk, end in zip(walks, [["goal"], [], []])])
+
+    def twin(page, number):
+        return page if page in ("goal", None) else f"{page}/{number}"
+
+    wide = [
+        (twin(state, own), twin(after, other), count)
+        for state, after, count in moves
+        for own, other in zip(twins, dice.sample(twins, len(twins)), strict=True)
+    ]
+    exact, found = exact_chances(moves, "goal"), rows_of(solve(spark, wide))
+    assert len(found) == 20_001
+    for state, _, probability in found:
+        assert probability == pytest.approx(exact[state.split("/")[0]], rel=1e-4)
 
 
 def test_a_goal_that_nobody_reached(spark):
     moves = count_moves([["a", "b", "c", "a"]])
-    assert_solves(solve(spark, moves, max_hubs=1), moves, "goal")
+    assert_solves(solve(spark, moves), moves, "goal")
 
 
 def test_pages_of_the_sample_clickstream(spark, sample_dir):
