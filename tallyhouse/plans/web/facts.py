@@ -7,15 +7,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import MONEY
-from tallyhouse.plans.web.rollups import bounced, created_on, lowercase_sessions, order_totals
+from tallyhouse.plans.web.rollups import bounced, lowercase_sessions, order_totals
 from tallyhouse.plans.web.scope import SESSION, URL, VIEW, Period, channel_group
 from tallyhouse.plans.web.shop import Shop
-from tallyhouse.sources.incremental import UpsertTable
+from tallyhouse.sources.incremental import LayeredTable
 from tallyhouse.sources.schemas import CENTS, INT, LONG, TEXT, TIMESTAMP, schema_of
-from tallyhouse.sources.tables import save_table, write_parquet
-from tallyhouse.sources.workspace import run_folder
+from tallyhouse.sources.tables import save_table
 
 # What has to be remembered of a session so that later rows can be merged into it.
 _STATE = schema_of(
@@ -79,49 +77,38 @@ def store_session_facts(shop: Shop, path: str, table: str) -> DataFrame:
     return save_table(session_facts(shop.sessions, shop.pageviews, shop.orders), table, path)
 
 
-def _merge_states(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(changes)
-        .groupBy(SESSION)
-        .agg(
-            # Only the load that brought the session row knows these three.
-            *(F.max(name).alias(name) for name in ("created_at", "channel_group", "device_type")),
-            F.min("first_view_id").alias("first_view_id"),
-            F.min_by("landing_page", "first_view_id").alias("landing_page"),
-            F.max("last_view_id").alias("last_view_id"),
-            F.max_by("exit_page", "last_view_id").alias("exit_page"),
-            F.sum("pageviews").alias("pageviews"),
-            F.sum("orders").alias("orders"),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
-            F.max("last_load").alias("last_load"),
-        )
+def _merge_states(states: DataFrame) -> DataFrame:
+    return states.groupBy(SESSION).agg(
+        # Only the load that brought the session row knows these three.
+        *(F.max(name).alias(name) for name in ("created_at", "channel_group", "device_type")),
+        F.min("first_view_id").alias("first_view_id"),
+        F.min_by("landing_page", "first_view_id").alias("landing_page"),
+        F.max("last_view_id").alias("last_view_id"),
+        F.max_by("exit_page", "last_view_id").alias("exit_page"),
+        F.sum("pageviews").alias("pageviews"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.max("last_load").alias("last_load"),
     )
 
 
 class SessionFactsTable:
-    """Session facts kept current from new rows alone, without rereading earlier views or orders.
+    """Session facts kept current from new rows alone.
 
-    The table is split by the month of the session. Views and orders that come before their
-    session row wait in a part of their own until it arrives.
+    A load stores what its own rows say about each session, without looking that session up. Such
+    parts are merged when they are read or have piled up, so views and orders may come long after
+    their session row, or before it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        month = F.coalesce(month_label(created_on()), F.lit("awaiting_session"))
-        self._table = UpsertTable(spark, path, _STATE, month, large_periods=True)
+        self._table = LayeredTable(spark, path, _STATE, period=F.lit("all"))
 
     def load(
         self, number: int, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame
     ) -> None:
         """Merge in rows that no earlier load brought. Repeating a load changes nothing."""
-        if self._table.has_load(number):
-            return
         states = _session_states(sessions, pageviews, orders, "full")
-        changes = write_parquet(
-            states.withColumn("last_load", F.lit(number)).to(_STATE),
-            run_folder(states.sparkSession, "session_changes"),
-        )
-        affected = self._table.read().join(changes, SESSION, "semi")
-        self._table.upsert(number, changes, _merge_states, affected)
+        self._table.append(number, states.withColumn("last_load", F.lit(number)), _merge_states)
 
     def load_period(self, number: int, shop: Shop, period: Period) -> None:
         """Load the rows of the shop tables whose own ``created_at`` lies in ``period``."""
@@ -135,4 +122,5 @@ class SessionFactsTable:
 
     def read(self) -> DataFrame:
         """The facts, with the number of the ``last_load`` that changed each session."""
-        return _as_facts(self._table.read().where(F.col("created_at").isNotNull()), "last_load")
+        states = self._table.read_combined(SESSION, _merge_states)
+        return _as_facts(states.where(F.col("created_at").isNotNull()), "last_load")

@@ -1,6 +1,7 @@
 """Relational databases over JDBC: parallel reads, and inserts that are safe to repeat."""
 
 import logging
+import os
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,11 +19,19 @@ from tallyhouse.session import runs_in_one_process
 log = logging.getLogger(__name__)
 
 ROWS_PER_INSERT = 1_000
+JDBC_CLASS_SETTING = "spark.tallyhouse.jdbc.class"
+
+# Credentials come from the environment, so that they show in no process list.
+CREDENTIALS = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that all executors can reach. ``properties`` holds the user and password."""
+    """A database that all executors can reach.
+
+    ``properties`` holds the ``user`` and ``password``, and may name the JDBC ``driver`` class. That
+    is needed for a jar given by ``--jars`` or ``--packages``, which Java does not find by itself.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -31,6 +40,13 @@ class Database:
     attempts: int = 3
     retry_seconds: float = 5.0
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str, jdbc_class: str | None = None) -> "Database":
+        """The database at ``url``, with the login that the environment gives."""
+        given = {key: os.environ.get(name) for key, name in CREDENTIALS.items()}
+        given["driver"] = jdbc_class or spark.conf.get(JDBC_CLASS_SETTING, None)
+        return cls(spark, url, {key: value for key, value in given.items() if value is not None})
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database in this JVM's memory. It opens no port; no other process sees it."""
@@ -47,7 +63,13 @@ class Database:
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        if name := properties.remove("driver"):
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            connection = loader.loadClass(name).newInstance().connect(self.url, properties)
+            if connection is None:
+                raise ValueError(f"{name} does not take this kind of URL")
+        else:
+            connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection
         finally:

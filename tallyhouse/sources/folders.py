@@ -71,6 +71,10 @@ class Folder:
         if not self._files.rename(source, target):
             raise OSError(f"cannot publish {self.uri}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all it holds. Pass only a name that the caller has just made up."""
+        self._files.delete(self._hadoop_path(self._root, name), True)
+
 
 def claim(spark: SparkSession, path: str) -> str:
     """Return ``path`` if replacing it can destroy nothing but an earlier result of these jobs.

@@ -1,7 +1,11 @@
 """Parquet tables that grow by numbered loads, where repeating a load changes nothing."""
 
 import json
-from collections.abc import Callable, Collection
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +13,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import small_table
 
+# A superseded copy outlives this many further loads, so that readers can finish with it.
+GRACE_LOADS = 30
+
 _PERIOD = "period"
 
 
@@ -18,13 +25,10 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark, self._path, self._schema = spark, path, schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of one batch."""
-        rows.select(self._schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
+        writer = rows.select(self._schema.names).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(batch_id), mode="overwrite", partitionBy=list(partition_by))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -36,15 +40,32 @@ class BatchLog:
         return f"{self._path}/batch_id={batch_id}"
 
 
-class UpsertTable:
-    """A table whose rows change, split by a calendar label such as the day or the month.
+class _Layer(NamedTuple):
+    """The files of one period that were written together."""
+
+    folder: str
+    rows: int | None = None
+
+
+@dataclass
+class _Commit:
+    """The table after a load: the ranges of all loads so far, and each period's layers by age."""
 
-    A load writes new copies of only the periods it touches, and then a commit file that says
-    which load holds the current copy of each period. A load that stops halfway is therefore
-    invisible, and one that is offered again is recognised. There must be one writer at a time.
+    loads: list[list[int]] = field(default_factory=list)
+    periods: dict[str, list[_Layer]] = field(default_factory=dict)
 
-    Rows are regrouped by period for writing, to avoid tiny files. With ``large_periods`` every
-    task has enough of each period anyway, and that shuffle is saved.
+    def folders(self) -> set[str]:
+        return {layer.folder for layers in self.periods.values() for layer in layers}
+
+
+class _LoadedTable:
+    """Parquet folders split by a calendar label, and commit files that say which are current.
+
+    A load writes new folders and then its commit. One that stops halfway is therefore invisible,
+    and one that is offered again is recognised. Loads must rise, and come from one writer at a time.
+
+    A writer removes the folders and commits that it made itself, ``grace_loads`` loads after they
+    were superseded. It never removes those of an earlier run.
     """
 
     def __init__(
@@ -53,86 +74,139 @@ class UpsertTable:
         path: str,
         schema: StructType,
         period: Column,
-        *,
-        large_periods: bool = False,
+        grace_loads: int = GRACE_LOADS,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._large_periods = large_periods
         self._period = period.cast("string").alias(_PERIOD)
         self._commits = Folder(spark, f"{path}/_commits")
-        # Spares a long-running stream from listing all its commits before every batch.
-        self._last_written: int | None = None
+        self._made: set[str] = set()
+        self._in_use: deque[set[str]] = deque(maxlen=grace_loads + 1)
 
     def has_load(self, load: int) -> bool:
         """Whether that load has been committed."""
-        return self._commits.contains(str(load))
+        return any(first <= load <= last for first, last in self._latest().loads)
 
     def last_load(self) -> int | None:
         """The number of the latest committed load."""
         return max((int(name) for name in self._commits.names() if name.isdigit()), default=None)
 
+    def _latest(self) -> _Commit:
+        if (load := self.last_load()) is None:
+            return _Commit()
+        stored = json.loads(self._commits.read_text(str(load)))
+        periods = {name: [*map(_Layer._make, layers)] for name, layers in stored["periods"].items()}
+        return _Commit(stored["loads"], periods)
+
+    def _begin(self, load: int) -> _Commit:
+        """The commit that ``load`` is to fill in."""
+        commit = self._latest()
+        if commit.loads and load < commit.loads[-1][1]:
+            raise ValueError(f"load {load} comes after load {commit.loads[-1][1]} in {self._path}")
+        if commit.loads and load == commit.loads[-1][1] + 1:
+            commit.loads[-1][1] = load
+        else:
+            commit.loads.append([load, load])
+        return commit
+
+    def _finish(self, load: int, commit: _Commit) -> None:
+        self._commits.publish_text(str(load), json.dumps(asdict(commit), sort_keys=True))
+        self._made.add(own_commit := f"_commits/{load}")
+        folders = commit.folders()
+        self._in_use.append({own_commit, *folders, *(name.split("/")[0] for name in folders)})
+        table = Folder(self._spark, self._path)
+        for name in self._made.difference(*self._in_use):
+            table.remove(name)
+            self._made.remove(name)
+
+    def _read(self, layers: Iterable[_Layer]) -> DataFrame:
+        if folders := [f"{self._path}/{layer.folder}" for layer in layers]:
+            return self._spark.read.schema(self._schema).parquet(*folders)
+        return small_table(self._spark, [], self._schema)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._schema).select("*", self._period)
+
+    def _write(self, load: int, labelled: DataFrame) -> dict[str, _Layer]:
+        """Write a new folder, and return the layer of each period that has rows in it."""
+        name = f"load-{load}-{uuid.uuid4().hex}"
+        labelled.write.parquet(f"{self._path}/{name}", partitionBy=_PERIOD)
+        layers = {
+            entry.partition("=")[2]: _Layer(f"{name}/{entry}")
+            for entry in Folder(self._spark, f"{self._path}/{name}").names()
+            if entry.startswith(f"{_PERIOD}=")
+        }
+        self._made |= {name, *(layer.folder for layer in layers.values())}
+        return layers
+
+
+class UpsertTable(_LoadedTable):
+    """A table of small periods, such as totals, in which a load rewrites those that it touches."""
+
     def read(self) -> DataFrame:
         """The table as of the latest committed load."""
-        holders = self._holders(self.last_load())
-        return self._read_periods(holders, holders)
+        return self._read(layer for (layer,) in self._latest().periods.values())
 
     def upsert(
-        self,
-        load: int,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        affected: DataFrame | None = None,
+        self, load: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the periods of ``changes`` by ``merge(their stored rows, changes)``.
 
-        Where a change does not itself tell in which period its stored row lies, pass those stored
-        rows as ``affected``. Loads must come in rising order. ``changes`` has one row per key, and
-        is read twice.
+        ``changes`` has one row per key, and is read twice.
         """
         if self.has_load(load):
             return
-        previous = self.last_load() if self._last_written is None else self._last_written
-        if previous is not None and load < previous:
-            raise ValueError(f"load {load} comes after load {previous} in {self._path}")
-
-        holders = self._holders(previous)
-        touched = self._periods_of(changes, affected)
-        if touched:
-            if touched & holders.keys():
-                changes = merge(self._read_periods(holders, touched), changes)
-            written = self._write(load, changes)
-            holders = {period: held for period, held in holders.items() if period not in touched}
-            holders |= dict.fromkeys(written, load)
-        self._commits.publish_text(str(load), json.dumps(holders, sort_keys=True))
-        self._last_written = load
-
-    def _holders(self, load: int | None) -> dict[str, int]:
-        return {} if load is None else json.loads(self._commits.read_text(str(load)))
-
-    def _periods_of(self, changes: DataFrame, affected: DataFrame | None) -> set[str]:
-        """Only labels are collected, and the calendar bounds their number."""
-        labels = changes.select(self._period)
-        if affected is not None:
-            labels = labels.union(affected.select(self._period))
-        return {row[_PERIOD] for row in labels.distinct().collect()}
-
-    def _read_periods(self, holders: dict[str, int], periods: Collection[str]) -> DataFrame:
-        folders = [
-            f"{self._path}/load={load}/{_PERIOD}={period}"
-            for period, load in holders.items()
-            if period in periods
-        ]
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _write(self, load: int, rows: DataFrame) -> list[str]:
-        """Write one load's folder, and return the periods that have rows in it."""
-        folder = f"{self._path}/load={load}"
-        labelled = rows.to(self._schema).select("*", self._period)
-        if not self._large_periods:
-            labelled = labelled.hint("rebalance", _PERIOD)
-        writer = labelled.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=_PERIOD)
-        entries = (name.partition("=") for name in Folder(self._spark, folder).names())
-        return [period for column, _, period in entries if column == _PERIOD]
+        commit = self._begin(load)
+        # Only labels are collected, and the calendar bounds their number.
+        if touched := [row[_PERIOD] for row in changes.select(self._period).distinct().collect()]:
+            if stored := [layer for period in touched for layer in commit.periods.pop(period, [])]:
+                changes = merge(self._read(stored), changes)
+            written = self._write(load, self._labelled(changes).hint("rebalance", _PERIOD))
+            commit.periods |= {period: [layer] for period, layer in written.items()}
+        self._finish(load, commit)
+
+
+class LayeredTable(_LoadedTable):
+    """A large table to which a load adds only its changes, as a new layer of each period.
+
+    A layer is merged into the one before once it is half as large. So a row is rewritten only a
+    logarithmic number of times, and a period has only that many layers.
+    """
+
+    def read(self, first: str = "", last: str | None = None) -> DataFrame:
+        """The rows of all layers of the periods from ``first`` to ``last``, not yet combined."""
+        periods = self._latest().periods
+        chosen = [period for period in periods if first <= period <= (last or period)]
+        return self._read(layer for period in chosen for layer in periods[period])
+
+    def read_combined(self, key: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """One row per ``key``. Only the keys that a later layer changes go through ``combine``."""
+        periods = self._latest().periods.values()
+        oldest = self._read(layers[0] for layers in periods)
+        if not (later := [layer for layers in periods for layer in layers[1:]]):
+            return oldest
+        changes = self._read(later)
+        changed = combine(oldest.join(changes, key, "semi").unionByName(changes))
+        return oldest.join(changes, key, "anti").unionByName(changed)
+
+    def append(
+        self, load: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add ``changes``, one row per key. ``combine`` makes one row of a key's several."""
+        if self.has_load(load):
+            return
+        commit, due = self._begin(load), []
+        for period, layer in self._write_counted(load, changes).items():
+            layers, newest = commit.periods.setdefault(period, []), [layer]
+            while layers and layers[-1].rows <= 2 * sum(each.rows for each in newest):
+                newest.append(layers.pop())
+            (due if len(newest) > 1 else layers).extend(newest)
+        if due:
+            for period, layer in self._write_counted(load, combine(self._read(due))).items():
+                commit.periods[period].append(layer)
+        commit.periods = {period: layers for period, layers in commit.periods.items() if layers}
+        self._finish(load, commit)
+
+    def _write_counted(self, load: int, rows: DataFrame) -> dict[str, _Layer]:
+        layers = self._write(load, self._labelled(rows))
+        counts = self._read(layers.values()).groupBy(self._period).count().collect()
+        return {period: layers[period]._replace(rows=count) for period, count in counts}

@@ -12,23 +12,13 @@ from tallyhouse.functions.dates import month_label, utc_date
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans.web.scope import SESSION, URL, VIEW
-from tallyhouse.sources.incremental import BatchLog, UpsertTable
-from tallyhouse.sources.schemas import BOOLEAN, DATE, LONG, TEXT, schema_of
-from tallyhouse.streaming.runner import batch_stamp, start_stream, totals_sink
+from tallyhouse.sources.incremental import LayeredTable, UpsertTable
+from tallyhouse.sources.schemas import DATE, LONG, TEXT, schema_of
+from tallyhouse.streaming.runner import batch_stamp, fan_out, start_stream, totals_sink
 
 _KEY = {"landing_date": DATE, "landing_page": TEXT}
 _COUNTS = {"sessions": LONG, "bounced_sessions": LONG}
-_CHANGES = schema_of(
-    website_session_id=LONG,
-    website_pageview_id=LONG,
-    **_KEY,
-    first_date=DATE,
-    last_date=DATE,
-    is_new=BOOLEAN,
-    landed_now=BOOLEAN,
-    is_bounce=BOOLEAN,
-    was_bounce=BOOLEAN,
-)
+_LANDINGS = schema_of(website_session_id=LONG, website_pageview_id=LONG, **_KEY)
 
 
 def session_changes(pageviews: DataFrame) -> DataFrame:
@@ -43,7 +33,8 @@ def session_changes(pageviews: DataFrame) -> DataFrame:
         )
         .groupBy(SESSION)
         .agg(
-            F.min_by(F.struct(VIEW, *_KEY, "stamp"), VIEW).alias("landing"),
+            # The id is carried along because Spark cannot cache a batch that keeps its grouping key.
+            F.min_by(F.struct(SESSION, VIEW, *_KEY, "stamp"), VIEW).alias("landing"),
             F.count("*").alias("views"),
             F.min("landing_date").alias("first_date"),
             F.max("landing_date").alias("last_date"),
@@ -58,8 +49,7 @@ def session_changes(pageviews: DataFrame) -> DataFrame:
     distances = F.abs(F.col("stamp_sum") - F.col("views").cast("decimal(19,0)") * now)
     had_one_view = (least != greatest) & now.isin(least, greatest) & (distances == greatest - least)
     return sessions.select(
-        SESSION,
-        *(F.col("landing")[name].alias(name) for name in (VIEW, *_KEY)),
+        *(F.col("landing")[name].alias(name) for name in (SESSION, VIEW, *_KEY)),
         "first_date",
         "last_date",
         (least == greatest).alias("is_new"),
@@ -75,17 +65,21 @@ def _entries(sessions: DataFrame, sign: int, bounce: Column) -> DataFrame:
     )
 
 
+def _current(landings: DataFrame) -> DataFrame:
+    """Of each session's successive landings, the last: that with the least view id."""
+    first = F.min_by(F.struct(VIEW, *_KEY), VIEW).alias("first")
+    return landings.groupBy(SESSION).agg(first).select(SESSION, "first.*")
+
+
 class LandingBounces:
-    """The daily counts, a log of the sessions' changes, and the checkpoint, in one folder."""
+    """The daily counts, the sessions' landings, and the checkpoint, in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self._log = BatchLog(spark, f"{folder}/session_changes", _CHANGES)
+        month = month_label(F.col("landing_date"))
+        self._landings = LayeredTable(spark, f"{folder}/landings", _LANDINGS, month)
         self._counts = UpsertTable(
-            spark,
-            f"{folder}/daily_bounces",
-            schema_of(**_KEY, **_COUNTS),
-            month_label(F.col("landing_date")),
+            spark, f"{folder}/daily_bounces", schema_of(**_KEY, **_COUNTS), month
         )
         self._add_counts = totals_sink(self._counts, tuple(_KEY), tuple(_COUNTS))
 
@@ -93,7 +87,7 @@ class LandingBounces:
         """Keep the counts current from a stream of views."""
         changes = session_changes(pageviews)
         return start_stream(
-            changes, self._apply, self._checkpoint, mode="update", continuous=continuous
+            changes, fan_out(self._apply), self._checkpoint, mode="update", continuous=continuous
         )
 
     def read(self) -> DataFrame:
@@ -101,9 +95,7 @@ class LandingBounces:
         counts = self._counts.read().where(F.col("sessions") > 0)
         return counts.withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch, batch_id)
-        changes = self._log.read_batch(batch_id)
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
         counted = _entries(changes, 1, F.col("is_bounce"))
         taken_back = _entries(self._as_counted_before(changes), -1, F.col("was_bounce"))
         differences = (
@@ -112,26 +104,22 @@ class LandingBounces:
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where((F.col("sessions") != 0) | (F.col("bounced_sessions") != 0))
         )
+        # The counts go first: they need the landings as they were before this batch.
         self._add_counts(differences, batch_id)
+        self._landings.append(batch_id, changes.where("landed_now"), _current)
 
     def _as_counted_before(self, changes: DataFrame) -> DataFrame:
         """The sessions of earlier batches, under the landing that they had until this one.
 
         That differs from their present landing only if a view with a smaller id has just come in.
-        Only then is the log searched, for the dates on which those sessions have views.
+        Only then are landings read, those of the months in which those sessions have views.
         """
         returning = changes.where(~F.col("is_new"))
         unmoved, moved = returning.where(~F.col("landed_now")), returning.where("landed_now")
         first_date, last_date = moved.agg(F.min("first_date"), F.max("last_date")).first()
         if first_date is None:
             return unmoved
-        replaced = (
-            self._log.read()
-            .where(F.col("landed_now") & F.col("landing_date").between(first_date, last_date))
-            .select(SESSION, VIEW, *_KEY)
-            .join(moved.select(SESSION, F.col(VIEW).alias("new_view"), "was_bounce"), SESSION)
-            .where(F.col(VIEW) > F.col("new_view"))
-            .groupBy(SESSION, "was_bounce")
-            .agg(*(F.min_by(name, VIEW).alias(name) for name in _KEY))
-        )
-        return stack([unmoved, replaced])
+        stored = self._landings.read(first_date.isoformat()[:7], last_date.isoformat()[:7])
+        nearby = stored.where(F.col("landing_date").between(first_date, last_date))
+        replaced = _current(nearby.join(moved, SESSION, "semi"))
+        return stack([unmoved, replaced.join(moved.select(SESSION, "was_bounce"), SESSION)])

@@ -10,20 +10,16 @@ from tallyhouse.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from tallyhouse.streaming.messages import sales_events
 from tallyhouse.streaming.runner import batch_stamp, start_stream, totals_sink
 
-REMEMBER_FOR = "14 days"
-
 _KEY = ("event_date", "category")
 _TOTALS = {"total_sales": DOUBLE, "total_quantity": LONG, "num_transactions": LONG}
 
 
-def first_deliveries(events: DataFrame, remember_for: str | None) -> DataFrame:
+def first_deliveries(events: DataFrame) -> DataFrame:
     """In update mode, each message once: in the micro-batch that first brings its key and value.
 
     ``dropDuplicates`` would send all copies of a message to one task. This aggregation folds them
     before the shuffle, and remembers a digest in place of the payload.
     """
-    if remember_for is not None:
-        events = events.withWatermark("event_time", remember_for)
     return (
         events.withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "stamp": batch_stamp()})
         .groupBy("event_time", "msg_key", "digest", "category", "sales", "quantity")
@@ -53,22 +49,15 @@ class DailySales:
             month_label(F.col("event_date")),
         )
 
-    def start(
-        self,
-        messages: DataFrame,
-        *,
-        continuous: bool = False,
-        remember_for: str | None = REMEMBER_FOR,
-    ) -> StreamingQuery:
+    def start(self, messages: DataFrame, *, continuous: bool = False) -> StreamingQuery:
         """Add the new messages of each micro-batch to the totals.
 
-        ``remember_for`` bounds the state. Whatever is that much older than the newest event of the
-        earlier batches is ignored, so a forgotten message is never counted again. With ``None``
-        every message is remembered, and none is too late.
+        No message is too late and none is forgotten, whatever the senders' clocks say. So the state
+        grows with the messages, and belongs in RocksDB, which ``build_session`` chooses.
         """
         add = totals_sink(self._totals, _KEY, tuple(_TOTALS))
         return start_stream(
-            first_deliveries(sales_events(messages), remember_for),
+            first_deliveries(sales_events(messages)),
             lambda events, batch_id: add(_daily_totals(events), batch_id),
             self._checkpoint,
             mode="update",

@@ -3,38 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.rows import stack
 from tallyhouse.sources.incremental import BatchLog
-from tallyhouse.sources.schemas import LONG, TEXT, schema_of
+from tallyhouse.sources.schemas import TEXT, schema_of
 from tallyhouse.sources.topics import MESSAGE_SCHEMA
 from tallyhouse.streaming.messages import EVENT_FIELDS, MALFORMED, parse_messages
-from tallyhouse.streaming.runner import fan_out, start_stream
+from tallyhouse.streaming.runner import start_stream
 
-_TYPED = schema_of(msg_offset=LONG, status=TEXT, **EVENT_FIELDS)
+_LANDED = StructType([*MESSAGE_SCHEMA, *schema_of(status=TEXT, **EVENT_FIELDS, table=TEXT)])
+_TYPED = ("msg_offset", "status", *EVENT_FIELDS)
 
 
 class MessageLanding:
-    """The typed ``transactions``, the raw ``quarantine`` and their checkpoint, in one folder."""
+    """The typed transactions, the raw quarantine and their checkpoint, in one folder.
+
+    A batch is parsed and written once, into a subfolder for each of the two tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self.transactions = BatchLog(spark, f"{folder}/transactions", _TYPED)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", MESSAGE_SCHEMA)
+        self._log = BatchLog(spark, f"{folder}/messages", _LANDED)
 
     def start(self, messages: DataFrame, *, continuous: bool = False) -> StreamingQuery:
         """Land every message exactly once, in one of the two tables."""
         is_malformed = F.col("status") == MALFORMED
-        land = fan_out(
-            lambda batch, batch_id: self.transactions.append(batch.where(~is_malformed), batch_id),
-            lambda batch, batch_id: self.quarantine.append(batch.where(is_malformed), batch_id),
+        routed = parse_messages(messages).withColumns(
+            {
+                "msg_value": F.when(is_malformed, F.col("msg_value")),
+                "table": F.when(is_malformed, "quarantine").otherwise("transactions"),
+            }
+        )
+        return start_stream(
+            routed,
+            lambda batch, batch_id: self._log.append(batch, batch_id, ["table"]),
+            self._checkpoint,
+            continuous=continuous,
         )
-        # Only the quarantine needs the raw text, so the other payloads are not kept in the cache.
-        raw_if_needed = F.when(is_malformed, F.col("msg_value"))
-        parsed = parse_messages(messages).withColumn("msg_value", raw_if_needed)
-        return start_stream(parsed, land, self._checkpoint, continuous=continuous)
+
+    def transactions(self) -> DataFrame:
+        """The readable messages, as typed columns."""
+        return self._log.read().where(F.col("table") == "transactions").select(*_TYPED)
+
+    def quarantine(self) -> DataFrame:
+        """The malformed messages, as they came."""
+        return self._log.read().where(F.col("table") == "quarantine").select(MESSAGE_SCHEMA.names)
 
     def read(self) -> DataFrame:
         """A row for every landed message; a quarantined one has only its offset and status."""
-        set_aside = self.quarantine.read().select("msg_offset", F.lit(MALFORMED).alias("status"))
-        return stack([self.transactions.read(), set_aside])
+        return self._log.read().select(*_TYPED)

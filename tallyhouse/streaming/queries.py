@@ -57,7 +57,7 @@ def sales_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     without that setting gets an embedded one, which only its own process sees.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
-    table = DatabaseSalesTable(Database(spark, url) if url else Database.embedded(spark))
+    table = DatabaseSalesTable(Database.configured(spark, url) if url else Database.embedded(spark))
     offered = sales.load_sales(_topic(data_dir).read(spark), table)
     table.append_new(offered)
     return table.read()

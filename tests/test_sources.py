@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.rows import merge_additive
 from tallyhouse.sources import files, tables, topics, workspace
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.incremental import BatchLog, UpsertTable
+from tallyhouse.sources.incremental import BatchLog, LayeredTable, UpsertTable
 from tests.awkward import HARD_TEXTS
 from tests.support import assert_rows, at, frame, rows_of
 
@@ -126,7 +126,7 @@ class TestUpsertTable:
         for _ in range(2):
             table.upsert(5, frame(spark, self.COLUMNS, [("tue", 10)]), self.add)
         assert_rows(table.read(), [("mon", 1), ("tue", 12)])
-        assert [path.name for path in tmp_path.glob("load=5/period=*")] == ["period=tue"]
+        assert [path.name for path in tmp_path.glob("load-5-*/period=*")] == ["period=tue"]
 
     def test_a_failed_load_is_invisible_and_can_be_repeated(self, spark, table):
         changes = frame(spark, self.COLUMNS, [("tue", 10)])
@@ -145,8 +145,43 @@ class TestUpsertTable:
         with pytest.raises(ValueError, match="comes after"):
             table.upsert(0, frame(spark, self.COLUMNS, [("mon", 1)]), self.add)
 
+    def test_fifty_loads_leave_a_bounded_number_of_copies(self, spark, table, tmp_path):
+        of_earlier_run = set(tmp_path.rglob("*"))
+        writer = UpsertTable(spark, str(tmp_path), table.read().schema, F.col("day"), grace_loads=2)
+        for load in range(2, 52):
+            reader = writer.read()
+            writer.upsert(load, frame(spark, self.COLUMNS, [("tue", 1)]), self.add)
+        assert_rows(writer.read(), [("mon", 1), ("tue", 52)])
+        assert_rows(reader, [("mon", 1), ("tue", 51)])
+        assert len(list(tmp_path.glob("load-*"))) == len(list(tmp_path.glob("_commits/[0-9]*"))) == 4
+        assert of_earlier_run <= set(tmp_path.rglob("*")) and table.has_load(7)
+
+
+def test_layers_stay_few_and_small_loads_leave_the_large_one_alone(spark, tmp_path):
+    def combine(rows):
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    ones = spark.range(1_000).withColumn("amount", F.lit(1).cast("long"))
+    table = LayeredTable(spark, str(tmp_path), combine(ones).schema.toNullable(), F.lit("all"), 0)
+    table.append(0, ones, combine)
+    large = set(table.read().inputFiles())
+    for load in (*range(1, 9), 8):
+        table.append(load, ones.where(F.col("id").isin(0, load)), combine)
+    assert large < set(table.read().inputFiles()) and len(list(tmp_path.glob("load-*"))) <= 3
+    expected = [(0, 9), *((n, 2 if n < 9 else 1) for n in range(1, 1_000))]
+    assert_rows(table.read_combined("id", combine), expected)
+
 
 class TestDatabase:
+    def test_the_connector_class_can_be_named(self, spark):
+        url = Database.embedded(spark).url
+        database = Database(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+        database.execute("CREATE TABLE numbers (id BIGINT)")
+        database.append(spark.range(2), "numbers")
+        assert_rows(database.read("numbers"), [(0,), (1,)])
+        with pytest.raises(ConnectionError):
+            Database(spark, url, {"driver": "no.such.Class"}, retry_seconds=0).check_connection()
+
     def test_an_insert_that_was_cut_short_is_completed(self, spark):
         class LosesItsFirstInsert(Database):
             def append(self, rows, table):

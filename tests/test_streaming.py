@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.incremental import BatchLog, UpsertTable
+from tallyhouse.sources.incremental import BatchLog, LayeredTable, UpsertTable
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import SchemaMismatch, read_table, stream_parquet
 from tallyhouse.streaming import queries, sales
@@ -73,6 +73,8 @@ def test_a_payload_is_malformed_exactly_when_json_says_so(spark, fields):
     whole = json.dumps({"category": 'a"é', **fields, "quantity": 2})
     dice = Random(7)
     texts = [whole[:length] for length in range(len(whole) + 1)]
+    texts += [whole + tail for tail in ('],"x":[1', '],"closed":true} junk', ',"0"]', ", 1")]
+    texts += [json.dumps(whole), f"[{whole}]", f" \n{whole}\t"]
     for _ in range(3_000):
         at_char, dropped = dice.randint(0, len(whole)), dice.choice([0, 1, 1, 5])
         inserted = dice.choice(["", "", *'{}[]",:\\ \n1', "},{", "],"])
@@ -188,27 +190,31 @@ def test_a_crash_lands_no_message_twice(spark, tmp_path):
     run()
     statuses = landing.read().select("msg_offset", "status")
     assert_rows(statuses, [(1, "incomplete"), (2, "malformed"), (3, "incomplete")])
-    assert_rows(landing.quarantine.read().select("msg_offset", "msg_value"), [(2, '{"cut": ')])
+    assert_rows(landing.quarantine().select("msg_offset", "msg_value"), [(2, '{"cut": ')])
 
 
-@pytest.mark.parametrize("remember_for", ["1 day", None])
-def test_resending_never_changes_the_daily_totals(spark, tmp_path, remember_for):
+def test_each_message_counts_once_whatever_its_date(spark, tmp_path):
     inbox, totals = Inbox(spark, tmp_path), DailySales(spark, str(tmp_path / "totals"))
 
     def run():
-        totals.start(inbox.stream(), remember_for=remember_for).awaitTermination()
+        totals.start(inbox.stream()).awaitTermination()
 
-    ten_days_on = sale(10 * 86_400, "c")
-    inbox.deliver([sale(10, "a"), sale(10, "a"), sale(10, "b"), sale(10), sale(10)])
+    today, far_future = 181 * 86_400, sale(3_652 * 86_400)
+    inbox.deliver([sale(10, "a"), sale(10, "a"), sale(10, "b"), sale(10), sale(10), far_future])
     run()
-    inbox.deliver([sale(10, "a"), sale(10), sale(10, "a", quantity=4), ten_days_on])
+    current = [sale(today + second) for second in range(100)]
+    inbox.deliver([sale(10, "a"), sale(10), sale(10, "a", quantity=4), *current])
     crash_after(UpsertTable, "upsert", run)
     run()
-    inbox.deliver([sale(10, "b"), ten_days_on])
+    inbox.deliver([sale(10, "b"), far_future, *current])
     run()
     assert_rows(
         totals.read(),
-        [(date(1970, 1, 1), "toys", 25.0, 10, 4), (date(1970, 1, 11), "toys", 5.0, 2, 1)],
+        [
+            (date(1970, 1, 1), "toys", 25.0, 10, 4),
+            (date(1970, 7, 1), "toys", 500.0, 200, 100),
+            (date(1980, 1, 1), "toys", 5.0, 2, 1),
+        ],
     )
 
 
@@ -221,7 +227,8 @@ def test_bounces_do_not_depend_on_batches_or_crashes(spark, awkward_dir, tmp_pat
 
     # The views are shuffled, so later batches withdraw bounces and replace landings.
     views = awkward_tables()["website_pageviews"]
-    crashes = [None, (BatchLog, "append"), (Folder, "write_text"), (UpsertTable, "upsert"), None]
+    crashes = [(LayeredTable, "append"), (Folder, "write_text"), (UpsertTable, "upsert")]
+    crashes = [None, *crashes, None]
     for batch, crash in enumerate(crashes):
         inbox.deliver(views[batch :: len(crashes)])
         if crash:
@@ -230,6 +237,24 @@ def test_bounces_do_not_depend_on_batches_or_crashes(spark, awkward_dir, tmp_pat
     assert_same_result(bounces.read(), run_sql(plain_sql("stream_landing_bounces"), awkward_dir))
 
 
+def test_a_replaced_landing_opens_only_its_own_month(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "website_pageviews")
+    bounces = LandingBounces(spark, str(tmp_path / "bounces"))
+
+    def run(*views):
+        inbox.deliver(dict(zip(SCHEMAS[inbox.table].names, view, strict=True)) for view in views)
+        bounces.start(inbox.stream()).awaitTermination()
+
+    run((10, 1, at("2013-01-05"), "/home"), (20, 2, at("2013-02-05"), "/cart"))
+    (january,) = tmp_path.glob("bounces/landings/*/period=2013-01/*.parquet")
+    # Deliberately damaged for this test, so that opening the file would fail.
+    january.write_bytes(b"unreadable")
+    run((19, 2, at("2013-02-04"), "/home"))
+    assert_rows(
+        bounces.read(), [(date(2013, 1, 5), "/home", 1, 1, 1.0), (date(2013, 2, 4), "/home", 1, 0, 0.0)]
+    )
+
+
 def test_published_transactions_read_back_unchanged(spark, awkward_dir):
     def as_published(row):
         names = [name for name in SCHEMAS["customer_transactions"].names if "unnamed" not in name]
