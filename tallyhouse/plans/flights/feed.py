@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.rows import stack, stack_labelled
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_csv, read_json_arrays, write_json_arrays
-from tallyhouse.sources.schemas import SCHEMAS, schema_of
+from tallyhouse.sources.schemas import SCHEMAS, TEXT, schema_of
+from tallyhouse.sources.tables import write_parquet
 
 DIRECTIONS = ("arrival", "departure")
 
@@ -25,6 +28,8 @@ def _camel_case(name: str) -> str:
 # The feed spells its twelve fields in camel case: firstSeen, estArrivalAirport and so on.
 FEED_SCHEMA = schema_of(**{_camel_case(name): _RECORDS[name].dataType for name in FEED_COLUMNS})
 
+_FOLDERS = schema_of(direction=TEXT, folder=TEXT)
+
 
 def read_flight_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The JSON array files at each direction's path as flight records, with a ``direction``."""
@@ -50,6 +55,25 @@ def write_flight_files(records: DataFrame, paths: Mapping[str, str]) -> None:
     concurrently(records.sparkSession, write, paths)
 
 
+def write_flight_archive(records: DataFrame, path: str) -> None:
+    """Write the records as JSON files in a subfolder per direction, however many there are.
+
+    Not every text can name a folder, so its digest does, and a table lists which is which.
+    """
+    filed = records.withColumn("folder", F.sha2("direction", 256))
+    flights = filed.select(*FEED_COLUMNS, "folder").toDF(*FEED_SCHEMA.names, "folder")
+    write_json_arrays(flights, f"{path}/flights", partition_by="folder")
+    write_parquet(filed.select(_FOLDERS.names).distinct(), f"{path}/folders")
+
+
+def read_flight_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The records of ``write_flight_archive`` in one scan, each with its folder's ``direction``."""
+    columns = StructType([*FEED_SCHEMA, _FOLDERS["folder"]])
+    flights = read_json_arrays(spark, f"{path}/flights", columns).toDF(*FEED_COLUMNS, "folder")
+    folders = spark.read.schema(_FOLDERS).parquet(f"{path}/folders")
+    return join_lookup(flights, folders, "folder").select("direction", *FEED_COLUMNS)
+
+
 def extract_coverage(records: DataFrame) -> DataFrame:
     """Per direction and calendar day: the extract's ``records``, and its ``new_flights``.
 

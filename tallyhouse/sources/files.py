@@ -7,6 +7,7 @@ inputs should come as a folder of files, which is also what the writers here pro
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,26 +86,35 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(path)
 
 
-def write_json_arrays(frame: DataFrame, path: str, file_bytes: int = JSON_FILE_BYTES) -> None:
-    """Replace ``path`` with files that each hold one JSON array of about ``file_bytes``.
+def write_json_arrays(
+    frame: DataFrame, path: str, file_bytes: int = JSON_FILE_BYTES, partition_by: str | None = None
+) -> None:
+    """Replace ``path`` with files that each hold one JSON array of up to about ``file_bytes``.
 
     Spark encodes the records; each task only strings its own together, so nothing is shuffled.
+    A ``partition_by`` column names each record's subfolder, instead of being one of its fields.
     """
+    key = partition_by or "_folder"
 
-    def as_array(pieces: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"value": [f"[{','.join(pieces)}]"]})
+    def as_arrays(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        grouped = pa.Table.from_batches(batches).group_by(key, use_threads=False)
+        folders = grouped.aggregate([("record", "list")])
+        joined = pc.binary_join(folders["record_list"], ",")
+        arrays = pc.binary_join_element_wise("[", joined, "]", "")
+        return pa.table({key: folders[key], "record": arrays}).to_batches()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[str] = []
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            if batch.num_rows:
-                pieces.append(",".join(batch.column(0).to_pylist()))
-            if sum(map(len, pieces)) >= file_bytes:
-                yield as_array(pieces)
-                pieces = []
-        if pieces:
-            yield as_array(pieces)
-
-    records = frame.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
-    writer = records.mapInArrow(pack, "value string").write.option("maxRecordsPerFile", 1)
-    writer.mode("overwrite").text(claim(frame.sparkSession, path))
+            held.append(batch)
+            if sum(each.nbytes for each in held) >= file_bytes:
+                yield from as_arrays(held)
+                held = []
+        if held:
+            yield from as_arrays(held)
+
+    record = F.to_json(F.struct(*frame.drop(key).columns), {"ignoreNullFields": "false"})
+    records = frame.select(partition_by or F.lit(0).alias(key), record.alias("record"))
+    arrays = records.mapInArrow(pack, records.schema.toNullable())
+    writer = arrays.write.partitionBy(key) if partition_by else arrays.drop(key).write
+    writer.option("maxRecordsPerFile", 1).mode("overwrite").text(claim(frame.sparkSession, path))
