@@ -6,7 +6,6 @@ folder of message files or ``kafka://host:port/name``. What a job returns is its
 
 import inspect
 import json
-import os
 from collections.abc import Callable
 from dataclasses import is_dataclass, replace
 from datetime import UTC, date, datetime, timedelta
@@ -14,13 +13,23 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.plans.customers import cleaning, prospects, quality, rfm
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.customers import (
+    cleaning,
+    lifecycle,
+    prospects,
+    quality,
+    recommendations,
+    rfm,
+    studies,
+)
 from tallyhouse.plans.customers import queries as customer_queries
+from tallyhouse.plans.customers.exports import ALL_SPREADSHEETS
 from tallyhouse.plans.flights import feed
 from tallyhouse.plans.flights import queries as flight_queries
 from tallyhouse.plans.flights.reports import FlightReportConfig, FlightWarehouse, run_flight_report
-from tallyhouse.plans.web import facts, imports, reports
+from tallyhouse.plans.web import conversion_model, facts, forecast, imports, reports
 from tallyhouse.plans.web import queries as web_queries
 from tallyhouse.plans.web.reach import PageReach
 from tallyhouse.plans.web.scope import Period
@@ -33,7 +42,7 @@ from tallyhouse.sources.topics import open_topic
 from tallyhouse.streaming import queries as streaming_queries
 from tallyhouse.streaming import sales
 from tallyhouse.streaming.bounces import LandingBounces
-from tallyhouse.streaming.daily_sales import REMEMBER_FOR, DailySales
+from tallyhouse.streaming.daily_sales import DailySales
 from tallyhouse.streaming.ingest import MessageLanding
 from tallyhouse.streaming.publish import publish_transactions
 from tallyhouse.streaming.runner import console_sink
@@ -43,6 +52,7 @@ from tallyhouse.streaming.sales_tables import (
     DatabaseSalesTable,
     ParquetSalesTable,
     SalesTable,
+    non_finite_amounts,
 )
 
 Job = Callable[..., DataFrame | None]
@@ -63,9 +73,11 @@ WEB_STUDIES = {
     "channel": reports.channel_report,
     "product": reports.product_report,
 }
-
-# Credentials come from the environment, so that they show in no process list.
-_CREDENTIALS = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
+CUSTOMER_STUDIES = {
+    "profile": [studies.profile_exports],
+    "insights": [studies.customer_insights],
+    "both": [studies.profile_exports, studies.customer_insights],
+}
 
 
 def job(function: Job) -> Job:
@@ -80,11 +92,6 @@ def _chosen(name: str, choices: dict[str, Any]) -> Any:
     return choices[name]
 
 
-def _database(spark: SparkSession, url: str) -> Database:
-    given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return Database(spark, url, given)
-
-
 def _read_json(path: str) -> dict[str, Any]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -117,10 +124,12 @@ def web_sql(
 
 
 @job
-def web_import(spark: SparkSession, *, source: str, output: str) -> DataFrame:
+def web_import(
+    spark: SparkSession, *, source: str, output: str, jdbc_class: str | None = None
+) -> DataFrame:
     """Check and copy the shop tables from a JDBC URL or a folder of Parquet exports."""
     if source.startswith("jdbc:"):
-        tables = imports.database_tables(_database(spark, source))
+        tables = imports.database_tables(Database.configured(spark, source, jdbc_class))
     else:
         tables = imports.exported_tables(spark, source)
     return imports.import_shop_tables(tables, output)
@@ -176,6 +185,47 @@ def page_reach(
     return reach.orderBy("approx_sessions", ascending=False)
 
 
+@job
+def conversion_scores(
+    spark: SparkSession, *, data: str, output: str, trained_until: str = conversion_model.TRAINED_UNTIL
+) -> DataFrame:
+    """Store each later session's chance of ordering, and the quality of those scores."""
+    shop = Shop(spark, data)
+    tables = (shop.sessions, shop.pageviews, shop.orders)
+    return conversion_model.score_sessions(*tables, trained_until).store(output)[1]
+
+
+@job
+def traffic_forecast(
+    spark: SparkSession,
+    *,
+    data: str,
+    output: str,
+    start: date = forecast.SEASON_START,
+    days: int = forecast.SEASON_DAYS,
+) -> DataFrame:
+    """Store an hourly forecast of sessions, and its errors beside those of a plain baseline."""
+    return forecast.store_forecast(Shop(spark, data).sessions, output, start, days)[1]
+
+
+@job
+def customer_study(
+    spark: SparkSession,
+    *,
+    demographics: str,
+    addresses: str,
+    transactions: str,
+    prospects: str,
+    output: str,
+    study: str = "both",
+) -> DataFrame:
+    """Store the full profile of the four CSV exports, the insights drawn from them, or both."""
+    paths = (demographics, addresses, transactions, prospects)
+    exports = dict(zip(ALL_SPREADSHEETS, paths, strict=True))
+    receipts = [run(spark, exports, output) for run in _chosen(study, CUSTOMER_STUDIES)]
+    return receipts[-1]
+
+
 @job
 def data_quality(
     spark: SparkSession,
@@ -216,6 +266,36 @@ def rfm_scores(
     return rfm.rfm_tier_summary(rfm.store_rfm_scores(transactions, output, table))
 
 
+@job
+def tier_history(
+    spark: SparkSession, *, data: str, output: str, table: str = "customer_tier_stays"
+) -> None:
+    """Rebuild the catalog table of when each customer was in which value tier."""
+    lifecycle.store_tier_history(read_table(spark, data, "customer_transactions"), output, table)
+
+
+@job
+def product_offers(
+    spark: SparkSession,
+    *,
+    data: str,
+    output: str,
+    table: str = "customer_offers",
+    offers: int = recommendations.OFFERS,
+) -> None:
+    """Rebuild the catalog table of further products to offer each customer."""
+    transactions = read_table(spark, data, "customer_transactions")
+    recommendations.store_offers(transactions, output, table, offers)
+
+
+@job
+def prospect_scores(spark: SparkSession, *, data: str, output: str) -> DataFrame:
+    """Store each prospect's chance of reaching a top tier, and the quality of those scores."""
+    known = customer_queries.customer_profiles(spark, data)
+    scored = prospects.score_prospects(known, customer_queries.clean_prospects(spark, data))
+    return scored.store(output)[1]
+
+
 @job
 def flight_extracts(spark: SparkSession, *, data: str, output: str) -> DataFrame:
     """Assemble the daily extracts into JSON files, and list the days that are missing."""
@@ -250,13 +330,17 @@ def sales_stream(
     topic: str,
     output: str,
     jdbc_url: str | None = None,
+    jdbc_class: str | None = None,
     console: bool = False,
     continuous: bool = False,
 ) -> None:
-    """Write closed one-minute sales windows to Parquet or a database, and to a monitor."""
+    """Write closed one-minute sales windows to Parquet or a database, and to a monitor.
+
+    For a database, categories are lower-cased and trimmed, and those over 255 characters skipped.
+    """
     table: SalesTable = ParquetSalesTable(spark, f"{output}/{SALES_TABLE}")
     if jdbc_url:
-        table = DatabaseSalesTable(_database(spark, jdbc_url))
+        table = DatabaseSalesTable(Database.configured(spark, jdbc_url, jdbc_class))
     monitor = console_sink if console else BatchLog(spark, f"{output}/monitor", SALES_SCHEMA).append
     messages = open_topic(topic).stream(spark)
     sales.start_sales_stream(
@@ -283,9 +367,13 @@ def sales_merge(
 
 
 @job
-def sales_load(spark: SparkSession, *, topic: str, jdbc_url: str) -> None:
+def sales_load(
+    spark: SparkSession, *, topic: str, jdbc_url: str, jdbc_class: str | None = None
+) -> DataFrame:
     """Add the sales windows of all stored messages to a relational table."""
-    sales.load_sales(open_topic(topic).read(spark), DatabaseSalesTable(_database(spark, jdbc_url)))
+    table = DatabaseSalesTable(Database.configured(spark, jdbc_url, jdbc_class))
+    offered = sales.load_sales(open_topic(topic).read(spark), table)
+    return offered.agg(F.count("*").alias("windows"), non_finite_amounts().alias("stored_as_null"))
 
 
 @job
@@ -298,18 +386,10 @@ def ingest_messages(
 
 
 @job
-def daily_sales(
-    spark: SparkSession,
-    *,
-    topic: str,
-    output: str,
-    remember_for: str = REMEMBER_FOR,
-    continuous: bool = False,
-) -> None:
+def daily_sales(spark: SparkSession, *, topic: str, output: str, continuous: bool = False) -> None:
     """Keep daily sales per category, counting a resent message once."""
     messages = open_topic(topic).stream(spark)
-    totals = DailySales(spark, output)
-    totals.start(messages, continuous=continuous, remember_for=remember_for).awaitTermination()
+    DailySales(spark, output).start(messages, continuous=continuous).awaitTermination()
 
 
 @job

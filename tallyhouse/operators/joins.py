@@ -62,11 +62,16 @@ def with_group_aggregates(
     return salted.join(per_salt, [key, _SALT], "left").select(*rows.columns, *aggregates)
 
 
+def key_range(wanted: DataFrame, key: str) -> Column:
+    """Whether a row's key lies from the least to the greatest key of ``wanted``."""
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(least), F.lit(greatest))
+
+
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose key lies outside the least and greatest key of ``wanted``.
 
     No row that would join is lost. Where ids rise with time and ``wanted`` covers a few weeks, most
     rows are gone before any shuffle, and the scan skips the files that lie wholly outside.
     """
-    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return rows.where(key_range(wanted, key))

@@ -2,24 +2,25 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ratio, total
+from tallyhouse.functions.numbers import total
+from tallyhouse.sources.schemas import DOUBLE, LONG, schema_of
+from tallyhouse.sources.tables import small_table, write_parquet
 from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Only the commonest attribute values get a coefficient, however many referrers or pages there are.
-# Rows with rarer values are still learned from and scored, on their other attributes.
-MAX_LEVELS = 256
+COEFFICIENTS = 2**17
 # The precision of a normal prior on each coefficient: it damps rare values but not common ones.
 PRIOR_PRECISION = 10.0
 
@@ -40,6 +41,13 @@ class Scored(NamedTuple):
     scores: DataFrame
     quality: Quality
 
+    def store(self, output: str) -> tuple[DataFrame, DataFrame]:
+        """Replace ``output/scores`` and ``output/quality``, and return both."""
+        columns = schema_of(rows=LONG, positive_share=DOUBLE, mean_score=DOUBLE, area_under_roc=DOUBLE)
+        quality = small_table(self.scores.sparkSession, [astuple(self.quality)], columns)
+        scores = write_parquet(self.scores, f"{output}/scores")
+        return scores, write_parquet(quality, f"{output}/quality")
+
 
 @dataclass(frozen=True)
 class PropensityModel:
@@ -54,7 +62,7 @@ class PropensityModel:
         if self.fitted is None:
             return rows.withColumn(alias, F.lit(self.base_rate))
         predicted = self.fitted.transform(rows.withColumn("_levels", _levels(self.features)))
-        return predicted.select(*rows.columns, F.col("_chance").alias(alias))
+        return predicted.select(*rows.columns, vector_to_array("_chances")[1].alias(alias))
 
 
 def _levels(features: Sequence[str]) -> Column:
@@ -62,11 +70,14 @@ def _levels(features: Sequence[str]) -> Column:
     return F.array([F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features])
 
 
-def fit_propensity(examples: DataFrame, features: Sequence[str], label: str) -> PropensityModel:
+def fit_propensity(
+    examples: DataFrame, features: Sequence[str], label: str, coefficients: int = COEFFICIENTS
+) -> PropensityModel:
     """Fit a logistic regression of the boolean ``label`` on categorical ``features``.
 
     Examples with equal attributes are folded into one weighted row. The fit is the same as on all
-    rows, but each of its few iterations reads only the distinct combinations.
+    rows, but each iteration reads only the distinct combinations. Every value of every attribute,
+    however rare, is hashed to one of the ``coefficients``.
     """
     cells = materialize(
         examples.groupBy(*features)
@@ -78,28 +89,27 @@ def fit_propensity(examples: DataFrame, features: Sequence[str], label: str) ->
     if positives in (0, rows):
         return PropensityModel(features, base_rate)
 
-    commonest = (
-        cells.select(F.explode("_levels").alias("level"), "rows")
-        .groupBy("level")
-        .agg(F.sum("rows").alias("rows"))
-        .orderBy(F.desc("rows"), "level")
-        .take(MAX_LEVELS)
-    )
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.level for row in commonest], inputCol="_levels", outputCol="_vector"
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial",
+    encoder = HashingTF(numFeatures=coefficients, inputCol="_levels", outputCol="_vector")
+    regression = LogisticRegression(
         featuresCol="_vector",
-        labelCol="share",
-        weightCol="rows",
-        predictionCol="_chance",
-        # Spark divides the loss by the summed variances, so the prior has to be divided alike.
-        regParam=PRIOR_PRECISION / (rows * base_rate * (1 - base_rate)),
-        tol=1e-3,
+        labelCol="outcome",
+        weightCol="weight",
+        probabilityCol="_chances",
+        predictionCol="",
+        rawPredictionCol="",
+        # Spark divides the loss by the summed weights, so the prior has to be divided alike.
+        regParam=PRIOR_PRECISION / rows,
+        standardization=False,
+        tol=1e-4,
+    )
+    outcomes = cells.selectExpr(
+        "_levels", "stack(2, 1, positives, 0, rows - positives) AS (outcome, weight)"
     )
-    training = encoder.transform(cells.withColumn("share", ratio("positives", "rows")))
-    return PropensityModel(features, base_rate, PipelineModel([encoder, regression.fit(training)]))
+    fitted = regression.fit(encoder.transform(outcomes.where("weight > 0")))
+    # The training summary holds the session, which cannot be sent to tasks once it has observed
+    # any metric. The model scores without it.
+    fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
+    return PropensityModel(features, base_rate, PipelineModel([encoder, fitted]))
 
 
 def holdout_quality(scored: DataFrame, label: str, score: str) -> Quality:

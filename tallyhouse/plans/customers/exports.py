@@ -1,15 +1,21 @@
 """Reading the customer spreadsheets from their CSV exports."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.plans.customers.cleaning import JUNK_TEXT, ROW_NO
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import csv_headings, read_csv, with_file_order
 from tallyhouse.sources.schemas import SCHEMAS, UNNAMED_PREFIX
-from tallyhouse.sources.tables import SchemaMismatch
+from tallyhouse.sources.tables import SchemaMismatch, write_parquet
+from tallyhouse.sources.workspace import run_folder
+
+CUSTOMER_TABLES = ("customer_demographics", "customer_addresses", "customer_transactions")
+ALL_SPREADSHEETS = (*CUSTOMER_TABLES, "prospects")
 
 # Short headings that the spreadsheets use for some columns.
 HEADING_SYNONYMS = {"default": JUNK_TEXT, "rank": "list_rank"}
@@ -48,3 +54,13 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
         rows = with_file_order(rows, ROW_NO)
     blanks = {name: F.lit(None).cast(declared[name].dataType) for name in junk}
     return rows.withColumns(blanks).select(declared.names)
+
+
+def land_exports(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Parse each table's export once, into Parquet that many later scans can split and prune."""
+    folder = run_folder(spark, "customer_exports")
+
+    def land(table: str) -> DataFrame:
+        return write_parquet(read_export(spark, paths[table], table), f"{folder}/{table}")
+
+    return dict(zip(paths, concurrently(spark, land, paths), strict=True))

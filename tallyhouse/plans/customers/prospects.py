@@ -48,7 +48,7 @@ class TargetCriteria:
 CRITERIA = TargetCriteria()
 
 
-def _in_rank_order(prospects: DataFrame) -> DataFrame:
+def in_rank_order(prospects: DataFrame) -> DataFrame:
     return prospects.orderBy("list_rank", ROW_NO)
 
 
@@ -69,8 +69,8 @@ def run_targeting(
     """From the CSV export of prospects to a CSV list of targets, best ranked first."""
     prospects = cleaning.clean_prospects(read_export(spark, export, "prospects"), as_of)
     # A sort reads its input twice, which would otherwise parse the export twice.
-    targets = _in_rank_order(materialize(target_prospects(prospects, criteria)))
-    return _in_rank_order(write_csv(targets, output))
+    targets = in_rank_order(materialize(target_prospects(prospects, criteria)))
+    return in_rank_order(write_csv(targets, output))
 
 
 def prospect_distributions(

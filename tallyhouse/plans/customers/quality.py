@@ -11,11 +11,9 @@ from tallyhouse.operators import profiling
 from tallyhouse.operators.rows import stack_labelled
 from tallyhouse.plans.customers import cleaning
 from tallyhouse.plans.customers.cleaning import CUSTOMER, ROW_NO
-from tallyhouse.plans.customers.exports import read_export
+from tallyhouse.plans.customers.exports import land_exports
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import write_csv
-from tallyhouse.sources.tables import write_parquet
-from tallyhouse.sources.workspace import run_folder
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,8 @@ def run_data_quality(
     Four CSV results replace those in ``output``. ``output/reports`` gets the repeated rows before
     cleaning, and each column's type and missing values before and after.
     """
-    raw = _land_exports(spark, exports)
+    landed = land_exports(spark, {f"customer_{name}": path for name, path in vars(exports).items()})
+    raw = {table.removeprefix("customer_"): rows for table, rows in landed.items()}
     transactions = cleaning.clean_transactions(raw["transactions"])
     results: dict[str, Callable[[], DataFrame]] = {
         "reports/duplicates_before": lambda: profiling.duplicate_rows(_without_row_no(raw)),
@@ -65,17 +64,6 @@ def run_data_quality(
     return before.join(_sizes(saved, "out"), "dataset")
 
 
-def _land_exports(spark: SparkSession, exports: CustomerExports) -> dict[str, DataFrame]:
-    """Parse each export once, into Parquet that the many later scans can split and prune."""
-    folder, paths = run_folder(spark, "customer_exports"), vars(exports)
-
-    def land(name: str) -> DataFrame:
-        export = read_export(spark, paths[name], f"customer_{name}")
-        return write_parquet(export, f"{folder}/{name}")
-
-    return dict(zip(paths, concurrently(spark, land, paths), strict=True))
-
-
 def _without_row_no(tables: profiling.Tables) -> profiling.Tables:
     return {name: table.drop(ROW_NO) for name, table in tables.items()}
 

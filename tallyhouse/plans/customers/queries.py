@@ -3,19 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling, rows
-from tallyhouse.operators.cleaning import drop_unnamed
-from tallyhouse.plans.customers import audits, cleaning, clusters, profiles, prospects, rfm
-from tallyhouse.plans.customers.cleaning import CUSTOMER, JUNK_TEXT, ROW_NO
+from tallyhouse.plans.customers import (
+    audits,
+    cleaning,
+    clusters,
+    lifecycle,
+    profiles,
+    prospects,
+    recommendations,
+    rfm,
+)
+from tallyhouse.plans.customers.cleaning import CUSTOMER, ROW_NO
+from tallyhouse.plans.customers.exports import ALL_SPREADSHEETS, CUSTOMER_TABLES
+from tallyhouse.plans.customers.studies import PROFILE
 from tallyhouse.sources.files import write_csv
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workspace import run_folder
+from tallyhouse.sources.workspace import materialize, run_folder
 
-CUSTOMER_TABLES = ("customer_demographics", "customer_addresses", "customer_transactions")
-ALL_SPREADSHEETS = (*CUSTOMER_TABLES, "prospects")
 
+def _profile(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
+    return PROFILE[part]({name: read_table(spark, data_dir, name) for name in ALL_SPREADSHEETS})
 
-def _raw(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> profiling.Tables:
-    return {name: read_table(spark, data_dir, name).drop(ROW_NO) for name in names}
+
+def _records(spark: SparkSession, data_dir: str) -> profiling.Tables:
+    return {name: read_table(spark, data_dir, name).drop(ROW_NO) for name in ALL_SPREADSHEETS}
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,56 +35,52 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind, gaps and distinct values of every spreadsheet column."""
-    return profiling.profile_columns(_raw(spark, data_dir, ALL_SPREADSHEETS))
+    return _profile(spark, data_dir, "profile_columns")
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the gaps of every spreadsheet column, from one cheap scan."""
-    return profiling.missing_by_column(_raw(spark, data_dir, ALL_SPREADSHEETS))
+    return profiling.missing_by_column(_records(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values and quartiles of every spreadsheet column."""
-    return profiling.approx_column_profile(_raw(spark, data_dir, ALL_SPREADSHEETS))
+    return profiling.approx_column_profile(_records(spark, data_dir))
 
 
 def incomplete_row_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each spreadsheet that dropping incomplete rows would cost."""
-    tables = _raw(spark, data_dir, ALL_SPREADSHEETS)
-    return profiling.incomplete_row_rate({name: drop_unnamed(tables[name]) for name in tables})
+    return _profile(spark, data_dir, "incomplete_row_rate")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated records in each customer table."""
-    return profiling.duplicate_rows(_raw(spark, data_dir, CUSTOMER_TABLES))
+    return _profile(spark, data_dir, "duplicate_rows")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, spread and exact quartiles of the customer tables' numbers."""
-    return profiling.describe_numeric(_raw(spark, data_dir, CUSTOMER_TABLES))
+    return _profile(spark, data_dir, "describe_numeric")
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variety and the commonest value of the customer tables' text columns."""
-    return profiling.describe_categorical(_raw(spark, data_dir, CUSTOMER_TABLES))
+    return _profile(spark, data_dir, "describe_categorical")
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text value outside the junk columns with its frequency, in which misspellings show."""
-    tables = _raw(spark, data_dir, CUSTOMER_TABLES)
-    return profiling.value_counts(
-        {name: drop_unnamed(table).drop(JUNK_TEXT) for name, table in tables.items()}
-    )
+    return _profile(spark, data_dir, "value_counts")
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each of the customer tables' numbers."""
-    return profiling.numeric_histograms(_raw(spark, data_dir, CUSTOMER_TABLES))
+    return _profile(spark, data_dir, "numeric_histograms")
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot fences and outliers of the customer tables' numbers."""
-    return profiling.box_outliers(_raw(spark, data_dir, CUSTOMER_TABLES))
+    return _profile(spark, data_dir, "box_outliers")
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +93,7 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer tables' failing rows on seven dimensions of data quality."""
-    tables = [read_table(spark, data_dir, name) for name in CUSTOMER_TABLES]
-    return audits.quality_scorecard(*tables)
+    return _profile(spark, data_dir, "quality_scorecard")
 
 
 def customer_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +124,9 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter's clean transactions, saved as CSV, newest first."""
-    recent = cleaning.recent_transactions(clean_transactions(spark, data_dir))
-    return cleaning.newest_first(write_csv(recent, run_folder(spark, "recent_transactions")))
+    recent = materialize(cleaning.recent_transactions(clean_transactions(spark, data_dir)))
+    write_csv(recent, run_folder(spark, "recent_transactions"))
+    return recent
 
 
 def clean_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,4 +188,21 @@ def tier_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def prospect_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's chance of reaching a top tier, beside that of held-out customers."""
     known, new = customer_profiles(spark, data_dir), clean_prospects(spark, data_dir)
-    return prospects.score_prospects(known, new).scores
+    return prospects.score_prospects(known, new).store(run_folder(spark, "prospect_model"))[0]
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy in each later month, and their profit."""
+    return lifecycle.retention_cohorts(clean_transactions(spark, data_dir))
+
+
+def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer changed value tier, stored as the table ``customer_tier_history``."""
+    raw, table = read_table(spark, data_dir, "customer_transactions"), "customer_tier_history"
+    return lifecycle.store_tier_history(raw, run_folder(spark, table), table)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three products to offer each customer, stored as the table ``product_recommendations``."""
+    raw, table = read_table(spark, data_dir, "customer_transactions"), "product_recommendations"
+    return recommendations.store_offers(raw, run_folder(spark, table), table)

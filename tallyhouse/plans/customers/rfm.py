@@ -1,6 +1,6 @@
 """Customer value by recency, frequency and monetary value (RFM), where the money is profit."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -72,6 +72,11 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
         cuts = [point.lower for point in cut_points if point.measure == measure]
         return sum(((F.col(measure) > cut).cast("int") for cut in sorted(cuts)), F.lit(0))
 
+    return with_scores(metrics, cuts_exceeded)
+
+
+def with_scores(metrics: DataFrame, cuts_exceeded: Callable[[str], Column]) -> DataFrame:
+    """Add the scores, code, mean and tier, given how many cut points each measure exceeds."""
     mean_score = sum(F.col(score) for score in SCORES) / len(SCORES)
     return metrics.withColumns(
         {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, ratio, total
-from tallyhouse.operators.joins import within_key_range
+from tallyhouse.operators.joins import key_range, within_key_range
 from tallyhouse.operators.rows import stack_labelled
 from tallyhouse.plans.web.rollups import lowercase_sessions, lowercase_views, order_totals
 from tallyhouse.plans.web.scope import (
@@ -31,9 +31,9 @@ from tallyhouse.plans.web.traffic import with_conversion_percent, with_conversio
 SIGNIFICANT_Z = 1.96
 
 
-def first_view_id(pageviews: DataFrame, url: str) -> Column:
-    """A scalar subquery for the id of a page's first view, which marks the start of its test."""
-    return lowercase_views(pageviews).where(is_page(url)).agg(F.min(VIEW)).scalar()
+def first_view(pageviews: DataFrame, url: str) -> DataFrame:
+    """One row with the id of a page's first view, which marks the start of its test."""
+    return lowercase_views(pageviews).where(is_page(url)).agg(F.min(VIEW))
 
 
 def _session_ids(sessions: DataFrame, segment: Segment, period: Period) -> DataFrame:
@@ -46,17 +46,25 @@ def _of_page(page_column: str, url: str, value: Column) -> Column:
 
 
 def arm_totals(
-    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, test: PageTest
+    sessions: DataFrame,
+    pageviews: DataFrame,
+    orders: DataFrame,
+    test: PageTest,
+    test_start: Column | None = None,
 ) -> DataFrame:
     """Per tested ``page``: the ``sessions`` that saw it, their ``orders``, and how many ordered.
 
-    Views count from the variant's first one on. A session that saw both pages is in both arms.
+    Views count from the id ``test_start`` on, by default the variant's first. A session that saw
+    both pages is in both arms.
     """
+    if test_start is None:
+        test_start = first_view(pageviews, test.variant).scalar()
     eligible = _session_ids(sessions, test.segment, test.period)
+    in_range = key_range(eligible, SESSION)
     exposures = (
-        lowercase_views(within_key_range(pageviews, eligible, SESSION))
+        lowercase_views(pageviews.where(in_range))
         .where(is_page(test.control, test.variant))
-        .where(F.col(VIEW) >= first_view_id(pageviews, test.variant))
+        .where(F.col(VIEW) >= test_start)
         .groupBy(SESSION)
         .agg(
             F.bool_or(is_page(test.control)).alias("saw_control"),
@@ -69,7 +77,7 @@ def arm_totals(
     )
     return (
         exposures.join(eligible, SESSION, "semi")
-        .join(order_totals(orders), SESSION, "left")
+        .join(order_totals(orders.where(in_range)), SESSION, "left")
         .select(F.explode(seen).alias("page"), "orders")
         .where(F.col("page").isNotNull())
         .groupBy("page")
@@ -144,8 +152,10 @@ def incremental_orders(
         .select(SESSION)
         .distinct()
     )
-    last_control = eligible.join(saw_control, SESSION).agg(F.max(SESSION)).scalar()
-    sessions_since = eligible.where(F.col(SESSION) > last_control).agg(F.count("*")).scalar()
+    # As a literal, the last id is found once and narrows the scan of the later sessions.
+    last_id = eligible.join(saw_control, SESSION).agg(F.max(SESSION)).first()[0]
+    last_control = F.lit(last_id).cast("long")
+    sessions_since = F.lit(eligible.where(F.col(SESSION) > last_control).count()).cast("long")
 
     rate = ratio("orders", "sessions")
     return (
@@ -167,12 +177,11 @@ def billing_revenue_per_session(
     period: Period = BILLING_TEST_WEEKS,
 ) -> DataFrame:
     """Revenue per session for each tested page viewed in ``period``; no order counts twice."""
+    shown = lowercase_views(pageviews).where(period.covers() & is_page(test.control, test.variant))
     return (
-        lowercase_views(pageviews.where(period.covers()))
-        .where(is_page(test.control, test.variant))
-        .select(SESSION, F.col(URL).alias("billing_page"))
+        shown.select(SESSION, F.col(URL).alias("billing_page"))
         .distinct()
-        .join(order_totals(orders), SESSION, "left")
+        .join(order_totals(within_key_range(orders, shown, SESSION)), SESSION, "left")
         .groupBy("billing_page")
         .agg(F.count("*").alias("sessions"), F.sum("revenue").cast(MONEY).alias("revenue"))
         .withColumn("revenue_per_session", ratio("revenue", "sessions"))

@@ -10,7 +10,6 @@ from tallyhouse.functions.conditions import any_of, classify
 from tallyhouse.functions.numbers import percent, ratio, rounded_percent, total
 from tallyhouse.operators.joins import with_group_aggregates
 from tallyhouse.operators.rows import with_computed
-from tallyhouse.plans.web.experiments import first_view_id
 from tallyhouse.plans.web.scope import (
     LANDING_TEST_WEEKS,
     MAIN_PAID,
@@ -59,12 +58,12 @@ def conversion_funnel(journeys: DataFrame, segment: Segment = MAIN_PAID) -> Data
 
 def funnel_by_landing(
     journeys: DataFrame,
-    pageviews: DataFrame,
+    test_start: Column,
     site: Site = SITE,
     segment: Segment = MAIN_PAID,
     period: Period = LANDING_TEST_WEEKS,
 ) -> DataFrame:
-    """The funnel from each landing page, on the views since the new one first appeared.
+    """The funnel from each landing page, on the views from the id ``test_start`` on.
 
     A session that saw both pages counts for the home page.
     """
@@ -81,7 +80,7 @@ def funnel_by_landing(
     )
     return (
         journeys.where(segment.matches() & period.covers())
-        .withColumn("test_start", first_view_id(pageviews, site.lander))
+        .withColumn("test_start", test_start)
         .withColumn("segment", landed_on)
         .where(F.col("segment").isNotNull())
         .groupBy("segment")

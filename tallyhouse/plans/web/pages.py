@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import any_of
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import ratio, total
+from tallyhouse.operators.joins import key_range
 from tallyhouse.plans.web.rollups import (
     bounced,
     by_week,
     created_on,
     lowercase_sessions,
     lowercase_views,
+    order_totals,
+    session_paths,
 )
 from tallyhouse.plans.web.scope import (
     ALL_TIME,
@@ -28,6 +31,7 @@ from tallyhouse.plans.web.scope import (
     Period,
     Segment,
     Site,
+    is_one_of,
     is_page,
 )
 
@@ -105,6 +109,33 @@ def landing_bounce_test(
     return _bounces(exposures, "landing_page")
 
 
+def first_view_landing_test(
+    sessions: DataFrame,
+    pageviews: DataFrame,
+    orders: DataFrame,
+    urls: Sequence[str] = (SITE.home, SITE.lander),
+    segment: Segment = MAIN_PAID,
+    period: Period = LANDING_TEST_WEEKS,
+) -> DataFrame:
+    """Bounces and orders per tested page, counting a session only under its very first view."""
+    chosen = lowercase_sessions(sessions).where(segment.matches() & period.covers())
+    in_range = key_range(chosen, SESSION)
+    return (
+        session_paths(pageviews.where(in_range))
+        .where(is_one_of("landing_page", urls))
+        .join(chosen, SESSION, "semi")
+        .join(order_totals(orders.where(in_range)), SESSION, "left")
+        .groupBy("landing_page")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(bounced()).alias("bounced_sessions"),
+            total("orders").alias("orders"),
+        )
+        .withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))
+        .withColumn("conversion_rate", ratio("orders", "sessions"))
+    )
+
+
 def landing_weekly_trend(
     sessions: DataFrame,
     pageviews: DataFrame,

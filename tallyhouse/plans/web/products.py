@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import (
@@ -13,7 +13,7 @@ from tallyhouse.functions.numbers import (
     rounded_ratio,
     total,
 )
-from tallyhouse.operators.ordered import with_next
+from tallyhouse.operators.joins import GROUP_SALTS, within_key_range
 from tallyhouse.plans.web.rollups import by_month, lowercase_views, order_totals, year_and_month
 from tallyhouse.plans.web.scope import (
     ALL_TIME,
@@ -28,10 +28,12 @@ from tallyhouse.plans.web.scope import (
     VIEW,
     Launch,
     Period,
-    is_one_of,
     is_page,
 )
 
+# Views whose ids differ only in this many low bits share a salt, so a short session has just one.
+_SALT_BITS = 12
+
 
 def monthly_sales_margin(orders: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """Orders, revenue and margin per month of the order."""
@@ -70,9 +72,9 @@ def portfolio_expansion(
 ) -> DataFrame:
     """Conversion, order value, basket size and revenue per session, before and after a launch."""
     session_count, order_count, revenue = F.count("*"), total("orders"), F.sum("revenue")
+    compared = sessions.where(launch.period().covers())
     return (
-        sessions.where(launch.period().covers())
-        .join(order_totals(orders), SESSION, "left")
+        compared.join(order_totals(within_key_range(orders, compared, SESSION)), SESSION, "left")
         .groupBy(launch.side())
         .agg(
             session_count.alias("sessions"),
@@ -93,6 +95,16 @@ def _views_following(views: DataFrame, anchors: DataFrame) -> DataFrame:
     return views.where(in_sessions & (F.col(VIEW) >= first_view))
 
 
+def _first_views(url: str, launch: Launch) -> Column:
+    """Aggregate: each ``period`` of the launch with the id of its ``first_view`` of a page."""
+    firsts = {
+        side: F.min(F.when(is_page(url) & in_side, F.col(VIEW))).alias("first_view")
+        for side, in_side in launch.sides().items()
+    }
+    sides = (F.struct(F.lit(side).alias("period"), first) for side, first in firsts.items())
+    return F.array(*sides).alias("first_views")
+
+
 def next_page_paths(
     pageviews: DataFrame,
     launch: Launch = SECOND_PRODUCT_LAUNCH,
@@ -101,16 +113,28 @@ def next_page_paths(
 ) -> DataFrame:
     """Where sessions go from their first view of the ``anchor`` page, before and after a launch."""
     views = lowercase_views(pageviews)
-    is_anchor = is_page(anchor) & launch.period().covers()
-    following = _views_following(views, views.where(is_anchor))
+    # A session's anchors go only to the salts that its views have, which spreads out a crawler.
+    following = _views_following(
+        views, views.where(is_page(anchor) & launch.period().covers())
+    ).withColumn("salt", F.pmod(F.hash(F.shiftright(VIEW, _SALT_BITS)), GROUP_SALTS))
+    anchors = (
+        following.groupBy(SESSION)
+        .agg(F.collect_set("salt").alias("salt"), _first_views(anchor, launch))
+        .select(SESSION, "salt", F.inline("first_views"))
+        .where(F.col("first_view").isNotNull())
+        .withColumn("salt", F.explode("salt"))
+    )
+    # All that has to be shuffled of a URL is whether it is either product's; null stays null.
+    kinds = {"is_one": is_page(product_pages[0]), "is_two": is_page(product_pages[1])}
+    if_later = F.when(F.col(VIEW) > F.col("first_view"), F.col(VIEW))
     departures = (
-        with_next(following, SESSION, VIEW, URL, "next_page")
-        .where(is_anchor)
-        .groupBy(SESSION, launch.side())
-        .agg(F.min_by("next_page", VIEW).alias("next_page"))
+        following.withColumns(kinds)
+        .join(anchors, [SESSION, "salt"])
+        .groupBy(SESSION, "period")
+        .agg(*(F.min_by(kind, if_later).alias(kind) for kind in kinds))
     )
-    sessions, went_on = F.count("*"), F.count("next_page")
-    to_one, to_two = (F.count_if(is_one_of("next_page", [url])) for url in product_pages)
+    sessions, went_on = F.count("*"), F.count("is_one")
+    to_one, to_two = map(F.count_if, kinds)
     return departures.groupBy("period").agg(
         sessions.alias("sessions"),
         went_on.alias("with_next_page"),
@@ -130,26 +154,19 @@ def cross_sell_impact(
 ) -> DataFrame:
     """Click-through from the cart, basket size and revenue, before and after a launch."""
     views = lowercase_views(pageviews)
-    first_carts = [
-        F.struct(
-            F.lit(side).alias("period"),
-            F.min(F.when(is_page(cart) & in_side, F.col(VIEW))).alias("first_cart"),
-        )
-        for side, in_side in launch.sides().items()
-    ]
     cart_sessions = (
         _views_following(views, views.where(is_page(cart) & launch.period().covers()))
         .groupBy(SESSION)
-        .agg(F.max(VIEW).alias("last_view"), F.array(*first_carts).alias("first_carts"))
+        .agg(F.max(VIEW).alias("last_view"), _first_views(cart, launch))
         .join(order_totals(orders), SESSION, "left")
-        .select("last_view", "orders", "items", "revenue", F.inline("first_carts"))
-        .where(F.col("first_cart").isNotNull())
+        .select("last_view", "orders", "items", "revenue", F.inline("first_views"))
+        .where(F.col("first_view").isNotNull())
     )
     sessions, order_count = F.count("*"), total("orders")
     items, revenue = F.sum("items"), F.sum("revenue")
     return cart_sessions.groupBy("period").agg(
         sessions.alias("cart_sessions"),
-        F.count_if(F.col("last_view") > F.col("first_cart")).alias("click_throughs"),
+        F.count_if(F.col("last_view") > F.col("first_view")).alias("click_throughs"),
         order_count.alias("orders"),
         items.alias("products_purchased"),
         ratio(items, order_count).alias("products_per_order"),

@@ -7,6 +7,7 @@ from tallyhouse.plans.web import (
     conversion_model,
     experiments,
     facts,
+    forecast,
     funnels,
     imports,
     navigation,
@@ -24,6 +25,7 @@ from tallyhouse.plans.web.scope import (
     BILLING_TEST,
     LANDING_TEST,
     LANDING_TEST_WEEKS,
+    SITE,
     PageTest,
     Period,
 )
@@ -170,6 +172,12 @@ def landing_bounce_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.landing_bounce_test(_journeys(Shop(spark, data_dir), LANDING_TEST_WEEKS))
 
 
+def first_view_landing_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounces and orders in the landing page test, by the page that a session entered on."""
+    shop = Shop(spark, data_dir)
+    return pages.first_view_landing_test(shop.sessions, shop.pageviews, shop.orders)
+
+
 def landing_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly paid sessions on each landing page, with their bounce rate."""
     shop = Shop(spark, data_dir)
@@ -184,7 +192,8 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel behind the old and the new landing page while both were shown."""
     shop = Shop(spark, data_dir)
-    return funnels.funnel_by_landing(_journeys(shop, LANDING_TEST_WEEKS), shop.pageviews)
+    test_start = experiments.first_view(shop.pageviews, SITE.lander).scalar()
+    return funnels.funnel_by_landing(_journeys(shop, LANDING_TEST_WEEKS), test_start)
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +309,14 @@ def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent session's chance of ordering, learned from the earlier sessions."""
     shop = Shop(spark, data_dir)
-    return conversion_model.score_sessions(shop.sessions, shop.pageviews, shop.orders).scores
+    scored = conversion_model.score_sessions(shop.sessions, shop.pageviews, shop.orders)
+    return scored.store(run_folder(spark, "conversion_model"))[0]
+
+
+def holiday_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and real sessions in each hour of the holiday season."""
+    hours, _ = forecast.store_forecast(Shop(spark, data_dir).sessions, run_folder(spark, "forecast"))
+    return hours.drop("baseline")
 
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,9 @@
 What several results share is reduced to a small table once; then they are written side by side.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
-from tallyhouse.operators.rows import stack_labelled
 from tallyhouse.plans.web import (
     channels,
     experiments,
@@ -24,36 +19,17 @@ from tallyhouse.plans.web import (
 from tallyhouse.plans.web.rollups import (
     condensed_journeys,
     hourly_traffic,
+    monthly_traffic,
     session_journeys,
     session_traffic,
 )
 from tallyhouse.plans.web.scope import Launch, PageTest, Period, Segment, Site
 from tallyhouse.plans.web.shop import Shop
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import write_parquet
+from tallyhouse.sources.results import Result, store_results
 from tallyhouse.sources.workspace import materialize
 
 
-class Result(NamedTuple):
-    """A result to store, and the column whose sum lets a reader reconcile it."""
-
-    rows: DataFrame
-    control: str = "sessions"
-
-
-def store_results(shop: Shop, output: str, results: Mapping[str, Result]) -> DataFrame:
-    """Replace ``output/NAME`` for each result, and total what was stored."""
-
-    def store(name: str) -> DataFrame:
-        rows, control = results[name]
-        return write_parquet(rows, f"{output}/{name}").agg(
-            F.count("*").alias("row_count"), total(control).alias("control_total")
-        )
-
-    totals = concurrently(shop.spark, store, results)
-    return stack_labelled(dict(zip(results, totals, strict=True)), "result_name")
-
-
 def _hourly(shop: Shop, period: Period) -> DataFrame:
     return materialize(hourly_traffic(session_traffic(shop.sessions, shop.orders, period)))
 
@@ -72,7 +48,7 @@ def traffic_report(
             traffic.weekly_device_sessions(hours, segment), "desktop_sessions"
         ),
     }
-    return store_results(shop, output, results)
+    return store_results(shop.spark, output, results)
 
 
 def website_report(
@@ -107,7 +83,7 @@ def website_report(
         "conversion_funnel": Result(funnels.conversion_funnel(journeys, segment)),
         "billing_test_conversion": Result(experiments.billing_test_conversion(billing_arms)),
     }
-    return store_results(shop, output, results)
+    return store_results(shop.spark, output, results)
 
 
 def board_report(
@@ -130,22 +106,23 @@ def board_report(
     sessions, views, orders = shop.sessions, shop.pageviews, shop.orders
     landing_test = PageTest(site.home, site.lander, segment, landing_test_sessions)
     test_journeys = session_journeys(sessions, views, site, landing_test_weeks)
+    test_start = F.lit(experiments.first_view(views, site.lander).first()[0])
     shared = [
-        hourly_traffic(session_traffic(sessions, orders, period)),
-        experiments.arm_totals(sessions, views, orders, landing_test),
+        monthly_traffic(session_traffic(sessions, orders, period)),
+        experiments.arm_totals(sessions, views, orders, landing_test, test_start),
         experiments.billing_revenue_per_session(views, orders, billing_test, billing_test_weeks),
     ]
-    hours, arms, revenues = concurrently(shop.spark, materialize, shared)
+    months, arms, revenues = concurrently(shop.spark, materialize, shared)
     results = {
-        "monthly_conversion": Result(traffic.monthly_conversion(hours, sources[0])),
+        "monthly_conversion": Result(traffic.monthly_conversion(months, sources[0])),
         "monthly_campaign_split": Result(
-            traffic.monthly_campaign_split(hours, sources[0]), "nonbrand_sessions"
+            traffic.monthly_campaign_split(months, sources[0]), "nonbrand_sessions"
         ),
         "monthly_device_split": Result(
-            traffic.monthly_device_split(hours, segment), "mobile_sessions"
+            traffic.monthly_device_split(months, segment), "mobile_sessions"
         ),
         "monthly_channel_sessions": Result(
-            channels.monthly_channel_sessions(hours, sources), f"{sources[0]}_sessions"
+            channels.monthly_channel_sessions(months, sources), f"{sources[0]}_sessions"
         ),
         "landing_conversion_test": Result(experiments.landing_conversion_test(arms)),
         "incremental_orders": Result(
@@ -155,7 +132,7 @@ def board_report(
             "sessions_since",
         ),
         "funnel_by_landing": Result(
-            funnels.funnel_by_landing(test_journeys, views, site, segment, landing_test_weeks)
+            funnels.funnel_by_landing(test_journeys, test_start, site, segment, landing_test_weeks)
         ),
         "billing_revenue_per_session": Result(revenues),
         "billing_test_value": Result(
@@ -163,7 +140,7 @@ def board_report(
             "billing_pageviews",
         ),
     }
-    return store_results(shop, output, results)
+    return store_results(shop.spark, output, results)
 
 
 def channel_report(
@@ -191,7 +168,7 @@ def channel_report(
         "weekly_seasonality": Result(seasonality.weekly_seasonality(hours)),
         "hour_weekday_pattern": Result(seasonality.hour_weekday_pattern(hours), "monday"),
     }
-    return store_results(shop, output, results)
+    return store_results(shop.spark, output, results)
 
 
 def product_report(
@@ -227,4 +204,4 @@ def product_report(
             products.product_refund_rates(shop.items, shop.refunds, period), "items_sold"
         ),
     }
-    return store_results(shop, output, results)
+    return store_results(shop.spark, output, results)

@@ -5,19 +5,20 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.propensity import fit_propensity, holdout_quality
+from tallyhouse.operators.propensity import Scored, fit_propensity, holdout_quality
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.customers import clusters, prospects
 from tallyhouse.plans.customers import queries as customer_queries
 from tallyhouse.plans.customers.rfm import SCORES
-from tallyhouse.plans.web import conversion_model
+from tallyhouse.plans.web import conversion_model, forecast
 from tallyhouse.plans.web import queries as web_queries
 from tallyhouse.plans.web.reach import PageReach
 from tallyhouse.plans.web.shop import Shop
 from tallyhouse.sources.workspace import materialize
-from tests.support import assert_same_result, frame, rows_of, run_sql
+from tests.support import assert_rows, assert_same_result, at, frame, rows_of, run_sql
 
 
 def expected(name, data_dir):
@@ -133,6 +134,56 @@ def test_a_propensity_model_recovers_known_rates(spark):
     assert 0.99 < quality.mean_score < 1
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
+    training = frame(spark, "kind string, bought boolean", [("a", True), ("b", False)])
+    training.observe(Observation(), F.count("*")).collect()
+    model = fit_propensity(training, ["kind"], "bought")
+    assert len(model.score(materialize(training), "p").collect()) == 2
+
+
+def test_rare_values_are_told_apart_among_many_commoner_ones(spark, tmp_path):
+    common = [(f"site{site}", "phone", n < 20) for site in range(300) for n in range(200)]
+    rare = [("good", "phone", n < 171) for n in range(190)] + [("bad", "phone", False)] * 190
+    tablets = [(f"site{n}", "tablet", n < 90) for n in range(150)]
+    columns = "referrer string, device string"
+    training = frame(spark, f"{columns}, bought boolean", common + rare + tablets)
+    model = fit_propensity(training, ["referrer", "device"], "bought")
+    cases = frame(spark, columns, [("good", "phone"), ("bad", "phone"), ("site299", "tablet")])
+    good, bad, tablet = (row[-1] for row in rows_of(model.score(cases, "p")))
+    assert good > 0.7 and bad < 0.06 and tablet > 0.4
+
+    scores = model.score(training, "p")
+    quality = holdout_quality(scores, "bought", "p")
+    Scored(scores, quality).store(str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "quality")).first().asDict() == vars(quality)
+
+
+def test_the_holiday_forecast_beats_recent_weeks_without_seeing_the_season(spark, large_dir):
+    sessions = Shop(spark, large_dir).sessions
+    result = forecast.forecast_sessions(sessions)
+    hours = result.toArrow().to_pandas().set_index("hour_start").sort_index()
+    times = pd.read_parquet(f"{large_dir}/website_sessions.parquet").created_at
+    counts = times.dt.floor("h").value_counts().sort_index().asfreq("h", fill_value=0)
+    assert list(hours.sessions) == list(counts["2013-11-01":"2013-12-31"])
+    recent = counts[:"2013-10-31"].to_numpy()[-56 * 24 :].reshape(8, -1).mean(axis=0)
+    assert np.allclose(hours.baseline, np.resize(recent, len(hours)))
+
+    misses = hours[["forecast", "baseline"]].sub(hours.sessions, axis=0)
+    hourly, daily = (misses**2).sum(), (misses.resample("D").sum() ** 2).sum()
+    assert hourly.forecast < hourly.baseline and daily.forecast < daily.baseline / 2
+    assert_rows(forecast.forecast_errors(result), zip(hourly.index, hourly, daily, strict=True))
+
+    blind = forecast.forecast_sessions(sessions.where("created_at < '2013-11-01'"))
+    assert_same_result(blind.drop("sessions"), result.drop("sessions"))
+
+
+@pytest.mark.parametrize(("start", "total"), [(date(2013, 1, 1), 0), (date(2013, 1, 29), 14)])
+def test_a_forecast_with_little_history_carries_its_level_on(spark, start, total):
+    noons = [(at(f"2013-01-{day:02}T12:00"),) for day in range(1, 29)]
+    hours = forecast.forecast_sessions(frame(spark, "created_at timestamp", noons), start, 14)
+    assert_rows(hours.agg(F.count("forecast"), F.sum("forecast")), [(14 * 24, float(total))])
+
+
 def test_the_conversion_model_beats_the_device_alone(spark, large_dir):
     shop = Shop(spark, large_dir)
     scores, quality = conversion_model.score_sessions(shop.sessions, shop.pageviews, shop.orders)

@@ -10,6 +10,7 @@ from tallyhouse.cli import main
 from tallyhouse.jobs import QUERIES
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.customers.exports import read_export
+from tallyhouse.plans.flights import feed
 from tallyhouse.plans.flights.reports import FlightWarehouse, WarehouseLoadError
 from tallyhouse.plans.web.facts import SessionFactsTable
 from tallyhouse.sources.database import Database
@@ -19,7 +20,7 @@ from tallyhouse.streaming.daily_sales import DailySales
 from tallyhouse.streaming.ingest import MessageLanding
 from tallyhouse.streaming.sales import MergedSales
 from tallyhouse.streaming.sales_tables import DatabaseSalesTable, ParquetSalesTable
-from tests.support import assert_rows, assert_same_result, at, rows_of, run_sql
+from tests.support import assert_rows, assert_same_result, at, physical_plan, rows_of, run_sql, source
 
 PERSON = (
     "first_name,last_name,gender,past_3_years_shop_purchases,DOB,job_title,"
@@ -130,6 +131,64 @@ def test_data_quality_from_spreadsheet_exports(run, file, tmp_path):
     assert ("demographics", "job_title", "0") in saved_csv(output / "reports/missing_after", *gaps)
 
 
+def test_one_command_profiles_and_scores_the_exports(run, file, spark, tmp_path):
+    texts = {
+        "demographics": DEMOGRAPHICS,
+        "addresses": ADDRESSES,
+        "transactions": TRANSACTIONS,
+        "prospects": PROSPECTS,
+    }
+    exports = {name: file(f"{name}.csv", text) for name, text in texts.items()}
+    run("customer-study", **exports, output=tmp_path / "study")
+    run("customer-study", **exports, output=tmp_path / "study", study="insights")
+
+    def stored(name):
+        return spark.read.parquet(str(tmp_path / "study" / name))
+
+    assert len(list(tmp_path.glob("study/[a-z]*"))) == 9 + 7
+    prices = stored("describe_numeric").where("column_name = 'list_price'")
+    assert_rows(prices.select("value_count", "median"), [(4, 10.0)])
+    assert_rows(stored("rfm_scores").select("customer_id", "frequency"), [(2, 3)])
+    assert_rows(stored("target_prospects").select("first_name"), [("Cy",), ("Di",)])
+
+
+def test_any_directions_come_back_from_one_scan_of_the_archive(spark, tmp_path):
+    directions = ["", "a", "A", " a", "a/b=c", "../%2F", "é" * 300, *map(str, range(60))]
+    records = [{"direction": text, "first_seen": n} for n, text in enumerate(directions)]
+    feed.write_flight_archive(source(spark, "flight_records", records), str(tmp_path))
+    flights = feed.read_flight_archive(spark, str(tmp_path))
+    assert physical_plan(flights).count(") Scan json") == 1
+    assert_rows(flights.select("first_seen", "direction"), enumerate(directions))
+
+
+def test_a_database_load_reports_the_amounts_it_cannot_store(run, spark, tmp_path, caplog):
+    sale = json.dumps({"category": "toys", "price": 1e308, "quantity": 2, "timestamp": 60})
+    source(spark, "transaction_messages", [{"msg_value": sale}]).write.parquet(f"{tmp_path}/topic")
+    database, connector = Database.embedded(spark), "org.apache.derby.jdbc.EmbeddedDriver"
+    run("sales-load", topic=tmp_path / "topic", jdbc_url=database.url, jdbc_class=connector)
+    assert "1 non-finite" in caplog.text
+    assert_rows(DatabaseSalesTable(database).read().select("total_sales"), [(None,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "report"),
+    [("conversion-scores", "quality"), ("prospect-scores", "quality"), ("traffic-forecast", "errors")],
+)
+def test_models_store_how_well_they_did(run, spark, small_dir, tmp_path, job, report):
+    run(job, data=small_dir, output=tmp_path)
+    assert None not in spark.read.parquet(str(tmp_path / report)).first()
+
+
+def test_offers_and_tier_stays_become_tables(run, spark, small_dir, tmp_path):
+    run("product-offers", data=small_dir, output=tmp_path / "offers", offers=1)
+    best = run_sql(f"FROM ({plain_sql('product_recommendations')}) WHERE place = 1", small_dir)
+    assert_same_result(spark.table("customer_offers"), best)
+    run("tier-history", data=small_dir, output=tmp_path / "stays")
+    current = spark.table("customer_tier_stays").where("valid_to IS NULL")
+    tiers = run_sql(plain_sql("rfm_scores"), small_dir).select(["customer_id", "tier"])
+    assert_same_result(current.select("customer_id", "tier"), tiers)
+
+
 def test_an_export_with_other_columns_is_refused(file, spark):
     export = file("addresses.csv", ADDRESSES.replace("postcode", "zip"))
     with pytest.raises(SchemaMismatch, match="postcode.*zip"):

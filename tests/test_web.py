@@ -63,6 +63,16 @@ def test_a_repeated_view_is_no_bounce_and_a_session_needs_its_row(spark):
     assert_rows(pages.bounce_rate(journeys), [(3, 1, 1 / 3)])
 
 
+def test_a_first_view_test_counts_each_session_once_where_it_entered(spark):
+    clicks = views(spark, "/HOME /lander-1", "/lander-1", "/cart /home", "/lander-1 /home", "/home")
+    visits = sessions(spark, *["2012-07-28"] * 4, "2012-07-28T00:00:01")
+    orders = source(spark, "web_orders", [{"website_session_id": n} for n in (0, 0, 2, 4)])
+    assert_rows(
+        pages.first_view_landing_test(visits, clicks, orders, segment=ALL_TRAFFIC),
+        [("/home", 1, 0, 2, 0.0, 2.0), ("/lander-1", 2, 1, 0, 0.5, 0.0)],
+    )
+
+
 def test_a_funnel_step_counts_without_the_steps_before_it(spark):
     clicks = views(spark, "/home /cart", "/stories/a")
     journeys = rollups.session_journeys(sessions(spark, "2012-10-01", "2012-10-01"), clicks)
@@ -92,6 +102,20 @@ def test_facts_merged_in_many_loads_equal_facts_built_whole(spark, awkward_dir,
     assert_same_result(table.read().drop("last_load"), whole)
 
 
+def test_a_small_load_opens_no_stored_sessions(spark, tmp_path):
+    table, no_orders = facts.SessionFactsTable(spark, str(tmp_path)), source(spark, "web_orders", [])
+    table.load(1, sessions(spark, *["2012-10-01"] * 20), views(spark), no_orders)
+    stored = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    # Deliberately damaged for this test, so that opening the files would fail.
+    for path in stored:
+        path.write_bytes(b"unreadable")
+    table.load(2, sessions(spark), views(spark, "/home /cart"), no_orders)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    expected = [("/cart", 2, 2)] + [(None, 0, 1)] * 19
+    assert_rows(table.read().select("exit_page", "pageviews", "last_load"), expected)
+
+
 class TestImport:
     def test_tables_come_through_a_database_unchanged(self, spark, small_dir, tmp_path):
         database = Database.embedded(spark)
@@ -139,6 +163,8 @@ class TestPlans:
             (queries.portfolio_expansion, "created_at"),
             (queries.billing_revenue_per_session, "created_at"),
             (queries.landing_bounce_test, "website_session_id"),
+            (queries.portfolio_expansion, "website_session_id"),
+            (queries.billing_revenue_per_session, "website_session_id"),
             (queries.cross_sell_impact, "website_pageview_id"),
         ],
     )
@@ -153,6 +179,16 @@ class TestPlans:
         plan = physical_plan(query(spark, small_dir))
         assert "Expand" not in plan and "Window" not in plan
 
+    def test_next_pages_take_a_salted_join_and_no_window(self, spark, small_dir):
+        plan = physical_plan(queries.next_page_paths(spark, small_dir))
+        # A third scan has found the id bounds of these two.
+        assert "Window" not in plan and plan.count("ReadSchema") == 2
+        assert re.search(r"Left keys \[2\]: \[website_session_id#\w+, salt#", plan)
+
+    def test_incremental_orders_repeats_no_subquery(self, spark, small_dir):
+        plan = physical_plan(queries.incremental_orders(spark, small_dir))
+        assert plan.count("ReadSchema") == 4
+
     def test_the_product_funnel_scans_the_views_once(self, spark, small_dir):
         funnel = queries.product_funnel(spark, small_dir)
         funnel.collect()
