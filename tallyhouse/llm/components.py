@@ -1,28 +1,27 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
-Each step is a minimum per node, which tasks pre-aggregate, and a join that adaptive execution can
-split. No task ever gathers a node's neighbours, and the steps needed grow only polylogarithmically.
+Each step is a minimum per node, which tasks pre-aggregate, and a salted join. No task ever gathers
+a node's neighbours, and the steps needed grow only polylogarithmically.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.workspace import materialize
-
-
-def _least_neighbours(edges: DataFrame, alias: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(alias)).agg(F.min("low").alias("least"))
+from tallyhouse.operators.joins import with_group_aggregates
+from tallyhouse.sources.tables import write_parquet
+from tallyhouse.sources.workspace import run_folder
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"))
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    joined = with_group_aggregates(both_ways, "node", {"least": F.min("other")}, "other")
+    return joined.where("other > node").select("other", F.least("least", "node")).toDF("high", "low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to its least one."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = with_group_aggregates(edges, "high", {"least": F.min("low")}, "low")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
@@ -43,6 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = edges.where("high > low")
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        # A checkpoint would hand on the joins' size estimates, whose digits multiply every step.
+        folder = run_folder(links.sparkSession, "components")
+        edges = write_parquet(_small_star(_large_star(edges)), folder)
         if _are_stars(edges):
             return edges.toDF("node", "component")

@@ -25,7 +25,7 @@ from tallyhouse.llm.arrays import (
     sum_by,
 )
 from tallyhouse.llm.corpus import map_chunks
-from tallyhouse.llm.shards import Records, count_keys, shard_of
+from tallyhouse.llm.shards import Records, by_shard, count_keys, shard_of
 from tallyhouse.llm.words import Words
 
 # A shingle is hot if it shows up HOT_SIGHTINGS times in one document out of every HOT_STRIDE.
@@ -111,7 +111,7 @@ def _shares(texts: DataFrame, size: int, shards: int) -> DataFrame:
         return _SHARES.table(shard_of(ids, shards), ids, *rest)
 
     postings = map_chunks(texts, post, _POSTINGS.schema)
-    return postings.groupBy("shard").applyInArrow(merge, _SHARES.schema)
+    return by_shard(postings, shards).applyInArrow(merge, _SHARES.schema)
 
 
 def _min_hashes(tokens: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
