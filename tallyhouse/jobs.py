@@ -187,7 +187,11 @@ def page_reach(
 
 @job
 def conversion_scores(
-    spark: SparkSession, *, data: str, output: str, trained_until: str = conversion_model.TRAINED_UNTIL
+    spark: SparkSession,
+    *,
+    data: str,
+    output: str,
+    trained_until: str = conversion_model.TRAINED_UNTIL,
 ) -> DataFrame:
     """Store each later session's chance of ordering, and the quality of those scores."""
     shop = Shop(spark, data)

@@ -22,6 +22,8 @@ USERS_PER_ROW = 10_000
 
 # The passes before the first restart, and what one cycle can gain before rounding errors take over.
 _FIRST_CYCLE, _CYCLE_GAIN = 48, 1e-7
+# Products of two such numbers still have their full precision.
+_TINY = 1e-140
 _KEY = ("unknown", "relay")
 
 
@@ -70,7 +72,7 @@ def _store(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, np.ndarray]:
 
 
 def _cycle(rows: DataFrame, norm: float, target: float, passes: int) -> tuple[DataFrame, bool]:
-    """Correct ``value`` until the scaled residual, whose length is ``norm``, is below ``target``."""
+    """Correct ``value`` until the scaled residual, of length ``norm``, is below ``target``."""
     rows = rows.withColumn("basis", F.array(F.col("residual") / norm)).drop("residual")
     hessenberg = np.zeros((passes + 1, passes))
     for size in range(1, passes + 1):
@@ -102,36 +104,38 @@ def solve(
 ) -> DataFrame:
     """Each ``unknown``'s ``value``: its constant plus the sum of factor times used unknown.
 
-    ``terms`` has (``unknown``, ``used``, ``factor``), with positive factors that add up to at most 1
-    per unknown. ``constants`` has (``unknown``, ``constant``) for all unknowns, none negative.
+    ``terms`` has (``unknown``, ``used``, ``factor``), with positive factors that add up to at most
+    1 per unknown. ``constants`` has (``unknown``, ``constant``) for all unknowns, none negative.
 
     Every equation ends up met within ``tolerance`` of its own size, however small that is, and an
     unknown that no constant feeds stays exactly 0. There is no limit on the passes.
     """
     rows = _rows(terms, constants, users_per_row).withColumn("value", F.col("constant"))
-    passes, is_first = _FIRST_CYCLE, True
+    size = F.greatest(F.col("constant") + F.col("magnitude"), F.abs("value"))
+    passes = _FIRST_CYCLE
     while True:
         rows = _multiply(rows, F.col("value")).withColumns(
             {
                 "residual": F.expr("constant + product - value"),
-                "scale": F.expr("nullif(greatest(constant + magnitude, abs(value)), 0)"),
+                "scale": F.when(size > 0, F.greatest(size, F.lit(_TINY**2))),
             }
         )
-        rows, (worst, least, plain_norm, scaled_norm) = _store(
+        rows, (worst, least, unreached, plain_norm, scaled_norm) = _store(
             rows.drop("magnitude"),
-            "max(abs(residual / scale))",
+            "zeroifnull(max(abs(residual / scale)))",
             "min(scale)",
+            f"count_if(value = 0 AND abs(residual) > {_TINY})",
             "sqrt(sum(residual * residual))",
             "sqrt(sum(pow(residual / scale, 2)))",
         )
         log.info("the equations are met to a relative %.1e", worst)
-        if not worst > tolerance:
+        if worst <= tolerance:
             return rows.where("relay = 0").select("unknown", "value")
 
-        # After a first cycle has found their sizes, all unknowns weigh alike in the next.
-        scale = F.lit(1.0) if is_first else F.coalesce("scale", F.lit(least))
-        norm = plain_norm if is_first else scaled_norm
+        # Once plain cycles have given all unknowns a rough size, they all weigh alike.
+        scale = F.lit(1.0) if unreached else F.coalesce("scale", F.lit(least))
+        norm = plain_norm if unreached else scaled_norm
         rows = rows.withColumn("scale", scale).withColumn("residual", F.expr("residual / scale"))
-        target = norm * _CYCLE_GAIN if is_first else max(norm * _CYCLE_GAIN, tolerance / 2)
+        target = max(norm * _CYCLE_GAIN, 0 if unreached else tolerance / 2)
         rows, finished = _cycle(rows, norm, target, passes)
-        passes, is_first = passes if finished else 2 * passes, False
+        passes = passes if finished else 2 * passes

@@ -43,7 +43,7 @@ class Scored(NamedTuple):
 
     def store(self, output: str) -> tuple[DataFrame, DataFrame]:
         """Replace ``output/scores`` and ``output/quality``, and return both."""
-        columns = schema_of(rows=LONG, positive_share=DOUBLE, mean_score=DOUBLE, area_under_roc=DOUBLE)
+        columns = schema_of(**dict.fromkeys(vars(self.quality), DOUBLE) | {"rows": LONG})
         quality = small_table(self.scores.sparkSession, [astuple(self.quality)], columns)
         scores = write_parquet(self.scores, f"{output}/scores")
         return scores, write_parquet(quality, f"{output}/quality")

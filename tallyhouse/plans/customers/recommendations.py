@@ -24,9 +24,9 @@ def _affinities(owned: DataFrame) -> DataFrame:
         .agg(F.collect_list("owned_id").alias("ids"))
         .select(CUSTOMER, "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "ids")
     )
-    left, right = baskets.toDF(CUSTOMER, "a", "b", "ids"), baskets.toDF(CUSTOMER, "b", "a", "others")
     return (
-        left.join(right, [CUSTOMER, "a", "b"])
+        baskets.toDF(CUSTOMER, "a", "b", "ids")
+        .join(baskets.toDF(CUSTOMER, "b", "a", "others"), [CUSTOMER, "a", "b"])
         .select(F.explode("ids").alias("owned_id"), "others")
         .select("owned_id", F.explode("others").alias("product_id"))
         .groupBy("owned_id", "product_id")
@@ -40,7 +40,8 @@ def recommend(transactions: DataFrame, offers: int = OFFERS) -> DataFrame:
     A product's ``score`` is the sum of its affinities with all that the customer owns. While the
     affinities are small enough to broadcast, no score is shuffled.
     """
-    owned = materialize(transactions.select(CUSTOMER, F.col("product_id").alias("owned_id")).distinct())
+    purchases = transactions.select(CUSTOMER, F.col("product_id").alias("owned_id"))
+    owned = materialize(purchases.distinct())
     by_customer = owned.repartition(shuffle_width(owned.sparkSession), CUSTOMER)
     best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), "product_id")
     return (
@@ -56,6 +57,8 @@ def recommend(transactions: DataFrame, offers: int = OFFERS) -> DataFrame:
     )
 
 
-def store_offers(raw_transactions: DataFrame, path: str, table: str, offers: int = OFFERS) -> DataFrame:
+def store_offers(
+    raw_transactions: DataFrame, path: str, table: str, offers: int = OFFERS
+) -> DataFrame:
     """Replace the catalog table of offers, keeping its files at ``path``."""
     return save_table(recommend(clean_transactions(raw_transactions), offers), table, path)

@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT *,
-        date_trunc('month', min(transaction_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+        date_trunc('month', min(transaction_date) OVER (PARTITION BY customer_id))::DATE
+            AS cohort_month
     FROM {{clean_transactions}}
 ), sizes AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM dated GROUP BY ALL

@@ -88,18 +88,22 @@ def customer_insights(
     steps = [
         lambda: rfm.score_customers(raw["customer_transactions"]),
         lambda: cleaning.clean_demographics(raw["customer_demographics"], as_of),
-        lambda: prospects.target_prospects(cleaning.clean_prospects(raw["prospects"], as_of), criteria),
+        lambda: cleaning.clean_prospects(raw["prospects"], as_of),
     ]
-    scores, people, targets = concurrently(spark, lambda step: materialize(step()), steps)
+    scores, people, newcomers = concurrently(spark, lambda step: materialize(step()), steps)
+    targets = prospects.target_prospects(newcomers, criteria)
     addresses = cleaning.clean_addresses(raw["customer_addresses"])
     customers = materialize(profiles.customer_profiles(people, addresses, scores))
+    cents = (F.col("profit") * 100).cast("long")
     results = {
         "rfm_scores": Result(scores, F.col("rfm_code").cast("long")),
-        "rfm_tier_summary": Result(rfm.rfm_tier_summary(scores), (F.col("profit") * 100).cast("long")),
+        "rfm_tier_summary": Result(rfm.rfm_tier_summary(scores), cents),
         "rfm_segment_mix": Result(rfm.rfm_segment_mix(scores), "customers"),
         "customer_profiles": Result(customers, "age_class"),
         "tier_demographics": Result(profiles.tier_demographics(customers), "customers"),
         "target_prospects": Result(prospects.in_rank_order(targets), "list_rank"),
-        "prospect_distributions": Result(prospects.prospect_distributions(targets), "prospect_count"),
+        "prospect_distributions": Result(
+            prospects.prospect_distributions(targets), "prospect_count"
+        ),
     }
     return store_results(spark, output, results)

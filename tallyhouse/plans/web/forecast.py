@@ -26,8 +26,8 @@ _SMOOTHING = np.array([1, 2, 3, 2, 1])
 
 def _tally(hours: DataFrame, slot: Column, slots: int) -> np.ndarray:
     """The sessions in each slot from 0 to ``slots - 1``."""
-    counts = np.zeros(slots)
-    for number, sessions in hours.where(slot.between(0, slots - 1)).groupBy(slot).sum("n").collect():
+    counts, inside = np.zeros(slots), hours.where(slot.between(0, slots - 1))
+    for number, sessions in inside.groupBy(slot).sum("n").collect():
         counts[number] = sessions
     return counts
 
@@ -88,7 +88,7 @@ def forecast_sessions(
 
 
 def forecast_errors(hours: DataFrame) -> DataFrame:
-    """The forecast's and the baseline's sums of squared errors, over hours and over daily totals."""
+    """The sums of squared errors of forecast and baseline, over hours and over daily totals."""
     error = F.col("predicted") - F.col("sessions")
     return (
         hours.unpivot(["hour_start", "sessions"], ["forecast", "baseline"], "method", "predicted")

@@ -24,7 +24,6 @@ from tallyhouse.plans.web.scope import (
     SESSION,
     SITE,
     THIRD_PRODUCT_LAUNCH,
-    URL,
     VIEW,
     Launch,
     Period,

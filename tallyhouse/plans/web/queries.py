@@ -315,8 +315,8 @@ def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and real sessions in each hour of the holiday season."""
-    hours, _ = forecast.store_forecast(Shop(spark, data_dir).sessions, run_folder(spark, "forecast"))
-    return hours.drop("baseline")
+    sessions, folder = Shop(spark, data_dir).sessions, run_folder(spark, "forecast")
+    return forecast.store_forecast(sessions, folder)[0].drop("baseline")
 
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def hourly_traffic(traffic: DataFrame) -> DataFrame:
 def monthly_traffic(traffic: DataFrame) -> DataFrame:
     """Traffic summed per month and segment. Of a referrer, it keeps only whether there was one."""
     referrer = F.when(F.col("http_referer").isNotNull(), "any").alias("http_referer")
-    return traffic.groupBy(*year_and_month(), "utm_source", "utm_campaign", referrer, "device_type").agg(
+    segment = ["utm_source", "utm_campaign", referrer, "device_type"]
+    return traffic.groupBy(*year_and_month(), *segment).agg(
         F.min("created_at").alias("created_at"),
         F.sum("sessions").alias("sessions"),
         F.sum("orders").alias("orders"),

@@ -16,6 +16,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it, so that iterations do not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression slows down building a plan severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job loads its own classes, so streams and cached tables can share all compiled code.

@@ -37,6 +37,10 @@ class Folder:
         """Whether the path names a single file instead."""
         return self.exists() and self._files.getFileStatus(self._root).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files at the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def contains(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._hadoop_path(self._root, name))

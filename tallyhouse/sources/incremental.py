@@ -62,7 +62,7 @@ class _LoadedTable:
     """Parquet folders split by a calendar label, and commit files that say which are current.
 
     A load writes new folders and then its commit. One that stops halfway is therefore invisible,
-    and one that is offered again is recognised. Loads must rise, and come from one writer at a time.
+    and one that is offered again is recognised. Loads must rise, from one writer at a time.
 
     A writer removes the folders and commits that it made itself, ``grace_loads`` loads after they
     were superseded. It never removes those of an earlier run.
@@ -179,7 +179,7 @@ class LayeredTable(_LoadedTable):
         return self._read(layer for period in chosen for layer in periods[period])
 
     def read_combined(self, key: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """One row per ``key``. Only the keys that a later layer changes go through ``combine``."""
+        """One row per ``key``, which must keep to its period. Only changed keys are combined."""
         periods = self._latest().periods.values()
         oldest = self._read(layers[0] for layers in periods)
         if not (later := [layer for layers in periods for layer in layers[1:]]):

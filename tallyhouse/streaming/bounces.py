@@ -33,7 +33,7 @@ def session_changes(pageviews: DataFrame) -> DataFrame:
         )
         .groupBy(SESSION)
         .agg(
-            # The id is carried along because Spark cannot cache a batch that keeps its grouping key.
+            # The id is carried along: Spark cannot cache a batch that keeps its grouping key.
             F.min_by(F.struct(SESSION, VIEW, *_KEY, "stamp"), VIEW).alias("landing"),
             F.count("*").alias("views"),
             F.min("landing_date").alias("first_date"),

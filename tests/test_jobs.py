@@ -20,7 +20,15 @@ from tallyhouse.streaming.daily_sales import DailySales
 from tallyhouse.streaming.ingest import MessageLanding
 from tallyhouse.streaming.sales import MergedSales
 from tallyhouse.streaming.sales_tables import DatabaseSalesTable, ParquetSalesTable
-from tests.support import assert_rows, assert_same_result, at, physical_plan, rows_of, run_sql, source
+from tests.support import (
+    assert_rows,
+    assert_same_result,
+    at,
+    physical_plan,
+    rows_of,
+    run_sql,
+    source,
+)
 
 PERSON = (
     "first_name,last_name,gender,past_3_years_shop_purchases,DOB,job_title,"
@@ -172,7 +180,11 @@ def test_a_database_load_reports_the_amounts_it_cannot_store(run, spark, tmp_pat
 
 @pytest.mark.parametrize(
     ("job", "report"),
-    [("conversion-scores", "quality"), ("prospect-scores", "quality"), ("traffic-forecast", "errors")],
+    [
+        ("conversion-scores", "quality"),
+        ("prospect-scores", "quality"),
+        ("traffic-forecast", "errors"),
+    ],
 )
 def test_models_store_how_well_they_did(run, spark, small_dir, tmp_path, job, report):
     run(job, data=small_dir, output=tmp_path)

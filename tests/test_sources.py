@@ -153,7 +153,7 @@ class TestUpsertTable:
             writer.upsert(load, frame(spark, self.COLUMNS, [("tue", 1)]), self.add)
         assert_rows(writer.read(), [("mon", 1), ("tue", 52)])
         assert_rows(reader, [("mon", 1), ("tue", 51)])
-        assert len(list(tmp_path.glob("load-*"))) == len(list(tmp_path.glob("_commits/[0-9]*"))) == 4
+        assert [len(list(tmp_path.glob(kind))) for kind in ("load-*", "_commits/[0-9]*")] == [4, 4]
         assert of_earlier_run <= set(tmp_path.rglob("*")) and table.has_load(7)
 
 

@@ -250,9 +250,8 @@ def test_a_replaced_landing_opens_only_its_own_month(spark, tmp_path):
     # Deliberately damaged for this test, so that opening the file would fail.
     january.write_bytes(b"unreadable")
     run((19, 2, at("2013-02-04"), "/home"))
-    assert_rows(
-        bounces.read(), [(date(2013, 1, 5), "/home", 1, 1, 1.0), (date(2013, 2, 4), "/home", 1, 0, 0.0)]
-    )
+    expected = [(date(2013, 1, 5), "/home", 1, 1, 1.0), (date(2013, 2, 4), "/home", 1, 0, 0.0)]
+    assert_rows(bounces.read(), expected)
 
 
 def test_published_transactions_read_back_unchanged(spark, awkward_dir):

@@ -103,7 +103,8 @@ def test_facts_merged_in_many_loads_equal_facts_built_whole(spark, awkward_dir,
 
 
 def test_a_small_load_opens_no_stored_sessions(spark, tmp_path):
-    table, no_orders = facts.SessionFactsTable(spark, str(tmp_path)), source(spark, "web_orders", [])
+    table = facts.SessionFactsTable(spark, str(tmp_path))
+    no_orders = source(spark, "web_orders", [])
     table.load(1, sessions(spark, *["2012-10-01"] * 20), views(spark), no_orders)
     stored = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     # Deliberately damaged for this test, so that opening the files would fail.
