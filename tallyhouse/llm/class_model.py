@@ -72,10 +72,10 @@ class ClassModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score the whole text of every row; a null or empty text is its end token alone.
 
-        Columns: ``doc_id`` (passed through, null or repeated), ``n_tokens``, ``n_known`` (those seen
-        in training), ``score`` (the text's log10 probability), its ``perplexity`` per token, and as
-        a yardstick ``unigram_score``, under add-one word frequencies. Emissions are add-one too,
-        with one place in each class for unknown words.
+        Columns: ``doc_id`` (passed through, null or repeated), ``n_tokens``, ``n_known`` (those
+        seen in training), ``score`` (the text's log10 probability), its ``perplexity`` per token,
+        and as a yardstick ``unigram_score``, under add-one word frequencies. Emissions are add-one
+        too, with one place in each class for unknown words.
         """
         single, classes = self.single_words, self.unit_classes
         emission_totals = self.class_pairs.sum(axis=1) + self.class_words + 1

@@ -16,7 +16,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
     both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
     joined = with_group_aggregates(both_ways, "node", {"least": F.min("other")}, "other")
-    return joined.where("other > node").select("other", F.least("least", "node")).toDF("high", "low")
+    greater = joined.where("other > node")
+    return greater.select(F.col("other").alias("high"), F.least("least", "node").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -34,7 +34,10 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").count() == 0:
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    # Maps have no order, so only the plain columns are compared.
+    plain = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "<" not in kind]
+    greatest = F.max_by(F.struct("*"), F.struct(*plain))
+    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
 def text_bytes(texts: DataFrame) -> int:
@@ -51,10 +54,13 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
 
 
 def map_chunks(
-    texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    texts: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to all chunks of ``texts`` where they lie."""
-    return texts.mapInArrow(lambda batches: map(function, chunks(batches)), schema)
+    return texts.mapInArrow(lambda batches: map(function, chunks(batches, size)), schema)
 
 
 def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, ranges
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import one_per_id, texts_of
-from tallyhouse.llm.shards import shard_count
 from tallyhouse.llm.shingles import fingerprint_sets, shared_tokens
 from tallyhouse.llm.signature_tree import Level, leaves, similar_pairs
 from tallyhouse.operators.joins import GROUP_SALTS, with_group_aggregates
@@ -152,8 +151,8 @@ def similarity_groups(
         )
     )
 
-    shards = shard_count(docs.sparkSession, 8 * (prints.agg(F.sum("n_shingles")).first()[0] or 0))
-    candidates = materialize(shared_tokens(texts, sets, shingle_words, threshold, shards))
+    total = prints.agg(F.sum("n_shingles")).first()[0] or 0
+    candidates = materialize(shared_tokens(texts, sets, shingle_words, threshold, total))
     links = materialize(_links(materialize(_plant(candidates, tree_sets)), threshold))
     components = connected_components(links.select("doc_id", "linked_to"))
 

@@ -71,7 +71,7 @@ def _features(texts: pa.Array) -> np.ndarray:
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = 1.0) -> np.ndarray:
-    """The weights of a squared-hinge linear SVM, by dual coordinate descent (Hsieh and others, 2008).
+    """A squared-hinge linear SVM's weights, by dual coordinate descent (Hsieh and others, 2008).
 
     Both sides weigh the same, whatever their numbers of examples.
     """
@@ -196,7 +196,8 @@ def fit_language_classifier(
     rates = small_table(spark, rates, StructType.fromDDL("lang string, rate double"))
     drawn = labelled.select("lang", "text", _draw()).join(F.broadcast(rates), "lang")
     sample = drawn.where("draw < rate").mapInArrow(
-        lambda batches: map(_featurize, _slices(batches)), "lang string, draw double, features binary"
+        lambda batches: map(_featurize, _slices(batches)),
+        "lang string, draw double, features binary",
     )
     roles = [
         (machine, code, sign)

@@ -42,7 +42,8 @@ NOTICES = (
     Template("cc0", "CC0 1.0 Universal", 0),
     Template(
         "gpl",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License",
         0,
     ),
     Template("gpl-2", "GNU General Public License, version 2", 0),

@@ -66,8 +66,8 @@ def cut_pieces(
             encoder, parts = encoder or Encoder(definition.value), list(chunks([batch]))
             encoded = encoder.encode([part["text"] for part in parts])
             for part, (ids, offsets) in zip(parts, encoded, strict=True):
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                yield _decompose(part["doc_id"], ids, offsets, max_length)
+                ended = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                yield _decompose(part["doc_id"], *ended, max_length)
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return one_per_id(texts_of(docs)).mapInArrow(cut, schema)

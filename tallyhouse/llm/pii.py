@@ -1,7 +1,7 @@
 """Finding and masking personal data, in built-in column functions alone and without a shuffle.
 
-A regular expression proposes spans, a validator confirms them, and words nearby raise or lower their
-score. Offsets count code points from 0, and ends are exclusive.
+A regular expression proposes spans, a validator confirms them, and words nearby raise or lower
+their score. Offsets count code points from 0, and ends are exclusive.
 """
 
 from codecs import BOM_UTF32_BE
@@ -154,7 +154,7 @@ def personal_spans(
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind, as ``[EMAIL]``; overlapping ones share a mask."""
+    """``text`` with each span replaced by its kind, as ``[EMAIL]``; overlaps share a mask."""
 
     def splice(spans: Column, wide: Column) -> Column:
         # In UTF-32 a slice costs its own length; in UTF-8 it would cost its offset. The

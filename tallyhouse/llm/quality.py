@@ -5,6 +5,7 @@ and every other word for its shape. Keyword lists, shouting and stutter then fal
 band of perplexities, noise rises above it, and a rare subject does neither.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
 from tallyhouse.llm import kneser_ney
-from tallyhouse.llm.arrays import offsets_of, places_in, segment_sums
+from tallyhouse.llm.arrays import factorize, offsets_of, places_in, segment_sums
+from tallyhouse.llm.copy_weights import FULL_WEIGHT, copy_weights
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.kneser_ney import BOUNDARY, LANGUAGE_SHIFT, TOKEN_BITS
 from tallyhouse.llm.lookups import SortedHashArray, score_by_broadcast, score_by_shards
-from tallyhouse.llm.shards import count_keys, shard_count
+from tallyhouse.llm.shards import add_counts, shard_count
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.workspace import materialize
@@ -26,7 +29,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # A shape is the kind of a word's first byte, that of its last byte, and a range of lengths.
-_KINDS = (bytes(range(97, 123)) + bytes(range(128, 256)), bytes(range(65, 91)), b"0123456789", b".,")
+# The kinds are small or non-ASCII letters, capitals, digits, stops and commas, and all else.
+_KINDS = ([*range(97, 123), *range(128, 256)], range(65, 91), b"0123456789", b".,")
 _KIND_OF = np.array(
     [next((k for k, kind in enumerate(_KINDS, 1) if byte in kind), 0) for byte in range(256)]
 )
@@ -61,8 +65,8 @@ class QualitySettings:
 SETTINGS = QualitySettings()
 
 
-def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, list[int]]:
-    """The texts with a ``language`` number, 0 for the pooled ones, and each number's bytes."""
+def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, list[int], int]:
+    """The texts with a ``language`` number, 0 if pooled; each number's bytes; the row count."""
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = texts_of(docs, lang.cast("string").alias("lang"))
     sizes = materialize(
@@ -70,14 +74,31 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, l
             F.count("*").alias("documents"), F.sum(F.octet_length("text") + 1).alias("bytes")
         )
     )
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    large = (F.col("documents") >= min_documents) & (F.col("bytes") >= total / 10_000)
+    size, documents = sizes.agg(total("bytes"), total("documents")).first()
+    large = (F.col("documents") >= min_documents) & (F.col("bytes") >= size / 10_000)
     named = sizes.where(F.col("lang").isNotNull() & large).toArrow().sort_by("lang")
     numbers = pa.table({"lang": named["lang"], "language": np.arange(1, len(named) + 1)})
     numbered = texts.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), "lang", "left")
     named_bytes = named["bytes"].to_pylist()
     numbered = numbered.select("doc_id", "text", F.zeroifnull("language").alias("language"))
-    return numbered, [total - sum(named_bytes), *named_bytes]
+    return numbered, [size - sum(named_bytes), *named_bytes], documents
+
+
+def _weighted_counts(
+    texts: DataFrame,
+    keys_of: Callable[[pa.RecordBatch, Words], np.ndarray],
+    weights_of: Callable[[Words], np.ndarray],
+    shards: int,
+) -> DataFrame:
+    """Each ``key``'s ``count`` in full weights, rounded up."""
+
+    def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(chunk["text"])
+        keys, places = factorize(keys_of(chunk, words))
+        return keys, np.bincount(places, weights_of(words)).astype(np.int64)
+
+    weights = add_counts(texts, count, shards)
+    return weights.withColumn("count", F.ceil(F.col("count") / FULL_WEIGHT))
 
 
 def _word_keys(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -85,11 +106,10 @@ def _word_keys(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
     return languages | (words.hashes >> 64 - LANGUAGE_SHIFT).view(np.int64)
 
 
-def _function_words(texts: DataFrame, sizes: list[int], per_bytes: int, shards: int) -> np.ndarray:
+def _function_words(counts: DataFrame, sizes: list[int], per_bytes: int) -> np.ndarray:
     """Their keys in order. A word takes two bytes or more, so a language has ``per_bytes / 2``."""
     if _FIRST_WORD + per_bytes // 2 >= 1 << TOKEN_BITS:
         raise ValueError("function_word_bytes allows more words than a token can number")
-    counts = count_keys(texts, lambda chunk: _word_keys(chunk, Words(chunk["text"])), shards)
     size = F.lit(np.array(sizes))[F.shiftright("key", LANGUAGE_SHIFT)]
     frequent = counts.where((F.col("count") * per_bytes >= size) & (F.col("count") >= 5))
     return np.sort(frequent.toArrow()["key"].to_numpy())
@@ -110,32 +130,42 @@ def _grams(chunk: pa.RecordBatch, words: Words, vocabulary: np.ndarray, order: i
 
 
 def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:
-    """Every row's ``doc_id``, ``language`` number, ``STATISTICS`` and ``perplexity``.
+    """Every row's ``doc_id``, ``language`` number, ``weight``, ``STATISTICS`` and ``perplexity``.
 
-    The models are counted over all rows, and nothing is pruned. They are broadcast if they have at
-    most ``broadcast_entries``, and otherwise looked up by shards, with the same result.
+    The models are counted over all rows, a crowd of copies sharing the weight of one. They are
+    broadcast if they have at most ``broadcast_entries``, and otherwise looked up by shards, with
+    the same result.
     """
-    texts, sizes = _number_languages(docs, settings.min_documents)
+    texts, sizes, documents = _number_languages(docs, settings.min_documents)
     shards, order = shard_count(docs.sparkSession, sum(sizes)), settings.order
-    vocabulary = _function_words(texts, sizes, settings.function_word_bytes, shards)
+    weigh = copy_weights(texts, documents, shards)
+    word_counts = _weighted_counts(
+        texts, _word_keys, lambda words: np.repeat(weigh(words), words.counts), shards
+    )
+    vocabulary = _function_words(word_counts, sizes, settings.function_word_bytes)
     alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, len(sizes))
 
-    def grams_of(chunk: pa.RecordBatch) -> np.ndarray:
-        return _grams(chunk, Words(chunk["text"]), vocabulary, order)
+    def grams_of(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
+        return _grams(chunk, words, vocabulary, order)
 
     def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
-        return kneser_ney.needed_keys(grams_of(chunk), order)
+        return kneser_ney.needed_keys(grams_of(chunk, Words(chunk["text"])), order)
 
     def score(chunk: pa.RecordBatch, model: SortedHashArray) -> pa.RecordBatch:
         words = Words(chunk["text"])
-        grams, lengths = _grams(chunk, words, vocabulary, order), words.counts + 1
+        grams, lengths = grams_of(chunk, words), words.counts + 1
         logs = kneser_ney.log_probabilities(grams, model, alphabets, order)
         perplexity = 10 ** (-segment_sums(logs, offsets_of(lengths)) / lengths)
-        passed = {name: chunk[name] for name in ("doc_id", "language")}
+        passed = {name: chunk[name] for name in ("doc_id", "language")} | {"weight": weigh(words)}
         return pa.record_batch(passed | text_statistics(words) | {"perplexity": perplexity})
 
-    table = materialize(kneser_ney.estimate(materialize(count_keys(texts, grams_of, shards)), order))
-    counts = "".join(f"{name} long, " for name in ("doc_id", "language", *STATISTICS))
+    gram_counts = _weighted_counts(
+        texts, grams_of, lambda words: np.repeat(weigh(words), words.counts + 1), shards
+    )
+    # The occurrence being scored must not vouch for itself, or unique noise would look familiar.
+    others = gram_counts.withColumn("count", F.col("count") - 1).where("count > 0")
+    table = materialize(kneser_ney.estimate(materialize(others), order))
+    counts = "".join(f"{name} long, " for name in ("doc_id", "language", "weight", *STATISTICS))
     if table.count() <= settings.broadcast_entries:
         return score_by_broadcast(texts, table, score, f"{counts}perplexity double")
     return score_by_shards(texts, table, keys_of, score, f"{counts}perplexity double")
@@ -145,9 +175,9 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = SETTINGS) -> Data
     """Judge every row of ``docs`` (``doc_id``, ``text`` and, if present, ``lang``).
 
     Columns: ``doc_id``; the ``STATISTICS``; ``base_failed``, for under ``MIN_WORDS`` words or over
-    ``MAX_REPEAT_PERCENT`` percent of them in repeats; ``kept``, if it has not and its ``perplexity``
-    is from ``lower`` to ``upper``. Bands come from all of a language's rows that have not failed,
-    and are null if none is left.
+    ``MAX_REPEAT_PERCENT`` percent of them in repeats; ``kept``, if it has not failed and its
+    ``perplexity`` is from ``lower`` to ``upper``. Bands come from all of a language's rows that
+    have not failed, and are null if none is left.
 
     A null or empty text has no words and fails. Ids pass through, null or repeated.
     """
@@ -156,7 +186,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = SETTINGS) -> Data
     scored = materialize(perplexities(docs, settings).withColumn("base_failed", failed))
 
     # Three decimals leave an exact percentile only a few thousand distinct values to hold.
-    quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.5, 0.75])
+    quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.5, 0.75], F.col("weight"))
     median, spread = quartiles[1], settings.spreads * (quartiles[2] - quartiles[0])
     reach = F.greatest(settings.narrowest * median, F.least(spread, settings.widest * median))
     bands = (

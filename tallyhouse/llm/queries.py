@@ -13,6 +13,7 @@ from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.packing import bucket_pieces, cut_pieces
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.substrings import remove_repeats
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import table_path
 from tallyhouse.sources.workspace import run_folder
 
@@ -23,11 +24,16 @@ TABLES = {
 }
 
 _HELD_OUT_FOLD = 2
+_WORTH_SPREADING = range(8 * 1024**2, 128 * 1024**2)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the ``TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One of the ``TABLES``. A lone file that may be a single row group is dealt to all cores."""
+    path = table_path(data_dir, name)
+    table, stored = spark.read.schema(TABLES[name]).parquet(path), Folder(spark, path)
+    if stored.is_file() and stored.size() in _WORTH_SPREADING:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def _held_out(folds: int) -> Column:
@@ -122,17 +128,26 @@ def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_records(index, folder).drop("url", "payload")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return bucket_pieces(cut_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens"))
-
-
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequences that the documents are cut into."""
-    return packing_manifest(read_corpus(spark, data_dir))
+    """The training sequences of the documents, each with a checksum in place of its ids."""
+    pieces, checksum = cut_pieces(read_corpus(spark, data_dir)), F.crc32("ids").alias("ids_crc32")
+    return bucket_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and perplexity, and whether it is fit to train on."""
     return judge_quality(read_corpus(spark, data_dir))
+
+
+QUERIES = (
+    personal_data,
+    license_scan,
+    jaccard_join,
+    benchmark_leaks,
+    class_model_scores,
+    substring_dedup,
+    language_id,
+    warc_archive,
+    sequence_packing,
+    quality_rules,
+)

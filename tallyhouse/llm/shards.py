@@ -4,6 +4,7 @@ A task sends all its records for one shard as a single row of packed arrays. Spa
 by shard, and there are so many shards that each fits in a task whatever the corpus's size.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,9 +16,12 @@ from tallyhouse.llm.arrays import as_blobs, mix, run_offsets, sum_by
 from tallyhouse.llm.corpus import chunks
 from tallyhouse.session import shuffle_width
 
-# The text per shard. A task needs about twenty times as much memory; larger shards pack better.
+# The data per shard, if a session fixes it. A task needs about twenty times as much memory.
 SHARD_BYTES_SETTING = "spark.tallyhouse.llm.shardBytes"
-SHARD_BYTES = 8 * 1024 * 1024
+MIN_SHARD_BYTES = 8 * 1024 * 1024
+
+# Beyond this many shards, a task takes several in turn.
+_MAX_TASKS = 2**16
 
 # How many partial counts a task holds before it sends them on.
 _HELD_COUNTS = 2_000_000
@@ -54,10 +58,19 @@ class Records:
         ]
 
 
+def shard_bytes(spark: SparkSession, size: int) -> int:
+    """How much of ``size`` bytes one shard gets.
+
+    Every shard sends a row to every other. To keep several records in each, shards grow with the
+    root of the size from a terabyte on, up to 80 MB for 100 TB.
+    """
+    fixed = spark.conf.get(SHARD_BYTES_SETTING, None)
+    return int(fixed) if fixed else max(MIN_SHARD_BYTES, 8 * math.isqrt(size))
+
+
 def shard_count(spark: SparkSession, size: int) -> int:
     """Enough shards for ``size`` bytes, and to keep the cluster busy."""
-    shard_bytes = int(spark.conf.get(SHARD_BYTES_SETTING, str(SHARD_BYTES)))
-    return max(shuffle_width(spark), -(-size // shard_bytes))
+    return max(shuffle_width(spark), -(-size // shard_bytes(spark, size)))
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -66,8 +79,8 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by ``shard``, one to a task. Hashing would give some tasks many and others none."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """Group rows by ``shard``, dealt to tasks in turn; hashing would give some tasks many."""
+    return rows.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard")
 
 
 def text_shards(texts: DataFrame, shards: int) -> GroupedData:
@@ -79,7 +92,14 @@ def text_shards(texts: DataFrame, shards: int) -> GroupedData:
 def count_keys(
     texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], shards: int
 ) -> DataFrame:
-    """Exact ``count`` of every 64-bit ``key`` that ``keys_of`` finds in the chunks of ``texts``.
+    """Exact ``count`` of every 64-bit ``key`` that ``keys_of`` finds in the chunks of ``texts``."""
+    return add_counts(texts, lambda chunk: np.unique(keys_of(chunk), return_counts=True), shards)
+
+
+def add_counts(
+    texts: DataFrame, count: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], shards: int
+) -> DataFrame:
+    """The total ``count`` of every ``key``, from the (keys, counts) of each chunk of ``texts``.
 
     Tasks add up their own keys first, so that the commonest key costs no more than a rare one.
     """
@@ -94,7 +114,7 @@ def count_keys(
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for chunk in chunks(batches):
-            held.append(np.unique(keys_of(chunk), return_counts=True))
+            held.append(count(chunk))
             if sum(len(keys) for keys, _ in held) >= _HELD_COUNTS:
                 yield send(held)
         if held:

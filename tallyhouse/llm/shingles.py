@@ -25,7 +25,7 @@ from tallyhouse.llm.arrays import (
     sum_by,
 )
 from tallyhouse.llm.corpus import map_chunks
-from tallyhouse.llm.shards import Records, by_shard, count_keys, shard_of
+from tallyhouse.llm.shards import Records, by_shard, count_keys, shard_bytes, shard_count, shard_of
 from tallyhouse.llm.words import Words
 
 # A shingle is hot if it shows up HOT_SIGHTINGS times in one document out of every HOT_STRIDE.
@@ -56,7 +56,7 @@ def _shingle_sets(chunk: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndar
 
 
 def fingerprint_sets(texts: DataFrame, size: int) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles``, and its set's 128-bit ``print_1`` and ``print_2``."""
+    """Per ``doc_id``: ``n_shingles``, and the set's fingerprint in ``print_1`` and ``print_2``."""
 
     def fingerprint(chunk: pa.RecordBatch) -> pa.RecordBatch:
         shingles, counts = _shingle_sets(chunk, size)
@@ -83,7 +83,7 @@ def _hot_shingles(texts: DataFrame, size: int, shards: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(arrays)
 
 
-def _shares(texts: DataFrame, size: int, shards: int) -> DataFrame:
+def _shares(texts: DataFrame, size: int, shards: int, chunk_bytes: int) -> DataFrame:
     """Packed by document: its tokens that others hold too, each with a part of its weight."""
     hot = _hot_shingles(texts, size, shards)
 
@@ -110,7 +110,7 @@ def _shares(texts: DataFrame, size: int, shards: int) -> DataFrame:
         ids, *rest = sum_by(np.ones(len(ids), np.int64), ids, holders, tokens)
         return _SHARES.table(shard_of(ids, shards), ids, *rest)
 
-    postings = map_chunks(texts, post, _POSTINGS.schema)
+    postings = map_chunks(texts, post, _POSTINGS.schema, chunk_bytes)
     return by_shard(postings, shards).applyInArrow(merge, _SHARES.schema)
 
 
@@ -121,7 +121,7 @@ def _min_hashes(tokens: np.ndarray, weights: np.ndarray, offsets: np.ndarray) ->
 
 
 def shared_tokens(
-    texts: DataFrame, sets: DataFrame, size: int, threshold: Fraction, shards: int
+    texts: DataFrame, sets: DataFrame, size: int, threshold: Fraction, total_shingles: int
 ) -> DataFrame:
     """The ``sets`` (doc_id, n_shingles, copies) that share enough to resemble a different one.
 
@@ -129,6 +129,8 @@ def shared_tokens(
     ``kin``. If two sets are similar, their first common token is among the first ``n_short`` of the
     smaller set, and among the first ``n_long`` of the other.
     """
+    spark, volume = texts.sparkSession, 8 * total_shingles
+    shards = shard_count(spark, volume)
     above, below = threshold.numerator, threshold.denominator
     listing = Records(doc_id=np.int64, n_shingles=np.int64, copies=np.int64)
 
@@ -167,7 +169,8 @@ def shared_tokens(
     listed = sets.select("doc_id", "n_shingles", "copies").mapInArrow(
         lambda batches: map(pack_sets, batches), listing.schema
     )
-    both = listed.groupBy("shard").cogroup(_shares(texts, size, shards).groupBy("shard"))
+    shares = _shares(texts, size, shards, shard_bytes(spark, volume) // 2)
+    both = listed.groupBy("shard").cogroup(shares.groupBy("shard"))
     return both.applyInArrow(
         assemble,
         "doc_id long, n_shingles long, copies long, tokens array<long>, weights array<int>,"

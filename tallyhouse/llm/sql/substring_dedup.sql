@@ -1,6 +1,7 @@
 WITH
 lists AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS list FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS list
+    FROM documents
 ),
 words AS (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM lists),
 passages AS (
@@ -10,7 +11,9 @@ passages AS (
     QUALIFY count(*) OVER fifty = 50
 ),
 repeats AS (SELECT * FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
-removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, true AS gone FROM repeats)
+removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, true AS gone FROM repeats
+)
 SELECT
     doc_id,
     count(word) AS n_words,

@@ -141,7 +141,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def cut(rows: pa.Table, own_repeats: pa.Table) -> pa.Table:
         _, ids, words = _open_shard(rows)
         starts, ends = merge_windows(np.sort(*_REPEATS.unpack(own_repeats)), window)
-        offsets, origins = np.searchsorted(starts, words.offsets), words.offsets[words.text_of(starts)]
+        offsets = np.searchsorted(starts, words.offsets)
+        origins = words.offsets[words.text_of(starts)]
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         return pa.table(
             {

@@ -48,8 +48,8 @@ def _archive_uri(spark: SparkSession, folder: str) -> str:
 
 
 def _with_record_types(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    named = pages.select(F.col("page_id").cast("long"), or_empty("html"), F.col("url").cast("string"))
-    records = one_per_id(named, "page_id").select(
+    columns = F.col("page_id").cast("long"), or_empty("html"), F.col("url").cast("string")
+    records = one_per_id(pages.select(*columns), "page_id").select(
         "page_id",
         "url",
         F.octet_length("html").cast("long").alias("payload_bytes"),
@@ -75,9 +75,9 @@ def write_archives(
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in a new ``folder``, and return the index.
 
     Among equal payloads of ``min_revisit_bytes`` or more, the smallest id is a response and the
-    others are revisits of it. Null html is an empty payload. A URL is percent-encoded in its record,
-    where a null or empty one reads ``about:blank``. Rows without an id are left out, and of rows
-    that share one the greatest html is stored. A folder that has an index already is refused.
+    others are revisits of it. Null html is an empty payload. A URL is percent-encoded in its
+    record, where a null or empty one reads ``about:blank``. Rows without an id are left out, and of
+    rows that share one the greatest html is stored. A folder that has an index already is refused.
 
     Every attempt of a task writes archives under new names, and Spark commits only a successful
     attempt's part of the index. So the files of a lost executor are never read.
@@ -103,8 +103,8 @@ def write_archives(
                     if archive.tell() >= archive_bytes:
                         break
 
-    index = _with_record_types(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_INDEX))
-    index.write.parquet(f"{folder}/index")
+    records = _with_record_types(pages, min_revisit_bytes)
+    records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 

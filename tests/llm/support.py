@@ -31,9 +31,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = (
-    "bands count draw grams key label language length n_words offset piece row salt score shard spans"
-).split()
+CLASHING = "bands count draw key language length offset piece row salt score shard spans".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

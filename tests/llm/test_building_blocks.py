@@ -15,7 +15,7 @@ from tallyhouse.llm import corpus, signature_tree
 from tallyhouse.llm.columns import running
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.edit_distance import closest_stretch
-from tallyhouse.llm.shards import SHARD_BYTES, count_keys, shard_count
+from tallyhouse.llm.shards import count_keys, shard_bytes, shard_count
 from tallyhouse.llm.words import Words
 from tests.llm.support import grams, words_of
 from tests.support import assert_rows, frame, physical_plan
@@ -104,7 +104,7 @@ def test_keys_are_counted_exactly(spark):
 
 
 def test_shards_grow_with_the_corpus(spark):
-    assert shard_count(spark, 10**14) * SHARD_BYTES >= 10**14
+    assert shard_bytes(spark, 10**14) == 80 * 10**6 == 10**14 // shard_count(spark, 10**14)
 
 
 def test_running_totals_cross_their_blocks(spark):

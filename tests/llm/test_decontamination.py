@@ -28,10 +28,11 @@ def test_leaks_equal_those_of_the_full_distance_table(spark, percent, block_byte
     writer = Writer(5)
     items = [writer.words(length) for length in (3, 5, 9, 14, 20, 33, 70)] + [["again"] * 10]
     texts = [
-        " ".join(writer.words(n % 7) + writer.edited(item, n * len(item) // 40) + writer.words(n % 3))
+        writer.words(n % 7) + writer.edited(item, n * len(item) // 40) + writer.words(n % 3)
         for item in items
         for n in range(20)
-    ] + ODD_TEXTS
+    ]
+    texts = [*map(" ".join, texts), *ODD_TEXTS]
     expected = [
         (doc_id, item_id, distance)
         for doc_id, text in enumerate(texts)

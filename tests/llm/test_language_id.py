@@ -29,8 +29,9 @@ def test_three_close_languages_and_an_unlisted_one(spark):
     assert classifier.families == [["es", "it", "pt"], ["ru"], ["x-own"]]
 
     late_start = (-1, f"{writers['ru'].prose(100)} {writers['it'].prose(2000)}", "it")
-    predicted = classifier.predict(documents(spark, [*rows[:50], late_start], LABELLED).drop("lang"))
-    expected = [(n, code) for n, _, code in [*rows[:50], late_start]]
+    unseen = [*rows[:50], late_start]
+    predicted = classifier.predict(documents(spark, unseen, LABELLED).drop("lang"))
+    expected = [(n, code) for n, _, code in unseen]
     assert_rows(predicted.select("doc_id", "lang_pred"), expected)
 
 

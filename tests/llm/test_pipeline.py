@@ -3,9 +3,10 @@
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm.queries import TABLES, packing_manifest
+from tallyhouse.llm.packing import bucket_pieces, cut_pieces
+from tallyhouse.llm.queries import TABLES
 from tests.llm.support import ODD_TEXTS, Writer, documents, write_corpus
-from tests.support import assert_rows, assert_same_result
+from tests.support import assert_rows, rows_of
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -24,7 +25,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, documents=texts.items(), benchmark=[(1, item)])
 
     expected = documents(spark, (clean | {106: f"{private} [EMAIL]"}).items())
-    assert_same_result(corpus_pipeline.run(spark, data_dir), packing_manifest(expected))
+    packed = corpus_pipeline.run(spark, data_dir).drop("ids_crc32")
+    assert_rows(packed, rows_of(bucket_pieces(cut_pieces(expected))))
 
 
 @pytest.mark.parametrize(
@@ -39,10 +41,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_stages_keep_their_columns_on_odd_rows(spark, tmp_path, name, kept):
     rows = [(n, text, None, None, None) for n, text in [*enumerate(ODD_TEXTS), (None, "no id")]]
     docs = documents(spark, rows * 2, TABLES["documents"])
+    docs = docs.selectExpr("*", "map(1, 2) AS `un.ordered`", "struct(1 AS doc_id) AS texts")
     data_dir = write_corpus(spark, tmp_path, benchmark=[(None, "again " * 9), (1, None)])
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
     assert result.dtypes == docs.dtypes
-    assert_rows(result.select("doc_id", "text", "score"), [(n, ODD_TEXTS[n], "extra") for n in kept])
+    expected = [(n, ODD_TEXTS[n], "extra") for n in kept]
+    assert_rows(result.select("doc_id", "text", "score"), expected)
 
 
 def test_masking_updates_the_length(spark):

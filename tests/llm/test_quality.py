@@ -113,6 +113,14 @@ def test_each_language_has_its_own_band_with_two_edges(spark):
     assert_same_result(judge_quality(docs, replace(SETTINGS, broadcast_entries=0)), judged)
 
 
+def test_a_crowd_of_copies_is_not_learned_by_heart(spark):
+    writer = Writer(8)
+    exact, near = writer.prose(8), writer.prose(25).split()
+    kinds = (lambda: exact, lambda: " ".join(writer.edited(near, 1)), lambda: writer.prose(15))
+    judged = judge_quality(documents(spark, [(n, kinds[n % 3]()) for n in range(1500)]))
+    assert judged.where("NOT kept").collect() == []
+
+
 def test_odd_rows_fail_without_a_language(spark):
     judged = judge_quality(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
     expected = [(None, True, False, None)] * (2 * len(ODD_TEXTS))

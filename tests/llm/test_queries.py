@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tests.llm.support import ODD_TEXTS, sample_rows, sql_result, write_corpus
 from tests.support import assert_same_result
 
@@ -20,20 +21,11 @@ def test_query_equals_its_sql(spark, tmp_path, small_dir, name):
     assert_same_result(found, expected)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.personal_data,
-        queries.license_scan,
-        queries.jaccard_join,
-        queries.benchmark_leaks,
-        queries.class_model_scores,
-        queries.substring_dedup,
-        queries.language_id,
-        queries.warc_archive,
-        queries.sequence_packing,
-        queries.quality_rules,
-    ],
-)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(spark, tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["license_scan", "--data", small_dir, "--output", str(tmp_path / "scan")], spark)
+    assert spark.read.parquet(str(tmp_path / "scan")).count() == len(sample_rows(small_dir))

@@ -27,7 +27,8 @@ def test_removed_words_equal_brute_force_at_every_alignment(spark, window):
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS]
     rows = list(zip(writer.random.sample(range(-(2**61), 2**61), len(texts)), texts, strict=True))
 
-    found, expected = by_id(remove_repeats(documents(spark, rows), window)), kept_words(rows, window)
+    found = by_id(remove_repeats(documents(spark, rows), window))
+    expected = kept_words(rows, window)
     assert found.keys() == expected.keys()
     for doc_id, text in rows:
         row = found[doc_id]
