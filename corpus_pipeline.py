@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import join_findings, one_per_id
 from tallyhouse.llm.decontamination import find_leaks
 from tallyhouse.llm.jaccard import similarity_groups
+from tallyhouse.llm.packing import bucket_pieces, cut_pieces
 from tallyhouse.llm.pii import mask_personal_data
 from tallyhouse.llm.quality import judge_quality
-from tallyhouse.llm.queries import packing_manifest, read_corpus
+from tallyhouse.llm.queries import read_corpus
 from tallyhouse.sources.workspace import run_folder
 
 
@@ -49,8 +50,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence. A null or empty text is its end token alone."""
-    return packing_manifest(docs)
+    """A row per training sequence, with its ``ids``. A null or empty text is its end id alone."""
+    return bucket_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
