@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,13 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of, ranges
 
-# If spacing changes none of this text's tokens, the tokenizer reads word by word.
-_PROBE = " It's  a\tNew York\ntest , of the .\r\n 1 2 é \x0b- -\x0c "
+# The ids of several texts end to end, and the offset of each text's.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# A tokenizer that gives this text the same ids whole and word by word is taken to do so always.
+_PROBE = " It's  a\tNew York\ntest, (of) THE .\r\n 1 2 Été!? \x0b- -\x0c end' "
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 _TEXTS_AT_ONCE = 2000
 
 
@@ -22,10 +28,19 @@ def read_tokenizer(name: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name).read_text(encoding="utf-8")
 
 
+def _join(encoded: Encoded, places: np.ndarray, groups: np.ndarray | slice) -> Encoded:
+    """The ids of the texts at ``places``, joined into one text from each of ``groups`` on."""
+    ids, offsets = encoded
+    starts = offsets[places]
+    lengths = offsets[places + 1] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)[groups]
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode``, without added special tokens, truncation or padding.
 
-    Where the tokenizer drops white space, each distinct word of a chunk is encoded only once.
+    Where the tokenizer ignores case and spacing and cuts off punctuation, each distinct word is
+    encoded only once. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -34,33 +49,38 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = np.array_equal(self._each([_PROBE])[0], self._each(_PROBE.split())[0])
-
-    def _each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
-
-    def _all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [
-            self._each(texts.slice(at, _TEXTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist())
-            for at in range(0, len(texts) + 1, _TEXTS_AT_ONCE)
-        ]
-        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
-        return ids, offsets_of(lengths)
-
-    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each chunk of texts, all its ids end to end, and the offset of each text's."""
-        if not self.by_word:
-            yield from map(self._all, chunks)
-            return
+        added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        probe = pa.array([_PROBE, added, added.upper()])
+        self.by_word = np.array_equal(self._whole(probe)[0], next(self._word_by_word([probe]))[0])
+
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[Encoded]:
+        """The ids of each chunk of texts."""
+        return self._word_by_word(chunks) if self.by_word else map(self._whole, chunks)
+
+    def _whole(self, texts: pa.Array) -> Encoded:
+        ids, lengths = [], []
+        for at in range(0, len(texts) + 1, _TEXTS_AT_ONCE):
+            some = texts.slice(at, _TEXTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
+            lengths.append(np.fromiter(map(len, lists), np.int64))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _by_stem(self, words: pa.Array) -> Encoded:
+        """Encode 'Word,' as 'word' and ',', which many other words share."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, punctuation)), words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pc.dictionary_encode(pa.concat_arrays([stems, tails]))
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        return _join(self._whole(parts.dictionary), in_turn, slice(None, None, 2))
+
+    def _word_by_word(self, chunks: Sequence[pa.Array]) -> Iterator[Encoded]:
         split = [pc.ascii_split_whitespace(texts) for texts in chunks]
         words = pc.dictionary_encode(pa.chunked_array([part.flatten() for part in split]))
-        word_offsets = [part.offsets.to_numpy() for part in split]
+        text_offsets = [part.offsets.to_numpy() for part in split]
         del split
-        ids, offsets = self._all(words.chunks[0].dictionary)
-        for coded, firsts in zip(words.chunks, word_offsets, strict=True):
-            places = coded.indices.to_numpy()
-            starts = offsets[places]
-            lengths = offsets[places + 1] - starts
-            yield ids[ranges(starts, lengths)], offsets_of(lengths)[firsts]
+        vocabulary = self._by_stem(words.chunks[0].dictionary)
+        for coded, offsets in zip(words.chunks, text_offsets, strict=True):
+            yield _join(vocabulary, coded.indices.to_numpy(), offsets)

@@ -13,7 +13,8 @@ from tallyhouse.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, write_corpus
 from tests.support import assert_rows, rows_of
 
-FRAGMENTS = [*"aAsSlLtéÉΣİ中1 \n\t\x0b\x1c\xa0̸́.,!'<=|~", "<|endoftext|>", "'ll", "ing"]
+FRAGMENTS = [*"aAsSlLtéÉΣİ中1 \n\t\x0b\x1c\xa0\u0301\u0338.,!'<=|~", "<|endoftext|>", "'ll", "ing"]
+FRAGMENTS += ["<|ENDOFTEXT|>", "ß", "ÿ", "×", " Word"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
