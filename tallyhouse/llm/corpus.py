@@ -22,8 +22,12 @@ def or_empty(name: str) -> Column:
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """Every row's ``doc_id``, its ``text`` with null as empty, and any other columns asked for."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text"), *others)
+    """Every row's ``doc_id``, its ``text``, and any other columns asked for.
+
+    A null text reads as empty, and bytes that are not UTF-8 as the replacement character.
+    """
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text, *others)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

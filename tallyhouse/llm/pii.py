@@ -21,6 +21,14 @@ CUE_BONUS, DOUBT_PENALTY = 0.35, 0.2
 # Words that announce a harmless number.
 DOUBTS = ("version", "release", "order", "invoice", "isbn", "serial", "tracking", "commit")
 
+# The countries whose IBANs end in a full group of four, and so could run on into the next word.
+IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+}
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
@@ -73,10 +81,15 @@ PHONE = Recognizer(
     ("phone", "telephone", "tel", "mobile", "call", "fax"),
     checksums.is_phone_number,
 )
+_FULL_GROUPS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+_ANY_IBAN = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
 IBAN = Recognizer(
     "iban",
     "[A-Z][0-9]{2}",
-    r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+    rf"\b(?:{_FULL_GROUPS}|{_ANY_IBAN})\b",
     0.75,
     ("iban", "account", "bank", "transfer"),
     checksums.is_iban,

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE",
-    "É é İ ß Σ \U0001f600\U0001f600 中文 no break é \x1c \x85",
-    "﻿nul\x00byte nul nul\x00",
+    "É é İ ß Σ \U0001f600\U0001f600 中文 no\xa0break e\u0301 \x1c \x85",
+    "\ufeffnul\x00byte nul nul\x00",
     "x" * 20_000,
     "again " * 3_000,
 ]

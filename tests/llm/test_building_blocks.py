@@ -103,6 +103,12 @@ def test_keys_are_counted_exactly(spark):
     assert_rows(count_keys(frame(spark, "text string", texts), lengths, 300), expected.items())
 
 
+def test_broken_encodings_are_mended_on_the_way_in(spark):
+    # Deliberately damaged text, made up for this test.
+    docs = frame(spark, "doc_id int, text binary", [(1, b"caf\xe9 noir")])
+    assert_rows(corpus.texts_of(docs), [(1, "caf\N{REPLACEMENT CHARACTER} noir")])
+
+
 def test_shards_grow_with_the_corpus(spark):
     assert shard_bytes(spark, 10**14) == 80 * 10**6 == 10**14 // shard_count(spark, 10**14)
 

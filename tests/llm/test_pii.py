@@ -57,9 +57,10 @@ def test_spans_equal_those_of_the_plain_patterns(spark, tmp_path, small_dir):
 
 def test_masks_replace_confirmed_spans_and_nothing_else(spark):
     cases = {
-        "\U0001f600 ann@mail.example﻿ é 10.0.0.1.": "\U0001f600 [EMAIL]﻿ é [IP].",
-        "﻿4111-1111-1111-1111, 4111-1111-1111-1112": "﻿[CARD], 4111-1111-1111-1112",
+        "\U0001f600 ann@mail.example\ufeff é 10.0.0.1.": "\U0001f600 [EMAIL]\ufeff é [IP].",
+        "\ufeff4111-1111-1111-1111, 4111-1111-1111-1112": "\ufeff[CARD], 4111-1111-1111-1112",
         "to GB82 WEST 1234 5698 7654 32 or GB82WEST12345698765432": "to [IBAN] or [IBAN]",
+        "BE68 5390 0754 7034 BIC": "[IBAN] BIC",
         "to GB83WEST12345698765432": "to GB83WEST12345698765432",
         "SSN 123-45-6789, SSN 666-45-6789": "SSN [SSN], SSN 666-45-6789",
         "part 123-45-6789 and 555-010-0199": "part 123-45-6789 and 555-010-0199",
