@@ -14,7 +14,7 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import small_table
 
 # A superseded copy outlives this many further loads, so that readers can finish with it.
-GRACE_LOADS = 30
+GRACE_LOADS = 6
 
 _PERIOD = "period"
 

@@ -14,7 +14,8 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.plans.web.scope import SESSION, URL, VIEW
 from tallyhouse.sources.incremental import LayeredTable, UpsertTable
 from tallyhouse.sources.schemas import DATE, LONG, TEXT, schema_of
-from tallyhouse.streaming.runner import batch_stamp, fan_out, start_stream, totals_sink
+from tallyhouse.sources.workspace import materialize
+from tallyhouse.streaming.runner import batch_stamp, start_stream, totals_sink
 
 _KEY = {"landing_date": DATE, "landing_page": TEXT}
 _COUNTS = {"sessions": LONG, "bounced_sessions": LONG}
@@ -33,8 +34,7 @@ def session_changes(pageviews: DataFrame) -> DataFrame:
         )
         .groupBy(SESSION)
         .agg(
-            # The id is carried along: Spark cannot cache a batch that keeps its grouping key.
-            F.min_by(F.struct(SESSION, VIEW, *_KEY, "stamp"), VIEW).alias("landing"),
+            F.min_by(F.struct(VIEW, *_KEY, "stamp"), VIEW).alias("landing"),
             F.count("*").alias("views"),
             F.min("landing_date").alias("first_date"),
             F.max("landing_date").alias("last_date"),
@@ -49,7 +49,8 @@ def session_changes(pageviews: DataFrame) -> DataFrame:
     distances = F.abs(F.col("stamp_sum") - F.col("views").cast("decimal(19,0)") * now)
     had_one_view = (least != greatest) & now.isin(least, greatest) & (distances == greatest - least)
     return sessions.select(
-        *(F.col("landing")[name].alias(name) for name in (SESSION, VIEW, *_KEY)),
+        SESSION,
+        *(F.col("landing")[name].alias(name) for name in (VIEW, *_KEY)),
         "first_date",
         "last_date",
         (least == greatest).alias("is_new"),
@@ -87,7 +88,7 @@ class LandingBounces:
         """Keep the counts current from a stream of views."""
         changes = session_changes(pageviews)
         return start_stream(
-            changes, fan_out(self._apply), self._checkpoint, mode="update", continuous=continuous
+            changes, self._apply, self._checkpoint, mode="update", continuous=continuous
         )
 
     def read(self) -> DataFrame:
@@ -95,7 +96,8 @@ class LandingBounces:
         counts = self._counts.read().where(F.col("sessions") > 0)
         return counts.withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(batch)
         counted = _entries(changes, 1, F.col("is_bounce"))
         taken_back = _entries(self._as_counted_before(changes), -1, F.col("was_bounce"))
         differences = (
