@@ -19,6 +19,7 @@ from tallyhouse.llm.corpus import one_per_id, texts_of
 from tallyhouse.llm.shingles import fingerprint_sets, shared_tokens
 from tallyhouse.llm.signature_tree import Level, leaves, similar_pairs
 from tallyhouse.operators.joins import GROUP_SALTS, with_group_aggregates
+from tallyhouse.operators.rows import stack
 from tallyhouse.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -76,6 +77,18 @@ def _join_trees(left: _Members, right: _Members, threshold: Fraction) -> np.ndar
     return np.stack([ids, links, ids[roots]])[:, links > 0]
 
 
+def _find_twins(candidates: DataFrame) -> DataFrame:
+    """Give sets that differ only in unshared shingles a ``leader``, and count their ``crowd``.
+
+    Such twins, like a template filled with a serial number, overlap alike with every other set. So
+    only the leader needs a place in a tree. Twins link with each other if they have a short prefix.
+    """
+    profile = F.struct("n_shingles", "cell", F.xxhash64("tokens"))
+    twins = {"leader": F.min("doc_id"), "crowd": F.sum("copies")}
+    profiled = candidates.withColumn("profile", profile)
+    return with_group_aggregates(profiled, "profile", twins, "doc_id").drop("profile")
+
+
 def _plant(candidates: DataFrame, tree_sets: int) -> DataFrame:
     """Give each set a ``tree``: that of its cell, or one of several if the cell is crowded."""
     load = F.sum(F.greatest(F.col("n_shingles") / SET_SHINGLES, F.lit(1)))
@@ -100,21 +113,38 @@ def _tree_pairs(planted: DataFrame, threshold: Fraction) -> DataFrame:
 def _links(planted: DataFrame, threshold: Fraction) -> DataFrame:
     """For each pair of trees and each set linked in it: doc_id, n_links, linked_to."""
 
-    def join_row(row: pa.RecordBatch) -> np.ndarray:
-        left = _Members(row["left"][0].values)
-        right = left if row["a"].equals(row["b"]) else _Members(row["right"][0].values)
-        return _join_trees(left, right, threshold)
+    def join_pair(pair: pa.ListScalar) -> np.ndarray:
+        sides = [_Members(tree.values) for tree in pair]
+        return _join_trees(sides[0], sides[-1], threshold)
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            found = np.hstack([join_row(batch.slice(row, 1)) for row in range(len(batch))])
+            found = np.hstack([join_pair(pair) for pair in batch["trees"]])
             yield pa.record_batch(list(found), ["doc_id", "n_links", "linked_to"])
 
     member = F.struct("kin", "n_shingles", "doc_id", "copies", "tokens", "weights")
-    trees = planted.groupBy("tree").agg(F.sort_array(F.collect_list(member)))
-    pairs = _tree_pairs(planted, threshold)
-    loaded = pairs.join(trees.toDF("a", "left"), "a").join(trees.toDF("b", "right"), "b")
-    return loaded.mapInArrow(traverse, "doc_id long, n_links long, linked_to long")
+    trees = planted.groupBy("tree").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    wanted = _tree_pairs(planted, threshold).withColumn(
+        "tree", F.explode(F.array_distinct(F.array("a", "b")))
+    )
+    return (
+        wanted.join(trees, "tree")
+        .groupBy("a", "b")
+        .agg(F.collect_list("members").alias("trees"))
+        .mapInArrow(traverse, "doc_id long, n_links long, linked_to long")
+    )
+
+
+def _with_findings(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Each twin with its leader's ``component``, and the leader's links to ``others``."""
+    components = connected_components(links.select("doc_id", "linked_to"))
+    rows = [
+        twins.select("leader", "doc_id", "crowd", "n_short"),
+        links.select(F.col("doc_id").alias("leader"), "n_links"),
+        components.toDF("leader", "least"),
+    ]
+    findings = {"others": F.sum("n_links"), "component": F.min("least")}
+    return with_group_aggregates(stack(rows), "leader", findings, "doc_id").dropna(subset="doc_id")
 
 
 def similarity_groups(
@@ -153,18 +183,18 @@ def similarity_groups(
 
     total = prints.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = materialize(shared_tokens(texts, sets, shingle_words, threshold, total))
-    links = materialize(_links(materialize(_plant(candidates, tree_sets)), threshold))
-    components = connected_components(links.select("doc_id", "linked_to"))
-
+    twins = materialize(_find_twins(candidates))
+    leaders = twins.where("doc_id = leader").withColumn("copies", F.col("crowd"))
+    links = materialize(_links(materialize(_plant(leaders, tree_sets)), threshold))
+
+    twins_link = F.col("n_short") > 0
+    follows_leader = twins_link | F.col("others").isNotNull()
+    component = F.when(follows_leader, F.coalesce("component", "leader")).otherwise(F.col("doc_id"))
+    alike = F.when(twins_link, F.col("crowd")).otherwise(F.col("copies"))
     per_set = (
-        sets.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("others")), "doc_id", "left")
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .select(
-            *identity,
-            F.explode("salts").alias("salt"),
-            F.coalesce("component", "doc_id").alias("component"),
-            (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links"),
-        )
+        sets.join(_with_findings(twins, links), "doc_id", "left")
+        .withColumns({"component": component, "n_links": alike - 1 + F.zeroifnull("others")})
+        .select(*identity, F.explode("salts").alias("salt"), "component", "n_links")
     )
     return prints.join(per_set, [*identity, "salt"], "left").select(
         "doc_id",

@@ -30,6 +30,10 @@ def crowded_corpus() -> list[tuple]:
         texts += [writer.edited(original, n % (2 + length // 30)) for n in range(30)]
     for n in range(40):
         texts += [boilerplate + writer.words(n // 3), drifting := writer.edited(drifting, 2)]
+    # Twins that do not link with each other: once with their template, and once without.
+    for bare in (1, 0):
+        template = writer.words(44)
+        texts += [template + writer.words(7) for _ in range(5)] * 2 + [template] * bare
     # Eight shingles of ten are just enough, and seven are not.
     counted = [f"w{n}" for n in range(14)]
     texts += [counted, counted[:12], counted[3:], ["a", "b"], ["b", "a"], ["A", "\n", "B"]]
