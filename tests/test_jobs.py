@@ -335,6 +335,6 @@ def test_a_load_completes_what_the_stream_left_open(run, spark, small_dir, tmp_p
 def test_published_messages_can_be_streamed(run, spark, small_dir, tmp_path):
     run("publish", data=small_dir, topic=tmp_path / "topic")
     run("ingest-messages", topic=tmp_path / "topic", output=tmp_path / "landing")
-    landed = MessageLanding(spark, str(tmp_path / "landing")).transactions.read().groupBy().count()
+    landed = MessageLanding(spark, str(tmp_path / "landing")).transactions().groupBy().count()
     keyed = run_sql("SELECT count(transaction_id) FROM customer_transactions", small_dir)
     assert_rows(landed, rows_of(keyed))
