@@ -30,13 +30,15 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text, *others)
 
 
-def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Leave out rows without an id, and keep the greatest of the rows that share one.
+def ids_repeat(rows: DataFrame, key: str = "doc_id") -> bool:
+    """Whether two rows share an id, or both lack one. Only the ids are shuffled to find out."""
+    return rows.groupBy(key).count().where("count > 1").count() > 0
 
-    Only the ids are shuffled to find out whether any repeats; usually none does.
-    """
+
+def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Leave out rows without an id, and keep the greatest of the rows that share one."""
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").count() == 0:
+    if not ids_repeat(rows, key):
         return rows
     # Maps have no order, so only the plain columns are compared.
     plain = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "<" not in kind]

@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import distinct
-from tallyhouse.llm.corpus import chunks, text_bytes
+from tallyhouse.llm.corpus import chunks, ids_repeat, text_bytes
 from tallyhouse.llm.shards import Records, by_shard, shard_count, shard_of, text_shards
+from tallyhouse.sources.workspace import materialize
 
 _ENTRIES = Records(key=np.int64, value=np.float64)
 _REQUESTS = Records(key=np.int64, sender=np.int32)
@@ -74,7 +76,12 @@ def score_by_shards(
         entries = SortedHashArray(*_ENTRIES.unpack(answers))
         return pa.Table.from_batches(score(chunk, entries) for chunk in chunks(rows.to_batches()))
 
-    grouped = text_shards(texts, shards)
+    if ids_repeat(texts):
+        # Even identical rows can be spread, by numbers that a checkpoint has fixed.
+        numbered = materialize(texts.withColumn("serial", F.monotonically_increasing_id()))
+        grouped = text_shards(numbered, shards, "serial")
+    else:
+        grouped = text_shards(texts, shards)
     stored = table.mapInArrow(lambda batches: map(pack_entries, batches), _ENTRIES.schema)
     requests = by_shard(grouped.applyInArrow(ask, _REQUESTS.schema), shards)
     answers = requests.cogroup(by_shard(stored, shards)).applyInArrow(answer, _ENTRIES.schema)

@@ -83,9 +83,9 @@ def by_shard(rows: DataFrame, shards: int) -> GroupedData:
     return rows.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard")
 
 
-def text_shards(texts: DataFrame, shards: int) -> GroupedData:
-    """Texts in groups of even size. Every use of them in one query reads the same shuffle."""
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
+def text_shards(texts: DataFrame, shards: int, key: str = "doc_id") -> GroupedData:
+    """Texts in even groups by a unique ``key``. All their uses in a query read the same shuffle."""
+    shard = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
     return by_shard(texts.withColumn("shard", shard), shards)
 
 
