@@ -15,6 +15,8 @@ from tallyhouse.sources.workspace import materialize
 CHUNK_BYTES = 2 * 1024 * 1024
 BROADCAST_BYTES = 16 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(name: str) -> Column:
     """A text column in which null reads as the empty text."""
@@ -24,8 +26,12 @@ def or_empty(name: str) -> Column:
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     """Every row's ``doc_id``, its ``text``, and any other columns asked for.
 
-    A null text reads as empty, and bytes that are not UTF-8 as the replacement character.
+    A null text reads as empty, and bytes that are not UTF-8 as the replacement character. Unless
+    the session sets another size, texts reach Python in batches of 8 MB: the default of 64 MB takes
+    several times that outside the heap, per task.
     """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "8m")
     text = F.make_valid_utf8(or_empty("text")).alias("text")
     return docs.select(F.col("doc_id").cast("long"), text, *others)
 

@@ -22,8 +22,7 @@ TOKENIZER = "word_bpe_49k.json"
 MAX_LENGTH = 2048
 END_ID = 1
 
-# The text whose distinct words are encoded together, and the pieces that are numbered together.
-_VOCABULARY_BYTES = 32 * 1024 * 1024
+# How many pieces are numbered together, and the most bits of a hash that choose their slice.
 _SLICE_PIECES, _MAX_SLICE_BITS = 2**20, 16
 
 
@@ -62,12 +61,11 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in chunks(batches, _VOCABULARY_BYTES):
-            encoder, parts = encoder or Encoder(definition.value), list(chunks([batch]))
-            encoded = encoder.encode([part["text"] for part in parts])
-            for part, (ids, offsets) in zip(parts, encoded, strict=True):
-                ended = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                yield _decompose(part["doc_id"], *ended, max_length)
+        for chunk in chunks(batches):
+            encoder = encoder or Encoder(definition.value)
+            ids, offsets = encoder.encode(chunk["text"])
+            ended = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield _decompose(chunk["doc_id"], *ended, max_length)
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return one_per_id(texts_of(docs)).mapInArrow(cut, schema)

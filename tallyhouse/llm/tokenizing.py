@@ -1,8 +1,8 @@
 """Token ids for chunks of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -21,6 +21,8 @@ _PROBE = " It's  a\tNew York\ntest, (of) THE .\r\n 1 2 Été!? \x0b- -\x0c end'
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
 _PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 _TEXTS_AT_ONCE = 2000
+# About 70 MB. A fuller memory starts afresh, which costs time and changes no id.
+_REMEMBERED_PARTS = 400_000
 
 
 def read_tokenizer(name: str) -> str:
@@ -28,6 +30,11 @@ def read_tokenizer(name: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name).read_text(encoding="utf-8")
 
 
+def _unpack(packed: Sequence[bytes]) -> Encoded:
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+    return np.frombuffer(b"".join(packed), np.uint32).astype("<u4"), offsets_of(sizes // 4)
+
+
 def _join(encoded: Encoded, places: np.ndarray, groups: np.ndarray | slice) -> Encoded:
     """The ids of the texts at ``places``, joined into one text from each of ``groups`` on."""
     ids, offsets = encoded
@@ -49,23 +56,30 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known: dict[str, bytes] = {}
         added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
-        probe = pa.array([_PROBE, added, added.upper()])
-        self.by_word = np.array_equal(self._whole(probe)[0], next(self._word_by_word([probe]))[0])
-
-    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[Encoded]:
-        """The ids of each chunk of texts."""
-        return self._word_by_word(chunks) if self.by_word else map(self._whole, chunks)
-
-    def _whole(self, texts: pa.Array) -> Encoded:
-        ids, lengths = [], []
-        for at in range(0, len(texts) + 1, _TEXTS_AT_ONCE):
-            some = texts.slice(at, _TEXTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            lengths.append(np.fromiter(map(len, lists), np.int64))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        probe = [_PROBE, added, added.upper()]
+        by_word = self._word_by_word(pa.array(probe))[0]
+        self.by_word = by_word.tobytes() == b"".join(self._whole(probe))
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of a chunk of texts."""
+        if self.by_word:
+            return self._word_by_word(texts)
+        return _unpack(list(self._whole(texts.to_pylist())))
+
+    def _whole(self, texts: Sequence[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[at : at + _TEXTS_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield array("I", encoding.ids).tobytes()
+
+    def _remembered(self, parts: Sequence[str]) -> Encoded:
+        if len(self._known) > _REMEMBERED_PARTS:
+            self._known.clear()
+        new = [part for part in parts if part not in self._known]
+        self._known.update(zip(new, self._whole(new), strict=True))
+        return _unpack([self._known[part] for part in parts])
 
     def _by_stem(self, words: pa.Array) -> Encoded:
         """Encode 'Word,' as 'word' and ',', which many other words share."""
@@ -73,14 +87,12 @@ class Encoder:
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, punctuation)), words)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
         parts = pc.dictionary_encode(pa.concat_arrays([stems, tails]))
+        encoded = self._remembered(parts.dictionary.to_numpy(zero_copy_only=False))
         in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-        return _join(self._whole(parts.dictionary), in_turn, slice(None, None, 2))
-
-    def _word_by_word(self, chunks: Sequence[pa.Array]) -> Iterator[Encoded]:
-        split = [pc.ascii_split_whitespace(texts) for texts in chunks]
-        words = pc.dictionary_encode(pa.chunked_array([part.flatten() for part in split]))
-        text_offsets = [part.offsets.to_numpy() for part in split]
-        del split
-        vocabulary = self._by_stem(words.chunks[0].dictionary)
-        for coded, offsets in zip(words.chunks, text_offsets, strict=True):
-            yield _join(vocabulary, coded.indices.to_numpy(), offsets)
+        return _join(encoded, in_turn, slice(None, None, 2))
+
+    def _word_by_word(self, texts: pa.Array) -> Encoded:
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.dictionary_encode(split.flatten())
+        vocabulary = self._by_stem(words.dictionary)
+        return _join(vocabulary, words.indices.to_numpy(), split.offsets.to_numpy())

@@ -30,8 +30,7 @@ def encoders(request):
 def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    chunks = [pa.array(["first chunk"]), pa.array(["sliced off", *texts]).slice(1)]
-    _, (ids, offsets) = encoder.encode(chunks)
+    ids, offsets = encoder.encode(pa.array(["sliced off", *texts]).slice(1))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
