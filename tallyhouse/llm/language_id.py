@@ -209,7 +209,8 @@ def fit_language_classifier(
     dealt = _first_drawn(sample.join(F.broadcast(roles), "lang"), ["machine", "sign"], examples)
 
     weights = np.zeros((len(contests), _WIDTH))
-    trained = dealt.groupBy("machine").applyInArrow(_train, "machine int, weights binary")
+    machines = dealt.repartitionById(max(len(contests), 1), "machine").groupBy("machine")
+    trained = machines.applyInArrow(_train, "machine int, weights binary")
     for machine, packed in trained.collect():
         weights[machine] = np.frombuffer(packed, np.float32)
     return LanguageClassifier(list(members.values()), weights)
