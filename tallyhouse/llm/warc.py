@@ -22,7 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.corpus import join_findings, one_per_id, or_empty
 from tallyhouse.llm.warc_records import decode_record, encode_record
 from tallyhouse.operators.joins import with_group_aggregates
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1024**3
@@ -59,7 +61,8 @@ def _with_record_types(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     digests = records.where(F.col("payload_bytes") >= min_revisit_bytes).select(
         "page_id", F.unhex("payload_digest").alias("digest")
     )
-    firsts = with_group_aggregates(digests, "digest", {"refers_to": F.min("page_id")}, "page_id")
+    first = {"refers_to": F.min("page_id")}
+    firsts = with_group_aggregates(materialize(digests), "digest", first, "page_id")
     revisits = firsts.where("refers_to < page_id").drop("digest")
     kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     return join_findings(records, revisits, "page_id", "left").withColumn("record_type", kind)
@@ -158,9 +161,11 @@ def read_records(selection: DataFrame, folder: str, gap_bytes: int = GAP_BYTES)
             with files.open_input_file(f"{path}/{name}") as archive:
                 yield from (_fetch(archive, group) for group in coalesce_ranges(own, gap_bytes))
 
+    # The width is fixed because adaptive execution would size the tasks by the small index rows.
+    stripe = F.floor(F.col("offset") / STRIPE_BYTES)
     return (
         selection.select("archive", "offset", "length", "payload_digest")
-        .repartition("archive", F.floor(F.col("offset") / STRIPE_BYTES))
+        .repartition(shuffle_width(selection.sparkSession), "archive", stripe)
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
