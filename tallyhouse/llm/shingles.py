@@ -125,9 +125,11 @@ def shared_tokens(
 ) -> DataFrame:
     """The ``sets`` (doc_id, n_shingles, copies) that share enough to resemble a different one.
 
-    Each gets its ``tokens``, rarest first, with their ``weights``, and two min-hashes, ``cell`` and
-    ``kin``. If two sets are similar, their first common token is among the first ``n_short`` of the
-    smaller set, and among the first ``n_long`` of the other.
+    Each gets its ``tokens``, rarest first, with their ``weights``. If two sets are similar, their
+    first common token is among the first ``n_short`` of the smaller set, and among the first
+    ``n_long`` of the other. ``cell`` and ``kin`` are two min-hashes of a set's core: its commonest
+    tokens, just enough for a link. So an edit that a few copies share does not part them from the
+    rest of their crowd.
     """
     spark, volume = texts.sparkSession, 8 * total_shingles
     shards = shard_count(spark, volume)
@@ -152,6 +154,8 @@ def shared_tokens(
         # The overlap that is still possible if a token is the first in common.
         ahead = np.repeat(passed[offsets[1:]], np.diff(offsets)) - passed[:-1]
         needed, chosen = above * sizes[rows], rows[offsets[:-1]]
+        core = below * (ahead - weights) < needed
+        core_offsets = run_offsets(rows[core])
         return pa.table(
             {
                 "doc_id": ids[chosen],
@@ -161,8 +165,8 @@ def shared_tokens(
                 "weights": as_lists(weights.astype(np.int32), offsets),
                 "n_short": segment_sums((above + below) * ahead >= 2 * needed, offsets),
                 "n_long": segment_sums(below * ahead >= needed, offsets),
-                "cell": _min_hashes(tokens, weights, offsets),
-                "kin": _min_hashes(mix(tokens), weights, offsets),
+                "cell": _min_hashes(tokens[core], weights[core], core_offsets),
+                "kin": _min_hashes(mix(tokens[core]), weights[core], core_offsets),
             }
         )
 
