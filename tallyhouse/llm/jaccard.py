@@ -1,23 +1,18 @@
 """An exact Jaccard join of documents on word shingles, through a forest of signature trees.
 
-One tree over a whole corpus would prune nothing, since its upper bitmaps are all ones. So sets that
-look alike are planted together in trees of bounded size, each set in exactly one. Spark pairs the
-trees whose roots have a rare token and a size in common, and a task traverses each pair.
+Copies, and texts that differ only in what no other has, are folded into one set. The ``forest``
+links the sets, and their connected components are handed back to the documents.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, ranges
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import one_per_id, texts_of
+from tallyhouse.llm.forest import TREE_SETS, all_links, spanning_links
 from tallyhouse.llm.shingles import fingerprint_sets, shared_tokens
-from tallyhouse.llm.signature_tree import Level, leaves, similar_pairs
 from tallyhouse.operators.joins import GROUP_SALTS, with_group_aggregates
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.workspace import materialize
@@ -25,57 +20,6 @@ from tallyhouse.sources.workspace import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# A tree takes about TREE_SETS sets, fewer where they have more than SET_SHINGLES shingles.
-TREE_SETS, SET_SHINGLES = 1024, 512
-
-
-class _Members:
-    """The sets of one tree."""
-
-    def __init__(self, members: pa.StructArray) -> None:
-        self.ids, self.sizes, self.copies = (
-            members.field(name).to_numpy() for name in ("doc_id", "n_shingles", "copies")
-        )
-        tokens = members.field("tokens")
-        self.tokens = tokens.flatten().to_numpy()
-        self.weights = members.field("weights").flatten().to_numpy()
-        self.owners = np.repeat(np.arange(len(members)), np.diff(tokens.offsets.to_numpy()))
-
-    def leaves(self, common: np.ndarray, first_bits: np.ndarray) -> Level:
-        """Bitmaps in which each of the ``common`` tokens has one bit per shingle."""
-        places = np.searchsorted(common[:-1], self.tokens)
-        weights = np.where(common[places] == self.tokens, self.weights, 0)
-        bits = ranges(first_bits[places], weights)
-        return leaves(np.repeat(self.owners, weights), bits, self.sizes, first_bits[-1])
-
-
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give the nodes of each link (a, b) one root."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]
-
-
-def _join_trees(left: _Members, right: _Members, threshold: Fraction) -> np.ndarray:
-    """(doc_id, links, doc_id it is connected to) for each linked set: a forest, not all pairs."""
-    common, places, _ = np.intersect1d(left.tokens, right.tokens, return_indices=True)
-    first_bits = offsets_of(left.weights[places])
-    left_leaves = left.leaves(common, first_bits)
-    if left is right:
-        right_leaves, ids, shift = left_leaves, left.ids, 0
-    else:
-        right_leaves = right.leaves(common, first_bits)
-        ids, shift = np.concatenate([left.ids, right.ids]), len(left.ids)
-
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for a, b in similar_pairs(left_leaves, right_leaves, threshold):
-        np.add.at(links, a, right.copies[b])
-        np.add.at(links, b + shift, left.copies[a])
-        _unite(roots, a, b + shift)
-    return np.stack([ids, links, ids[roots]])[:, links > 0]
-
 
 def _find_twins(candidates: DataFrame) -> DataFrame:
     """Give sets that differ only in unshared shingles a ``leader``, and count their ``crowd``.
@@ -89,52 +33,6 @@ def _find_twins(candidates: DataFrame) -> DataFrame:
     return with_group_aggregates(profiled, "profile", twins, "doc_id").drop("profile")
 
 
-def _plant(candidates: DataFrame, tree_sets: int) -> DataFrame:
-    """Give each set a ``tree``: that of its cell, or one of several if the cell is crowded."""
-    load = F.sum(F.greatest(F.col("n_shingles") / SET_SHINGLES, F.lit(1)))
-    cells = with_group_aggregates(candidates, "cell", {"trees": F.ceil(load / tree_sets)}, "doc_id")
-    return cells.withColumn("tree", F.xxhash64("cell", F.pmod(F.xxhash64("doc_id"), "trees")))
-
-
-def _tree_pairs(planted: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of trees, a tree with itself included, that may hold two similar sets."""
-
-    def roots(prefix: str) -> DataFrame:
-        token = F.explode(F.slice("tokens", 1, F.col(prefix).cast("int"))).alias("token")
-        return planted.select("tree", "n_shingles", token).groupBy("token", "tree")
-
-    small = roots("n_short").agg(F.max("n_shingles")).toDF("token", "a", "largest")
-    large = roots("n_long").agg(F.min("n_shingles")).toDF("token", "b", "smallest")
-    fits = threshold.denominator * F.col("largest") >= threshold.numerator * F.col("smallest")
-    pairs = small.join(large, "token").where(fits)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _links(planted: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of trees and each set linked in it: doc_id, n_links, linked_to."""
-
-    def join_pair(pair: pa.ListScalar) -> np.ndarray:
-        sides = [_Members(tree.values) for tree in pair]
-        return _join_trees(sides[0], sides[-1], threshold)
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = np.hstack([join_pair(pair) for pair in batch["trees"]])
-            yield pa.record_batch(list(found), ["doc_id", "n_links", "linked_to"])
-
-    member = F.struct("kin", "n_shingles", "doc_id", "copies", "tokens", "weights")
-    trees = planted.groupBy("tree").agg(F.sort_array(F.collect_list(member)).alias("members"))
-    wanted = _tree_pairs(planted, threshold).withColumn(
-        "tree", F.explode(F.array_distinct(F.array("a", "b")))
-    )
-    return (
-        wanted.join(trees, "tree")
-        .groupBy("a", "b")
-        .agg(F.collect_list("members").alias("trees"))
-        .mapInArrow(traverse, "doc_id long, n_links long, linked_to long")
-    )
-
-
 def _with_findings(twins: DataFrame, links: DataFrame) -> DataFrame:
     """Each twin with its leader's ``component``, and the leader's links to ``others``."""
     components = connected_components(links.select("doc_id", "linked_to"))
@@ -152,11 +50,14 @@ def similarity_groups(
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
     tree_sets: int = TREE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard index of ``similarity`` or more.
 
     Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links,
-    its own included) and ``n_links`` (the documents it is linked with, copies included).
+    its own included) and ``n_links`` (the documents it is linked with, copies included). Without
+    ``count_links`` that last column is left out, which spares comparing a crowd of near copies pair
+    by pair; the components are the same.
 
     Words lie between ASCII white space, with A to Z in lower case, and shingles are compared by
     64-bit hashes. A text shorter than a shingle is one shingle; a null or blank one has none and
@@ -185,7 +86,7 @@ def similarity_groups(
     candidates = materialize(shared_tokens(texts, sets, shingle_words, threshold, total))
     twins = materialize(_find_twins(candidates))
     leaders = twins.where("doc_id = leader").withColumn("copies", F.col("crowd"))
-    links = materialize(_links(materialize(_plant(leaders, tree_sets)), threshold))
+    links = (all_links if count_links else spanning_links)(leaders, threshold, tree_sets)
 
     twins_link = F.col("n_short") > 0
     follows_leader = twins_link | F.col("others").isNotNull()
@@ -196,9 +97,10 @@ def similarity_groups(
         .withColumns({"component": component, "n_links": alike - 1 + F.zeroifnull("others")})
         .select(*identity, F.explode("salts").alias("salt"), "component", "n_links")
     )
-    return prints.join(per_set, [*identity, "salt"], "left").select(
+    groups = prints.join(per_set, [*identity, "salt"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")

@@ -2,6 +2,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyhouse.llm import forest
 from tallyhouse.llm.jaccard import similarity_groups
 from tests.llm.support import ODD_TEXTS, Writer, ascii_lower, documents, grams, words_of
 from tests.support import assert_rows
@@ -48,6 +49,49 @@ def test_links_and_components_equal_brute_force(spark, size, percent, tree_sets)
     assert_rows(found, brute_force(rows, size, percent))
 
 
+def near_copies(writer: Writer, original: list[str], count: int, edits: int = 1) -> list[str]:
+    return [" ".join(writer.edited(original, edits)) for _ in range(count)]
+
+
+@pytest.fixture
+def traversals(monkeypatch) -> list[tuple[int, int]]:
+    """The numbers of trees and of their pairs in each traversal that the test causes."""
+    seen, traverse = [], forest._traverse
+
+    def counted(planted, pairs, threshold):
+        seen.append((planted.select("tree").distinct().count(), pairs.count()))
+        return traverse(planted, pairs, threshold)
+
+    monkeypatch.setattr(forest, "_traverse", counted)
+    return seen
+
+
+def test_components_without_counts_equal_brute_force(spark, traversals):
+    # Two crowds that only one text connects, a third apart from both, and a ragged fringe.
+    writer = Writer(5)
+    words = writer.words(190)
+    first, bridge, second, third = (words[start : start + 124] for start in (0, 11, 22, 44))
+    texts = [text for crowd in (first, second, third) for text in near_copies(writer, crowd, 70)]
+    texts += [" ".join(bridge), *near_copies(writer, first, 40, edits=4)]
+    rows = [*crowded_corpus(), *enumerate(texts)]
+
+    expected = [row[:3] for row in brute_force(rows, 5, 80)]
+    assert {component for doc_id, _, component in expected if 0 <= doc_id < 210} == {0, 140}
+    assert_rows(similarity_groups(documents(spark, rows), tree_sets=5, count_links=False), expected)
+    assert len(traversals) == 2
+
+
+def test_a_crowd_of_near_copies_takes_a_few_traversals_per_tree(spark, traversals):
+    writer, copies, tree_sets = Writer(6), 2400, 16
+    docs = documents(spark, enumerate(near_copies(writer, writer.words(200), copies, edits=2)))
+    found = similarity_groups(docs, tree_sets=tree_sets, count_links=False)
+    assert_rows(found.groupBy("component_id").count(), [(0, copies)])
+
+    full_trees = copies // tree_sets
+    assert traversals[-1][0] < 1.2 * full_trees
+    assert sum(pairs for _, pairs in traversals) < 8 * full_trees
+
+
 def test_groups_of_a_third_of_the_rows_each(spark):
     writer = Writer(4)
     exact, near, header = (" ".join(writer.words(count)) for count in (30, 60, 12))
