@@ -3,8 +3,13 @@
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of tables. All but the last
 return the columns they were given. They leave out rows without a ``doc_id``, and keep the greatest
 of the rows that share one. An empty table passes through empty.
+
+Run it as ``spark-submit corpus_pipeline.py --data FOLDER --output PATH``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from tallyhouse.llm.packing import bucket_pieces, cut_pieces
 from tallyhouse.llm.pii import mask_personal_data
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.queries import read_corpus
+from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import run_folder
 
 
@@ -31,7 +37,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact or near copies. Texts without words all stay."""
     docs = one_per_id(docs)
-    return _without(docs, similarity_groups(docs).where("component_id <> doc_id"))
+    groups = similarity_groups(docs, count_links=False)
+    return _without(docs, groups.where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +70,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents, storing each result in the shared folder."""
-    docs, folder = read_corpus(spark, sf_dir), run_folder(spark, "corpus")
+def store_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Apply the ``STAGES`` to the documents, each into a new ``folder/NAME``, and return those."""
+    docs, stored = read_corpus(spark, sf_dir), {}
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        docs = stored[name] = spark.read.parquet(f"{folder}/{name}")
+    return stored
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents' training sequences, with all stages stored in the shared folder."""
+    return store_stages(spark, sf_dir, run_folder(spark, "corpus"))["packing"]
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Store all stages, in ``spark`` or in a new session, and print the rows that each left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of NAME.parquet tables")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("tallyhouse corpus pipeline")
+    for name, result in store_stages(spark, options.data, options.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
