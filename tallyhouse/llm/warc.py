@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.corpus import join_findings, one_per_id, or_empty
 from tallyhouse.llm.warc_records import decode_record, encode_record
-from tallyhouse.operators.joins import with_group_aggregates
+from tallyhouse.operators.joins import GROUP_SALTS, with_group_aggregates
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.workspace import materialize
@@ -169,3 +169,22 @@ def read_records(selection: DataFrame, folder: str, gap_bytes: int = GAP_BYTES)
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
+
+
+def read_full_records(selection: DataFrame, folder: str, gap_bytes: int = GAP_BYTES) -> DataFrame:
+    """``read_records``, but a revisit gets the payload of its response, selected or not.
+
+    A response is fetched once for all its revisits, which are salted since it may have very many.
+    """
+    salt = F.pmod(F.hash("page_id"), F.lit(GROUP_SALTS)).alias("salt")
+    revisits = selection.where("refers_to IS NOT NULL")
+    wanted = revisits.select("refers_to", salt).distinct()
+    originals = read_index(selection.sparkSession, folder).join(
+        wanted.select(F.col("refers_to").alias("page_id")), "page_id", "semi"
+    )
+    # Spark would size the payloads by their small index rows, and broadcast them.
+    payloads = read_records(originals, folder, gap_bytes).hint("merge")
+    copies = payloads.selectExpr("page_id AS refers_to", "payload").join(wanted, "refers_to")
+    bare = read_records(revisits, folder, gap_bytes).drop("payload").select("*", salt)
+    filled = bare.join(copies.hint("merge"), ["refers_to", "salt"]).drop("salt")
+    return read_records(selection.where("refers_to IS NULL"), folder, gap_bytes).unionByName(filled)

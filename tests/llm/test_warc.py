@@ -7,7 +7,13 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.warc import STRIPE_BYTES, coalesce_ranges, read_records, write_archives
+from tallyhouse.llm.warc import (
+    STRIPE_BYTES,
+    coalesce_ranges,
+    read_full_records,
+    read_records,
+    write_archives,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents
 from tests.support import assert_rows
 
@@ -37,6 +43,16 @@ def test_pages_read_back_exactly(spark, tmp_path):
     assert [found[n]["url"] for n in (1000, 999)] == ["http://a.example/%C3%A9?q=1", "about:blank"]
 
 
+def test_revisits_get_the_payload_of_a_response_that_was_not_selected(spark, tmp_path):
+    payloads = [*ODD_TEXTS, *["<p>hot</p>" * 20] * 300, *ODD_TEXTS]
+    pages = documents(spark, [(n, None, html) for n, html in enumerate(payloads)], PAGES)
+    index = write_archives(pages, str(tmp_path))
+    found = read_full_records(index.where("page_id >= 20"), str(tmp_path))
+    expected = {n: (html or "").encode() for n, html in enumerate(payloads) if n >= 20}
+    assert {n: row["payload"] for n, row in by_id(found, "page_id").items()} == expected
+    assert read_full_records(index.where("page_id < 0"), str(tmp_path)).collect() == []
+
+
 def test_archives_are_plain_warc_and_only_chosen_ranges_are_read(spark, tmp_path):
     pages = documents(spark, [(n, URLS[0], f"<p>{n % 4}</p>" * 20) for n in range(5)], PAGES)
     index = write_archives(pages.coalesce(1), str(tmp_path), datetime(2020, 1, 2, tzinfo=UTC))
