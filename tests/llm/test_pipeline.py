@@ -1,6 +1,7 @@
 """The corpus pipeline. The address and the junk here are made up for the test."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tallyhouse.llm.packing import bucket_pieces, cut_pieces
@@ -55,5 +56,16 @@ def test_masking_updates_the_length(spark):
     assert_rows(masked.select("text", "n_chars"), [("é [EMAIL]", 9)])
 
 
+def test_the_command_reports_each_stage_and_replaces_nothing(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:4])
+    item = "one two three four five six"
+    data_dir = write_corpus(spark, tmp_path, documents=[(1, item), (2, "")], benchmark=[(1, item)])
+    arguments = ["--data", data_dir, "--output", f"{tmp_path}/stages"]
+    corpus_pipeline.main(arguments, spark)
+    assert capsys.readouterr().out == "decontamination: 1 rows\npii: 1 rows\n"
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.main(arguments, spark)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
