@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +56,21 @@ class PropensityModel:
     features: Sequence[str]
     base_rate: float
     fitted: PipelineModel | None = None
+    coefficients: int = COEFFICIENTS
 
     def score(self, rows: DataFrame, alias: str) -> DataFrame:
         """Add each row's estimated chance. Null and unseen attributes are allowed."""
         if self.fitted is None:
             return rows.withColumn(alias, F.lit(self.base_rate))
-        predicted = self.fitted.transform(rows.withColumn("_levels", _levels(self.features)))
+        hashed = rows.withColumn("_slots", _slots(self.features, self.coefficients))
+        predicted = self.fitted.transform(hashed)
         return predicted.select(*rows.columns, vector_to_array("_chances")[1].alias(alias))
 
 
-def _levels(features: Sequence[str]) -> Column:
-    """A row's attributes as ``name=value`` texts. A missing value gives the bare name."""
-    return F.array([F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features])
+def _slots(features: Sequence[str], coefficients: int) -> Column:
+    """The number, as text, that each of a row's attributes is hashed to. Null is a value too."""
+    hashes = (F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in features)
+    return F.array([F.pmod(hashed, coefficients).cast("string") for hashed in hashes])
 
 
 def fit_propensity(
@@ -77,19 +80,21 @@ def fit_propensity(
 
     Examples with equal attributes are folded into one weighted row. The fit is the same as on all
     rows, but each iteration reads only the distinct combinations. Every value of every attribute,
-    however rare, is hashed to one of the ``coefficients``.
+    however rare, is hashed to one of the ``coefficients``. Those that no example uses would stay 0,
+    and are left out of the vectors that each iteration sends to and fro.
     """
     cells = materialize(
         examples.groupBy(*features)
         .agg(F.count("*").alias("rows"), F.count_if(label).alias("positives"))
-        .select(_levels(features).alias("_levels"), "rows", "positives")
+        .select(_slots(features, coefficients).alias("_slots"), "rows", "positives")
     )
-    rows, positives = cells.agg(total("rows"), total("positives")).first()
+    slots_seen = [F.collect_set(F.col("_slots")[place]) for place in range(len(features))]
+    rows, positives, *used = cells.agg(total("rows"), total("positives"), *slots_seen).first()
     base_rate = (positives + 1) / (rows + 2)
     if positives in (0, rows):
         return PropensityModel(features, base_rate)
 
-    encoder = HashingTF(numFeatures=coefficients, inputCol="_levels", outputCol="_vector")
+    encoder = CountVectorizerModel.from_vocabulary(sorted(set().union(*used)), "_slots", "_vector")
     regression = LogisticRegression(
         featuresCol="_vector",
         labelCol="outcome",
@@ -103,13 +108,13 @@ def fit_propensity(
         tol=1e-4,
     )
     outcomes = cells.selectExpr(
-        "_levels", "stack(2, 1, positives, 0, rows - positives) AS (outcome, weight)"
+        "_slots", "stack(2, 1, positives, 0, rows - positives) AS (outcome, weight)"
     )
     fitted = regression.fit(encoder.transform(outcomes.where("weight > 0")))
     # The training summary holds the session, which cannot be sent to tasks once it has observed
     # any metric. The model scores without it.
     fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
-    return PropensityModel(features, base_rate, PipelineModel([encoder, fitted]))
+    return PropensityModel(features, base_rate, PipelineModel([encoder, fitted]), coefficients)
 
 
 def holdout_quality(scored: DataFrame, label: str, score: str) -> Quality:
