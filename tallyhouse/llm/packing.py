@@ -22,6 +22,9 @@ TOKENIZER = "word_bpe_49k.json"
 MAX_LENGTH = 2048
 END_ID = 1
 
+# Smaller than other operators' chunks, since the tokenizer shares the task's memory.
+_CHUNK_BYTES = 1024 * 1024
+
 # How many pieces are numbered together, and the most bits of a hash that choose their slice.
 _SLICE_PIECES, _MAX_SLICE_BITS = 2**20, 16
 
@@ -61,11 +64,14 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield _decompose(chunk["doc_id"], *ended, max_length)
+        # The worker outlives the task, and would keep the freed pages while it idles.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return one_per_id(texts_of(docs)).mapInArrow(cut, schema)

@@ -21,8 +21,8 @@ _PROBE = " It's  a\tNew York\ntest, (of) THE .\r\n 1 2 Été!? \x0b- -\x0c end'
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
 _PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 _TEXTS_AT_ONCE = 2000
-# About 70 MB. A fuller memory starts afresh, which costs time and changes no id.
-_REMEMBERED_PARTS = 400_000
+# About 400,000 words. A fuller memory starts afresh, which costs time and changes no id.
+_REMEMBERED_BYTES = 6 * 1024 * 1024
 
 
 def read_tokenizer(name: str) -> str:
@@ -50,13 +50,14 @@ class Encoder:
     encoded only once. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._remembered_bytes = remembered_bytes
+        self._forget()
         added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         probe = [_PROBE, added, added.upper()]
         by_word = self._word_by_word(pa.array(probe))[0]
@@ -74,12 +75,28 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
 
-    def _remembered(self, parts: Sequence[str]) -> Encoded:
-        if len(self._known) > _REMEMBERED_PARTS:
-            self._known.clear()
-        new = [part for part in parts if part not in self._known]
-        self._known.update(zip(new, self._whole(new), strict=True))
-        return _unpack([self._known[part] for part in parts])
+    def _forget(self) -> None:
+        # Flat arrays take a fraction of the memory that a dict of Python strings would.
+        self._known, self._known_ids = pa.array([], pa.string()), _unpack([])
+
+    def _learn(self, parts: pa.Array) -> None:
+        ids, offsets = self._known_ids
+        new_ids, new_offsets = _unpack(list(self._whole(parts.to_pylist())))
+        self._known = pa.concat_arrays([self._known, parts])
+        self._known_ids = np.append(ids, new_ids), np.append(offsets, len(ids) + new_offsets[1:])
+
+    def _remember(self, parts: pa.Array) -> np.ndarray:
+        """The place of each of these distinct parts among the known, which the new ones join."""
+        if self._known.nbytes > self._remembered_bytes:
+            self._forget()
+        # The hash table is built of the chunk's parts, which are the fewer.
+        asked = pc.index_in(self._known, parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(parts.take(new))
+        return places
 
     def _by_stem(self, words: pa.Array) -> Encoded:
         """Encode 'Word,' as 'word' and ',', which many other words share."""
@@ -87,9 +104,9 @@ class Encoder:
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, punctuation)), words)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
         parts = pc.dictionary_encode(pa.concat_arrays([stems, tails]))
-        encoded = self._remembered(parts.dictionary.to_numpy(zero_copy_only=False))
+        places = self._remember(parts.dictionary.cast(pa.string()))
         in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-        return _join(encoded, in_turn, slice(None, None, 2))
+        return _join(self._known_ids, places[in_turn], slice(None, None, 2))
 
     def _word_by_word(self, texts: pa.Array) -> Encoded:
         split = pc.ascii_split_whitespace(texts)

@@ -34,6 +34,16 @@ def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 60, 10**6])
+def test_forgetting_words_changes_no_id(remembered_bytes):
+    definition = read_tokenizer(TOKENIZER)
+    encoder, tokenizer = Encoder(definition, remembered_bytes), Tokenizer.from_str(definition)
+    assert encoder.by_word
+    for text in ["One, two three.", "three four ONE", "", "x" * 500, "four two", "four two"]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_every_id_lies_in_one_unpadded_sequence(spark, tmp_path, small_dir):
     texts = [*ODD_TEXTS, "a " * 2047, "a " * 2048, *(row[1] for row in sample_rows(small_dir))]
     data_dir = write_corpus(spark, tmp_path, documents=enumerate(texts))
