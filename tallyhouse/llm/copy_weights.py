@@ -4,39 +4,44 @@ A model that counted each copy in full would learn their text by heart, and then
 predictable. Copies, and most near copies, have the same least shingle hash.
 """
 
-from collections.abc import Callable
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, segment_sums
-from tallyhouse.llm.lookups import SortedHashArray
+from tallyhouse.llm.lookups import SortedHashArray, score_by_size
 from tallyhouse.llm.shards import count_keys
 from tallyhouse.llm.words import Words
+from tallyhouse.sources.workspace import materialize
 
-# Weights are integers, so that their sums do not depend on the order of adding.
-FULL_WEIGHT = 2**16
-
-# A crowd holds at least one of this many documents, so there are no more crowds than that.
-_MAX_CROWDS = 100_000
+# Weights are whole numbers, so that their sums do not depend on the order of adding.
+_LEAST_FULL_WEIGHT = 2**16
 _SHINGLE_WORDS = 5
 
 
-def _signatures(words: Words) -> np.ndarray:
+def _signatures(chunk: pa.RecordBatch) -> np.ndarray:
+    words = Words(chunk["text"])
     signatures = segment_sums(words.hashes, words.offsets)
     counts, shingles = words.window_counts(_SHINGLE_WORDS), words.windows(_SHINGLE_WORDS)[1]
     signatures[counts > 0] = np.minimum.reduceat(shingles, offsets_of(counts)[:-1][counts > 0])
     return signatures.view(np.int64)
 
 
-def copy_weights(texts: DataFrame, documents: int, shards: int) -> Callable[[Words], np.ndarray]:
-    """A function that gives each text ``FULL_WEIGHT``, or its share of that in its crowd."""
-    counts = count_keys(texts, lambda chunk: _signatures(Words(chunk["text"])), shards)
-    crowds = counts.where(F.col("count") >= max(2, documents / _MAX_CROWDS)).toArrow()
-    sizes = SortedHashArray(crowds["key"].to_numpy(), crowds["count"].to_numpy())
+def weigh_copies(texts: DataFrame, shards: int, broadcast_entries: int) -> tuple[DataFrame, int]:
+    """The texts with their ``weight``, and the full weight that a text without copies has.
+
+    Every crowd of two or more shares one full weight, however many and however large they are.
+    """
+    counts = count_keys(texts, _signatures, shards)
+    crowds = materialize(counts.where("count > 1").toDF("key", "value"))
+    full_weight = max(_LEAST_FULL_WEIGHT, crowds.agg(F.max("value")).first()[0] or 0)
 
-    def weigh(words: Words) -> np.ndarray:
-        return FULL_WEIGHT // sizes[_signatures(words)].clip(1, FULL_WEIGHT).astype(np.int64)
+    def weigh(chunk: pa.RecordBatch, sizes: SortedHashArray) -> pa.RecordBatch:
+        weights = full_weight // sizes[_signatures(chunk)].clip(1).astype(np.int64)
+        return chunk.select(names).append_column("weight", pa.array(weights))
 
-    return weigh
+    names, columns = texts.columns, "".join(f"{name} {kind}, " for name, kind in texts.dtypes)
+    schema = f"{columns}weight long"
+    weighted = score_by_size(texts, crowds, _signatures, weigh, schema, broadcast_entries)
+    return materialize(weighted), full_weight

@@ -86,3 +86,17 @@ def score_by_shards(
     requests = by_shard(grouped.applyInArrow(ask, _REQUESTS.schema), shards)
     answers = requests.cogroup(by_shard(stored, shards)).applyInArrow(answer, _ENTRIES.schema)
     return grouped.cogroup(by_shard(answers, shards)).applyInArrow(score_shard, schema)
+
+
+def score_by_size(
+    texts: DataFrame,
+    table: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], np.ndarray],
+    score: Scorer,
+    schema: str,
+    broadcast_entries: int,
+) -> DataFrame:
+    """Broadcast a stored table of up to ``broadcast_entries``, else use shards; both agree."""
+    if table.count() <= broadcast_entries:
+        return score_by_broadcast(texts, table, score, schema)
+    return score_by_shards(texts, table, keys_of, score, schema)

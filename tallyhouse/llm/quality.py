@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.llm import kneser_ney
 from tallyhouse.llm.arrays import factorize, offsets_of, places_in, segment_sums
-from tallyhouse.llm.copy_weights import FULL_WEIGHT, copy_weights
+from tallyhouse.llm.copy_weights import weigh_copies
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.kneser_ney import BOUNDARY, LANGUAGE_SHIFT, TOKEN_BITS
-from tallyhouse.llm.lookups import SortedHashArray, score_by_broadcast, score_by_shards
+from tallyhouse.llm.lookups import SortedHashArray, score_by_size
 from tallyhouse.llm.shards import add_counts, shard_count
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
@@ -65,8 +65,8 @@ class QualitySettings:
 SETTINGS = QualitySettings()
 
 
-def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, list[int], int]:
-    """The texts with a ``language`` number, 0 if pooled; each number's bytes; the row count."""
+def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, list[int]]:
+    """The texts with a ``language`` number, 0 if pooled, and each number's bytes."""
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = texts_of(docs, lang.cast("string").alias("lang"))
     sizes = materialize(
@@ -74,31 +74,36 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, l
             F.count("*").alias("documents"), F.sum(F.octet_length("text") + 1).alias("bytes")
         )
     )
-    size, documents = sizes.agg(total("bytes"), total("documents")).first()
+    size = sizes.agg(total("bytes")).first()[0]
     large = (F.col("documents") >= min_documents) & (F.col("bytes") >= size / 10_000)
     named = sizes.where(F.col("lang").isNotNull() & large).toArrow().sort_by("lang")
     numbers = pa.table({"lang": named["lang"], "language": np.arange(1, len(named) + 1)})
     numbered = texts.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), "lang", "left")
     named_bytes = named["bytes"].to_pylist()
     numbered = numbered.select("doc_id", "text", F.zeroifnull("language").alias("language"))
-    return numbered, [size - sum(named_bytes), *named_bytes], documents
+    return numbered, [size - sum(named_bytes), *named_bytes]
 
 
 def _weighted_counts(
     texts: DataFrame,
     keys_of: Callable[[pa.RecordBatch, Words], np.ndarray],
-    weights_of: Callable[[Words], np.ndarray],
+    extra_keys: int,
+    full_weight: int,
     shards: int,
 ) -> DataFrame:
-    """Each ``key``'s ``count`` in full weights, rounded up."""
+    """Each ``key``'s ``count`` in full weights, rounded up.
+
+    A text has a key for each word, and ``extra_keys`` more.
+    """
 
     def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words(chunk["text"])
         keys, places = factorize(keys_of(chunk, words))
-        return keys, np.bincount(places, weights_of(words)).astype(np.int64)
+        weights = np.repeat(chunk["weight"].to_numpy(), words.counts + extra_keys)
+        return keys, np.bincount(places, weights)
 
-    weights = add_counts(texts, count, shards)
-    return weights.withColumn("count", F.ceil(F.col("count") / FULL_WEIGHT))
+    weights = add_counts(texts, count, shards, "double")
+    return weights.withColumn("count", F.ceil(F.col("count") / full_weight))
 
 
 def _word_keys(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -136,12 +141,10 @@ def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataF
     broadcast if they have at most ``broadcast_entries``, and otherwise looked up by shards, with
     the same result.
     """
-    texts, sizes, documents = _number_languages(docs, settings.min_documents)
+    texts, sizes = _number_languages(docs, settings.min_documents)
     shards, order = shard_count(docs.sparkSession, sum(sizes)), settings.order
-    weigh = copy_weights(texts, documents, shards)
-    word_counts = _weighted_counts(
-        texts, _word_keys, lambda words: np.repeat(weigh(words), words.counts), shards
-    )
+    texts, full_weight = weigh_copies(texts, shards, settings.broadcast_entries)
+    word_counts = _weighted_counts(texts, _word_keys, 0, full_weight, shards)
     vocabulary = _function_words(word_counts, sizes, settings.function_word_bytes)
     alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, len(sizes))
 
@@ -156,19 +159,16 @@ def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataF
         grams, lengths = grams_of(chunk, words), words.counts + 1
         logs = kneser_ney.log_probabilities(grams, model, alphabets, order)
         perplexity = 10 ** (-segment_sums(logs, offsets_of(lengths)) / lengths)
-        passed = {name: chunk[name] for name in ("doc_id", "language")} | {"weight": weigh(words)}
+        passed = {name: chunk[name] for name in ("doc_id", "language", "weight")}
         return pa.record_batch(passed | text_statistics(words) | {"perplexity": perplexity})
 
-    gram_counts = _weighted_counts(
-        texts, grams_of, lambda words: np.repeat(weigh(words), words.counts + 1), shards
-    )
+    gram_counts = _weighted_counts(texts, grams_of, 1, full_weight, shards)
     # The occurrence being scored must not vouch for itself, or unique noise would look familiar.
     others = gram_counts.withColumn("count", F.col("count") - 1).where("count > 0")
     table = materialize(kneser_ney.estimate(materialize(others), order))
     counts = "".join(f"{name} long, " for name in ("doc_id", "language", "weight", *STATISTICS))
-    if table.count() <= settings.broadcast_entries:
-        return score_by_broadcast(texts, table, score, f"{counts}perplexity double")
-    return score_by_shards(texts, table, keys_of, score, f"{counts}perplexity double")
+    schema = f"{counts}perplexity double"
+    return score_by_size(texts, table, keys_of, score, schema, settings.broadcast_entries)
 
 
 def judge_quality(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:

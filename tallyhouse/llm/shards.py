@@ -97,13 +97,17 @@ def count_keys(
 
 
 def add_counts(
-    texts: DataFrame, count: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], shards: int
+    texts: DataFrame,
+    count: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    shards: int,
+    kind: str = "long",
 ) -> DataFrame:
     """The total ``count`` of every ``key``, from the (keys, counts) of each chunk of ``texts``.
 
     Tasks add up their own keys first, so that the commonest key costs no more than a rare one.
+    Counts are of the ``kind`` long, or double if their sums might overflow.
     """
-    partial_counts = Records(key=np.int64, count=np.int64)
+    partial_counts = Records(key=np.int64, count={"long": np.int64, "double": np.float64}[kind])
 
     def send(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, counts = map(np.concatenate, zip(*held, strict=True))
@@ -125,4 +129,4 @@ def add_counts(
         return pa.table(list(sum_by(counts, keys)), ["key", "count"])
 
     partial = texts.mapInArrow(count_partition, partial_counts.schema)
-    return partial.groupBy("shard").applyInArrow(add_up, "key long, count long")
+    return partial.groupBy("shard").applyInArrow(add_up, f"key long, count {kind}")

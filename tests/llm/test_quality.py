@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import kneser_ney, queries
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.lookups import SortedHashArray
-from tallyhouse.llm.quality import SETTINGS, judge_quality
+from tallyhouse.llm.quality import SETTINGS, judge_quality, perplexities
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
 from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, grams, sample_rows, words_of
@@ -121,6 +121,16 @@ def test_a_crowd_of_copies_is_not_learned_by_heart(spark):
     assert judged.where("NOT kept").collect() == []
 
 
+@pytest.mark.parametrize("broadcast_entries", [0, SETTINGS.broadcast_entries])
+def test_pairs_and_huge_crowds_share_one_weight_in_a_large_corpus(spark, broadcast_entries):
+    number = "CASE WHEN id < 2 THEN 0 WHEN id < 70002 THEN 2 ELSE id END"
+    docs = spark.range(210_000).selectExpr("id AS doc_id", f"concat('text ', {number}) AS text")
+    scored = perplexities(docs, replace(SETTINGS, broadcast_entries=broadcast_entries))
+    documents_by_weight = dict(scored.groupBy("weight").count().collect())
+    full = max(documents_by_weight)
+    assert documents_by_weight == {full // 2: 2, full // 70_000: 70_000, full: 139_998}
+
+
 def test_odd_rows_fail_without_a_language(spark):
     judged = judge_quality(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
     expected = [(None, True, False, None)] * (2 * len(ODD_TEXTS))
