@@ -4,6 +4,7 @@ An n-gram's hash is its language and its token numbers side by side in 64 bits,
 Tokens are numbered from 1: zeros in front make a shorter n-gram, and a zero at the end its context.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -41,9 +42,9 @@ def gram_hashes(
     return hashes
 
 
-def _discount(count: int) -> Column:
+def discount_of(count: int, grams_with: Callable[[int], Column]) -> Column:
     """The discount for n-grams of this count, from the counts of counts if they allow one."""
-    n_1, n_2, here, above = (F.count_if(F.col("count") == k) for k in (1, 2, count, count + 1))
+    n_1, n_2, here, above = map(grams_with, (1, 2, count, count + 1))
     estimate = count - (count + 1) * F.try_divide(n_1, n_1 + 2 * n_2) * F.try_divide(above, here)
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
@@ -67,9 +68,8 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
     )
 
     # A row per language and order; a context has at most a row per token.
-    discounts = grams.groupBy("language", "tokens").agg(
-        F.array(*map(_discount, (1, 2, 3))).alias("discounts")
-    )
+    estimates = (discount_of(c, lambda k: F.count_if(F.col("count") == k)) for c in (1, 2, 3))
+    discounts = grams.groupBy("language", "tokens").agg(F.array(*estimates).alias("discounts"))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
     context = Window.partitionBy("context")
     whole = context.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

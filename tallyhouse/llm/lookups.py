@@ -70,7 +70,9 @@ def score_by_shards(
 
     def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
         keys, senders = _REQUESTS.unpack(requests)
-        return _ENTRIES.table(senders, keys, SortedHashArray(*_ENTRIES.unpack(entries))[keys])
+        values = SortedHashArray(*_ENTRIES.unpack(entries))[keys]
+        found = values != 0
+        return _ENTRIES.table(senders[found], keys[found], values[found])
 
     def score_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
         entries = SortedHashArray(*_ENTRIES.unpack(answers))

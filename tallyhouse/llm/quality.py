@@ -1,8 +1,11 @@
 """Rejecting documents that are too predictable or too surprising for their language.
 
-The model reads a text's form and not its topic: a language's function words stand for themselves,
-and every other word for its shape. Keyword lists, shouting and stutter then fall below a language's
-band of perplexities, noise rises above it, and a rare subject does neither.
+Two models read each text. One knows every word of its language, and gibberish rises above its limit.
+The other reads the text's form: function words stand for themselves, and every other word for its
+shape. Keyword lists, shouting and stutter fall below its band, and noise rises above it.
+
+Words have no lower limit: they are predictable in any text that shares long passages with another,
+and rejecting both would leave no copy of it.
 """
 
 from collections.abc import Callable
@@ -10,17 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.llm import kneser_ney
+from tallyhouse.llm import kneser_ney, word_model
 from tallyhouse.llm.arrays import factorize, offsets_of, places_in, segment_sums
 from tallyhouse.llm.copy_weights import weigh_copies
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.kneser_ney import BOUNDARY, LANGUAGE_SHIFT, TOKEN_BITS
 from tallyhouse.llm.lookups import SortedHashArray, score_by_size
-from tallyhouse.llm.shards import add_counts, shard_count
+from tallyhouse.llm.shards import add_counts, shard_bytes, shard_count
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.workspace import materialize
@@ -135,7 +138,9 @@ def _grams(chunk: pa.RecordBatch, words: Words, vocabulary: np.ndarray, order: i
 
 
 def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:
-    """Every row's ``doc_id``, ``language`` number, ``weight``, ``STATISTICS`` and ``perplexity``.
+    """Every row's ``doc_id``, ``language`` number, ``weight``, ``STATISTICS`` and perplexities.
+
+    ``word_perplexity`` is that of its words, and ``perplexity`` that of its form.
 
     The models are counted over all rows, a crowd of copies sharing the weight of one. They are
     broadcast if they have at most ``broadcast_entries``, and otherwise looked up by shards, with
@@ -147,37 +152,57 @@ def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataF
     word_counts = _weighted_counts(texts, _word_keys, 0, full_weight, shards)
     vocabulary = _function_words(word_counts, sizes, settings.function_word_bytes)
     alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, len(sizes))
+    # Counting words takes a dozen stages, which nearly empty shards would only slow down.
+    spark, size = docs.sparkSession, sum(sizes)
+    filled = max(spark.sparkContext.defaultParallelism, -(-size // shard_bytes(spark, size)))
+    word_table, smoothing = word_model.estimate(texts, len(sizes), order, full_weight, filled)
 
     def grams_of(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
         return _grams(chunk, words, vocabulary, order)
 
     def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
-        return kneser_ney.needed_keys(grams_of(chunk, Words(chunk["text"])), order)
+        words = Words(chunk["text"])
+        form_keys = kneser_ney.needed_keys(grams_of(chunk, words), order)
+        return np.concatenate([word_model.needed_keys(chunk, words, order), form_keys])
 
     def score(chunk: pa.RecordBatch, model: SortedHashArray) -> pa.RecordBatch:
         words = Words(chunk["text"])
         grams, lengths = grams_of(chunk, words), words.counts + 1
-        logs = kneser_ney.log_probabilities(grams, model, alphabets, order)
-        perplexity = 10 ** (-segment_sums(logs, offsets_of(lengths)) / lengths)
+        logs = {
+            "word_perplexity": smoothing.log_probabilities(chunk, words, model),
+            "perplexity": kneser_ney.log_probabilities(grams, model, alphabets, order),
+        }
+        ends = offsets_of(lengths)
+        scores = {name: 10 ** (-segment_sums(each, ends) / lengths) for name, each in logs.items()}
         passed = {name: chunk[name] for name in ("doc_id", "language", "weight")}
-        return pa.record_batch(passed | text_statistics(words) | {"perplexity": perplexity})
+        return pa.record_batch(passed | text_statistics(words) | scores)
 
     gram_counts = _weighted_counts(texts, grams_of, 1, full_weight, shards)
     # The occurrence being scored must not vouch for itself, or unique noise would look familiar.
     others = gram_counts.withColumn("count", F.col("count") - 1).where("count > 0")
-    table = materialize(kneser_ney.estimate(materialize(others), order))
+    table = word_table.unionByName(materialize(kneser_ney.estimate(materialize(others), order)))
     counts = "".join(f"{name} long, " for name in ("doc_id", "language", "weight", *STATISTICS))
-    schema = f"{counts}perplexity double"
+    schema = f"{counts}word_perplexity double, perplexity double"
     return score_by_size(texts, table, keys_of, score, schema, settings.broadcast_entries)
 
 
+def _band(name: str, settings: QualitySettings) -> tuple[Column, Column]:
+    """The aggregates that give the lower and the upper edge for a column of perplexities."""
+    # Three decimals leave an exact percentile only a few thousand distinct values to hold.
+    quartiles = F.percentile(F.round(F.log10(name), 3), [0.25, 0.5, 0.75], F.col("weight"))
+    median, spread = quartiles[1], settings.spreads * (quartiles[2] - quartiles[0])
+    reach = F.greatest(settings.narrowest * median, F.least(spread, settings.widest * median))
+    return F.pow(10, median - reach), F.pow(10, median + reach)
+
+
 def judge_quality(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:
     """Judge every row of ``docs`` (``doc_id``, ``text`` and, if present, ``lang``).
 
     Columns: ``doc_id``; the ``STATISTICS``; ``base_failed``, for under ``MIN_WORDS`` words or over
-    ``MAX_REPEAT_PERCENT`` percent of them in repeats; ``kept``, if it has not failed and its
-    ``perplexity`` is from ``lower`` to ``upper``. Bands come from all of a language's rows that
-    have not failed, and are null if none is left.
+    ``MAX_REPEAT_PERCENT`` percent of them in repeats; ``kept``, if it has not failed, the
+    ``perplexity`` of its form is from ``lower`` to ``upper``, and its ``word_perplexity`` is at
+    most ``word_upper``. Limits come from all of a language's rows that have not failed, and are
+    null if none is left.
 
     A null or empty text has no words and fails. Ids pass through, null or repeated.
     """
@@ -185,16 +210,17 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = SETTINGS) -> Data
     failed = (F.col("n_words") < MIN_WORDS) | repetitive
     scored = materialize(perplexities(docs, settings).withColumn("base_failed", failed))
 
-    # Three decimals leave an exact percentile only a few thousand distinct values to hold.
-    quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.5, 0.75], F.col("weight"))
-    median, spread = quartiles[1], settings.spreads * (quartiles[2] - quartiles[0])
-    reach = F.greatest(settings.narrowest * median, F.least(spread, settings.widest * median))
+    lower, upper = _band("perplexity", settings)
+    word_upper = _band("word_perplexity", settings)[1]
     bands = (
         scored.where(~F.col("base_failed"))
         .groupBy("language")
-        .agg(F.pow(10, median - reach).alias("lower"), F.pow(10, median + reach).alias("upper"))
+        .agg(lower.alias("lower"), upper.alias("upper"), word_upper.alias("word_upper"))
     )
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("lower"), F.col("upper"))
+    familiar = F.col("word_perplexity") <= F.col("word_upper")
+    well_formed = F.col("perplexity").between(F.col("lower"), F.col("upper"))
+    kept = ~F.col("base_failed") & familiar & well_formed
+    scores = ("perplexity", "lower", "upper", "word_perplexity", "word_upper")
     return scored.join(F.broadcast(bands), "language", "left").select(
-        "doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "perplexity", "lower", "upper"
+        "doc_id", *STATISTICS, "base_failed", kept.alias("kept"), *scores
     )

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter
 from dataclasses import replace
 
@@ -80,6 +81,53 @@ def test_the_model_is_textbook_modified_kneser_ney(spark):
     assert (10 ** logs_of(followers)).sum() == pytest.approx(1)
 
 
+def test_word_perplexity_is_that_of_recounting_without_each_occurrence(spark):
+    def levels_of(trigrams):
+        bigrams = Counter(gram[1:] for gram in trigrams)
+        return [Counter(gram[1:] for gram in bigrams), bigrams, trigrams]
+
+    def discounts_of(counts):
+        n = Counter(counts.values())
+        ratio = n[1] / (n[1] + 2 * n[2])
+        values = {k: k - (k + 1) * ratio * n[k + 1] / n[k] if n[k] else 0 for k in (1, 2, 3)}
+        return [0, *(value if 0 < value < k else k / 2 for k, value in values.items())]
+
+    def log_probability(gram):
+        chance = 1 / len(whole[0])
+        for size, counts in enumerate(levels_of(whole[2] - Counter([gram])), 1):
+            own, discount = counts[gram[-size:]], discounts[size - 1]
+            if siblings := [n for other, n in counts.items() if other[:-1] == gram[-size:-1]]:
+                freed = sum(discount[min(n, 3)] for n in siblings)
+                chance = (own - discount[min(own, 3)] + freed * chance) / sum(siblings)
+        return math.log10(chance)
+
+    draw = random.Random(4)
+    texts = [[f"w{int(draw.paretovariate(0.6))}" for _ in range(n)] for n in (0, 1, *range(9, 30))]
+    trigrams = [grams(["", "", *text, ""], 3) for text in texts]
+    whole = levels_of(Counter(gram for own in trigrams for gram in own))
+    discounts = [*map(discounts_of, whole)]
+    rows = [(n, " ".join(text), "aa") for n, text in enumerate(texts)] + [(-1, "w1 w1 w2", "bb")]
+    found = by_id(perplexities(documents(spark, rows, "doc_id long, text string, lang string")))
+    assert len({row["weight"] for row in found.values()}) == 1
+    expected = [10 ** -np.mean([*map(log_probability, own)]) for own in trigrams]
+    assert [found[n]["word_perplexity"] for n in range(len(texts))] == pytest.approx(expected)
+
+
+def test_random_letters_are_rejected_even_when_copied(spark, sample_dir):
+    # Made up for the test: strings of random letters, passed off as English.
+    draw, letters = random.Random(5), string.ascii_lowercase
+    noise = [
+        " ".join("".join(draw.choices(letters, k=draw.randint(2, 12))) for _ in range(200))
+        for _ in range(10)
+    ]
+    rows = [row[:3] for row in sample_rows(sample_dir)]
+    rows += [(-n, text, "en") for n, text in enumerate(noise + noise[:3], 1)]
+    judged = judge_quality(documents(spark, rows, "doc_id long, text string, lang string"))
+    found = judged.where("doc_id < 0").collect()
+    assert [(row.base_failed, row.kept) for row in found] == [(False, False)] * 13
+    assert all(row.word_perplexity > row.word_upper for row in found)
+
+
 def test_the_sample_keeps_its_clean_documents_and_loses_its_junk(spark, sample_dir):
     found = by_id(queries.quality_rules(spark, sample_dir))
     for doc_id, text, *_ in sample_rows(sample_dir):
