@@ -1,8 +1,8 @@
 """A class-based bigram language model (Brown and others, 1992).
 
 P(word | previous) = P(class | previous class) * P(word | class). Every distinct word has its own
-count, in a table that is never gathered in one place. Frequent words choose their class alone;
-rarer ones have too little evidence for that, and choose together with all that end alike.
+count, in a table that is never gathered in one place. Every word seen ``MIN_COUNT`` times chooses
+its class by its own neighbours. Rarer and unseen words share buckets, by a hash of their ending.
 """
 
 from dataclasses import dataclass
@@ -10,21 +10,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import factorize, mix, places_in, segment_sums
+from tallyhouse.llm.arrays import factorize, mix, segment_sums
 from tallyhouse.llm.corpus import text_bytes, texts_of
-from tallyhouse.llm.exchange_clustering import UNIT_BITS, cluster_units
+from tallyhouse.llm.exchange_clustering import MIN_TEAMS, UNIT_BITS, cluster_units
 from tallyhouse.llm.lookups import SortedHashArray, score_by_shards
 from tallyhouse.llm.shards import count_keys, shard_count
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.workspace import materialize
 
 CLASSES = 64
-SINGLE_WORDS = 2048
+MIN_COUNT = 5
 SWEEPS = 4
 
+# A clustering team for so much text keeps the neighbours that each holds within a task.
+_TEAM_BYTES = 4 * 1024 * 1024
+
 # A token is a word's hash whose lowest bits number its ending; the end of a text is token 0.
 _ENDINGS = 512
 _END = 0
@@ -41,18 +45,19 @@ def _tokens(chunk: pa.RecordBatch) -> np.ndarray:
     return np.insert(tokens, words.offsets[1:], _END)
 
 
-def _units(tokens: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """What is clustered for each token: the word if it is among ``single``, else its ending."""
-    places = places_in(tokens, single)
-    return np.where(places >= 0, _ENDINGS + places, tokens & (_ENDINGS - 1))
+def _units(tokens: np.ndarray, word_units: SortedHashArray) -> np.ndarray:
+    """What is clustered for each token: the word if it has a unit, else its ending."""
+    known, places = factorize(tokens)
+    own = word_units[known].astype(np.int64)
+    return np.where(own > 0, own, known & (_ENDINGS - 1))[places]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. Only ``word_counts`` grows with the corpus."""
+    """A fitted model. Tasks hold 13 bytes for each word that chose its own class."""
 
     word_counts: DataFrame
-    single_words: np.ndarray
+    word_units: Broadcast[SortedHashArray]
     unit_classes: np.ndarray
     class_pairs: np.ndarray
     class_words: np.ndarray
@@ -77,7 +82,8 @@ class ClassModel:
         and as a yardstick ``unigram_score``, under add-one word frequencies. Emissions are add-one
         too, with one place in each class for unknown words.
         """
-        single, classes = self.single_words, self.unit_classes
+        units = self.word_units
+        classes = docs.sparkSession.sparkContext.broadcast(self.unit_classes)
         emission_totals = self.class_pairs.sum(axis=1) + self.class_words + 1
         log_steps = np.log10(self.transitions() / emission_totals)
         log_total = np.log10(self.n_tokens + self.class_words.sum() + 1)
@@ -86,7 +92,7 @@ class ClassModel:
             tokens = _tokens(chunk)
             offsets = np.append(0, np.flatnonzero(tokens == _END) + 1)
             known, places = factorize(tokens)
-            counts, path = word_counts[known], classes[_units(known, single)][places]
+            counts, path = word_counts[known], classes.value[_units(known, units.value)][places]
             emitted, lengths = segment_sums(np.log10(counts + 1)[places], offsets), np.diff(offsets)
             # The last token is an end, so rolling also gives the first text its boundary.
             scores = emitted + segment_sums(log_steps[np.roll(path, 1), path], offsets)
@@ -112,32 +118,34 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, classes: int = CLASSES, single_words: int = SINGLE_WORDS, sweeps: int = SWEEPS
+    docs: DataFrame, classes: int = CLASSES, min_count: int = MIN_COUNT, sweeps: int = SWEEPS
 ) -> ClassModel:
     """Count all words and bigrams of all rows, repeated ones too, and cluster the words.
 
-    Words lie between ASCII white space, with A to Z in lower case. The ``single_words`` commonest
-    move between classes alone. Without any row, the model knows no token.
+    Words lie between ASCII white space, with A to Z in lower case. All that occur ``min_count``
+    times or more move between classes alone. Without any row, the model knows no token.
     """
     texts = texts_of(docs)
     size = text_bytes(texts)
     shards = shard_count(docs.sparkSession, size)
     word_counts = materialize(count_keys(texts, _tokens, shards))
 
-    # At most a million words pass the filter, however many tasks hold the table.
-    common = word_counts.where(F.col("count") >= max(5, size // 10**6))
-    single = common.orderBy(F.desc("count"), "key").limit(single_words).toArrow()["key"].to_numpy()
+    # Units are numbered from the commonest word down, which is the order in which they move.
+    common = word_counts.where((F.col("count") >= min_count) & (F.col("key") != _END)).toArrow()
+    single = common.sort_by([("count", "descending"), ("key", "ascending")])["key"].to_numpy()
+    n_units = _ENDINGS + len(single)
+    numbers = SortedHashArray(single, np.arange(_ENDINGS, n_units, dtype=np.int32))
+    word_units = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def bigrams_of(chunk: pa.RecordBatch) -> np.ndarray:
-        units = _units(_tokens(chunk), single)
+        units = _units(_tokens(chunk), word_units.value)
         return np.roll(units, 1) << UNIT_BITS | units
 
-    n_units = _ENDINGS + len(single)
-    bigrams = count_keys(texts, bigrams_of, shards)
-    unit_classes, class_pairs = cluster_units(bigrams, n_units, classes, sweeps)
+    bigrams, teams = count_keys(texts, bigrams_of, shards), max(MIN_TEAMS, size // _TEAM_BYTES)
+    unit_classes, class_pairs = cluster_units(bigrams, n_units, classes, sweeps, teams)
 
     unit_words = np.append(-np.bincount(single % _ENDINGS, None, _ENDINGS), np.ones(len(single)))
     for ending, count in word_counts.groupBy(F.pmod("key", F.lit(_ENDINGS))).count().collect():
         unit_words[ending] += count
     class_words = np.bincount(unit_classes, unit_words, classes)
-    return ClassModel(word_counts, single, unit_classes, class_pairs, class_words)
+    return ClassModel(word_counts, word_units, unit_classes, class_pairs, class_words)

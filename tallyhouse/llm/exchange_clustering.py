@@ -2,24 +2,31 @@
 
 Each unit in turn moves to the class that most raises the likelihood of the class bigram model. The
 units are dealt to teams that move theirs side by side; the class counts are then made exact again.
+Rare units hardly change those counts, so a team lets a block of them choose at once, each by its
+own neighbours.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_offsets
-from tallyhouse.llm.shards import Records
+from tallyhouse.llm.shards import Records, by_shard
 from tallyhouse.sources.workspace import materialize
 
-TEAMS = 8
-UNIT_BITS = 16
+MIN_TEAMS = 8
+UNIT_BITS = 31
 
-_NEIGHBOURS = Records(unit=np.uint16, other=np.uint16, follows=np.bool_, count=np.int64)
+_DEALT_BATCHES = 16
+# A block holds at most so many units, which begin within this share of all occurrences.
+_BLOCK_UNITS, _BLOCK_SHARE = 256, 2**-14
+
+_NEIGHBOURS = Records(unit=np.int32, other=np.int32, follows=np.bool_, count=np.int64)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -31,78 +38,130 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
 
 
-def _deal_to_teams(bigrams: DataFrame) -> DataFrame:
+def _deal_to_teams(bigrams: DataFrame, teams: int) -> DataFrame:
     """One packed row per team, with both neighbours of its units in unit order."""
 
-    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
-        first, second = np.divmod(batch["key"].to_numpy(), 1 << UNIT_BITS)
-        units, others = np.concatenate([first, second]), np.concatenate([second, first])
-        follows, counts = np.arange(len(units)) < len(first), np.tile(batch["count"].to_numpy(), 2)
-        return _NEIGHBOURS.pack(units % TEAMS, units, others, follows, counts)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Several batches at once leave more records in each packed row.
+        while held := list(islice(batches, _DEALT_BATCHES)):
+            rows = pa.Table.from_batches(held)
+            first, second = np.divmod(rows["key"].to_numpy(), 1 << UNIT_BITS)
+            units, others = np.concatenate([first, second]), np.concatenate([second, first])
+            follows, counts = np.arange(len(units)) < len(first), np.tile(rows["count"], 2)
+            yield _NEIGHBOURS.pack(units % teams, units, others, follows, counts)
 
     def arrange(rows: pa.Table) -> pa.Table:
-        columns = _NEIGHBOURS.unpack(rows)
-        order = np.argsort(columns[0], kind="stable")
-        return _NEIGHBOURS.table(columns[0] % TEAMS, *(column[order] for column in columns))
+        units, others, follows, counts = _NEIGHBOURS.unpack(rows)
+        order = np.argsort((units.astype(np.int64) << 1 | follows) << UNIT_BITS | others)
+        columns = [column[order] for column in (units, others, follows, counts)]
+        return _NEIGHBOURS.table(columns[0] % teams, *columns)
 
-    dealt = bigrams.mapInArrow(lambda batches: map(deal, batches), _NEIGHBOURS.schema)
-    return materialize(dealt.groupBy("shard").applyInArrow(arrange, dealt.schema).coalesce(TEAMS))
+    dealt = bigrams.mapInArrow(deal, _NEIGHBOURS.schema)
+    return materialize(by_shard(dealt, teams).applyInArrow(arrange, dealt.schema))
 
 
-def _count_pairs(classes: np.ndarray, n_classes: int, team: pa.RecordBatch) -> np.ndarray:
+def _count_pairs(
+    n_classes: int, classes: np.ndarray, team: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the matrix of class bigrams, and what the team adds to each."""
     units, others, follows, counts = _NEIGHBOURS.unpack(team)
-    cells = classes[units[follows]] * n_classes + classes[others[follows]]
-    return np.bincount(cells, counts[follows], n_classes**2)
-
-
-def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """What each class would add to the likelihood by taking in a unit with these neighbours."""
-    now, sizes, own = _x_log_x(pairs), pairs.sum(axis=1) + before, np.diag(pairs)
+    cells = classes[units[follows]].astype(np.int64) * n_classes + classes[others[follows]]
+    return np.arange(n_classes**2), np.bincount(cells, counts[follows], n_classes**2)
+
+
+def _side_gains(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """What each row of ``pairs`` gains by each unit's ``after``, once the unit has left its own."""
+    # A unit's own column lacks all its predecessors, any other only the cell in its own row.
+    at_home = own[:, None] == np.arange(len(pairs))
+    inside = after[at_home][:, None]
+    without = pairs.T[own] - before - at_home * (inside + loops[:, None])
+    gains = _x_log_x(without + inside) - _x_log_x(without)
+
+    units, sides = np.nonzero(after * ~at_home)
+    counts, held = after[units, sides], pairs[own[units], sides]
+    _, cases, places = np.unique(counts * len(pairs) + sides, True, True)
+    columns = pairs.T[sides[cases]] + counts[cases, None]
+    changes = (_x_log_x(columns) - _x_log_x(pairs.T)[sides[cases]])[places]
+    changes[np.arange(len(units)), own[units]] = _x_log_x(held) - _x_log_x(held - counts)
+    firsts = run_offsets(units)[:-1]
+    gains[units[firsts]] += np.add.reduceat(changes, firsts)
+    return gains
+
+
+def _gains(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """What each class would add to the likelihood by taking in each unit, from its ``own`` one."""
+    gains = _side_gains(pairs, own, after, before, loops)
+    gains += _side_gains(pairs.T, own, before, after, loops)
+    at_home, loops = own[:, None] == np.arange(len(pairs)), loops[:, None]
+    occurrences = after.sum(axis=1, keepdims=True) + loops
+    sizes = pairs.sum(axis=1) - at_home * occurrences
+    inner = np.diag(pairs) - at_home * (after + before + loops)
     return (
-        (_x_log_x(pairs + after) - now).sum(axis=1)
-        + (_x_log_x(pairs + before[:, None]) - now).sum(axis=0)
-        + (_x_log_x(own + after + before + loops) + _x_log_x(own))
-        - (_x_log_x(own + after) + _x_log_x(own + before))
-        - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+        gains
+        + (_x_log_x(inner + after + before + loops) + _x_log_x(inner))
+        - (_x_log_x(inner + after) + _x_log_x(inner + before))
+        - 2 * (_x_log_x(sizes + occurrences) - _x_log_x(sizes))
     )
 
 
-def _sweep(classes: np.ndarray, pairs: np.ndarray, team: pa.RecordBatch) -> np.ndarray:
-    """By how much each unit's class changes once all of the team's have moved to their best."""
+def _sweep(
+    pairs: np.ndarray, classes: np.ndarray, team: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The units that change class once all of the team's have moved to their best, and whereto."""
     units, others, follows, counts = _NEIGHBOURS.unpack(team)
-    moved, pairs = classes.copy(), pairs.copy()
-    for start, end in pairwise(run_offsets(units)):
-        unit, neighbours, weights = units[start], others[start:end], counts[start:end]
-        if unit == 0:
-            continue
-        cells = moved[neighbours] + len(pairs) * follows[start:end]
-        sides = np.bincount(cells, weights * (neighbours != unit), 2 * len(pairs))
-        (before, after), loops = sides.reshape(2, -1), weights[neighbours == unit].sum() / 2
-        _shift(pairs, moved[unit], -after, -before, -loops)
-        moved[unit] = 1 + np.argmax(_gains(pairs, after, before, loops)[1:])
-        _shift(pairs, moved[unit], after, before, loops)
-    return moved - classes
-
-
-def _shift(pairs: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
-    pairs[to] += after
-    pairs[:, to] += before
-    pairs[to, to] += loops
-
-
-def _sum_over_teams(teams: DataFrame, work: Callable, size: int) -> np.ndarray:
-    """The sum of the ``size`` numbers that ``work`` gives for each team."""
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        results = [work(batch.slice(row, 1)).astype(np.int64) for row in range(len(batch))]
-        return pa.record_batch({"result": pa.array(results, pa.list_(pa.int64()))})
-
-    results = teams.mapInArrow(lambda batches: map(run, batches), "result array<long>").collect()
-    return np.array([row.result for row in results], np.int64).reshape(-1, size).sum(axis=0)
+    moved, pairs, width = classes.copy(), pairs.copy(), len(pairs)
+    offsets = run_offsets(units)[int(units[0] == 0) :]
+    shares = (np.cumsum(counts) - counts)[offsets[:-1]] / (2 * pairs.sum())
+    blocks = run_offsets(shares // _BLOCK_SHARE, np.arange(len(shares)) // _BLOCK_UNITS)
+    for first, last in pairwise(blocks):
+        block, span = units[offsets[first:last]], slice(offsets[first], offsets[last])
+        rows = np.repeat(np.arange(len(block)), np.diff(offsets[first : last + 1]))
+        weights, looping = counts[span], units[span] == others[span]
+        cells = (follows[span] * len(block) + rows) * width + moved[others[span]]
+        sides = np.bincount(cells, weights * ~looping, 2 * len(block) * width)
+        before, after = sides.reshape(2, -1, width)
+        own, loops = moved[block], np.bincount(rows, weights * looping) / 2
+        moved[block] = 1 + np.argmax(_gains(pairs, own, after, before, loops)[:, 1:], axis=1)
+        _shift(pairs, own, -after, -before, -loops)
+        _shift(pairs, moved[block], after, before, loops)
+    changed = np.flatnonzero(moved != classes)
+    return changed, moved[changed]
+
+
+def _shift(
+    pairs: np.ndarray, to: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> None:
+    np.add.at(pairs, to, after)
+    np.add.at(pairs.T, to, before)
+    np.add.at(pairs, (to, to), loops)
+
+
+def _run_teams(teams: DataFrame, work: Callable, classes: np.ndarray) -> DataFrame:
+    """The (``place``, ``value``) pairs that ``work`` gives for ``classes`` and each team."""
+    shared = teams.sparkSession.sparkContext.broadcast(classes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for team in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            places, values = work(shared.value, team)
+            columns = [places.astype(np.int32), values.astype(np.int64)]
+            yield pa.record_batch(columns, ["place", "value"])
+
+    return teams.mapInArrow(run, "place int, value long")
+
+
+def _overwritten(values: np.ndarray, changes: DataFrame) -> np.ndarray:
+    places, new = (column.to_numpy() for column in changes.toArrow().columns)
+    values = values.copy()
+    values[places] = new
+    return values
 
 
 def cluster_units(
-    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int
+    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int, teams: int = MIN_TEAMS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the matrix of class bigram counts.
 
@@ -112,16 +171,19 @@ def cluster_units(
     """
     if n_classes < 2 or n_units > 1 << UNIT_BITS:
         raise ValueError(f"clustering takes two classes or more, and up to 2^{UNIT_BITS} units")
-    teams = _deal_to_teams(bigrams)
+    dealt = _deal_to_teams(bigrams, teams)
 
     def with_pairs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = _sum_over_teams(teams, partial(_count_pairs, classes, n_classes), n_classes**2)
-        return classes, cells.reshape(n_classes, n_classes).astype(np.float64)
+        parts = _run_teams(dealt, partial(_count_pairs, n_classes), classes)
+        cells = _overwritten(np.zeros(n_classes**2), parts.groupBy("place").agg(F.sum("value")))
+        return classes, cells.reshape(n_classes, n_classes)
 
-    tried = [with_pairs(np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1)))]
+    start = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
+    tried = [with_pairs(start.astype(np.min_scalar_type(n_classes)))]
     for _ in range(sweeps):
-        changes = _sum_over_teams(teams, partial(_sweep, *tried[-1]), n_units)
-        if not changes.any():
+        classes, pairs = tried[-1]
+        moved = _overwritten(classes, _run_teams(dealt, partial(_sweep, pairs), classes))
+        if np.array_equal(moved, classes):
             break
-        tried.append(with_pairs(tried[-1][0] + changes))
+        tried.append(with_pairs(moved))
     return max(tried, key=lambda attempt: log_likelihood(attempt[1]))

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.class_model import fit_class_model
-from tallyhouse.llm.exchange_clustering import UNIT_BITS, cluster_units
+from tallyhouse.llm.exchange_clustering import UNIT_BITS, _gains, cluster_units, log_likelihood
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -51,6 +51,32 @@ def test_exchange_recovers_planted_classes(spark):
     assert len({(classes[unit], kinds[unit]) for unit in kinds}) == len(set(classes[1:]))
 
 
+def test_gains_equal_the_likelihood_after_each_single_move():
+    draw = np.random.default_rng(3)
+    counts, own = draw.poisson(0.6, (12, 12)).astype(float), draw.integers(4, size=12)
+
+    def pairs_of(classes):
+        return np.eye(4)[classes].T @ counts @ np.eye(4)[classes]
+
+    loops, members = np.diag(counts), np.eye(4)[own]
+    between = counts - np.diag(loops)
+    gains = _gains(pairs_of(own), own, between @ members, between.T @ members, loops)
+    for unit, found in enumerate(gains):
+        moves = [np.where(np.arange(12) == unit, to, own) for to in range(4)]
+        expected = np.array([log_likelihood(pairs_of(classes)) for classes in moves])
+        assert found - found[0] == pytest.approx(expected - expected[0])
+
+
+def test_thousands_of_words_that_end_alike_choose_their_own_classes(spark):
+    def phrase(n, side):
+        return ("the {} sits", "we {} now")[side % 2].format(f"w{n}ing")
+
+    model = fit_class_model(documents(spark, [(None, phrase(n, n)) for n in range(4000)] * 5))
+    rows = [(2 * n + wrong, phrase(n, n + wrong)) for n in range(4000) for wrong in (0, 1)]
+    scores = by_id(model.score(documents(spark, rows)))
+    assert sum(scores[2 * n]["score"] > scores[2 * n + 1]["score"] + 1 for n in range(4000)) == 4000
+
+
 def test_word_order_matters_and_probabilities_add_up(spark):
     draw = random.Random(2)
     slots = [("the", "a"), ("cat", "dog", "hen"), ("runs", "sits", "naps")]
