@@ -31,6 +31,8 @@ from tallyhouse.sources.workspace import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+_MAX_LANGUAGES = 2 ** (63 - LANGUAGE_SHIFT) - 1
+
 # A shape is the kind of a word's first byte, that of its last byte, and a range of lengths.
 # The kinds are small or non-ASCII letters, capitals, digits, stops and commas, and all else.
 _KINDS = ([*range(97, 123), *range(128, 256)], range(65, 91), b"0123456789", b".,")
@@ -50,10 +52,10 @@ class QualitySettings:
     """How the models are built, and how wide their bands are.
 
     A word is a function word if it occurs once in ``function_word_bytes`` of its language's text.
-    A language with under ``min_documents``, or a ten-thousandth of the corpus, shares one model
-    with the other such languages and with null. A band lies around the language's median log
-    perplexity, to either side by ``spreads`` interquartile ranges, held between the shares
-    ``narrowest`` and ``widest`` of that median.
+    A language with under ``min_documents`` shares its models with the other such languages and
+    with null. A band lies around the language's median log perplexity, to either side by
+    ``spreads`` interquartile ranges, held between the shares ``narrowest`` and ``widest`` of that
+    median.
     """
 
     order: int = 3
@@ -78,8 +80,10 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, l
         )
     )
     size = sizes.agg(total("bytes")).first()[0]
-    large = (F.col("documents") >= min_documents) & (F.col("bytes") >= size / 10_000)
+    large = F.col("documents") >= min_documents
     named = sizes.where(F.col("lang").isNotNull() & large).toArrow().sort_by("lang")
+    if len(named) > _MAX_LANGUAGES:
+        raise ValueError(f"lang names {len(named)} languages; a key can number {_MAX_LANGUAGES}")
     numbers = pa.table({"lang": named["lang"], "language": np.arange(1, len(named) + 1)})
     numbered = texts.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), "lang", "left")
     named_bytes = named["bytes"].to_pylist()

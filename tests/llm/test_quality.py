@@ -179,6 +179,13 @@ def test_pairs_and_huge_crowds_share_one_weight_in_a_large_corpus(spark, broadca
     assert documents_by_weight == {full // 2: 2, full // 70_000: 70_000, full: 139_998}
 
 
+def test_a_language_has_its_own_model_however_small_its_share(spark):
+    rows = [(n, "x" * 200_000, "aa") for n in range(10)]
+    rows += [(n, f"b{n}", "bb") for n in range(10, 20)] + [(20, "c", "cc"), (21, "d", None)]
+    found = by_id(perplexities(documents(spark, rows, "doc_id long, text string, lang string")))
+    assert [found[n]["language"] for n in (0, 10, 20, 21)] == [1, 2, 0, 0]
+
+
 def test_odd_rows_fail_without_a_language(spark):
     judged = judge_quality(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
     expected = [(None, True, False, None)] * (2 * len(ODD_TEXTS))
