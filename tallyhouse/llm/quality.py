@@ -1,6 +1,6 @@
 """Rejecting documents that are too predictable or too surprising for their language.
 
-Two models read each text. One knows every word of its language, and gibberish rises above its limit.
+Two models read each text. One knows every word of its language; gibberish rises above its limit.
 The other reads the text's form: function words stand for themselves, and every other word for its
 shape. Keyword lists, shouting and stutter fall below its band, and noise rises above it.
 
