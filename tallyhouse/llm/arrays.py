@@ -60,6 +60,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts signed hashes, and the sorted hashes; far faster than ``np.argsort``."""
+    # Each place rides in the low bits of its hash, which hardly ever decide the order.
+    low = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
     encoded = pc.dictionary_encode(pa.array(values))

@@ -4,13 +4,16 @@ A model that counted each copy in full would learn their text by heart, and then
 predictable. Copies, and most near copies, have the same least shingle hash.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, segment_sums
-from tallyhouse.llm.lookups import SortedHashArray, score_by_size
+from tallyhouse.llm.lookups import SortedHashArray, broadcast_table, score_by_shards
 from tallyhouse.llm.shards import count_keys
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.workspace import materialize
@@ -20,28 +23,48 @@ _LEAST_FULL_WEIGHT = 2**16
 _SHINGLE_WORDS = 5
 
 
-def _signatures(chunk: pa.RecordBatch) -> np.ndarray:
-    words = Words(chunk["text"])
+@dataclass(frozen=True)
+class WeightedTexts:
+    """Texts, how a task finds the weights of a chunk of them, and that of a text without copies."""
+
+    texts: DataFrame
+    weights_of: Callable[[pa.RecordBatch, Words], np.ndarray]
+    full_weight: int
+
+
+def _signatures(words: Words) -> np.ndarray:
     signatures = segment_sums(words.hashes, words.offsets)
     counts, shingles = words.window_counts(_SHINGLE_WORDS), words.windows(_SHINGLE_WORDS)[1]
     signatures[counts > 0] = np.minimum.reduceat(shingles, offsets_of(counts)[:-1][counts > 0])
     return signatures.view(np.int64)
 
 
-def weigh_copies(texts: DataFrame, shards: int, broadcast_entries: int) -> tuple[DataFrame, int]:
-    """The texts with their ``weight``, and the full weight that a text without copies has.
+def weigh_copies(texts: DataFrame, shards: int, broadcast_entries: int) -> WeightedTexts:
+    """Let every crowd of two or more share one full weight, however many and large they are.
 
-    Every crowd of two or more shares one full weight, however many and however large they are.
+    Up to ``broadcast_entries`` crowds are broadcast, and the texts stay where they lie. With more,
+    a copy of the texts is stored with their weights.
     """
-    counts = count_keys(texts, _signatures, shards)
+
+    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
+        return _signatures(Words(chunk["text"]))
+
+    counts = count_keys(texts, keys_of, shards)
     crowds = materialize(counts.where("count > 1").toDF("key", "value"))
-    full_weight = max(_LEAST_FULL_WEIGHT, crowds.agg(F.max("value")).first()[0] or 0)
+    number, largest = crowds.agg(F.count("*"), F.max("value")).first()
+    full_weight = max(_LEAST_FULL_WEIGHT, largest or 0)
+
+    def weights(words: Words, sizes: SortedHashArray) -> np.ndarray:
+        return full_weight // sizes[_signatures(words)].clip(1).astype(np.int64)
+
+    if number <= broadcast_entries:
+        shared = broadcast_table(crowds)
+        return WeightedTexts(texts, lambda _, words: weights(words, shared.value), full_weight)
 
     def weigh(chunk: pa.RecordBatch, sizes: SortedHashArray) -> pa.RecordBatch:
-        weights = full_weight // sizes[_signatures(chunk)].clip(1).astype(np.int64)
-        return chunk.select(names).append_column("weight", pa.array(weights))
+        column = pa.array(weights(Words(chunk["text"]), sizes))
+        return chunk.select(names).append_column("weight", column)
 
     names, columns = texts.columns, "".join(f"{name} {kind}, " for name, kind in texts.dtypes)
-    schema = f"{columns}weight long"
-    weighted = score_by_size(texts, crowds, _signatures, weigh, schema, broadcast_entries)
-    return materialize(weighted), full_weight
+    stored = materialize(score_by_shards(texts, crowds, keys_of, weigh, f"{columns}weight long"))
+    return WeightedTexts(stored, lambda chunk, _: chunk["weight"].to_numpy(), full_weight)

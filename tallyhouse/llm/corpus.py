@@ -13,6 +13,8 @@ from tallyhouse.llm.arrays import run_offsets
 from tallyhouse.sources.workspace import materialize
 
 CHUNK_BYTES = 2 * 1024 * 1024
+# For work that gains nothing from larger chunks: the arrays of these stay in the cache.
+SMALL_CHUNK_BYTES = 384 * 1024
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +35,10 @@ class SortedHashArray:
 Scorer = Callable[[pa.RecordBatch, SortedHashArray], pa.RecordBatch]
 
 
-def score_by_broadcast(texts: DataFrame, table: DataFrame, score: Scorer, schema: str) -> DataFrame:
-    """Score chunks where they lie, with all of a (key, value) table whose size has been checked."""
-    columns = table.select("key", "value").toArrow().columns
-    shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in columns])
-
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = SortedHashArray(*shared.value)
-        return (score(chunk, entries) for chunk in chunks(batches))
-
-    return texts.mapInArrow(score_partition, schema)
+def broadcast_table(table: DataFrame) -> "Broadcast[SortedHashArray]":
+    """All of a (key, value) table whose size has been checked, for every task."""
+    keys, values = (column.to_numpy() for column in table.select("key", "value").toArrow().columns)
+    return table.sparkSession.sparkContext.broadcast(SortedHashArray(keys, values))
 
 
 def score_by_shards(
@@ -88,17 +83,3 @@ def score_by_shards(
     requests = by_shard(grouped.applyInArrow(ask, _REQUESTS.schema), shards)
     answers = requests.cogroup(by_shard(stored, shards)).applyInArrow(answer, _ENTRIES.schema)
     return grouped.cogroup(by_shard(answers, shards)).applyInArrow(score_shard, schema)
-
-
-def score_by_size(
-    texts: DataFrame,
-    table: DataFrame,
-    keys_of: Callable[[pa.RecordBatch], np.ndarray],
-    score: Scorer,
-    schema: str,
-    broadcast_entries: int,
-) -> DataFrame:
-    """Broadcast a stored table of up to ``broadcast_entries``, else use shards; both agree."""
-    if table.count() <= broadcast_entries:
-        return score_by_broadcast(texts, table, score, schema)
-    return score_by_shards(texts, table, keys_of, score, schema)

@@ -8,8 +8,9 @@ Words have no lower limit: they are predictable in any text that shares long pas
 and rejecting both would leave no copy of it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.llm import kneser_ney, word_model
-from tallyhouse.llm.arrays import factorize, offsets_of, places_in, segment_sums
-from tallyhouse.llm.copy_weights import weigh_copies
+from tallyhouse.llm import kneser_ney, parcels, word_model
+from tallyhouse.llm.arrays import factorize, mix, offsets_of, places_in, segment_sums
+from tallyhouse.llm.copy_weights import WeightedTexts, weigh_copies
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.kneser_ney import BOUNDARY, LANGUAGE_SHIFT, TOKEN_BITS
-from tallyhouse.llm.lookups import SortedHashArray, score_by_size
+from tallyhouse.llm.lookups import SortedHashArray, broadcast_table
+from tallyhouse.llm.model_table import LookUp, ModelTable, model_table, pack_entries
 from tallyhouse.llm.shards import add_counts, shard_bytes, shard_count
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
+from tallyhouse.session import short_lived_shuffles
 from tallyhouse.sources.workspace import materialize
 
 MIN_WORDS = 20
@@ -33,6 +36,9 @@ MAX_REPEAT_PERCENT = 30
 
 _MAX_LANGUAGES = 2 ** (63 - LANGUAGE_SHIFT) - 1
 
+# The kind of the form model's entries, where they share a table with those of the words.
+_FORMS = -1
+
 # A shape is the kind of a word's first byte, that of its last byte, and a range of lengths.
 # The kinds are small or non-ASCII letters, capitals, digits, stops and commas, and all else.
 _KINDS = ([*range(97, 123), *range(128, 256)], range(65, 91), b"0123456789", b".,")
@@ -56,6 +62,9 @@ class QualitySettings:
     with null. A band lies around the language's median log perplexity, to either side by
     ``spreads`` interquartile ranges, held between the shares ``narrowest`` and ``widest`` of that
     median.
+
+    Words are counted and scored in a pass per ``pass_bytes`` of text, ``max_passes`` at most. More
+    passes need less disk and more time, and give the same result.
     """
 
     order: int = 3
@@ -65,6 +74,8 @@ class QualitySettings:
     narrowest: float = 0.3
     widest: float = 0.4
     broadcast_entries: int = 2_000_000
+    pass_bytes: int = 64 * 1024 * 1024
+    max_passes: int = 6
 
 
 SETTINGS = QualitySettings()
@@ -92,25 +103,25 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, l
 
 
 def _weighted_counts(
-    texts: DataFrame,
+    weighted: WeightedTexts,
     keys_of: Callable[[pa.RecordBatch, Words], np.ndarray],
     extra_keys: int,
-    full_weight: int,
     shards: int,
 ) -> DataFrame:
     """Each ``key``'s ``count`` in full weights, rounded up.
 
     A text has a key for each word, and ``extra_keys`` more.
     """
+    weights_of = weighted.weights_of
 
     def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words(chunk["text"])
         keys, places = factorize(keys_of(chunk, words))
-        weights = np.repeat(chunk["weight"].to_numpy(), words.counts + extra_keys)
+        weights = np.repeat(weights_of(chunk, words), words.counts + extra_keys)
         return keys, np.bincount(places, weights)
 
-    weights = add_counts(texts, count, shards, "double")
-    return weights.withColumn("count", F.ceil(F.col("count") / full_weight))
+    weights = add_counts(weighted.texts, count, shards, "double")
+    return weights.withColumn("count", F.ceil(F.col("count") / weighted.full_weight))
 
 
 def _word_keys(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -141,53 +152,94 @@ def _grams(chunk: pa.RecordBatch, words: Words, vocabulary: np.ndarray, order: i
     return kneser_ney.gram_hashes(tokens, words.offsets, languages, order)
 
 
+def _form_model(
+    weighted: WeightedTexts, sizes: list[int], shards: int, settings: QualitySettings
+) -> tuple[np.ndarray, DataFrame]:
+    """The function words, and the stored table of the models of form."""
+    word_counts = _weighted_counts(weighted, _word_keys, 0, shards)
+    vocabulary = _function_words(word_counts, sizes, settings.function_word_bytes)
+    grams_of = partial(_grams, vocabulary=vocabulary, order=settings.order)
+    gram_counts = _weighted_counts(weighted, grams_of, 1, shards)
+    # The occurrence being scored must not vouch for itself, or unique noise would look familiar.
+    others = gram_counts.withColumn("count", F.col("count") - 1).where("count > 0")
+    return vocabulary, materialize(kneser_ney.estimate(materialize(others), settings.order))
+
+
+def _store_forms(forms: DataFrame, table: ModelTable) -> None:
+    shards = table.shards
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, values = mix(batch["key"].to_numpy()), batch["value"].to_numpy()
+            entries = pack_entries(_FORMS, keys.view(np.int64), [values.view(np.int64)], shards)
+            yield from parcels.to_rows(entries).to_batches()
+
+    table.append(forms.mapInArrow(pack, parcels.SCHEMA).repartition("shard"))
+
+
 def perplexities(docs: DataFrame, settings: QualitySettings = SETTINGS) -> DataFrame:
     """Every row's ``doc_id``, ``language`` number, ``weight``, ``STATISTICS`` and perplexities.
 
     ``word_perplexity`` is that of its words, and ``perplexity`` that of its form.
 
-    The models are counted over all rows, a crowd of copies sharing the weight of one. They are
-    broadcast if they have at most ``broadcast_entries``, and otherwise looked up by shards, with
-    the same result.
+    The models are counted over all rows, a crowd of copies sharing the weight of one. Words are
+    looked up by shards. So are forms if they have over ``broadcast_entries``, with the same result.
+    ``docs`` is read many times, so it should be stored.
     """
-    texts, sizes = _number_languages(docs, settings.min_documents)
-    shards, order = shard_count(docs.sparkSession, sum(sizes)), settings.order
-    texts, full_weight = weigh_copies(texts, shards, settings.broadcast_entries)
-    word_counts = _weighted_counts(texts, _word_keys, 0, full_weight, shards)
-    vocabulary = _function_words(word_counts, sizes, settings.function_word_bytes)
-    alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, len(sizes))
-    # Counting words takes a dozen stages, which nearly empty shards would only slow down.
-    spark, size = docs.sparkSession, sum(sizes)
-    filled = max(spark.sparkContext.defaultParallelism, -(-size // shard_bytes(spark, size)))
-    word_table, smoothing = word_model.estimate(texts, len(sizes), order, full_weight, filled)
+    with short_lived_shuffles(docs.sparkSession):
+        return _perplexities(docs, settings)
 
-    def grams_of(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
-        return _grams(chunk, words, vocabulary, order)
 
-    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
-        words = Words(chunk["text"])
-        form_keys = kneser_ney.needed_keys(grams_of(chunk, words), order)
-        return np.concatenate([word_model.needed_keys(chunk, words, order), form_keys])
+def _perplexities(docs: DataFrame, settings: QualitySettings) -> DataFrame:
+    texts, sizes = _number_languages(docs, settings.min_documents)
+    spark, size, order = docs.sparkSession, sum(sizes), settings.order
+    shards = shard_count(spark, size)
+    weighted = weigh_copies(texts, shards, settings.broadcast_entries)
+    vocabulary, forms = _form_model(weighted, sizes, shards, settings)
+    alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, len(sizes))
+    shared = broadcast_table(forms) if forms.count() <= settings.broadcast_entries else None
+    weights_of = weighted.weights_of
 
-    def score(chunk: pa.RecordBatch, model: SortedHashArray) -> pa.RecordBatch:
+    def read(chunk: pa.RecordBatch) -> tuple[np.ndarray, Callable[[LookUp], pa.RecordBatch]]:
         words = Words(chunk["text"])
-        grams, lengths = grams_of(chunk, words), words.counts + 1
+        keys = word_model.needed_keys(chunk, words, order)
+        if shared:
+            return keys, lambda look_up: score(chunk, words, look_up, shared.value)
+        form_keys = kneser_ney.needed_keys(_grams(chunk, words, vocabulary, order), order)
+        places = len(keys) + np.arange(len(form_keys))
+
+        def score_with_forms(look_up: LookUp) -> pa.RecordBatch:
+            values = look_up(_FORMS, places)[0].view(np.float64)
+            return score(chunk, words, look_up, SortedHashArray(form_keys, values))
+
+        return np.concatenate([keys, mix(form_keys).view(np.int64)]), score_with_forms
+
+    def score(
+        chunk: pa.RecordBatch, words: Words, look_up: LookUp, model: SortedHashArray
+    ) -> pa.RecordBatch:
+        grams, lengths = _grams(chunk, words, vocabulary, order), words.counts + 1
         logs = {
-            "word_perplexity": smoothing.log_probabilities(chunk, words, model),
+            "word_perplexity": smoothing.log_probabilities(chunk, words, look_up),
             "perplexity": kneser_ney.log_probabilities(grams, model, alphabets, order),
         }
         ends = offsets_of(lengths)
         scores = {name: 10 ** (-segment_sums(each, ends) / lengths) for name, each in logs.items()}
-        passed = {name: chunk[name] for name in ("doc_id", "language", "weight")}
+        passed = {name: chunk[name] for name in ("doc_id", "language")}
+        passed["weight"] = weights_of(chunk, words)
         return pa.record_batch(passed | text_statistics(words) | scores)
 
-    gram_counts = _weighted_counts(texts, grams_of, 1, full_weight, shards)
-    # The occurrence being scored must not vouch for itself, or unique noise would look familiar.
-    others = gram_counts.withColumn("count", F.col("count") - 1).where("count > 0")
-    table = word_table.unionByName(materialize(kneser_ney.estimate(materialize(others), order)))
     counts = "".join(f"{name} long, " for name in ("doc_id", "language", "weight", *STATISTICS))
     schema = f"{counts}word_perplexity double, perplexity double"
-    return score_by_size(texts, table, keys_of, score, schema, settings.broadcast_entries)
+    passes = min(settings.max_passes, size // settings.pass_bytes + 1)
+    # A pass takes several stages, which nearly empty shards would only slow down.
+    filled = -(-size // (passes * shard_bytes(spark, size)))
+    with model_table(spark, max(spark.sparkContext.defaultParallelism, filled)) as table:
+        smoothing = word_model.estimate(weighted, sizes, order, table, passes)
+        widths = word_model.WIDTHS
+        if not shared:
+            _store_forms(forms, table)
+            widths = widths | {_FORMS: 1}
+        return table.score(weighted.texts, read, widths, schema, passes)
 
 
 def _band(name: str, settings: QualitySettings) -> tuple[Column, Column]:

@@ -1,191 +1,379 @@
 """Modified Kneser-Ney models over all words of each language, for scoring the texts they count.
 
 Each occurrence is scored as if it had been left out of the counts of every order, so a string that
-occurs nowhere else is an unseen word. N-grams and contexts are 64-bit hashes. All that is looked up
+occurs nowhere else is an unseen word. Tokens and n-grams are 64-bit hashes. All that is looked up
 has been counted, so the table need not list a count of one: that is what a missing key means.
+
+An n-gram's pivot is its last token but one. Its shorter forms and all their contexts have the same
+pivot, so n-grams can be counted exactly in several passes, each for a share of the pivots.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import distinct, mix, run_offsets, segment_sums
-from tallyhouse.llm.corpus import map_chunks
+from tallyhouse.llm import parcels
+from tallyhouse.llm.arrays import mix, offsets_of, places_in, ranges, run_offsets, sort_hashes
+from tallyhouse.llm.copy_weights import WeightedTexts
+from tallyhouse.llm.corpus import SMALL_CHUNK_BYTES, chunks
 from tallyhouse.llm.kneser_ney import discount_of
-from tallyhouse.llm.lookups import SortedHashArray
-from tallyhouse.llm.shards import Records, by_shard, shard_of
+from tallyhouse.llm.model_table import LookUp, ModelTable, home_of, pack_entries, unpack_entries
+from tallyhouse.llm.parcels import Parcel
+from tallyhouse.llm.shards import by_shard, count_keys
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.workspace import materialize
 
-_BOUNDARY = 0
+# An n-gram's entry is its count. A context's is the sum of its n-grams' counts, their number, and
+# how many of them have the counts one and two.
+COUNTS, CONTEXTS = 0, 1
+WIDTHS = {COUNTS: 1, CONTEXTS: 4}
 
-# A context's distinct followers, and how many of them have each count up to four.
-_TALLIES = ("followers", "n_1", "n_2", "n_3", "n_4")
-_CONTEXT_FIELDS = ("key", "language", "count", *_TALLIES)
-_CONTEXTS = Records(
-    key=np.int64, language=np.int32, count=np.int64, **dict.fromkeys(_TALLIES, np.int32)
-)
+# The other kinds of parcels. Partial sums add their number of tokens to theirs.
+_SUMMARY, _GRAM_SUMS, _CONTEXT_SUMS = 2, 10, 20
 
+# Discounts tell the counts below this apart.
+_MANY = 5
+_HELD_GRAMS = 750_000
+_CODES = 2**16
+_SAMPLE_BYTES, _LEAST_SAMPLE = 16 * 1024 * 1024, 1 / 64
+_COMMON_COUNT = 100_000
 
-def _gram_records(size: int) -> Records:
-    tokens = {f"token_{place}": np.uint64 for place in range(size)}
-    return Records(count=np.float64, language=np.int32, **tokens)
 
+def _boundaries(languages: np.ndarray) -> np.ndarray:
+    return mix(languages).view(np.int64)
 
-def _grams(chunk: pa.RecordBatch, words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The language and the tokens of the n-gram that ends in each word, and that ends each text."""
-    tokens = [np.insert(words.hashes, words.offsets[1:], _BOUNDARY)]
-    for _ in range(1, order):
-        tokens.insert(0, np.roll(tokens[0], 1))
-        tokens[0][words.offsets[:-1] + np.arange(len(chunk))] = _BOUNDARY
-    return np.repeat(chunk["language"].to_numpy(), words.counts + 1), tokens
+
+def _tokens(chunk: pa.RecordBatch, words: Words, order: int) -> np.ndarray:
+    """The tokens of all texts, each between ``order - 1`` boundaries and one more."""
+    edges = np.concatenate([*[words.offsets[:-1]] * (order - 1), words.offsets[1:]])
+    tokens = np.insert(words.hashes.view(np.int64), edges, 0)
+    tokens += np.repeat(_boundaries(chunk["language"].to_numpy()), words.counts + order)
+    return tokens
 
 
-def _keys(languages: np.ndarray, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each n-gram, and that of its context, which differs from a shorter n-gram's."""
-    contexts = reduce(lambda hashes, token: mix(hashes + token), tokens[:-1], mix(languages))
-    return mix(contexts + tokens[-1]).view(np.int64), (~contexts).view(np.int64)
+def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(keys).view(np.int64) + tokens
+
+
+@dataclass(frozen=True)
+class _Sums:
+    """Partial sums for n-grams or for contexts, which ``kind`` says."""
 
+    kind: int
+    languages: np.ndarray
+    tokens: list[np.ndarray]
+    values: list[np.ndarray]
 
-def _add_up(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One place of each distinct key, then each column's sum for it."""
-    order = np.argsort(keys)
-    offsets = run_offsets(keys[order])
-    return order[offsets[:-1]], *(segment_sums(column[order], offsets) for column in columns)
+    @property
+    def keys(self) -> np.ndarray:
+        return reduce(_extend, self.tokens)
 
+    def take(self, places: np.ndarray) -> "_Sums":
+        tokens, values = ([column[places] for column in of] for of in (self.tokens, self.values))
+        return _Sums(self.kind, self.languages[places], tokens, values)
 
-def _pack_grams(
-    counts: np.ndarray, languages: np.ndarray, tokens: list[np.ndarray], shards: int
-) -> pa.RecordBatch:
-    keys = _keys(languages, tokens)[0]
-    places, counts = _add_up(keys, counts)
-    columns = (column[places] for column in (languages, *tokens))
-    return _gram_records(len(tokens)).pack(shard_of(keys[places], shards), counts, *columns)
+    def added_up(self) -> tuple[np.ndarray, "_Sums"]:
+        order, keys = sort_hashes(self.keys)
+        lasts = run_offsets(keys)[1:] - 1
+        values = [np.diff(column[order].cumsum()[lasts], prepend=0) for column in self.values]
+        places = order[lasts]
+        tokens = [column[places] for column in self.tokens]
+        return keys[lasts], _Sums(self.kind, self.languages[places], tokens, values)
 
 
-def _count_levels(packed: DataFrame, size: int, unit: int, shards: int) -> Iterator[DataFrame]:
-    """The counts of the n-grams of ``size`` tokens and of their contexts, then of shorter ones.
+@dataclass(frozen=True)
+class _Counter:
+    """The tasks that count n-grams.
 
-    N-grams are dealt by their own key, so that no task holds all followers of a common word.
+    All n-grams of a pivot meet in one task, unless it is ``common``. Those are dealt by their own
+    keys, one order after the other, so that no task holds all neighbours of a common word. A token
+    that is among the ``codes`` travels as its place there, and any other in full.
     """
 
-    def merged(rows: pa.Table) -> tuple[np.ndarray, ...]:
-        weights, languages, *tokens = _gram_records(size).unpack(rows)
-        keys, contexts = _keys(languages, tokens)
-        places, weights = _add_up(keys, weights)
-        columns = (column[places] for column in (keys, contexts, languages, *tokens[1:]))
-        return np.ceil(weights / unit).astype(np.int64), *columns
-
-    def list_grams(rows: pa.Table) -> pa.Table:
-        counts, keys, *_ = merged(rows)
-        return pa.table({"key": keys[counts > 1], "count": counts[counts > 1]})
-
-    def tally_contexts(rows: pa.Table) -> pa.Table:
-        counts, _, contexts, languages, *_ = merged(rows)
-        places, *sums = _add_up(contexts, counts, counts > 0, *(counts == k for k in (1, 2, 3, 4)))
-        keys = contexts[places]
-        return _CONTEXTS.table(shard_of(keys, shards), keys, languages[places], *sums)
-
-    def list_contexts(rows: pa.Table) -> pa.Table:
-        keys, languages, *sums = _CONTEXTS.unpack(rows)
-        places, *sums = _add_up(keys, *sums)
-        # Contexts that occur once matter only to the discounts, and become one row per language.
-        keys, languages = np.where(sums[0] > 1, keys[places], languages[places]), languages[places]
-        places, *sums = _add_up(keys, *sums)
-        return pa.table([keys[places], languages[places].astype(np.int64), *sums], _CONTEXT_FIELDS)
-
-    def shorten(rows: pa.Table) -> pa.Table:
+    order: int
+    full_weight: int
+    shards: int
+    codes: np.ndarray
+    common: np.ndarray
+
+    @property
+    def width(self) -> int:
+        """The tokens read at once. A pivot's own count needs its predecessor at any order."""
+        return max(self.order, 3)
+
+    def read(
+        self,
+        weights_of: Callable[[pa.RecordBatch, Words], np.ndarray],
+        share: int,
+        passes: int,
+        batches: Iterator[pa.RecordBatch],
+    ) -> Iterator[pa.RecordBatch]:
+        """Send off the weighted n-grams of one share of the pivots."""
+        held, in_share = [], np.arange(_CODES) % passes == share
+
+        def send() -> list[pa.RecordBatch]:
+            languages, weights, *tokens = map(np.concatenate, zip(*held, strict=True))
+            held.clear()
+            keys, grams = _Sums(_GRAM_SUMS, languages, tokens, [weights]).added_up()
+            routes = np.where(self._has_common_pivot(grams), keys, grams.tokens[-2])
+            return parcels.to_rows(self._pack(routes, grams)).to_batches()
+
+        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
+            words = Words(chunk["text"])
+            tokens = _tokens(chunk, words, self.width)
+            starts = offsets_of(words.counts + self.width)
+            chosen = in_share[tokens & _CODES - 1]
+            # Of the boundaries, only the one right before a text is a pivot.
+            chosen[ranges(starts[:-1] - 1, np.full(len(chunk), self.width - 1))] = False
+            pivots = np.flatnonzero(chosen)
+            per_text = np.diff(np.searchsorted(pivots, starts))
+            of_texts = chunk["language"].to_numpy(), weights_of(chunk, words)
+            grams = (tokens[pivots + step] for step in range(2 - self.width, 2))
+            held.append([*(np.repeat(column, per_text) for column in of_texts), *grams])
+            if sum(len(columns[0]) for columns in held) >= _HELD_GRAMS:
+                yield from send()
+        if held:
+            yield from send()
+
+    def count(self, rows: pa.Table) -> pa.Table:
+        """Finish the sums that a shard was sent, and send on those that follow from them."""
+        sent = []
+        for kind, packed in parcels.by_kind(rows).items():
+            if kind < _GRAM_SUMS:
+                sent += packed
+                continue
+            sums = self._unpack(kind, packed)
+            if kind == _GRAM_SUMS + self.width:
+                common = self._has_common_pivot(sums)
+                whole = [sums.take(np.flatnonzero(~common))]
+                sums = sums.take(np.flatnonzero(common))
+                while whole:
+                    whole += self._finish(whole.pop(), sent)
+            for following in self._finish(sums, sent):
+                sent += self._pack(*following.added_up())
+        return parcels.to_rows(sent)
+
+    def _has_common_pivot(self, grams: _Sums) -> np.ndarray:
+        return places_in(grams.tokens[-2], self.common) >= 0
+
+    def _pack(self, routes: np.ndarray, sums: _Sums) -> Iterator[Parcel]:
+        for shard, places in parcels.deal(home_of(routes, self.shards)):
+            part = sums.take(places)
+            columns = [part.languages]
+            for tokens in part.tokens:
+                codes = tokens & _CODES - 1
+                codes *= self.codes[codes] == tokens
+                columns += [codes, tokens[np.flatnonzero(codes == 0)]]
+            yield parcels.pack(shard, sums.kind + len(sums.tokens), columns + part.values)
+
+    def _unpack(self, kind: int, packed: list[Parcel]) -> _Sums:
+        languages, *columns = parcels.unpack(*packed)
+        size, tokens = kind % _GRAM_SUMS, []
+        for _ in range(size):
+            codes, others, *columns = columns
+            tokens.append(self.codes[codes])
+            tokens[-1][np.flatnonzero(codes == 0)] = others
+        return _Sums(kind - size, languages, tokens, columns)
+
+    def _finish(self, sums: _Sums, sent: list[Parcel]) -> list[_Sums]:
+        """Add the entries of complete sums to ``sent``, and return the partial sums they give."""
+        keys, sums = sums.added_up()
+        languages, tokens, weights = sums.languages, sums.tokens, sums.values[0]
+        size, ones = len(tokens), np.ones(len(keys), bool)
+        if sums.kind == _CONTEXT_SUMS:
+            if size < self.order:
+                sent += self._entries(CONTEXTS, keys, sums.values)
+            if size != 2:
+                return []
+            words = _Sums(_GRAM_SUMS, languages, tokens[1:], [weights if self.order == 1 else ones])
+            return [words.take(np.flatnonzero(tokens[1] != _boundaries(languages)))]
+
+        counts = -(-weights // self.full_weight) if size == self.order else weights
+        if size <= self.order:
+            sent += self._entries(COUNTS, keys, [counts])
+            sent += self._summary(size, keys, languages, counts)
+        if size == 1:
+            return []
         # Below the top, an n-gram counts the distinct tokens that precede it.
-        _, _, _, languages, *tokens = merged(rows)
-        return pa.table(_pack_grams(np.ones(len(languages)), languages, tokens, shards))
-
-    grams = by_shard(packed, shards)
-    yield grams.applyInArrow(list_grams, "key long, count long")
-    tallies = by_shard(grams.applyInArrow(tally_contexts, _CONTEXTS.schema), shards)
-    schema = ", ".join(f"{name} long" for name in _CONTEXT_FIELDS)
-    yield tallies.applyInArrow(list_contexts, schema).withColumn("size", F.lit(size))
-    if size > 1:
-        shorter = grams.applyInArrow(shorten, _gram_records(size - 1).schema)
-        yield from _count_levels(shorter, size - 1, 1, shards)
+        passed = weights if size > self.order else ones
+        tallies = [counts, ones, counts == 1, counts == 2]
+        contexts = _Sums(_CONTEXT_SUMS, languages, tokens[:-1], tallies)
+        if size > 2:
+            return [_Sums(_GRAM_SUMS, languages, tokens[1:], [passed]), contexts]
+        # The end of a text is no pivot, so its count is gathered from all passes, as size 0.
+        ends = np.flatnonzero(tokens[1] == _boundaries(languages))
+        sent += self._summary(0, keys[ends], languages[ends], passed[ends].astype(np.int64))
+        return [contexts]
+
+    def _entries(self, kind: int, keys: np.ndarray, values: list[np.ndarray]) -> Iterable[Parcel]:
+        listed = np.flatnonzero(values[0] > 1)
+        return pack_entries(kind, keys[listed], [column[listed] for column in values], self.shards)
+
+    def _summary(
+        self, size: int, keys: np.ndarray, languages: np.ndarray, counts: np.ndarray
+    ) -> Iterator[Parcel]:
+        """For each language and count up to ``_MANY``, how many n-grams have it, and their sum."""
+        if len(keys):
+            cells = languages * _MANY + np.minimum(counts, _MANY) - 1
+            grams = np.bincount(cells)
+            totals, filled = np.zeros_like(grams), np.flatnonzero(grams)
+            np.add.at(totals, cells, counts)
+            cell = filled // _MANY, np.full(len(filled), size), filled % _MANY + 1
+            columns = [*cell, grams[filled], totals[filled]]
+            yield parcels.pack(keys[0] % self.shards, _SUMMARY, columns)
+
+    def gather(self, rows: pa.Table) -> pa.Table:
+        """The last ``count``, after which a shard has all its entries: one parcel for each kind."""
+        kinds, shard, merged = parcels.by_kind(self.count(rows)), rows["shard"][0].as_py(), []
+        if summary := kinds.pop(_SUMMARY, None):
+            merged.append(parcels.pack(shard, _SUMMARY, parcels.unpack(*summary)))
+        for kind, packed in kinds.items():
+            keys, *values = unpack_entries(packed)
+            merged += pack_entries(kind, keys, values, self.shards)
+        return parcels.to_rows(merged)
+
+
+def _frequent_tokens(texts: DataFrame, size: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest token for each code, and the tokens too common for one task.
+
+    Both come from a sample. They decide how n-grams travel, and have no bearing on their counts.
+    """
+    fraction = min(1.0, max(_LEAST_SAMPLE, _SAMPLE_BYTES / max(size, 1)))
+    sample = texts.sample(fraction, seed=0)
+    counts = count_keys(sample, lambda chunk: _tokens(chunk, Words(chunk["text"]), 1), shards)
+    common = F.collect_list(F.when(F.col("count") >= _COMMON_COUNT * fraction, F.col("key")))
+    found = (
+        counts.groupBy(F.col("key").bitwiseAND(_CODES - 1).alias("code"))
+        .agg(F.max_by("key", "count").alias("token"), common.alias("common"))
+        .toArrow()
+    )
+    codes = np.zeros(_CODES, np.int64)
+    codes[found["code"].to_numpy()] = found["token"].to_numpy()
+    return codes, pc.list_flatten(found["common"]).to_numpy()
 
 
 def needed_keys(chunk: pa.RecordBatch, words: Words, order: int) -> np.ndarray:
-    """All keys of the table that scoring these texts looks up."""
-    languages, tokens = _grams(chunk, words, order)
-    levels = [keys for first in range(order) for keys in _keys(languages, tokens[first:])]
-    return distinct(np.concatenate(levels))
+    """The keys that scoring looks up: for each size, the n-gram that ends in each token."""
+    levels, starts = [_tokens(chunk, words, order)], offsets_of(words.counts + order)[:-1]
+    for _ in range(1, order):
+        before = np.roll(levels[-1], 1)
+        # No key may span two texts: a shuffle can deliver them in another order each time.
+        before[starts] = 0
+        levels.append(_extend(before, levels[0]))
+    return np.concatenate(levels)
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Each language's number of distinct tokens, and its discounts by order and count (0 to 3)."""
+    """What the models hold once per language.
 
-    alphabets: np.ndarray
-    discounts: np.ndarray
+    These are its discounts by order and count (0 to 3), the entry of its empty context, and the
+    count of the end of a text.
+    """
 
-    def log_probabilities(
-        self, chunk: pa.RecordBatch, words: Words, table: SortedHashArray
-    ) -> np.ndarray:
-        """log10 P(token | those before) of each word and each end of texts that were counted."""
+    discounts: np.ndarray
+    empty_contexts: np.ndarray
+    ends: np.ndarray
 
-        def look_up(keys: np.ndarray) -> np.ndarray:
-            ascending, places = np.unique(keys, return_inverse=True)
-            return table[ascending][places]
+    def log_probabilities(self, chunk: pa.RecordBatch, words: Words, look_up: LookUp) -> np.ndarray:
+        """log10 P(token | those before) of each word and each end of texts that were counted.
 
-        languages, tokens = _grams(chunk, words, self.discounts.shape[1])
+        ``look_up`` takes places among their ``needed_keys``.
+        """
+        order, of_texts = self.discounts.shape[1], chunk["language"].to_numpy()
+        starts, lengths = offsets_of(words.counts + order), words.counts + 1
+        places, rows = ranges(starts[:-1] + order - 1, lengths), np.repeat(4 * of_texts, lengths)
         found, passed_on, left_out = 0, 1, 1
-        for size in range(len(tokens), 0, -1):
-            counts, contexts = map(look_up, _keys(languages, tokens[-size:]))
-            counts, discounts = counts.clip(1).astype(np.int64), self.discounts[:, size - 1]
-            share, total = np.modf(np.where(contexts > 0, contexts, 1 + discounts[languages, 1]))
+        for size in range(order, 0, -1):
+            (counts,) = look_up(COUNTS, places + (size - 1) * starts[-1])
+            if size > 1:
+                total, followers, n_1, n_2 = look_up(CONTEXTS, places + ((size - 2) * starts[-1] - 1))
+                unlisted = total == 0
+                total, followers, n_1 = total + unlisted, followers + unlisted, n_1 + unlisted
+            else:
+                total, followers, n_1, n_2 = np.repeat(self.empty_contexts[of_texts].T, lengths, 1)
+                counts[lengths.cumsum() - 1] = self.ends[of_texts]
+            counts, discounts = np.maximum(counts, 1), self.discounts[:, size - 1]
+            d_1, d_2, d_3 = np.repeat(discounts[of_texts, 1:].T, lengths, 1)
             others, rest = counts - left_out, total - left_out
-            discount = discounts[languages, np.minimum(others, 3)]
-            freed = share * total - discounts[languages, np.minimum(counts, 3)] + discount
-            found = found + passed_on * (others - discount) / rest.clip(1)
-            passed_on = passed_on * np.where(rest > 0, freed / rest.clip(1), 1)
+            discount = discounts.take(rows + np.minimum(others, 3))
+            freed = d_1 * n_1 + d_2 * n_2 + d_3 * (followers - n_1 - n_2)
+            freed += discount - discounts.take(rows + np.minimum(counts, 3))
+            divisor = np.maximum(rest, 1.0)
+            found = found + passed_on * (others - discount) / divisor
+            passed_on = passed_on * np.where(rest > 0, freed / divisor, 1)
             # The shorter n-gram loses a predecessor only if this one is gone altogether.
             left_out = others == 0
-        return np.log10(found + passed_on / self.alphabets[languages])
+        return np.log10(found + passed_on / followers)
 
 
-def estimate(
-    texts: DataFrame, languages: int, order: int, full_weight: int, shards: int
-) -> tuple[DataFrame, Smoothing]:
-    """The table (``key``, ``value``) and smoothing of texts with a ``language`` and a ``weight``.
-
-    An n-gram's value is its count in full weights, rounded up. A context's value is the sum of its
-    n-grams' counts, plus as a fraction the share of it that goes to the next lower order.
-    """
+def _smoothing(summaries: DataFrame, languages: int, order: int, full_weight: int) -> Smoothing:
+    names = ["language", "size", "count", "grams", "total"]
 
-    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(chunk["text"])
-        weights = np.repeat(chunk["weight"].to_numpy(), words.counts + 1)
-        return _pack_grams(weights, *_grams(chunk, words, order), shards)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in parcels.by_kind(batch).values():
+                yield pa.record_batch(parcels.unpack(*packed), names)
 
-    packed = map_chunks(texts, count, _gram_records(order).schema)
-    levels = _count_levels(packed, order, full_weight, shards)
-    counts = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels))
+    def grams_with(count: int) -> Column:
+        return F.sum(F.when(F.col("count") == count, F.col("grams")).otherwise(0))
 
-    estimates = (discount_of(count, lambda k: F.sum(f"n_{k}")) for count in (1, 2, 3))
-    summary = materialize(
-        counts.where(F.col("size").isNotNull())
+    cells = materialize(summaries.mapInArrow(unpack, ", ".join(f"{name} long" for name in names)))
+    unit = full_weight if order == 1 else 1
+    ends = cells.where("size = 0").groupBy("language")
+    ends = ends.agg(F.expr(f"(sum(total) + {unit - 1}) div {unit}").alias("total"))
+    as_word = {"size": F.lit(1), "count": F.col("total"), "grams": F.lit(1), "end": F.col("total")}
+    levels = (
+        cells.where("size > 0")
+        .unionByName(ends.withColumns(as_word), allowMissingColumns=True)
         .groupBy("language", "size")
-        .agg(F.sum("followers").alias("grams"), F.array(*estimates).alias("discounts"))
+        .agg(
+            F.array(*(discount_of(count, grams_with) for count in (1, 2, 3))),
+            F.array(F.sum("total"), F.sum("grams"), grams_with(1), grams_with(2)),
+            F.max("end"),
+        )
     )
-    smoothing = Smoothing(np.ones(languages), np.zeros((languages, order, 4)))
-    for language, size, grams, discounts in summary.collect():
+    smoothing = Smoothing(
+        np.zeros((languages, order, 4)),
+        np.zeros((languages, WIDTHS[CONTEXTS]), np.int64),
+        np.zeros(languages, np.int64),
+    )
+    for language, size, discounts, context, end in levels.collect():
         smoothing.discounts[language, size - 1, 1:] = discounts
         if size == 1:
-            smoothing.alphabets[language] = grams
-
-    discounts, n_1, n_2, followers = map(F.col, ("discounts", "n_1", "n_2", "followers"))
-    freed = discounts[0] * n_1 + discounts[1] * n_2 + discounts[2] * (followers - n_1 - n_2)
-    value = F.col("count") + F.zeroifnull(freed / F.col("count"))
-    listed = counts.where(~F.col("key").eqNullSafe(F.col("language")))
-    table = listed.join(F.broadcast(summary), ["language", "size"], "left")
-    return table.select("key", value.alias("value")), smoothing
+            smoothing.empty_contexts[language], smoothing.ends[language] = context, end
+    return smoothing
+
+
+def estimate(
+    weighted: WeightedTexts, sizes: list[int], order: int, table: ModelTable, passes: int
+) -> Smoothing:
+    """Fill an empty table from texts with a ``language``; ``sizes`` are each language's bytes.
+
+    An n-gram of the full order counts in full weights, rounded up. Every pass reads all texts, and
+    shuffles only the n-grams of its own pivots.
+    """
+    texts, shards = weighted.texts, table.shards
+    frequent = _frequent_tokens(texts, sum(sizes), shards)
+    counter = _Counter(order, weighted.full_weight, shards, *frequent)
+
+    # Spark counts a grouped function's parameters, and would take a method's ``self`` for a key.
+    def count(rows: pa.Table) -> pa.Table:
+        return counter.count(rows)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        return counter.gather(rows)
+
+    for share in range(passes):
+        read = partial(counter.read, weighted.weights_of, share, passes)
+        sent = texts.mapInArrow(read, parcels.SCHEMA)
+        for _ in range(1, counter.width):
+            sent = by_shard(sent, shards).applyInArrow(count, parcels.SCHEMA)
+        table.append(by_shard(sent, shards).applyInArrow(gather, parcels.SCHEMA))
+    return _smoothing(table.read(_SUMMARY), len(sizes), order, weighted.full_weight)

@@ -1,8 +1,9 @@
 """The Spark session that the jobs expect, and helpers for sharing one between actions."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ Outcome = TypeVar("Outcome")
 
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -66,6 +68,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if is_untuned_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the frames built inside as soon as their action ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:

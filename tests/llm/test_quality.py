@@ -1,8 +1,11 @@
 import math
+import os
 import random
 import string
 from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,8 @@ from tallyhouse.llm.lookups import SortedHashArray
 from tallyhouse.llm.quality import SETTINGS, judge_quality, perplexities
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.workspace import shared_folder
 from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, grams, sample_rows, words_of
 from tests.support import assert_rows, assert_same_result, frame
 
@@ -190,3 +195,22 @@ def test_odd_rows_fail_without_a_language(spark):
     judged = judge_quality(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
     expected = [(None, True, False, None)] * (2 * len(ODD_TEXTS))
     assert_rows(judged.select("doc_id", "base_failed", "kept", "lower"), expected)
+
+
+def test_judging_leaves_neither_shuffled_words_nor_copied_texts_on_disk(spark):
+    def files() -> dict[Path, int]:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        shared, sizes = Folder(spark, shared_folder(spark)).uri.removeprefix("file:"), {}
+        for root in (shared, *blocks.localDirsString()):
+            for path in (Path(at, name) for at, _, names in os.walk(root) for name in names):
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sizes
+
+    writer = Writer(9)
+    rows = [(n, writer.prose(100)) for n in range(300)]
+    before = files()
+    judged = judge_quality(documents(spark, rows), replace(SETTINGS, pass_bytes=1, max_passes=2))
+    added = sum(size for path, size in files().items() if path not in before)
+    assert added < sum(len(text) for _, text in rows)
+    assert judged.where("kept").count() == len(rows)
