@@ -14,6 +14,9 @@ OFFERS = 3
 # The products of an account that owns more are paired up in several tasks.
 PRODUCTS_PER_PART = 250
 
+# How many scores, one per customer and product, a task should hold in memory.
+SCORES_PER_TASK = 500_000
+
 
 def _affinities(owned: DataFrame) -> DataFrame:
     """For each two products, a product with itself included, the customers who own both."""
@@ -34,18 +37,32 @@ def _affinities(owned: DataFrame) -> DataFrame:
     )
 
 
+def _scoring_tasks(owned: DataFrame, affinities: DataFrame) -> int:
+    """Enough tasks for the scores of all customers, and to keep the cluster busy."""
+    customers = owned.select(CUSTOMER).distinct().count()
+    # A product's greatest affinity is that with itself: its number of owners.
+    terms = affinities.groupBy("owned_id").agg((F.max("affinity") * F.count("*")).alias("terms"))
+    products, all_terms = terms.agg(F.count("*"), F.sum("terms")).first()
+    scores = min(customers * products, all_terms or 0)
+    return max(shuffle_width(owned.sparkSession), -(-scores // SCORES_PER_TASK))
+
+
 def recommend(transactions: DataFrame, offers: int = OFFERS) -> DataFrame:
     """Each customer's best ``offers`` among the products they lack; ties go to the smaller id.
 
     A product's ``score`` is the sum of its affinities with all that the customer owns. While the
-    affinities are small enough to broadcast, no score is shuffled.
+    affinities are small enough to broadcast, no score is shuffled. More customers make more
+    tasks, not larger ones.
     """
     purchases = transactions.select(CUSTOMER, F.col("product_id").alias("owned_id"))
     owned = materialize(purchases.distinct())
-    by_customer = owned.repartition(shuffle_width(owned.sparkSession), CUSTOMER)
+    affinities = materialize(_affinities(owned))
+    tasks = _scoring_tasks(owned, affinities)
     best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), "product_id")
     return (
-        join_lookup(by_customer, materialize(_affinities(owned)), "owned_id")
+        join_lookup(owned.repartition(tasks, CUSTOMER), affinities, "owned_id")
+        # Spark skips this after a broadcast join, which leaves the rows where they are.
+        .repartition(tasks, CUSTOMER)
         .groupBy(CUSTOMER, "product_id")
         .agg(
             F.sum("affinity").alias("score"),

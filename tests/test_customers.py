@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.customers import cleaning, queries, rfm
+from tallyhouse.plans.customers import cleaning, queries, recommendations, rfm
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_rows, assert_same_result, frame, source
 
@@ -82,3 +82,22 @@ def test_rejections_account_for_every_transaction(spark, awkward_dir):
     counts = {row.outcome: row.row_count for row in rejections.collect()}
     assert counts["kept"] == queries.clean_transactions(spark, awkward_dir).count()
     assert sum(counts.values()) == read_table(spark, awkward_dir, "customer_transactions").count()
+
+
+@pytest.mark.parametrize("customers", [1_000, 4_000])
+def test_more_customers_do_not_enlarge_a_scoring_task(spark, monkeypatch, customers):
+    monkeypatch.setattr(recommendations, "SCORES_PER_TASK", 1_000, raising=False)
+    # Everyone owns two neighbours in a ring of ten products.
+    purchases = spark.range(customers).selectExpr(
+        "id AS customer_id", "explode(array(id % 10, (id + 1) % 10)) AS product_id"
+    )
+    offers = recommendations.recommend(purchases).withColumn("task", F.spark_partition_id())
+    found = offers.toArrow()
+    expected = [
+        (customer, place, product, customers // 10)
+        for customer in range(customers)
+        for place, product in enumerate(sorted([(customer - 1) % 10, (customer + 2) % 10]), 1)
+    ]
+    assert_rows(found.drop_columns("task"), expected)
+    per_task = found.group_by("task").aggregate([("customer_id", "count_distinct")])
+    assert max(per_task["customer_id_count_distinct"].to_pylist()) <= 150
