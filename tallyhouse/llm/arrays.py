@@ -60,14 +60,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
-def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts signed hashes, and the sorted hashes; far faster than ``np.argsort``."""
+def _place_bits(hashes: np.ndarray) -> int:
+    return (1 << len(hashes).bit_length()) - 1
+
+
+def rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts signed hashes, but for as many low bits as their number takes."""
     # Each place rides in the low bits of its hash, which hardly ever decide the order.
-    low = (1 << len(hashes).bit_length()) - 1
+    low = _place_bits(hashes)
     order = hashes & ~low
     order |= np.arange(len(hashes))
     order.sort()
     order &= low
+    return order
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts signed hashes, and the sorted hashes; far faster than ``np.argsort``."""
+    order = rough_order(hashes)
     ordered = hashes[order]
     if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, kind="stable")

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import mix, offsets_of, places_in, ranges, run_offsets, sort_hashes
+from tallyhouse.llm.arrays import (
+    mix,
+    offsets_of,
+    places_in,
+    ranges,
+    rough_order,
+    run_offsets,
+    sort_hashes,
+)
 from tallyhouse.llm.copy_weights import WeightedTexts
 from tallyhouse.llm.corpus import SMALL_CHUNK_BYTES, chunks
 from tallyhouse.llm.kneser_ney import discount_of
@@ -74,12 +82,19 @@ class _Sums:
     def keys(self) -> np.ndarray:
         return reduce(_extend, self.tokens)
 
+    @property
+    def pivots(self) -> np.ndarray:
+        return self.tokens[-2 if self.kind == _GRAM_SUMS and len(self.tokens) > 1 else -1]
+
     def take(self, places: np.ndarray) -> "_Sums":
         tokens, values = ([column[places] for column in of] for of in (self.tokens, self.values))
         return _Sums(self.kind, self.languages[places], tokens, values)
 
     def added_up(self) -> tuple[np.ndarray, "_Sums"]:
-        order, keys = sort_hashes(self.keys)
+        return self.add_runs(*sort_hashes(self.keys))
+
+    def add_runs(self, order: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, "_Sums"]:
+        """The key and the sum of each run of equal ``keys``, which are those at ``order``."""
         lasts = run_offsets(keys)[1:] - 1
         values = [np.diff(column[order].cumsum()[lasts], prepend=0) for column in self.values]
         places = order[lasts]
@@ -91,9 +106,9 @@ class _Sums:
 class _Counter:
     """The tasks that count n-grams.
 
-    All n-grams of a pivot meet in one task, unless it is ``common``. Those are dealt by their own
-    keys, one order after the other, so that no task holds all neighbours of a common word. A token
-    that is among the ``codes`` travels as its place there, and any other in full.
+    All n-grams of a pivot meet in one task, unless it is ``common``. Those are dealt anew for one
+    order after the other, so that no task holds all neighbours of a common word. A token that is
+    among the ``codes`` travels as its place there, and any other in full.
     """
 
     order: int
@@ -120,9 +135,8 @@ class _Counter:
         def send() -> list[pa.RecordBatch]:
             languages, weights, *tokens = map(np.concatenate, zip(*held, strict=True))
             held.clear()
-            keys, grams = _Sums(_GRAM_SUMS, languages, tokens, [weights]).added_up()
-            routes = np.where(self._has_common_pivot(grams), keys, grams.tokens[-2])
-            return parcels.to_rows(self._pack(routes, grams)).to_batches()
+            grams = _Sums(_GRAM_SUMS, languages, tokens, [weights])
+            return parcels.to_rows(self._pack(grams)).to_batches()
 
         for chunk in chunks(batches, SMALL_CHUNK_BYTES):
             words = Words(chunk["text"])
@@ -150,21 +164,44 @@ class _Counter:
                 continue
             sums = self._unpack(kind, packed)
             if kind == _GRAM_SUMS + self.width:
-                common = self._has_common_pivot(sums)
+                common = self._is_common(sums.pivots)
                 whole = [sums.take(np.flatnonzero(~common))]
                 sums = sums.take(np.flatnonzero(common))
                 while whole:
                     whole += self._finish(whole.pop(), sent)
             for following in self._finish(sums, sent):
-                sent += self._pack(*following.added_up())
+                sent += self._pack(following)
         return parcels.to_rows(sent)
 
-    def _has_common_pivot(self, grams: _Sums) -> np.ndarray:
-        return places_in(grams.tokens[-2], self.common) >= 0
+    def _is_common(self, tokens: np.ndarray) -> np.ndarray:
+        return places_in(tokens, self.common) >= 0
 
-    def _pack(self, routes: np.ndarray, sums: _Sums) -> Iterator[Parcel]:
-        for shard, places in parcels.deal(home_of(routes, self.shards)):
-            part = sums.take(places)
+    def _routes(self, sums: _Sums, keys: np.ndarray) -> np.ndarray:
+        """What each sum is dealt by: its key, unless it is an n-gram as it was read.
+
+        That goes by its pivot or else by a neighbour of it, if one is not common. So all that adds
+        to a pair with a rare word meets in one task, which passes on a single sum.
+        """
+        if len(sums.tokens) < self.width:
+            return keys
+        routes = sums.pivots.copy()
+        crowded = np.flatnonzero(self._is_common(routes))
+        for neighbours in (sums.tokens[-1], sums.tokens[-3]):
+            routes[crowded] = tried = neighbours[crowded]
+            crowded = crowded[np.flatnonzero(self._is_common(tried))]
+        routes[crowded] = keys[crowded]
+        return routes
+
+    def _pack(self, sums: _Sums) -> Iterator[Parcel]:
+        """Merge partial sums and deal them. A pivot's lie together, so it compresses to little."""
+        keys = sums.keys
+        homes = home_of(self._routes(sums, keys), self.shards)
+        offsets, bits = offsets_of(np.bincount(homes)), 63 - (self.shards * _CODES).bit_length()
+        groups = homes * _CODES | sums.pivots & _CODES - 1
+        order = rough_order(groups << bits | keys & 2**bits - 1)
+        for shard in np.flatnonzero(np.diff(offsets)):
+            places = order[offsets[shard] : offsets[shard + 1]]
+            part = sums.add_runs(places, keys[places])[1]
             columns = [part.languages]
             for tokens in part.tokens:
                 codes = tokens & _CODES - 1

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tallyhouse.llm import parcels, word_model
@@ -96,3 +97,21 @@ def test_hashes_that_differ_only_in_their_low_bits_are_sorted():
     hashes = np.array([3, 2**62, 1, -5, 2, -6, 1])
     order, ordered = sort_hashes(hashes)
     assert ordered.tolist() == hashes[order].tolist() == sorted(hashes.tolist())
+
+
+def counted_once(texts: list[str], common: str, shards: int) -> dict[int, list[parcels.Parcel]]:
+    """What all shards pass on after the first shuffle of the trigrams."""
+    chunk = pa.record_batch({"text": [common, *texts], "language": [0] * (len(texts) + 1)})
+    token = word_model._tokens(chunk, Words(chunk["text"]), 1)[:1]
+    counter = word_model._Counter(3, 1, shards, np.zeros(2**16, np.int64), token)
+    sent = counter.read(lambda rows, _: np.ones(len(rows), np.int64), 0, 1, [chunk.slice(1)])
+    rows = pa.Table.from_batches(sent)
+    counted = [counter.count(rows.filter(pc.field("shard") == shard)) for shard in range(shards)]
+    return parcels.by_kind(pa.concat_tables(counted))
+
+
+@pytest.mark.parametrize("shards", [2, 32])
+def test_more_shards_do_not_multiply_the_partial_sums_of_a_common_word(shards):
+    texts = [f"a{before} the b{after}" for before in range(50) for after in range(20)]
+    pairs = counted_once(texts, "the", shards)[word_model._GRAM_SUMS + 2]
+    assert parcels.unpack(*pairs)[-1].tolist() == [50] * 20
