@@ -1,5 +1,7 @@
 """NumPy idioms for the flat arrays in which a task holds many documents at once."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -96,6 +98,36 @@ def places_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
 
 
+def find_hashes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """A place of each signed hash in ``known``, or -1; far faster than ``places_in`` among few."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    slots = np.full(16 << min(len(known).bit_length(), 14), -1)
+    slots[known & len(slots) - 1] = np.arange(len(known))
+    places = slots.take(hashes & len(slots) - 1)
+    unsure = np.flatnonzero((places >= 0) & (known.take(places, mode="clip") != hashes))
+    places[unsure] = places_in(hashes[unsure], known)
+    return places
+
+
+def hash_searcher(ordered: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``np.searchsorted`` in all but the last of sorted signed hashes, mostly by their top bits."""
+    span = int(ordered[-1]) - int(ordered[0])
+    shift = max(span.bit_length() - len(ordered).bit_length(), 1)
+    lowest = ordered[0] >> shift
+    firsts = offsets_of(np.bincount((ordered >> shift) - lowest))[:-1]
+
+    def search(hashes: np.ndarray) -> np.ndarray:
+        places = firsts.take((hashes >> shift) - lowest, mode="clip")
+        for _ in range(2):
+            places += ordered.take(places, mode="clip") < hashes
+        behind = np.flatnonzero(ordered.take(places, mode="clip") < hashes)
+        places[behind] = np.searchsorted(ordered[:-1], hashes[behind])
+        return places
+
+    return search
+
+
 def merge_windows(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the stretches that overlapping windows, in ascending order, cover."""
     offsets = run_offsets(np.cumsum(np.diff(starts, prepend=starts[:1]) >= size))

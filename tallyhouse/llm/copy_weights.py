@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, segment_sums
+from tallyhouse.llm.arrays import segment_sums
 from tallyhouse.llm.lookups import SortedHashArray, broadcast_table, score_by_shards
 from tallyhouse.llm.shards import count_keys
 from tallyhouse.llm.words import Words
@@ -34,8 +34,7 @@ class WeightedTexts:
 
 def _signatures(words: Words) -> np.ndarray:
     signatures = segment_sums(words.hashes, words.offsets)
-    counts, shingles = words.window_counts(_SHINGLE_WORDS), words.windows(_SHINGLE_WORDS)[1]
-    signatures[counts > 0] = np.minimum.reduceat(shingles, offsets_of(counts)[:-1][counts > 0])
+    signatures[words.counts >= _SHINGLE_WORDS] = words.least_windows(_SHINGLE_WORDS)
     return signatures.view(np.int64)
 
 

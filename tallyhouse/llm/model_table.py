@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import distinct, offsets_of, run_offsets, sort_hashes
+from tallyhouse.llm.arrays import distinct, hash_searcher, offsets_of, run_offsets, sort_hashes
 from tallyhouse.llm.corpus import SMALL_CHUNK_BYTES, chunks, ids_repeat
 from tallyhouse.llm.parcels import Parcel
 from tallyhouse.llm.shards import by_shard, text_shards
@@ -66,8 +66,9 @@ def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
     for kind, packed in parcels.by_kind(entries).items() if wanted else ():
         keys, *values = unpack_entries(packed)
         order, keys = sort_hashes(keys)
+        search = hash_searcher(keys)
         for sender, asked in wanted:
-            places = np.searchsorted(keys[:-1], asked)
+            places = search(asked)
             listed = keys[places] == asked
             places = order[places[np.flatnonzero(listed)]]
             found = (column[places] for column in values)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.llm import kneser_ney, parcels, word_model
-from tallyhouse.llm.arrays import factorize, mix, offsets_of, places_in, segment_sums
+from tallyhouse.llm.arrays import factorize, find_hashes, mix, offsets_of, segment_sums
 from tallyhouse.llm.copy_weights import WeightedTexts, weigh_copies
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.kneser_ney import BOUNDARY, LANGUAGE_SHIFT, TOKEN_BITS
@@ -103,21 +103,18 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[DataFrame, l
 
 
 def _weighted_counts(
-    weighted: WeightedTexts,
-    keys_of: Callable[[pa.RecordBatch, Words], np.ndarray],
-    extra_keys: int,
-    shards: int,
+    weighted: WeightedTexts, keys_of: Callable[[pa.RecordBatch, Words], np.ndarray], shards: int
 ) -> DataFrame:
     """Each ``key``'s ``count`` in full weights, rounded up.
 
-    A text has a key for each word, and ``extra_keys`` more.
+    A text has a key for each word, and one for its end.
     """
     weights_of = weighted.weights_of
 
     def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words(chunk["text"])
         keys, places = factorize(keys_of(chunk, words))
-        weights = np.repeat(weights_of(chunk, words), words.counts + extra_keys)
+        weights = np.repeat(weights_of(chunk, words), words.counts + 1)
         return keys, np.bincount(places, weights)
 
     weights = add_counts(weighted.texts, count, shards, "double")
@@ -129,22 +126,31 @@ def _word_keys(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
     return languages | (words.hashes >> 64 - LANGUAGE_SHIFT).view(np.int64)
 
 
-def _function_words(counts: DataFrame, sizes: list[int], per_bytes: int) -> np.ndarray:
-    """Their keys in order. A word takes two bytes or more, so a language has ``per_bytes / 2``."""
+def _least_counts(sizes: list[int], per_bytes: int) -> np.ndarray:
+    """How often a function word of each language occurs at least."""
+    # A word takes two bytes or more, so a language has up to ``per_bytes / 2`` of them.
     if _FIRST_WORD + per_bytes // 2 >= 1 << TOKEN_BITS:
         raise ValueError("function_word_bytes allows more words than a token can number")
-    size = F.lit(np.array(sizes))[F.shiftright("key", LANGUAGE_SHIFT)]
-    frequent = counts.where((F.col("count") * per_bytes >= size) & (F.col("count") >= 5))
+    return np.array([max(size / per_bytes, 5) if per_bytes > 0 else np.inf for size in sizes])
+
+
+def _function_words(weights: DataFrame, full_weight: int, least_counts: np.ndarray) -> np.ndarray:
+    """Their ``_word_keys`` in order."""
+    word = F.shiftrightunsigned("hash", 64 - LANGUAGE_SHIFT)
+    key = F.shiftleft("language", LANGUAGE_SHIFT).bitwiseOR(word).alias("key")
+    count = F.ceil(F.sum(F.col("weight").cast("double")) / full_weight).alias("count")
+    counts = weights.groupBy("language", key).agg(count)
+    frequent = counts.where(F.col("count") >= F.lit(least_counts)[F.col("language")])
     return np.sort(frequent.toArrow()["key"].to_numpy())
 
 
 def _grams(chunk: pa.RecordBatch, words: Words, vocabulary: np.ndarray, order: int) -> np.ndarray:
     languages = chunk["language"].to_numpy()
     length = _LENGTH_OF.take(words.ends - words.starts, mode="clip")
-    first, last = _KIND_OF[words.data[words.starts]], _KIND_OF[words.data[words.ends - 1]]
+    first, last = (_KIND_OF.take(words.data.take(at)) for at in (words.starts, words.ends - 1))
     tokens = _FIRST_SHAPE + (first * _SHAPE_AXES[1] + last) * _SHAPE_AXES[2] + length
 
-    places = places_in(_word_keys(chunk, words), vocabulary)
+    places = find_hashes(_word_keys(chunk, words), vocabulary)
     origins = np.searchsorted(vocabulary, languages << LANGUAGE_SHIFT)
     tokens = np.where(places < 0, tokens, places + np.repeat(_FIRST_WORD - origins, words.counts))
     echoes = np.setdiff1d(np.flatnonzero(np.diff(words.hashes) == 0) + 1, words.offsets)
@@ -153,16 +159,14 @@ def _grams(chunk: pa.RecordBatch, words: Words, vocabulary: np.ndarray, order: i
 
 
 def _form_model(
-    weighted: WeightedTexts, sizes: list[int], shards: int, settings: QualitySettings
-) -> tuple[np.ndarray, DataFrame]:
-    """The function words, and the stored table of the models of form."""
-    word_counts = _weighted_counts(weighted, _word_keys, 0, shards)
-    vocabulary = _function_words(word_counts, sizes, settings.function_word_bytes)
-    grams_of = partial(_grams, vocabulary=vocabulary, order=settings.order)
-    gram_counts = _weighted_counts(weighted, grams_of, 1, shards)
+    weighted: WeightedTexts, vocabulary: np.ndarray, shards: int, order: int
+) -> DataFrame:
+    """The stored table of the models of form."""
+    grams_of = partial(_grams, vocabulary=vocabulary, order=order)
+    gram_counts = _weighted_counts(weighted, grams_of, shards)
     # The occurrence being scored must not vouch for itself, or unique noise would look familiar.
     others = gram_counts.withColumn("count", F.col("count") - 1).where("count > 0")
-    return vocabulary, materialize(kneser_ney.estimate(materialize(others), settings.order))
+    return materialize(kneser_ney.estimate(materialize(others), order))
 
 
 def _store_forms(forms: DataFrame, table: ModelTable) -> None:
@@ -194,9 +198,30 @@ def _perplexities(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     texts, sizes = _number_languages(docs, settings.min_documents)
     spark, size, order = docs.sparkSession, sum(sizes), settings.order
     shards = shard_count(spark, size)
+    least_counts = _least_counts(sizes, settings.function_word_bytes)
     weighted = weigh_copies(texts, shards, settings.broadcast_entries)
-    vocabulary, forms = _form_model(weighted, sizes, shards, settings)
-    alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, len(sizes))
+    passes = min(settings.max_passes, size // settings.pass_bytes + 1)
+    # A pass takes several stages, which nearly empty shards would only slow down.
+    filled = -(-size // (passes * shard_bytes(spark, size)))
+    with model_table(spark, max(spark.sparkContext.defaultParallelism, filled)) as table:
+        smoothing = word_model.estimate(weighted, sizes, order, table, passes, least_counts)
+        weights = word_model.word_weights(table)
+        vocabulary = _function_words(weights, weighted.full_weight, least_counts)
+        forms = _form_model(weighted, vocabulary, shards, order)
+        return _score(weighted, table, smoothing, vocabulary, forms, passes, settings)
+
+
+def _score(
+    weighted: WeightedTexts,
+    table: ModelTable,
+    smoothing: word_model.Smoothing,
+    vocabulary: np.ndarray,
+    forms: DataFrame,
+    passes: int,
+    settings: QualitySettings,
+) -> DataFrame:
+    languages, order = len(smoothing.ends), settings.order
+    alphabets = _FIRST_WORD - 1 + np.bincount(vocabulary >> LANGUAGE_SHIFT, None, languages)
     shared = broadcast_table(forms) if forms.count() <= settings.broadcast_entries else None
     weights_of = weighted.weights_of
 
@@ -230,16 +255,11 @@ def _perplexities(docs: DataFrame, settings: QualitySettings) -> DataFrame:
 
     counts = "".join(f"{name} long, " for name in ("doc_id", "language", "weight", *STATISTICS))
     schema = f"{counts}word_perplexity double, perplexity double"
-    passes = min(settings.max_passes, size // settings.pass_bytes + 1)
-    # A pass takes several stages, which nearly empty shards would only slow down.
-    filled = -(-size // (passes * shard_bytes(spark, size)))
-    with model_table(spark, max(spark.sparkContext.defaultParallelism, filled)) as table:
-        smoothing = word_model.estimate(weighted, sizes, order, table, passes)
-        widths = word_model.WIDTHS
-        if not shared:
-            _store_forms(forms, table)
-            widths = widths | {_FORMS: 1}
-        return table.score(weighted.texts, read, widths, schema, passes)
+    widths = word_model.WIDTHS
+    if not shared:
+        _store_forms(forms, table)
+        widths = widths | {_FORMS: 1}
+    return table.score(weighted.texts, read, widths, schema, passes)
 
 
 def _band(name: str, settings: QualitySettings) -> tuple[Column, Column]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyhouse.llm.arrays import merge_windows, mix, places_in, segment_sums
+from tallyhouse.llm.arrays import find_hashes, merge_windows, mix, segment_sums
 from tallyhouse.llm.words import Words
 
 REPEAT_WINDOW = 8
@@ -26,8 +26,14 @@ def _duplicate_lines(words: Words) -> np.ndarray:
     """Lines that have a word and equal an earlier line of their text."""
     ends = np.flatnonzero(words.data == ord("\n"))
     starts = np.append(0, ends + 1)
-    filled = np.flatnonzero(np.diff(np.searchsorted(words.starts, starts)))
+    bounds = np.searchsorted(words.starts, starts)
+    filled = np.flatnonzero(np.diff(bounds))
     texts = np.searchsorted(words.text_offsets, ends[filled], "right") - 1
+    # Equal lines have equal words, so the bytes of most lines need not be read again.
+    sums = segment_sums(words.hashes, bounds)[filled] + mix(texts)
+    _, places, counts = np.unique(sums, return_inverse=True, return_counts=True)
+    alike = counts[places] > 1
+    filled, texts = filled[alike], texts[alike]
     hashes = words.hash_bytes(starts[filled], ends[filled]) + mix(mix(texts))
     firsts = np.unique(hashes, return_index=True)[1]
     return np.bincount(np.delete(texts, firsts), None, len(words.counts))
@@ -37,8 +43,8 @@ def _repeat_words(words: Words) -> np.ndarray:
     """Words in any window that their text has twice or more, its first occurrence included."""
     firsts, hashes = words.windows(REPEAT_WINDOW)
     hashes += np.repeat(mix(np.arange(len(words.counts))), words.window_counts(REPEAT_WINDOW))
-    ordered = np.sort(hashes)
-    repeated = places_in(hashes, ordered[1:][ordered[1:] == ordered[:-1]]) >= 0
+    ordered = np.sort(hashes).view(np.int64)
+    repeated = find_hashes(hashes.view(np.int64), ordered[1:][ordered[1:] == ordered[:-1]]) >= 0
     starts, ends = merge_windows(firsts[repeated], REPEAT_WINDOW)
     return segment_sums(ends - starts, np.searchsorted(starts, words.offsets))
 

@@ -11,6 +11,7 @@ pivot, so n-grams can be counted exactly in several passes, each for a share of
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
 from tallyhouse.llm.arrays import (
+    find_hashes,
     mix,
     offsets_of,
-    places_in,
     ranges,
     rough_order,
     run_offsets,
@@ -43,7 +44,7 @@ COUNTS, CONTEXTS = 0, 1
 WIDTHS = {COUNTS: 1, CONTEXTS: 4}
 
 # The other kinds of parcels. Partial sums add their number of tokens to theirs.
-_SUMMARY, _GRAM_SUMS, _CONTEXT_SUMS = 2, 10, 20
+_SUMMARY, _WORD_WEIGHTS, _GRAM_SUMS, _CONTEXT_SUMS = 2, 3, 10, 20
 
 # Discounts tell the counts below this apart.
 _MANY = 5
@@ -96,10 +97,10 @@ class _Sums:
     def add_runs(self, order: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, "_Sums"]:
         """The key and the sum of each run of equal ``keys``, which are those at ``order``."""
         lasts = run_offsets(keys)[1:] - 1
-        values = [np.diff(column[order].cumsum()[lasts], prepend=0) for column in self.values]
+        values = [np.diff(column.take(order).cumsum()[lasts], prepend=0) for column in self.values]
         places = order[lasts]
-        tokens = [column[places] for column in self.tokens]
-        return keys[lasts], _Sums(self.kind, self.languages[places], tokens, values)
+        tokens = [column.take(places) for column in self.tokens]
+        return keys[lasts], _Sums(self.kind, self.languages.take(places), tokens, values)
 
 
 @dataclass(frozen=True)
@@ -116,6 +117,7 @@ class _Counter:
     shards: int
     codes: np.ndarray
     common: np.ndarray
+    least_counts: np.ndarray | None = None
 
     @property
     def width(self) -> int:
@@ -147,7 +149,7 @@ class _Counter:
             chosen[ranges(starts[:-1] - 1, np.full(len(chunk), self.width - 1))] = False
             pivots = np.flatnonzero(chosen)
             per_text = np.diff(np.searchsorted(pivots, starts))
-            of_texts = chunk["language"].to_numpy(), weights_of(chunk, words)
+            of_texts = chunk["language"].cast(pa.int16()).to_numpy(), weights_of(chunk, words)
             grams = (tokens[pivots + step] for step in range(2 - self.width, 2))
             held.append([*(np.repeat(column, per_text) for column in of_texts), *grams])
             if sum(len(columns[0]) for columns in held) >= _HELD_GRAMS:
@@ -164,6 +166,7 @@ class _Counter:
                 continue
             sums = self._unpack(kind, packed)
             if kind == _GRAM_SUMS + self.width:
+                sent += self._word_weights(sums)
                 common = self._is_common(sums.pivots)
                 whole = [sums.take(np.flatnonzero(~common))]
                 sums = sums.take(np.flatnonzero(common))
@@ -174,7 +177,7 @@ class _Counter:
         return parcels.to_rows(sent)
 
     def _is_common(self, tokens: np.ndarray) -> np.ndarray:
-        return places_in(tokens, self.common) >= 0
+        return find_hashes(tokens, self.common) >= 0
 
     def _routes(self, sums: _Sums, keys: np.ndarray) -> np.ndarray:
         """What each sum is dealt by: its key, unless it is an n-gram as it was read.
@@ -216,7 +219,7 @@ class _Counter:
             codes, others, *columns = columns
             tokens.append(self.codes[codes])
             tokens[-1][np.flatnonzero(codes == 0)] = others
-        return _Sums(kind - size, languages, tokens, columns)
+        return _Sums(kind - size, languages.astype(np.int16), tokens, columns)
 
     def _finish(self, sums: _Sums, sent: list[Parcel]) -> list[_Sums]:
         """Add the entries of complete sums to ``sent``, and return the partial sums they give."""
@@ -252,12 +255,25 @@ class _Counter:
         listed = np.flatnonzero(values[0] > 1)
         return pack_entries(kind, keys[listed], [column[listed] for column in values], self.shards)
 
+    def _word_weights(self, grams: _Sums) -> Iterator[Parcel]:
+        """The weights of the pivots that reach their ``least_counts``, or might in all shards."""
+        if self.least_counts is not None:
+            words = _Sums(_GRAM_SUMS, grams.languages, [grams.pivots], grams.values)
+            words = words.add_runs(np.arange(len(grams.pivots)), grams.pivots)[1]
+            tokens, words = words.added_up()
+            languages, weights = words.languages, words.values[0]
+            hashes = tokens - _boundaries(languages)
+            reached = -(-weights // self.full_weight) >= self.least_counts[languages]
+            kept = np.flatnonzero((reached | self._is_common(tokens)) & (hashes != 0))
+            columns = [languages[kept], hashes[kept], weights[kept]]
+            yield parcels.pack(tokens.sum() % self.shards, _WORD_WEIGHTS, columns)
+
     def _summary(
         self, size: int, keys: np.ndarray, languages: np.ndarray, counts: np.ndarray
     ) -> Iterator[Parcel]:
         """For each language and count up to ``_MANY``, how many n-grams have it, and their sum."""
         if len(keys):
-            cells = languages * _MANY + np.minimum(counts, _MANY) - 1
+            cells = languages.astype(np.int64) * _MANY + np.minimum(counts, _MANY) - 1
             grams = np.bincount(cells)
             totals, filled = np.zeros_like(grams), np.flatnonzero(grams)
             np.add.at(totals, cells, counts)
@@ -268,11 +284,12 @@ class _Counter:
     def gather(self, rows: pa.Table) -> pa.Table:
         """The last ``count``, after which a shard has all its entries: one parcel for each kind."""
         kinds, shard, merged = parcels.by_kind(self.count(rows)), rows["shard"][0].as_py(), []
-        if summary := kinds.pop(_SUMMARY, None):
-            merged.append(parcels.pack(shard, _SUMMARY, parcels.unpack(*summary)))
         for kind, packed in kinds.items():
-            keys, *values = unpack_entries(packed)
-            merged += pack_entries(kind, keys, values, self.shards)
+            if kind in WIDTHS:
+                keys, *values = unpack_entries(packed)
+                merged += pack_entries(kind, keys, values, self.shards)
+            else:
+                merged.append(parcels.pack(shard, kind, parcels.unpack(*packed)))
         return parcels.to_rows(merged)
 
 
@@ -297,13 +314,13 @@ def _frequent_tokens(texts: DataFrame, size: int, shards: int) -> tuple[np.ndarr
 
 def needed_keys(chunk: pa.RecordBatch, words: Words, order: int) -> np.ndarray:
     """The keys that scoring looks up: for each size, the n-gram that ends in each token."""
-    levels, starts = [_tokens(chunk, words, order)], offsets_of(words.counts + order)[:-1]
-    for _ in range(1, order):
-        before = np.roll(levels[-1], 1)
+    tokens, starts = _tokens(chunk, words, order), offsets_of(words.counts + order)[:-1]
+    levels = np.tile(tokens, (order, 1))
+    for shorter, level in pairwise(levels):
+        level[1:] += mix(shorter[:-1]).view(np.int64)
         # No key may span two texts: a shuffle can deliver them in another order each time.
-        before[starts] = 0
-        levels.append(_extend(before, levels[0]))
-    return np.concatenate(levels)
+        level[starts] = tokens[starts]
+    return levels.ravel()
 
 
 @dataclass(frozen=True)
@@ -350,18 +367,25 @@ class Smoothing:
         return np.log10(found + passed_on / followers)
 
 
-def _smoothing(summaries: DataFrame, languages: int, order: int, full_weight: int) -> Smoothing:
-    names = ["language", "size", "count", "grams", "total"]
-
+def _records(rows: DataFrame, *names: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in parcels.by_kind(batch).values():
-                yield pa.record_batch(parcels.unpack(*packed), names)
+                yield pa.record_batch(parcels.unpack(*packed), list(names))
+
+    return rows.mapInArrow(unpack, ", ".join(f"{name} long" for name in names))
 
+
+def word_weights(table: ModelTable) -> DataFrame:
+    """Partial sums of ``weight`` by ``language`` and ``hash``, for the words ``estimate`` noted."""
+    return _records(table.read(_WORD_WEIGHTS), "language", "hash", "weight")
+
+
+def _smoothing(summaries: DataFrame, languages: int, order: int, full_weight: int) -> Smoothing:
     def grams_with(count: int) -> Column:
         return F.sum(F.when(F.col("count") == count, F.col("grams")).otherwise(0))
 
-    cells = materialize(summaries.mapInArrow(unpack, ", ".join(f"{name} long" for name in names)))
+    cells = materialize(_records(summaries, "language", "size", "count", "grams", "total"))
     unit = full_weight if order == 1 else 1
     ends = cells.where("size = 0").groupBy("language")
     ends = ends.agg(F.expr(f"(sum(total) + {unit - 1}) div {unit}").alias("total"))
@@ -389,16 +413,22 @@ def _smoothing(summaries: DataFrame, languages: int, order: int, full_weight: in
 
 
 def estimate(
-    weighted: WeightedTexts, sizes: list[int], order: int, table: ModelTable, passes: int
+    weighted: WeightedTexts,
+    sizes: list[int],
+    order: int,
+    table: ModelTable,
+    passes: int,
+    least_counts: np.ndarray | None = None,
 ) -> Smoothing:
     """Fill an empty table from texts with a ``language``; ``sizes`` are each language's bytes.
 
     An n-gram of the full order counts in full weights, rounded up. Every pass reads all texts, and
-    shuffles only the n-grams of its own pivots.
+    shuffles only the n-grams of its own pivots. Each occurrence of a word is a pivot once, so all
+    words that reach their language's ``least_counts`` are noted on the way, for ``word_weights``.
     """
     texts, shards = weighted.texts, table.shards
     frequent = _frequent_tokens(texts, sum(sizes), shards)
-    counter = _Counter(order, weighted.full_weight, shards, *frequent)
+    counter = _Counter(order, weighted.full_weight, shards, *frequent, least_counts)
 
     # Spark counts a grouped function's parameters, and would take a method's ``self`` for a key.
     def count(rows: pa.Table) -> pa.Table:

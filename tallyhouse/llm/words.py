@@ -26,11 +26,16 @@ class Words:
         if isinstance(lines, pa.ChunkedArray):
             lines = lines.combine_chunks()
         self.text_offsets = offsets_of(pc.binary_length(lines).to_numpy())
-        # The padding lets eight bytes be loaded from any position.
-        content = b"".join([(lines.buffers()[2] or b"")[: self.text_offsets[-1]], b" " * 8])
-        self.data = np.frombuffer(content, np.uint8)
-
-        in_word = np.frombuffer(content.translate(word_bytes), bool)
+        # The padding lets two aligned groups of eight bytes be loaded for any position.
+        content = b"".join([(lines.buffers()[2] or b"")[: self.text_offsets[-1]], b" " * 16])
+        self.data = np.frombuffer(content, np.uint8)[:-8]
+        self._octets = np.frombuffer(content, "<u8", len(content) // 8)
+
+        if word_bytes == NON_SPACE:
+            # Comparing is several times faster than a table. Bytes below the tab wrap around.
+            in_word = (self.data != ord(" ")) & (self.data - ord("\t") > ord("\r") - ord("\t"))
+        else:
+            in_word = np.frombuffer(content.translate(word_bytes), bool)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(edges, self.text_offsets) // 2
@@ -39,19 +44,27 @@ class Words:
 
     def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the whole content of each byte range, taken eight bytes at a time."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
         def hash_octets(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            content = octets[at] & _LOW_BYTES.take(left, mode="clip")
-            return mix(content + left.astype(np.uint64) * GOLDEN)
+            groups, bits = at >> 3, (at << 3 & 63).view(np.uint64)
+            content = self._octets.take(groups) >> bits
+            content |= self._octets[1:].take(groups) << 64 - bits
+            content &= _LOW_BYTES.take(left, mode="clip")
+            content += left.view(np.uint64) * GOLDEN
+            return mix(content)
 
         lengths = ends - starts
         hashes = hash_octets(starts, lengths)
         long = np.flatnonzero(lengths > 8)
-        more = (lengths[long] - 1) // 8
-        owners, steps = np.repeat(long, more), ranges(1, more) * 8
-        tails = hash_octets(starts[owners] + steps, lengths[owners] - steps)
-        hashes[long] = mix(hashes[long] + segment_sums(tails, offsets_of(more)))
+        starts, lengths = starts[long] + 8, lengths[long] - 8
+        tails = hash_octets(starts, lengths)
+        # Hardly any word has over sixteen bytes, so only those pay for a variable number of steps.
+        longer = np.flatnonzero(lengths > 8)
+        more = (lengths[longer] - 1) // 8
+        owners, steps = np.repeat(longer, more), ranges(1, more) * 8
+        rests = hash_octets(starts[owners] + steps, lengths[owners] - steps)
+        tails[longer] += segment_sums(rests, offsets_of(more))
+        hashes[long] = mix(hashes[long] + tails)
         return hashes
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
@@ -67,6 +80,12 @@ class Words:
         firsts = ranges(self.offsets[:-1], self.window_counts(size))
         return firsts, mix(_polynomials(self.hashes, size)[firsts])
 
+    def least_windows(self, size: int) -> np.ndarray:
+        """The least hash among the ``windows`` of each text that has any."""
+        bounds = np.column_stack([self.offsets[:-1], self.offsets[1:] - size + 1])
+        bounds, hashes = bounds[self.counts >= size].ravel(), mix(_polynomials(self.hashes, size))
+        return np.minimum.reduceat(hashes, bounds[bounds < len(hashes)])[::2]
+
 
 def _polynomials(hashes: np.ndarray, size: int) -> np.ndarray:
     """The polynomial hash of each ``size`` consecutive values, by doubling shorter ones."""

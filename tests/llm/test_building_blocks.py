@@ -31,6 +31,14 @@ def test_windows_hash_alike_exactly_if_their_words_are_alike(texts, size):
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abc ", max_size=40), max_size=6), st.integers(1, 7))
+def test_the_least_window_of_a_text_ignores_its_neighbours(texts, size):
+    each = [Words(pa.array([text])).windows(size)[1] for text in texts]
+    found = Words(pa.array(texts, pa.string())).least_windows(size)
+    assert found.tolist() == [hashes.min() for hashes in each if len(hashes)]
+
+
 def test_every_byte_of_a_long_word_counts():
     variants = ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
     assert len(set(Words(pa.array([" ".join(variants)])).hashes)) == 100

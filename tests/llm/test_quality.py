@@ -214,3 +214,17 @@ def test_judging_leaves_neither_shuffled_words_nor_copied_texts_on_disk(spark):
     added = sum(size for path, size in files().items() if path not in before)
     assert added < sum(len(text) for _, text in rows)
     assert judged.where("kept").count() == len(rows)
+
+
+def test_function_words_take_no_reading_of_their_own(spark):
+    writer, rows_read = Writer(10), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, writer.prose(10)) for n in range(20)])
+    assert perplexities(docs.mapInArrow(tally, docs.schema)).count() == 20
+    # For sizes, copies, the sample, words, forms, ids and scores.
+    assert rows_read.value == 7 * 20

@@ -8,7 +8,14 @@ import pyarrow.compute as pc
 import pytest
 
 from tallyhouse.llm import parcels, word_model
-from tallyhouse.llm.arrays import offsets_of, segment_sums, sort_hashes
+from tallyhouse.llm.arrays import (
+    find_hashes,
+    hash_searcher,
+    offsets_of,
+    places_in,
+    segment_sums,
+    sort_hashes,
+)
 from tallyhouse.llm.copy_weights import WeightedTexts
 from tallyhouse.llm.model_table import model_table
 from tallyhouse.llm.words import Words
@@ -115,3 +122,32 @@ def test_more_shards_do_not_multiply_the_partial_sums_of_a_common_word(shards):
     texts = [f"a{before} the b{after}" for before in range(50) for after in range(20)]
     pairs = counted_once(texts, "the", shards)[word_model._GRAM_SUMS + 2]
     assert parcels.unpack(*pairs)[-1].tolist() == [50] * 20
+
+
+def test_frequent_words_are_weighed_while_the_trigrams_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "_COMMON_COUNT", 100)
+    draw = random.Random(6)
+    texts = [[f"w{int(draw.paretovariate(0.6))}" for _ in range(n % 29)] for n in range(90)]
+    rows = [(" ".join(text), n % 2, 1 + n % 3) for n, text in enumerate(texts)]
+    docs = frame(spark, "text string, language long, weight long", rows)
+    weighted = WeightedTexts(docs, lambda chunk, _: chunk["weight"].to_numpy(), FULL_WEIGHT)
+    least, exact = np.array([2, 5]), Counter()
+    for text, language, weight in rows:
+        for word in Words(pa.array([text])).hashes.view(np.int64).tolist():
+            exact[language, word] += weight
+
+    with model_table(spark, 3) as table:
+        word_model.estimate(weighted, [1, 1], 3, table, 2, least)
+        sums = word_model.word_weights(table).groupBy("language", "hash").sum("weight").collect()
+    found = {(language, word): weight for language, word, weight in sums}
+    frequent = {key for key, n in exact.items() if math.ceil(n / FULL_WEIGHT) >= least[key[0]]}
+    assert found.items() < exact.items() and frequent <= found.keys()
+
+
+@pytest.mark.parametrize("reach", [1, 300, 2**63 - 1])
+def test_hashes_are_found_however_they_are_spread(reach):
+    hashes = np.random.default_rng(1).integers(-reach, reach, 2000)
+    known, asked = np.unique(hashes[:500]), np.append(hashes, [-(2**63), 2**63 - 1])
+    assert hash_searcher(known)(asked).tolist() == np.searchsorted(known[:-1], asked).tolist()
+    for some in (known, known[:0]):
+        assert find_hashes(asked, some).tolist() == places_in(asked, some).tolist()
