@@ -43,7 +43,8 @@ def _scoring_tasks(owned: DataFrame, affinities: DataFrame) -> int:
     # A product's greatest affinity is that with itself: its number of owners.
     terms = affinities.groupBy("owned_id").agg((F.max("affinity") * F.count("*")).alias("terms"))
     products, all_terms = terms.agg(F.count("*"), F.sum("terms")).first()
-    scores = min(customers * products, all_terms or 0)
+    # Hashing deals customers unevenly, so there must be room for more than the average task gets.
+    scores = min(customers * products, all_terms or 0) * 3 // 2
     return max(shuffle_width(owned.sparkSession), -(-scores // SCORES_PER_TASK))
 
 
