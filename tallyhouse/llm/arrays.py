@@ -71,7 +71,7 @@ def rough_order(hashes: np.ndarray) -> np.ndarray:
     # Each place rides in the low bits of its hash, which hardly ever decide the order.
     low = _place_bits(hashes)
     order = hashes & ~low
-    order |= np.arange(len(hashes))
+    order |= np.arange(len(hashes), dtype=np.min_scalar_type(~low))
     order.sort()
     order &= low
     return order
@@ -79,11 +79,14 @@ def rough_order(hashes: np.ndarray) -> np.ndarray:
 
 def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts signed hashes, and the sorted hashes; far faster than ``np.argsort``."""
-    order = rough_order(hashes)
-    ordered = hashes[order]
-    if (ordered[1:] < ordered[:-1]).any():
-        mended = np.argsort(ordered, kind="stable")
-        return order[mended], ordered[mended]
+    order, low = rough_order(hashes), _place_bits(hashes)
+    ordered = hashes.take(order)
+    # Only the runs in which low bits do decide are sorted again, so nothing is copied whole.
+    tops = distinct(ordered[np.flatnonzero(ordered[1:] < ordered[:-1])] & ~low)
+    starts = np.searchsorted(ordered, tops)
+    places = ranges(starts, np.searchsorted(ordered, tops | low, "right") - starts)
+    mended = places[np.argsort(ordered[places], kind="stable")]
+    order[places], ordered[places] = order[mended], ordered[mended]
     return order, ordered
 
 
@@ -144,3 +147,8 @@ def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     content = pa.py_buffer(np.ascontiguousarray(values))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, content])
+
+
+def release_arrow_memory() -> None:
+    """Give back what Arrow's pool kept from a worker's earlier tasks; NumPy cannot reuse it."""
+    pa.default_memory_pool().release_unused()

@@ -27,7 +27,7 @@ from tallyhouse.llm.lookups import SortedHashArray, broadcast_table
 from tallyhouse.llm.model_table import LookUp, ModelTable, model_table, pack_entries
 from tallyhouse.llm.shards import add_counts, shard_bytes, shard_count
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.words import WordCounts, Words
 from tallyhouse.session import short_lived_shuffles
 from tallyhouse.sources.workspace import materialize
 
@@ -211,6 +211,11 @@ def _perplexities(docs: DataFrame, settings: QualitySettings) -> DataFrame:
         return _score(weighted, table, smoothing, vocabulary, forms, passes, settings)
 
 
+def _perplexity(logs: np.ndarray, words: WordCounts) -> np.ndarray:
+    lengths = words.counts + 1
+    return 10 ** (-segment_sums(logs, offsets_of(lengths)) / lengths)
+
+
 def _score(
     weighted: WeightedTexts,
     table: ModelTable,
@@ -225,33 +230,41 @@ def _score(
     shared = broadcast_table(forms) if forms.count() <= settings.broadcast_entries else None
     weights_of = weighted.weights_of
 
-    def read(chunk: pa.RecordBatch) -> tuple[np.ndarray, Callable[[LookUp], pa.RecordBatch]]:
+    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words(chunk["text"])
         keys = word_model.needed_keys(chunk, words, order)
+        return keys if shared else with_form_keys(keys, _grams(chunk, words, vocabulary, order))[0]
+
+    def with_form_keys(keys: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        form_keys = kneser_ney.needed_keys(grams, order)
+        return np.concatenate([keys, mix(form_keys).view(np.int64)]), form_keys
+
+    def read(chunk: pa.RecordBatch) -> tuple[np.ndarray, Callable[[LookUp], pa.RecordBatch]]:
+        # All that needs no look-up is done at once, so that the words need not be kept.
+        words = Words(chunk["text"])
+        keys, counted = word_model.needed_keys(chunk, words, order), WordCounts(words.counts)
+        grams = _grams(chunk, words, vocabulary, order)
+        known = {name: chunk[name] for name in ("doc_id", "language")}
+        known |= {"weight": weights_of(chunk, words), **text_statistics(words)}
+
+        def of_form(model: SortedHashArray) -> np.ndarray:
+            logs = kneser_ney.log_probabilities(grams, model, alphabets, order)
+            return _perplexity(logs, counted)
+
+        def score(form: np.ndarray, look_up: LookUp) -> pa.RecordBatch:
+            of_words = _perplexity(smoothing.log_probabilities(chunk, counted, look_up), counted)
+            return pa.record_batch(known | {"word_perplexity": of_words, "perplexity": form})
+
         if shared:
-            return keys, lambda look_up: score(chunk, words, look_up, shared.value)
-        form_keys = kneser_ney.needed_keys(_grams(chunk, words, vocabulary, order), order)
-        places = len(keys) + np.arange(len(form_keys))
+            return keys, partial(score, of_form(shared.value))
+        keys, form_keys = with_form_keys(keys, grams)
+        places = np.arange(len(keys) - len(form_keys), len(keys))
 
         def score_with_forms(look_up: LookUp) -> pa.RecordBatch:
             values = look_up(_FORMS, places)[0].view(np.float64)
-            return score(chunk, words, look_up, SortedHashArray(form_keys, values))
-
-        return np.concatenate([keys, mix(form_keys).view(np.int64)]), score_with_forms
-
-    def score(
-        chunk: pa.RecordBatch, words: Words, look_up: LookUp, model: SortedHashArray
-    ) -> pa.RecordBatch:
-        grams, lengths = _grams(chunk, words, vocabulary, order), words.counts + 1
-        logs = {
-            "word_perplexity": smoothing.log_probabilities(chunk, words, look_up),
-            "perplexity": kneser_ney.log_probabilities(grams, model, alphabets, order),
-        }
-        ends = offsets_of(lengths)
-        scores = {name: 10 ** (-segment_sums(each, ends) / lengths) for name, each in logs.items()}
-        passed = {name: chunk[name] for name in ("doc_id", "language")}
-        passed["weight"] = weights_of(chunk, words)
-        return pa.record_batch(passed | text_statistics(words) | scores)
+            return score(of_form(SortedHashArray(form_keys, values)), look_up)
+
+        return keys, score_with_forms
 
     counts = "".join(f"{name} long, " for name in ("doc_id", "language", "weight", *STATISTICS))
     schema = f"{counts}word_perplexity double, perplexity double"
@@ -259,7 +272,7 @@ def _score(
     if not shared:
         _store_forms(forms, table)
         widths = widths | {_FORMS: 1}
-    return table.score(weighted.texts, read, widths, schema, passes)
+    return table.score(weighted.texts, read, widths, schema, passes, keys_of)
 
 
 def _band(name: str, settings: QualitySettings) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ An n-gram's pivot is its last token but one. Its shorter forms and all their con
 pivot, so n-grams can be counted exactly in several passes, each for a share of the pivots.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -25,6 +25,7 @@ from tallyhouse.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    release_arrow_memory,
     rough_order,
     run_offsets,
     sort_hashes,
@@ -35,7 +36,7 @@ from tallyhouse.llm.kneser_ney import discount_of
 from tallyhouse.llm.model_table import LookUp, ModelTable, home_of, pack_entries, unpack_entries
 from tallyhouse.llm.parcels import Parcel
 from tallyhouse.llm.shards import by_shard, count_keys
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.words import WordCounts, Words
 from tallyhouse.sources.workspace import materialize
 
 # An n-gram's entry is its count. A context's is the sum of its n-grams' counts, their number, and
@@ -52,6 +53,11 @@ _HELD_GRAMS = 750_000
 _CODES = 2**16
 _SAMPLE_BYTES, _LEAST_SAMPLE = 16 * 1024 * 1024, 1 / 64
 _COMMON_COUNT = 100_000
+# A shard finishes its pivots in slices of about so many n-grams, whose arrays stay in the cache.
+_SLICE_GRAMS = 50_000
+
+# For each kind of entry, the keys and values that each slice gave.
+_Entries = dict[int, list[list[np.ndarray]]]
 
 
 def _boundaries(languages: np.ndarray) -> np.ndarray:
@@ -70,6 +76,11 @@ def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(keys).view(np.int64) + tokens
 
 
+def _listed(keys: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+    places = np.flatnonzero(values[0] > 1)
+    return [column[places] for column in (keys, *values)]
+
+
 @dataclass(frozen=True)
 class _Sums:
     """Partial sums for n-grams or for contexts, which ``kind`` says."""
@@ -132,6 +143,7 @@ class _Counter:
         batches: Iterator[pa.RecordBatch],
     ) -> Iterator[pa.RecordBatch]:
         """Send off the weighted n-grams of one share of the pivots."""
+        release_arrow_memory()
         held, in_share = [], np.arange(_CODES) % passes == share
 
         def send() -> list[pa.RecordBatch]:
@@ -159,23 +171,36 @@ class _Counter:
 
     def count(self, rows: pa.Table) -> pa.Table:
         """Finish the sums that a shard was sent, and send on those that follow from them."""
-        sent = []
+        release_arrow_memory()
+        sent, entries = [], {kind: [] for kind in WIDTHS}
         for kind, packed in parcels.by_kind(rows).items():
             if kind < _GRAM_SUMS:
                 sent += packed
                 continue
             sums = self._unpack(kind, packed)
             if kind == _GRAM_SUMS + self.width:
-                sent += self._word_weights(sums)
-                common = self._is_common(sums.pivots)
-                whole = [sums.take(np.flatnonzero(~common))]
-                sums = sums.take(np.flatnonzero(common))
-                while whole:
-                    whole += self._finish(whole.pop(), sent)
-            for following in self._finish(sums, sent):
+                sums = self._finish_rare(sums, sent, entries)
+            for following in self._finish(sums, sent, entries):
                 sent += self._pack(following)
+        for kind, parts in entries.items():
+            if parts:
+                keys, *values = map(np.concatenate, zip(*parts, strict=True))
+                sent += pack_entries(kind, keys, values, self.shards)
         return parcels.to_rows(sent)
 
+    def _finish_rare(self, grams: _Sums, sent: list[Parcel], entries: _Entries) -> _Sums:
+        """Finish all orders of the pivots that are not common, and return the other n-grams."""
+        crowded, slices = [], -(-len(grams.pivots) // _SLICE_GRAMS)
+        for _, places in parcels.deal((grams.pivots & _CODES - 1) * slices // _CODES):
+            part = grams.take(places)
+            sent += self._word_weights(part)
+            common = self._is_common(part.pivots)
+            crowded.append(places[common])
+            whole = [part.take(~common)]
+            while whole:
+                whole += self._finish(whole.pop(), sent, entries)
+        return grams.take(np.concatenate(crowded))
+
     def _is_common(self, tokens: np.ndarray) -> np.ndarray:
         return find_hashes(tokens, self.common) >= 0
 
@@ -221,14 +246,14 @@ class _Counter:
             tokens[-1][np.flatnonzero(codes == 0)] = others
         return _Sums(kind - size, languages.astype(np.int16), tokens, columns)
 
-    def _finish(self, sums: _Sums, sent: list[Parcel]) -> list[_Sums]:
-        """Add the entries of complete sums to ``sent``, and return the partial sums they give."""
+    def _finish(self, sums: _Sums, sent: list[Parcel], entries: _Entries) -> list[_Sums]:
+        """Note the entries and summary of complete sums, and return the partial sums they give."""
         keys, sums = sums.added_up()
         languages, tokens, weights = sums.languages, sums.tokens, sums.values[0]
         size, ones = len(tokens), np.ones(len(keys), bool)
         if sums.kind == _CONTEXT_SUMS:
             if size < self.order:
-                sent += self._entries(CONTEXTS, keys, sums.values)
+                entries[CONTEXTS].append(_listed(keys, sums.values))
             if size != 2:
                 return []
             words = _Sums(_GRAM_SUMS, languages, tokens[1:], [weights if self.order == 1 else ones])
@@ -236,7 +261,7 @@ class _Counter:
 
         counts = -(-weights // self.full_weight) if size == self.order else weights
         if size <= self.order:
-            sent += self._entries(COUNTS, keys, [counts])
+            entries[COUNTS].append(_listed(keys, [counts]))
             sent += self._summary(size, keys, languages, counts)
         if size == 1:
             return []
@@ -251,10 +276,6 @@ class _Counter:
         sent += self._summary(0, keys[ends], languages[ends], passed[ends].astype(np.int64))
         return [contexts]
 
-    def _entries(self, kind: int, keys: np.ndarray, values: list[np.ndarray]) -> Iterable[Parcel]:
-        listed = np.flatnonzero(values[0] > 1)
-        return pack_entries(kind, keys[listed], [column[listed] for column in values], self.shards)
-
     def _word_weights(self, grams: _Sums) -> Iterator[Parcel]:
         """The weights of the pivots that reach their ``least_counts``, or might in all shards."""
         if self.least_counts is not None:
@@ -335,7 +356,9 @@ class Smoothing:
     empty_contexts: np.ndarray
     ends: np.ndarray
 
-    def log_probabilities(self, chunk: pa.RecordBatch, words: Words, look_up: LookUp) -> np.ndarray:
+    def log_probabilities(
+        self, chunk: pa.RecordBatch, words: WordCounts, look_up: LookUp
+    ) -> np.ndarray:
         """log10 P(token | those before) of each word and each end of texts that were counted.
 
         ``look_up`` takes places among their ``needed_keys``.

@@ -13,7 +13,14 @@ ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-class Words:
+class WordCounts:
+    """Just the number of words of each text."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        self.counts = counts
+
+
+class Words(WordCounts):
     """The words of non-null texts, numbered through all of them.
 
     ``data`` holds the texts in UTF-8, each followed by a line feed, and ``text_offsets`` says where
@@ -39,7 +46,7 @@ class Words:
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(edges, self.text_offsets) // 2
-        self.counts = np.diff(self.offsets)
+        super().__init__(np.diff(self.offsets))
         self.hashes = self.hash_bytes(self.starts, self.ends)
 
     def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

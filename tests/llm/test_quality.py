@@ -2,6 +2,7 @@ import math
 import os
 import random
 import string
+import tracemalloc
 from collections import Counter
 from contextlib import suppress
 from dataclasses import replace
@@ -16,6 +17,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import kneser_ney, queries
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.lookups import SortedHashArray
+from tallyhouse.llm.model_table import ModelTable
 from tallyhouse.llm.quality import SETTINGS, judge_quality, perplexities
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
 from tallyhouse.llm.words import Words
@@ -228,3 +230,16 @@ def test_function_words_take_no_reading_of_their_own(spark):
     assert perplexities(docs.mapInArrow(tally, docs.schema)).count() == 20
     # For sizes, copies, the sample, words, forms, ids and scores.
     assert rows_read.value == 7 * 20
+
+
+def test_a_chunk_that_awaits_its_counts_keeps_nothing_per_word(spark, monkeypatch):
+    texts = [Writer(11).prose(500)] * 20
+    monkeypatch.setattr(ModelTable, "score", lambda table, texts, read, *others: read)
+    read = perplexities(documents(spark, enumerate(texts)))
+    chunk = pa.record_batch({"doc_id": range(20), "text": texts, "language": [0] * 20})
+    read(chunk)
+    tracemalloc.start()
+    score = read(chunk)[1]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert callable(score) and held < sum(len(words_of(text)) for text in texts)

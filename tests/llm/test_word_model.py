@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -151,3 +152,22 @@ def test_hashes_are_found_however_they_are_spread(reach):
     assert hash_searcher(known)(asked).tolist() == np.searchsorted(known[:-1], asked).tolist()
     for some in (known, known[:0]):
         assert find_hashes(asked, some).tolist() == places_in(asked, some).tolist()
+
+
+def test_a_few_close_hashes_do_not_multiply_the_memory_of_a_sort():
+    hashes = np.append(np.random.default_rng(2).integers(-(2**63), 2**63, 500_000), [3, 2, 1])
+    tracemalloc.start()
+    order, ordered = sort_hashes(hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(ordered, np.sort(hashes)) and np.array_equal(ordered, hashes[order])
+    assert peak < 2.5 * hashes.nbytes
+
+
+def test_counting_in_slices_gives_the_same_entries(monkeypatch):
+    draw = random.Random(7)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(40)) for _ in range(90)]
+    whole = counted_once(texts, "w1", 2)
+    monkeypatch.setattr(word_model, "_SLICE_GRAMS", 50)
+    sliced = counted_once(texts, "w1", 2)
+    assert all(sliced[kind] == whole[kind] for kind in word_model.WIDTHS)
