@@ -20,6 +20,7 @@ from tallyhouse.llm.exchange_clustering import MIN_TEAMS, UNIT_BITS, cluster_uni
 from tallyhouse.llm.lookups import SortedHashArray, score_by_shards
 from tallyhouse.llm.shards import count_keys, shard_count
 from tallyhouse.llm.words import Words
+from tallyhouse.session import short_lived_shuffles
 from tallyhouse.sources.workspace import materialize
 
 CLASSES = 64
@@ -125,9 +126,14 @@ def fit_class_model(
     Words lie between ASCII white space, with A to Z in lower case. All that occur ``min_count``
     times or more move between classes alone. Without any row, the model knows no token.
     """
-    texts = texts_of(docs)
+    # The shuffled bigrams outweigh the texts, and would otherwise stay on disk while scoring.
+    with short_lived_shuffles(docs.sparkSession):
+        return _fit(texts_of(docs), classes, min_count, sweeps)
+
+
+def _fit(texts: DataFrame, classes: int, min_count: int, sweeps: int) -> ClassModel:
     size = text_bytes(texts)
-    shards = shard_count(docs.sparkSession, size)
+    shards = shard_count(texts.sparkSession, size)
     word_counts = materialize(count_keys(texts, _tokens, shards))
 
     # Units are numbered from the commonest word down, which is the order in which they move.
@@ -135,7 +141,7 @@ def fit_class_model(
     single = common.sort_by([("count", "descending"), ("key", "ascending")])["key"].to_numpy()
     n_units = _ENDINGS + len(single)
     numbers = SortedHashArray(single, np.arange(_ENDINGS, n_units, dtype=np.int32))
-    word_units = docs.sparkSession.sparkContext.broadcast(numbers)
+    word_units = texts.sparkSession.sparkContext.broadcast(numbers)
 
     def bigrams_of(chunk: pa.RecordBatch) -> np.ndarray:
         units = _units(_tokens(chunk), word_units.value)

@@ -2,6 +2,8 @@ import math
 import random
 import zlib
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tallyhouse.llm.class_model import fit_class_model
 from tallyhouse.llm.exchange_clustering import UNIT_BITS, _gains, cluster_units, log_likelihood
 from tests.llm.support import (
     ODD_TEXTS,
+    Writer,
     ascii_lower,
     by_id,
     documents,
@@ -94,3 +97,21 @@ def test_a_model_of_nothing_still_scores(spark):
     scored = fit_class_model(documents(spark, [])).score(documents(spark, [(1, "a b")] * 2))
     first, second = scored.collect()
     assert first == second and (first.n_known, first.unigram_score) == (0, 0) and first.score < 0
+
+
+def test_fitting_frees_its_shuffled_bigrams(spark):
+    def shuffle_files() -> dict[Path, int]:
+        blocks, sizes = spark._jvm.org.apache.spark.SparkEnv.get().blockManager(), {}
+        for root in blocks.diskBlockManager().localDirsString():
+            for path in Path(root).glob("*/shuffle_*"):
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sizes
+
+    writer = Writer(3)
+    rows = [(n, writer.prose(100)) for n in range(200)]
+    before = shuffle_files()
+    model = fit_class_model(documents(spark, rows), classes=8, sweeps=1)
+    added = sum(size for path, size in shuffle_files().items() if path not in before)
+    assert added < sum(len(text) for _, text in rows) / 10
+    assert model.score(documents(spark, rows)).where("n_known = n_tokens").count() == len(rows)
