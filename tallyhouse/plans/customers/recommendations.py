product_recommendations: score only the products that can win

Symptom: Picking three offers per customer took far more CPU than cleaning the transactions and counting the affinities together.
Evidence: On the large input the scoring stage had 96 of the 109 scaled JVM CPU seconds; it summed and sorted a score for every customer and product.
Fix: Bound the scores by each product's greatest affinities, and sum and rank only the shortlist that is left, reading the affinities in product order. Customers for whom the bounds decide nothing are scored in full, so the offers are the same.
Effect: at 1 GB of input CPU 1882 -> 647 s, shuffle 0.42 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 9250 -> 2568 s, shuffle 3.96 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.99 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1610 -> 607 s, shuffle 0.34 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,6 +1,6 @@
 """What to offer each customer next, going by what the buyers of their products also bought."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup, with_group_aggregates
@@ -17,6 +17,9 @@ PRODUCTS_PER_PART = 250
 # How many scores, one per customer and product, a task should hold in memory.
 SCORES_PER_TASK = 500_000
 
+# How many of a product's closest are tried first, per offer. It affects the cost, not the result.
+CLOSEST_PER_OFFER = 5
+
 
 def _affinities(owned: DataFrame) -> DataFrame:
     """For each two products, a product with itself included, the customers who own both."""
@@ -48,27 +51,92 @@ def _scoring_tasks(owned: DataFrame, affinities: DataFrame) -> int:
     return max(shuffle_width(owned.sparkSession), -(-scores // SCORES_PER_TASK))
 
 
+def _is_itself() -> Column:
+    return F.col("product_id") == F.col("owned_id")
+
+
+def _closest(affinities: DataFrame, size: int) -> DataFrame:
+    """Each product's ``size`` greatest affinities, its own first. No other exceeds ``rest``."""
+    product, rank = Window.partitionBy("owned_id"), F.col("rank")
+    closest_first = product.orderBy(F.desc("affinity"), F.desc(_is_itself()), "product_id")
+    left_out = F.when(rank > size, F.col("affinity")).otherwise(0)
+    return (
+        affinities.withColumn("rank", F.row_number().over(closest_first))
+        .where(rank <= size + 1)
+        .withColumn("rest", F.max(left_out).over(product))
+        .where(rank <= size)
+        .drop("rank")
+    )
+
+
+def _terms(owned: DataFrame, affinities: DataFrame, tasks: int) -> DataFrame:
+    """A row for each of the affinities of each product a customer owns, dealt by customer."""
+    terms = join_lookup(owned.repartition(tasks, CUSTOMER), affinities, "owned_id")
+    # Spark skips this after a broadcast join, which leaves the rows where they are.
+    return terms.repartition(tasks, CUSTOMER)
+
+
+def _with_shortlists(closest_terms: DataFrame, offers: int, longest: int) -> DataFrame:
+    """What each customer owns, with the ``shortlist`` of products that may be among their best.
+
+    At least ``offers`` products reach the ``bar``, unless it is the least score there is. One that
+    is close to nothing the customer owns scores at most the ``ceiling``, and any other at most its
+    ``lead`` more. The shortlist is null if that rules out nothing, or leaves over ``longest``.
+    """
+    customer = (
+        Window.partitionBy(CUSTOMER)
+        .orderBy(F.desc("least"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    is_owned, ceiling, bar = F.col("rest").isNotNull(), F.col("ceiling"), F.col("bar")
+    last_offer = F.nth_value(F.when(~is_owned, F.col("least")), offers, ignoreNulls=True)
+    bounds = {
+        "ceiling": F.sum("rest").over(customer),
+        "bar": F.coalesce(last_offer.over(customer), F.lit(1)),
+    }
+    may_win = (ceiling < bar) & (ceiling + F.col("lead") >= bar)
+    shortlist = F.when((ceiling < bar) & (F.size("ids") <= longest), F.col("ids"))
+    return (
+        closest_terms.groupBy(CUSTOMER, "product_id")
+        .agg(
+            F.sum("affinity").alias("least"),
+            F.sum(F.col("affinity") - F.col("rest")).alias("lead"),
+            F.max(F.when(_is_itself(), F.col("rest"))).alias("rest"),
+        )
+        .withColumns(bounds)
+        .where(is_owned | may_win)
+        .withColumn("ids", F.collect_list(F.when(~is_owned, F.col("product_id"))).over(customer))
+        .where(is_owned)
+        .select(CUSTOMER, F.col("product_id").alias("owned_id"), shortlist.alias("shortlist"))
+    )
+
+
 def recommend(transactions: DataFrame, offers: int = OFFERS) -> DataFrame:
     """Each customer's best ``offers`` among the products they lack; ties go to the smaller id.
 
-    A product's ``score`` is the sum of its affinities with all that the customer owns. While the
-    affinities are small enough to broadcast, no score is shuffled. More customers make more
-    tasks, not larger ones.
+    A product's ``score`` is the sum of its affinities with all that the customer owns. Each
+    product's greatest affinities bound the scores, and only what they cannot rule out is added up
+    in full. While the affinities are small enough to broadcast, no score is shuffled. More
+    customers make more tasks, not larger ones.
     """
     purchases = transactions.select(CUSTOMER, F.col("product_id").alias("owned_id"))
     owned = materialize(purchases.distinct())
-    affinities = materialize(_affinities(owned))
-    tasks = _scoring_tasks(owned, affinities)
+    # A join runs through one product's affinities at a time, which is faster if they lie together.
+    affinities = materialize(_affinities(owned).sortWithinPartitions("owned_id"))
+
+    places = max(offers, 1)
+    size = 1 + CLOSEST_PER_OFFER * places
+    closest = materialize(_closest(affinities, size))
+    tasks = _scoring_tasks(owned, closest)
+    owned = materialize(_with_shortlists(_terms(owned, closest, tasks), places, size))
+    tasks += _scoring_tasks(owned.where(F.isnull("shortlist")), affinities)
+
     best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), "product_id")
     return (
-        join_lookup(owned.repartition(tasks, CUSTOMER), affinities, "owned_id")
-        # Spark skips this after a broadcast join, which leaves the rows where they are.
-        .repartition(tasks, CUSTOMER)
+        _terms(owned, affinities, tasks)
+        .where(F.isnull("shortlist") | F.array_contains("shortlist", F.col("product_id")))
         .groupBy(CUSTOMER, "product_id")
-        .agg(
-            F.sum("affinity").alias("score"),
-            F.bool_or(F.col("product_id") == F.col("owned_id")).alias("is_owned"),
-        )
+        .agg(F.sum("affinity").alias("score"), F.bool_or(_is_itself()).alias("is_owned"))
         .where(~F.col("is_owned"))
         .select(CUSTOMER, F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= offers)

@@ -1,16 +1,21 @@
 """Cleaning and segmentation on hand-worked customers, and the laws between the queries."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.plans.customers import cleaning, queries, recommendations, rfm
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_rows, assert_same_result, frame, source
 
 METRICS = "customer_id bigint, recency_days int, frequency bigint, monetary decimal(18,2)"
+PURCHASES = "customer_id bigint, product_id bigint"
 
 
 def test_an_unreadable_birth_date_is_passed_on_rather_than_filled(spark):
@@ -101,3 +106,60 @@ def test_more_customers_do_not_enlarge_a_scoring_task(spark, monkeypatch, custom
     assert_rows(found.drop_columns("task"), expected)
     per_task = found.group_by("task").aggregate([("customer_id", "count_distinct")])
     assert max(per_task["customer_id_count_distinct"].to_pylist()) <= 150
+
+
+def plain_offers(purchases: list[tuple], offers: int) -> list[tuple]:
+    """Purchases without a customer count towards no affinity, but get offers as one basket."""
+    baskets, affinities, expected = defaultdict(set), defaultdict(Counter), []
+    for customer, product in purchases:
+        baskets[customer] |= {product} - {None}
+    for customer, basket in baskets.items():
+        for product in basket if customer is not None else ():
+            affinities[product].update(basket)
+    for customer, basket in baskets.items():
+        scores = sum((affinities[product] for product in basket), Counter())
+        best = sorted(scores.keys() - basket, key=lambda product: (-scores[product], product))
+        expected += [(customer, at, p, scores[p]) for at, p in enumerate(best[:offers], 1)]
+    return expected
+
+
+def shelf_purchases(customers: int) -> list[tuple]:
+    """Everyone buys twice from a shelf of six products, and once from any of the 40 shelves."""
+    draw = random.Random(customers)
+    shelves = [range(start, start + 6) for start in range(0, 240, 6)]
+    return [
+        (customer, product)
+        for customer in range(customers)
+        for product in (*draw.sample(draw.choice(shelves), 2), draw.randrange(240))
+    ]
+
+
+def test_products_that_cannot_win_are_not_scored(spark):
+    # A dealer who owns everything gives every two products an affinity.
+    purchases = shelf_purchases(3_000) + [(-1, product) for product in range(240)]
+    offers = recommendations.recommend(frame(spark, PURCHASES, purchases))
+    assert_rows(offers, plain_offers(purchases, 3))
+    step = offers._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    while step.nodeName() != "HashAggregate":
+        step = step.child()
+    assert 0 < step.metrics().apply("numOutputRows").value() < 3_000 * 240 / 10
+
+
+@pytest.mark.parametrize(("offers", "limit"), [(0, 2**20), (1, 2**20), (3, 0), (300, 2**20)])
+def test_offers_are_exact_with_ties_nulls_and_repeats(spark, monkeypatch, offers, limit):
+    monkeypatch.setattr(recommendations, "CLOSEST_PER_OFFER", 2, raising=False)
+    join_lookup = partial(joins.join_lookup, broadcast_bytes=limit)
+    monkeypatch.setattr(recommendations, "join_lookup", join_lookup)
+    odd = [(None, 0), (None, 1), (None, 999), (None, None), (0, None), (-1, None), (-2, 998)]
+    purchases = shelf_purchases(500) * 2 + odd
+    found = recommendations.recommend(frame(spark, PURCHASES, purchases), offers)
+    assert_rows(found, plain_offers(purchases, offers))
+
+
+def test_a_product_that_is_closest_to_nothing_owned_can_still_win(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CLOSEST_PER_OFFER", 1, raising=False)
+    # Product 3 comes second for both 1 and 2, and in sum ties with their closest, 4 and 5.
+    baskets = [(1, 2)] + [(1, 4), (2, 5)] * 4 + [(1, 3), (2, 3)] * 2
+    purchases = [(customer, product) for customer, ids in enumerate(baskets) for product in ids]
+    found = recommendations.recommend(frame(spark, PURCHASES, purchases), 1)
+    assert_rows(found.where("customer_id = 0"), [(0, 1, 3, 4)])
