@@ -303,7 +303,7 @@ class _Counter:
             yield parcels.pack(keys[0] % self.shards, _SUMMARY, columns)
 
     def gather(self, rows: pa.Table) -> pa.Table:
-        """The last ``count``, after which a shard has all its entries: one parcel for each kind."""
+        """A ``count`` whose results stay in their shard, to be stored: one parcel for each kind."""
         kinds, shard, merged = parcels.by_kind(self.count(rows)), rows["shard"][0].as_py(), []
         for kind, packed in kinds.items():
             if kind in WIDTHS:
@@ -313,6 +313,14 @@ class _Counter:
                 merged.append(parcels.pack(shard, kind, parcels.unpack(*packed)))
         return parcels.to_rows(merged)
 
+    def send_stored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send off the partial sums that ``gather`` kept back."""
+        for batch in batches:
+            for kind, packed in parcels.by_kind(batch).items():
+                for parcel in packed:
+                    sums = self._unpack(kind, [parcel])
+                    yield from parcels.to_rows(self._pack(sums)).to_batches()
+
 
 def _frequent_tokens(texts: DataFrame, size: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest token for each code, and the tokens too common for one task.
@@ -460,10 +468,18 @@ def estimate(
     def gather(rows: pa.Table) -> pa.Table:
         return counter.gather(rows)
 
+    def store(sent: DataFrame) -> None:
+        table.append(by_shard(sent, shards).applyInArrow(gather, parcels.SCHEMA))
+
     for share in range(passes):
         read = partial(counter.read, weighted.weights_of, share, passes)
         sent = texts.mapInArrow(read, parcels.SCHEMA)
-        for _ in range(1, counter.width):
+        for _ in range(2, counter.width):
             sent = by_shard(sent, shards).applyInArrow(count, parcels.SCHEMA)
-        table.append(by_shard(sent, shards).applyInArrow(gather, parcels.SCHEMA))
+        store(sent)
+    # Only the sums of single common words are unfinished. They take their last shuffle alone,
+    # since in a pass all finished entries would have to travel with them.
+    if len(counter.common):
+        unfinished = table.read(_GRAM_SUMS + 1, _CONTEXT_SUMS + 1)
+        store(unfinished.mapInArrow(counter.send_stored, parcels.SCHEMA))
     return _smoothing(table.read(_SUMMARY), len(sizes), order, weighted.full_weight)

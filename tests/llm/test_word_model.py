@@ -18,10 +18,12 @@ from tallyhouse.llm.arrays import (
     sort_hashes,
 )
 from tallyhouse.llm.copy_weights import WeightedTexts
-from tallyhouse.llm.model_table import model_table
+from tallyhouse.llm.model_table import model_table, unpack_entries
+from tallyhouse.llm.quality import perplexities
+from tallyhouse.llm.shards import by_shard
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.folders import Folder
-from tests.support import frame
+from tests.support import assert_same_result, frame
 
 FULL_WEIGHT = 4
 
@@ -85,6 +87,35 @@ def test_passes_and_common_words_leave_every_count_exact(spark, monkeypatch, ord
         assert found[language::2] == pytest.approx(expected, rel=1e-9)
 
 
+def test_a_finished_entry_is_shuffled_at_most_once(spark, monkeypatch):
+    shuffled = Counter()
+
+    def watched(rows, shards):
+        for kind, packed in parcels.by_kind(rows.toArrow()).items():
+            if kind in word_model.WIDTHS:
+                shuffled.update((kind, key) for key in unpack_entries(packed)[0].tolist())
+        return by_shard(rows, shards)
+
+    monkeypatch.setattr(word_model, "by_shard", watched)
+    monkeypatch.setattr(word_model, "_COMMON_COUNT", 30)
+    rows = [(f"a{n % 5} the b{n % 4}", 0, FULL_WEIGHT) for n in range(60)]
+    docs = frame(spark, "text string, language long, weight long", rows)
+    weighted = WeightedTexts(docs, lambda chunk, _: chunk["weight"].to_numpy(), FULL_WEIGHT)
+    with model_table(spark, 3) as table:
+        word_model.estimate(weighted, [1], 3, table, passes=1)
+    assert set(shuffled.values()) == {1}
+
+
+def test_common_words_change_no_score_of_null_empty_or_repeated_rows(spark, monkeypatch):
+    odd = [(None, "the b1 the"), (1, None), (2, ""), (3, "a3 the b3"), (None, None)]
+    rows = [(n, f"a{n % 9} the b{n % 4}") for n in range(40)] + odd
+    docs = frame(spark, "doc_id long, text string", rows)
+    expected = perplexities(docs).toArrow()
+    monkeypatch.setattr(word_model, "_COMMON_COUNT", 10)
+    assert len(expected) == len(rows)
+    assert_same_result(perplexities(docs), expected)
+
+
 def test_the_keys_of_texts_do_not_depend_on_their_order():
     def keys_of(texts):
         chunk = pa.record_batch({"text": texts, "language": [len(text) % 2 for text in texts]})
