export_profile_job: count once for the results that share counts

Symptom: The full profile read the rows of the exports almost sixteen times.
Evidence: On the small input it read 1,827,964 rows for 116,500. Quartiles and row fingerprints were each computed twice, and the frequencies of text values three times.
Fix: Store one tally each of the numbers, the values and the records, and pass it to the same nine profile functions, which still work alone. All results are the same.
Effect: at 1 GB of input CPU 1107 -> 825 s, shuffle 1.05 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.54 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 185 MB; at 6 GB of input CPU 3461 -> 2673 s, shuffle 6.11 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 21.99 -> 15.20 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 996 -> 847 s, shuffle 1.03 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.51 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,6 +3,9 @@
 Tables are turned into one row per cell and grouped by column, so a profile takes the same few
 scans however many columns there are. Empty text and NaN count as missing, and text is compared
 exactly. Per-column results have one row per column, which is what makes them safe to broadcast.
+
+Several profiles rest on the same counts. To take more than one, store that ``tally`` once and pass
+it to each; without it, a profile counts for itself.
 """
 
 from collections.abc import Callable, Mapping
@@ -111,6 +114,11 @@ class _Columns:
         joined = self._catalog().join(F.broadcast(results), _NO, "left")
         return self._labelled(joined, results, *described)
 
+    def numbered(self, results: DataFrame) -> DataFrame:
+        """Undo ``named``, leaving out the results of other columns."""
+        numbers = self._catalog().select(_NO, *_NAMES)
+        return results.join(F.broadcast(numbers), list(_NAMES)).drop(*_NAMES)
+
     def _catalog(self) -> DataFrame:
         rows = [
             (number, name, field.name, column_kind(field.dataType))
@@ -129,6 +137,41 @@ def _frequencies(cells: DataFrame) -> DataFrame:
     return cells.groupBy(_NO, "value").agg(F.count("*").alias("frequency"))
 
 
+def _cell_counts() -> dict[str, Column]:
+    """The aggregates over ``_frequencies`` that a column's profile gives."""
+    return {
+        "row_count": total("frequency"),
+        "null_count": total("frequency", F.col("value").isNull()),
+        "distinct_count": F.count("value"),
+    }
+
+
+def tally_values(tables: Tables) -> DataFrame:
+    """The tally for ``profile_columns``, ``describe_categorical`` and ``value_counts``.
+
+    The tables need columns of both kinds, and it serves any of them. Each categorical value is
+    ``listed`` in a row of its own, and all other cells of a column share one row.
+    """
+    categorical, numeric = _Columns(tables, "categorical"), _Columns(tables, "numeric")
+    listed = _frequencies(categorical.texts()).selectExpr(
+        _NO,
+        "value AS listed",
+        "frequency AS row_count",
+        "if(value IS NULL, frequency, 0) AS null_count",
+        "if(value IS NULL, 0, 1) AS distinct_count",
+    )
+    counts = (count.alias(name) for name, count in _cell_counts().items())
+    summed = _frequencies(numeric.texts()).groupBy(_NO).agg(*counts)
+    return stack([categorical.named(listed), numeric.named(summed)])
+
+
+def _listed_frequencies(columns: _Columns, tally: DataFrame | None) -> DataFrame:
+    if tally is None:
+        return _frequencies(columns.texts().dropna())
+    listed = columns.numbered(tally.dropna(subset="listed"))
+    return listed.selectExpr(_NO, "listed AS value", "row_count AS frequency")
+
+
 def _null_percent() -> Column:
     return rounded_percent("null_count", "row_count", half_even=True).alias("null_percent")
 
@@ -137,18 +180,14 @@ def _most_nulls_first(profile: DataFrame) -> DataFrame:
     return profile.orderBy("table_name", F.desc("null_count"), "column_name")
 
 
-def profile_columns(tables: Tables) -> DataFrame:
+def profile_columns(tables: Tables, tally: DataFrame | None = None) -> DataFrame:
     """Each column's kind, missing values and exact number of distinct values."""
-    columns = _Columns(tables)
-    counts = (
-        _frequencies(columns.texts())
-        .groupBy(_NO)
-        .agg(
-            total("frequency").alias("row_count"),
-            total("frequency", F.col("value").isNull()).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-    )
+    columns, totals = _Columns(tables), _cell_counts()
+    if tally is None:
+        parts = _frequencies(columns.texts())
+    else:
+        parts, totals = columns.numbered(tally), {name: total(name) for name in totals}
+    counts = parts.groupBy(_NO).agg(*(count.alias(name) for name, count in totals.items()))
     return _most_nulls_first(
         columns.each(counts, "kind")
         .fillna(0)
@@ -174,15 +213,21 @@ def missing_by_column(tables: Tables) -> DataFrame:
     return _most_nulls_first(counts.select("*", _null_percent()))
 
 
-def incomplete_row_rate(tables: Tables) -> DataFrame:
-    """Each table's share of rows with any missing value."""
-    counts = {
-        name: blanks_to_null(table).agg(
+def incomplete_row_rate(tables: Tables, tally: Tables | None = None) -> DataFrame:
+    """Each table's share of rows with any missing value.
+
+    A table is not read if the ``tally`` has a row of its ``row_count`` and ``incomplete_rows``.
+    """
+
+    def count(name: str) -> DataFrame:
+        if tally and name in tally:
+            return tally[name].select("row_count", "incomplete_rows")
+        return blanks_to_null(tables[name]).agg(
             F.count("*").alias("row_count"),
-            F.count_if(any_null(table.columns)).alias("incomplete_rows"),
+            F.count_if(any_null(tables[name].columns)).alias("incomplete_rows"),
         )
-        for name, table in tables.items()
-    }
+
+    counts = {name: count(name) for name in tables}
     return stack_labelled(counts, "table_name").withColumn(
         "incomplete_percent", rounded_percent("incomplete_rows", "row_count", half_even=True)
     )
@@ -197,36 +242,47 @@ def distinct_records(table: DataFrame, *described: Column | str) -> DataFrame:
     return records.agg(F.count("*").alias("copies"))
 
 
-def duplicate_rows(tables: Tables) -> DataFrame:
-    """How many of each table's records repeat, and how many rows too many that makes."""
+def repeat_counts() -> list[Column]:
+    """The aggregates over ``distinct_records`` that ``duplicate_rows`` gives."""
     copies = F.col("copies")
-    counts = {
-        name: distinct_records(table).agg(
-            total(copies).alias("row_count"),
-            F.count_if(copies > 1).alias("repeated_records"),
-            total(copies - 1).alias("surplus_rows"),
-        )
-        for name, table in tables.items()
-    }
+    return [
+        total(copies).alias("row_count"),
+        F.count_if(copies > 1).alias("repeated_records"),
+        total(copies - 1).alias("surplus_rows"),
+    ]
+
+
+def duplicate_rows(tables: Tables, tally: Tables | None = None) -> DataFrame:
+    """How many of each table's records repeat, and how many rows too many that makes.
+
+    A table is not read if the ``tally`` has a row of its ``repeat_counts``.
+    """
+
+    def count(name: str) -> DataFrame:
+        if tally and name in tally:
+            return tally[name].select("row_count", "repeated_records", "surplus_rows")
+        return distinct_records(tables[name]).agg(*repeat_counts())
+
+    counts = {name: count(name) for name in tables}
     has_duplicates = F.col("surplus_rows") > 0
     return stack_labelled(counts, "table_name").withColumn("has_duplicates", has_duplicates)
 
 
-def value_counts(tables: Tables) -> DataFrame:
+def value_counts(tables: Tables, tally: DataFrame | None = None) -> DataFrame:
     """The frequency of every value of every categorical column, most frequent first."""
     columns = _Columns(tables, "categorical")
     return (
-        columns.named(_frequencies(columns.texts().dropna()))
+        columns.named(_listed_frequencies(columns, tally))
         .withColumnRenamed("value", "column_value")
         .orderBy(*_NAMES, F.desc("frequency"), "column_value")
     )
 
 
-def describe_categorical(tables: Tables) -> DataFrame:
+def describe_categorical(tables: Tables, tally: DataFrame | None = None) -> DataFrame:
     """Each categorical column's counts and most frequent value; a tie goes to the least value."""
     columns = _Columns(tables, "categorical")
     summary = (
-        _frequencies(columns.texts().dropna())
+        _listed_frequencies(columns, tally)
         .groupBy(_NO)
         .agg(
             F.sum("frequency").alias("value_count"),
@@ -251,56 +307,67 @@ def _quartiles(numbers: DataFrame) -> DataFrame:
     )
 
 
-def describe_numeric(tables: Tables) -> DataFrame:
-    """Each numeric column's mean, sample deviation, extremes and exact quartiles."""
-    columns = _Columns(tables, "numeric")
-    numbers = columns.numbers()
-    moments = numbers.groupBy(_NO).agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    summary = moments.join(F.broadcast(_quartiles(numbers)), _NO).select(
-        _NO, "value_count", "mean", "std_dev", "min_value", *_QUARTILES, "max_value"
-    )
-    return columns.each(summary).fillna(0, ["value_count"])
+def _extremes() -> list[Column]:
+    return [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
 
 
-def box_outliers(tables: Tables, whisker: float = WHISKER_LENGTH) -> DataFrame:
-    """Each numeric column's values beyond ``whisker`` interquartile ranges from its quartiles."""
-    columns = _Columns(tables, "numeric")
-    numbers = columns.numbers()
+def tally_numbers(tables: Tables, whisker: float = WHISKER_LENGTH) -> DataFrame:
+    """The tally for ``describe_numeric``, ``box_outliers`` and ``numeric_histograms``.
+
+    It serves just these tables, and has a row for each numeric column that holds a number.
+    """
+    numbers = _Columns(tables, "numeric").numbers()
     reach = (F.col("q3") - F.col("q1")) * whisker
-    fences = _quartiles(numbers).select(
-        _NO,
-        "q1",
-        "q3",
-        (F.col("q1") - reach).alias("lower_fence"),
-        (F.col("q3") + reach).alias("upper_fence"),
-    )
-    outliers = (
-        numbers.join(F.broadcast(fences), _NO)
-        .groupBy(fences.columns)
+    fences = {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
+    return (
+        numbers.join(F.broadcast(_quartiles(numbers).withColumns(fences)), _NO)
+        .groupBy(_NO)
         .agg(
+            F.count("*").alias("value_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std_dev"),
+            *_extremes(),
+            *(F.any_value(name).alias(name) for name in (*_QUARTILES, *fences)),
             F.count_if(F.col("value") < F.col("lower_fence")).alias("low_outliers"),
             F.count_if(F.col("value") > F.col("upper_fence")).alias("high_outliers"),
         )
     )
-    return columns.each(outliers).fillna(0, ["low_outliers", "high_outliers"])
 
 
-def numeric_histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def describe_numeric(tables: Tables, tally: DataFrame | None = None) -> DataFrame:
+    """Each numeric column's mean, sample deviation, extremes and exact quartiles."""
+    if tally is None:
+        tally = tally_numbers(tables)
+    summary = tally.select(
+        _NO, "value_count", "mean", "std_dev", "min_value", *_QUARTILES, "max_value"
+    )
+    return _Columns(tables, "numeric").each(summary).fillna(0, ["value_count"])
+
+
+def box_outliers(
+    tables: Tables, whisker: float = WHISKER_LENGTH, tally: DataFrame | None = None
+) -> DataFrame:
+    """Each numeric column's values beyond ``whisker`` interquartile ranges from its quartiles.
+
+    A ``tally`` brings the whisker that it was made with.
+    """
+    if tally is None:
+        tally = tally_numbers(tables, whisker)
+    counts = ["low_outliers", "high_outliers"]
+    outliers = tally.select(_NO, "q1", "q3", "lower_fence", "upper_fence", *counts)
+    return _Columns(tables, "numeric").each(outliers).fillna(0, counts)
+
+
+def numeric_histograms(
+    tables: Tables, bins: int = HISTOGRAM_BINS, tally: DataFrame | None = None
+) -> DataFrame:
     """Each numeric column in equally wide bins, empty ones included; one bin if it is constant."""
     columns = _Columns(tables, "numeric")
     numbers = columns.numbers()
     low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
-    ranges = materialize(
-        numbers.groupBy(_NO).agg(
-            F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
-        )
-    )
+    if tally is None:
+        tally = materialize(numbers.groupBy(_NO).agg(*_extremes()))
+    ranges = tally.selectExpr(_NO, "min_value AS low", "max_value - min_value AS span")
     bins_before = F.coalesce(F.floor(F.try_divide(bins * (F.col("value") - low), span)), F.lit(0))
     counts = (
         numbers.join(F.broadcast(ranges), _NO)

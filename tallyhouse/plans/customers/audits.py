@@ -18,37 +18,46 @@ from tallyhouse.plans.customers.cleaning import CUSTOMER, JUNK_TEXT, ROW_NO
 _WELL_FORMED_COST = r"^\$\d{1,3}(,\d{3})*\.\d{2}\z"
 
 
-def score_table(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Count a table's rows that fail on completeness, on uniqueness, and on each of ``rules``.
+def tally_table(raw: DataFrame, rules: Mapping[str, Column], **counted: Column) -> DataFrame:
+    """One row with a table's ``repeat_counts``, and all that ``score_table`` gives.
 
-    A rule maps a quality dimension to the condition under which a row fails. It takes one scan.
+    Each ``counted`` condition adds the number of rows that meet it. It takes one scan.
     """
     table = raw.drop(ROW_NO)
     copies = F.col("copies")
     rules = {"completeness": any_null(drop_unnamed(table).drop(JUNK_TEXT).columns), **rules}
-    verdicts = [fails.alias(dimension) for dimension, fails in rules.items()]
+    verdicts = [condition.alias(name) for name, condition in (rules | counted).items()]
     failures = {dimension: total(copies, F.col(dimension)) for dimension in rules}
     failures["uniqueness"] = total(copies - 1)
     lines = [
         F.struct(F.lit(dimension).alias("dimension"), count.alias("failing_rows"))
         for dimension, count in failures.items()
     ]
-    return (
-        profiling.distinct_records(table, CUSTOMER, *verdicts)
-        .agg(
-            total(copies).alias("records"),
-            F.count_distinct(CUSTOMER).alias("customers"),
-            F.array(*lines).alias("lines"),
-        )
-        .select("records", "customers", F.inline("lines"))
-        .select("dimension", "records", "customers", "failing_rows")
+    return profiling.distinct_records(table, CUSTOMER, *verdicts).agg(
+        *profiling.repeat_counts(),
+        *(total(copies, F.col(name)).alias(name) for name in counted),
+        F.count_distinct(CUSTOMER).alias("customers"),
+        F.array(*lines).alias("lines"),
     )
 
 
-def quality_scorecard(
-    demographics: DataFrame, addresses: DataFrame, transactions: DataFrame
+def score_table(
+    raw: DataFrame, rules: Mapping[str, Column], tally: DataFrame | None = None
 ) -> DataFrame:
-    """The raw tables' failing rows on each quality dimension that applies to them."""
+    """Count a table's rows that fail on completeness, on uniqueness, and on each of ``rules``.
+
+    A rule maps a quality dimension to the condition under which a row fails. It takes one scan,
+    or none if given the ``tally_table`` of the same rules.
+    """
+    if tally is None:
+        tally = tally_table(raw, rules)
+    lines = tally.select(F.col("row_count").alias("records"), "customers", F.inline("lines"))
+    return lines.select("dimension", "records", "customers", "failing_rows")
+
+
+def _with_rules(
+    demographics: DataFrame, addresses: DataFrame, transactions: DataFrame
+) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
     dob = F.col("dob")
     demographic_rules = {
         "accuracy": dob.isNotNull() & parse_date(dob).isNull(),
@@ -61,10 +70,37 @@ def quality_scorecard(
         "relevancy": any_filled(unnamed_columns(transactions)),
         "validity": (F.col("product_id") == 0) | ~F.col("standard_cost").rlike(_WELL_FORMED_COST),
     }
+    return {
+        "customer_demographics": (demographics, demographic_rules),
+        "customer_addresses": (addresses, address_rules),
+        "customer_transactions": (transactions, transaction_rules),
+    }
+
+
+def tally_records(
+    demographics: DataFrame, addresses: DataFrame, transactions: DataFrame
+) -> profiling.Tables:
+    """The tally for ``quality_scorecard``, ``duplicate_rows`` and ``incomplete_row_rate``.
+
+    Row numbers are no part of a record, and gaps in unnamed columns do not make it incomplete.
+    """
+    tally = {}
+    for name, (raw, rules) in _with_rules(demographics, addresses, transactions).items():
+        incomplete = any_null(drop_unnamed(raw).drop(ROW_NO).columns)
+        tally[name] = tally_table(raw, rules, incomplete_rows=incomplete)
+    return tally
+
+
+def quality_scorecard(
+    demographics: DataFrame,
+    addresses: DataFrame,
+    transactions: DataFrame,
+    tally: profiling.Tables | None = None,
+) -> DataFrame:
+    """The raw tables' failing rows on each quality dimension that applies to them."""
     scores = {
-        "customer_demographics": score_table(demographics, demographic_rules),
-        "customer_addresses": score_table(addresses, address_rules),
-        "customer_transactions": score_table(transactions, transaction_rules),
+        name: score_table(raw, rules, tally[name] if tally else None)
+        for name, (raw, rules) in _with_rules(demographics, addresses, transactions).items()
     }
     return stack_labelled(scores, "table_name")
 

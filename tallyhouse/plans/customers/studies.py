@@ -1,5 +1,6 @@
 """The two whole studies of the customer spreadsheets, from their CSV exports to stored results."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -29,19 +30,50 @@ def _named(tables: profiling.Tables, *junk: str) -> profiling.Tables:
     return {name: drop_unnamed(table).drop(*junk) for name, table in tables.items()}
 
 
-# Each part of the full profile, as a function of the four raw spreadsheets.
-PROFILE: dict[str, Callable[[profiling.Tables], DataFrame]] = {
-    "describe_numeric": lambda raw: profiling.describe_numeric(_records(raw)),
-    "box_outliers": lambda raw: profiling.box_outliers(_records(raw)),
-    "profile_columns": lambda raw: profiling.profile_columns(_records(raw, ALL_SPREADSHEETS)),
-    "describe_categorical": lambda raw: profiling.describe_categorical(_records(raw)),
-    "value_counts": lambda raw: profiling.value_counts(_named(_records(raw), JUNK_TEXT)),
-    "numeric_histograms": lambda raw: profiling.numeric_histograms(_records(raw)),
-    "quality_scorecard": lambda raw: audits.quality_scorecard(*map(raw.get, CUSTOMER_TABLES)),
-    "duplicate_rows": lambda raw: profiling.duplicate_rows(_records(raw)),
-    "incomplete_row_rate": lambda raw: profiling.incomplete_row_rate(
-        _named(_records(raw, ALL_SPREADSHEETS))
+# Each part of the full profile, as a function of the four raw spreadsheets and perhaps a tally.
+PROFILE: dict[str, Callable[..., DataFrame]] = {
+    "describe_numeric": lambda raw, tally=None: profiling.describe_numeric(_records(raw), tally),
+    "box_outliers": lambda raw, tally=None: profiling.box_outliers(_records(raw), tally=tally),
+    "profile_columns": lambda raw, tally=None: profiling.profile_columns(
+        _records(raw, ALL_SPREADSHEETS), tally
     ),
+    "describe_categorical": lambda raw, tally=None: profiling.describe_categorical(
+        _records(raw), tally
+    ),
+    "value_counts": lambda raw, tally=None: profiling.value_counts(
+        _named(_records(raw), JUNK_TEXT), tally
+    ),
+    "numeric_histograms": lambda raw, tally=None: profiling.numeric_histograms(
+        _records(raw), tally=tally
+    ),
+    "quality_scorecard": lambda raw, tally=None: audits.quality_scorecard(
+        *map(raw.get, CUSTOMER_TABLES), tally
+    ),
+    "duplicate_rows": lambda raw, tally=None: profiling.duplicate_rows(_records(raw), tally),
+    "incomplete_row_rate": lambda raw, tally=None: profiling.incomplete_row_rate(
+        _named(_records(raw, ALL_SPREADSHEETS)), tally
+    ),
+}
+
+
+def _number_tally(raw: profiling.Tables) -> DataFrame:
+    return materialize(profiling.tally_numbers(_records(raw)))
+
+
+def _value_tally(raw: profiling.Tables) -> DataFrame:
+    return materialize(profiling.tally_values(_records(raw, ALL_SPREADSHEETS)))
+
+
+def _record_tally(raw: profiling.Tables) -> profiling.Tables:
+    tally = audits.tally_records(*map(raw.get, CUSTOMER_TABLES))
+    return {name: materialize(counts) for name, counts in tally.items()}
+
+
+# The parts of the profile that rest on each tally.
+_SHARING = {
+    _number_tally: ("describe_numeric", "box_outliers", "numeric_histograms"),
+    _value_tally: ("profile_columns", "describe_categorical", "value_counts"),
+    _record_tally: ("quality_scorecard", "duplicate_rows", "incomplete_row_rate"),
 }
 
 
@@ -52,10 +84,15 @@ def profile_exports(spark: SparkSession, exports: Mapping[str, str], output: str
     """
     raw = land_exports(spark, exports)
 
-    def store(name: str) -> DataFrame:
-        return write_parquet(PROFILE[name](raw), f"{output}/{name}")
+    def store_parts(make_tally: Callable) -> dict[str, DataFrame]:
+        names, tally = _SHARING[make_tally], make_tally(raw)
+
+        def store(name: str) -> DataFrame:
+            return write_parquet(PROFILE[name](raw, tally), f"{output}/{name}")
+
+        return dict(zip(names, concurrently(spark, store, names), strict=True))
 
-    stored = dict(zip(PROFILE, concurrently(spark, store, PROFILE), strict=True))
+    stored = ChainMap(*concurrently(spark, store_parts, _SHARING))
     outliers = (F.col("low_outliers") + F.col("high_outliers")).alias("outliers")
     figures = stack(
         [
